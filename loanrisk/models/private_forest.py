@@ -64,7 +64,7 @@ class PrivateForest:
         ranges, classes = self.domain(rows, feature_names)
         trees = draw_trees(ranges, self.tree_count, self.depth, self.seed)
         counts = count_in_one_tree([trees], rows, self.seed, classes)
-        (labels,) = collect_by_node(counts, noisy_label(self.epsilon, self.seed, "node"))
+        (labels,) = collect_by_node(counts, noisy_label(self.epsilon, self.seed, "leaf"))
         return PrivateForestModel(trees, labels, tuple(feature_names))
 
     def domain(self, rows: DataFrame, feature_names: Sequence[str]) -> tuple[np.ndarray, tuple]:
@@ -123,8 +123,9 @@ def count_in_one_tree(
 ) -> DataFrame:
     """Class counts for every ``node``, when each row counts in one random tree of each forest.
 
-    Nodes are numbered as in ``Trees.side_by_side``. Empty leaves are kept, since leaving them
-    without a noisy label would show which leaves hold data.
+    Nodes are numbered as in ``Trees.side_by_side``, while ``leaf`` identifies one whatever other
+    forests are counted with its own. Empty leaves are kept, since leaving them without a noisy
+    label would show which leaves hold data.
     """
     trees = Trees.side_by_side(forests)
     firsts = np.cumsum([0, *(forest.tree_count for forest in forests)]).tolist()
@@ -134,7 +135,12 @@ def count_in_one_tree(
     ]
     known = rows.where(F.col(LABEL).isin(*classes))
     reached = leaf_class_rows(trees, known, FEATURES, F.col(LABEL) == classes[1], F.array(*chosen))
-    nodes = rows.sparkSession.range(trees.node_count).toDF("node")
+    start, leaf = 0, F.lit(None)
+    for forest in forests:
+        own = F.concat(F.lit(f"{forest.tree_count}x{forest.depth}:"), F.col("node") - start)
+        leaf = F.when(F.col("node") >= start, own).otherwise(leaf)
+        start += forest.node_count
+    nodes = rows.sparkSession.range(trees.node_count).toDF("node").withColumn("leaf", leaf)
     return nodes.join(reached.drop("tree_id", "node_no"), "node", "left").fillna(0)
 
 

@@ -122,10 +122,8 @@ class StagedComparison:
         write_report(forests, ModelInputs.load(self._spark, self.folder("inputs")), folder)
 
 
-def staged_comparison(
-    spark: SparkSession, data_dir: str, output: str, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Run the comparison in saved stages, picking up where a run on the same output stopped."""
+def staged_comparison(spark: SparkSession, data_dir: str, output: str, seed: int) -> DataFrame:
+    """Run the comparison in saved stages, resuming a stopped run of the same output and seed."""
     return StagedComparison(spark, data_dir, output, seed).run()
 
 

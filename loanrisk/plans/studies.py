@@ -92,7 +92,7 @@ def epsilon_sweep(
     ranges, classes = PrivateForest().domain(training, inputs.featurizer.names)
     trees = draw_trees(ranges, TREE_COUNT, DEPTH, seed)
     counts = count_in_one_tree([trees], training, seed, classes)
-    labels = collect_by_node(counts, *(noisy_label(epsilon, seed, "node") for epsilon in epsilons))
+    labels = collect_by_node(counts, *(noisy_label(epsilon, seed, "leaf") for epsilon in epsilons))
 
     voted = inputs.vectors(TEST).select(LABEL, leaf_sums(trees, labels, FEATURES).alias("votes"))
     fits = F.arrays_zip(F.lit([float(epsilon) for epsilon in epsilons]).alias("epsilon"), "votes")
@@ -123,7 +123,7 @@ def private_forest_grid(
     ends = np.cumsum([trees.node_count for trees in forests])
     labels, empties = (
         np.split(per_node, ends[:-1])
-        for per_node in collect_by_node(counts, noisy_label(epsilon, seed, "node"), is_empty)
+        for per_node in collect_by_node(counts, noisy_label(epsilon, seed, "leaf"), is_empty)
     )
 
     fits = rows_of(

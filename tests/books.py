@@ -185,6 +185,8 @@ def _csv_lines(rng: random.Random) -> list[dict]:
             return rng.choice(["K-{}"] * 12 + ["k-{}", "K-{} "]).format(rng.randrange(25))
         if not numeric:
             return rng.choice([*STATUSES[1:], '"', "back\\slash\\", " NA ", "x" * 20_000 + ",y"])
+        if column == "delay_days" and chance > 0.65:
+            return "1e20"
         if chance < 0.11:
             return rng.choice(_GARBLED_NUMBERS)
         return rng.choice(_UNUSUAL_NUMBERS) if chance < 0.2 else str(rng.randrange(2_000) / 4)

@@ -56,7 +56,7 @@ def unlinked_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def settings(spark):
+def session_settings(spark):
     """Change session settings for the length of one test."""
     before = {}
 
