@@ -96,7 +96,8 @@ def _last_test_rows(drawn: DataFrame, test_share: float, max_candidates: int) ->
         shift -= _BITS_PER_HISTOGRAM
         histograms = _histograms(drawn, shift)
 
-    finalists = sorted(collect_at_most(drawn, max_candidates * len(ranks), "rows with one identity"))
+    in_order = drawn.orderBy("draw", "identity")
+    finalists = collect_at_most(in_order, max_candidates * len(ranks), "rows with one identity")
     return {
         label: [(row.draw, row.identity) for row in finalists if row.label == label][rank - 1]
         for label, rank in ranks.items()

@@ -4,72 +4,77 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
-from loanrisk.functions.reshape import rows_of
+from loanrisk.functions.numbers import total
 from loanrisk.schema import DEPOSITS, EXPORTS, NUMERIC_FEATURES, PAYMENTS, RELATIONS
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
-# A quantile's rank is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 4_000
-# 2**14 registers give distinct counts a standard error below 1%.
-_REGISTER_BITS = 14
+# A quantile sketch of this size misses a rank by about 0.01% of the rows.
+_QUANTILE_SKETCH_SIZE = 10_000
+# Keeping the 2**14 smallest hashes counts distinct keys with a standard error below 1%.
+_DISTINCT_SKETCH_BITS = 14
 # Keys from 1% of the rows must be reported and keys below 0.5% must not; this lies midway.
 _HOT_SHARE = 0.0075
 # A sketch of this size is off by under 0.05% of its rows, and loses only keys with under 0.1%.
 _TRACKED_KEYS, _REPORTED_KEYS = 8_192, 1_000
-# The sketches of this many tasks are merged at a time, so that no task has to merge them all.
+
 _TASKS_PER_MERGE = 512
 
 
+def _in_task_groups(rows: DataFrame) -> GroupedData:
+    """Merges the sketches of neighbouring tasks first, so that no task has to merge them all."""
+    return rows.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy("tasks")
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of each numeric feature, to see how far outliers stretch the private trees' ranges."""
-    shares = [percentile / 100 for percentile in PERCENTILES]
-    sketched = wide_rows(LoanBook.from_tables(spark, data_dir)).agg(
-        *(F.percentile_approx(c, shares, _QUANTILE_ACCURACY).alias(c) for c in NUMERIC_FEATURES)
+    """Quantiles of each numeric feature, which show how far outliers stretch its range."""
+    sketches = _in_task_groups(wide_rows(LoanBook.from_tables(spark, data_dir))).agg(
+        *(F.kll_sketch_agg_double(c, _QUANTILE_SKETCH_SIZE).alias(c) for c in NUMERIC_FEATURES)
     )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    ranks = F.lit([percentile / 100 for percentile in PERCENTILES])
     pairs = F.arrays_zip(F.lit(list(PERCENTILES)).alias("percentile"), "quantile_value")
-    return sketched.unpivot([], None, "feature", "quantile_value").select("feature", F.inline(pairs))
+    return (
+        sketches.unpivot("tasks", None, "feature", "sketch")
+        .groupBy("feature")
+        .agg(F.kll_sketch_get_quantile_double(merged, ranks).alias("quantile_value"))
+        .select("feature", F.inline(pairs))
+    )
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, null keys and an estimate of the distinct keys in each export, before linking."""
     book = LoanBook.from_tables(spark, data_dir)
-    reports = []
-    for export in EXPORTS:
-        per_key = {
-            key: F.struct(
-                F.count("*").alias("row_count"),
-                F.count_if(F.isnull(key)).alias("null_keys"),
-                F.hll_sketch_estimate(F.hll_sketch_agg(key, _REGISTER_BITS)).alias("distinct_keys"),
-            ).alias(key)
-            for key in export.keys
-        }
-        rows = rows_of({"source": export.name, "key_column": k, "found": F.col(k)} for k in per_key)
-        reports.append(book[export].agg(*per_key.values()).select(rows))
-    return reduce(DataFrame.unionByName, reports).select("source", "key_column", "found.*")
+    reports = (_key_counts(book[e], e.name, key) for e in EXPORTS for key in e.keys)
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _key_counts(rows: DataFrame, source: str, key: str) -> DataFrame:
+    sketches = _in_task_groups(rows.select(key)).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(key)).alias("null_keys"),
+        F.theta_sketch_agg(key, _DISTINCT_SKETCH_BITS).alias("sketch"),
+    )
+    merged = F.theta_union_agg("sketch", _DISTINCT_SKETCH_BITS)
+    return sketches.agg(
+        F.lit(source).alias("source"),
+        F.lit(key).alias("key_column"),
+        total("row_count").alias("row_count"),
+        total("null_keys").alias("null_keys"),
+        F.theta_sketch_estimate(merged).alias("distinct_keys"),
+    )
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts and persons that hold about 1% or more of an export's rows."""
     exports = (RELATIONS, DEPOSITS, PAYMENTS)
     book = LoanBook.from_tables(spark, data_dir, exports)
-    sketches = [
-        book[export]
-        .where(F.isnotnull(key))
-        .groupBy(F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.expr(f"approx_top_k({key}, {_REPORTED_KEYS}, {_TRACKED_KEYS})").alias("top"),
-        )
-        .select(F.lit(export.name).alias("source"), F.lit(key).alias("key_column"), "row_count", "top")
-        for export in exports
-        for key in export.keys
-    ]
+    sketches = (_frequent_keys(book[e], e.name, key) for e in exports for key in e.keys)
     all_rows = F.sum("row_count").over(Window.partitionBy("source", "key_column"))
     return (
         reduce(DataFrame.unionByName, sketches)
@@ -80,3 +85,12 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("estimated_rows") >= _HOT_SHARE * F.col("all_rows"))
         .drop("all_rows")
     )
+
+
+def _frequent_keys(rows: DataFrame, source: str, key: str) -> DataFrame:
+    return _in_task_groups(rows.select(key).dropna()).agg(
+        F.lit(source).alias("source"),
+        F.lit(key).alias("key_column"),
+        F.count("*").alias("row_count"),
+        F.expr(f"approx_top_k({key}, {_REPORTED_KEYS}, {_TRACKED_KEYS})").alias("top"),
+    )

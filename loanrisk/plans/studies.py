@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
@@ -45,12 +46,21 @@ TREE_COUNTS = (10, 30, 100)
 DEPTHS = (3, 5, 8)
 HOLDOUTS = 5
 
+# Each fit caches its training rows. Fits overlap only while they hold no more than this together.
+_ROWS_IN_FLIGHT = 10_000_000
+
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_wide_rows(LoanBook.from_tables(spark, data_dir))
 
 
-def _of(column: str, value: str, measure: str):
+def _run_fits(wide: DataFrame, *fits: Callable[[], DataFrame]) -> DataFrame:
+    """The results of independent fits on the same rows, stacked."""
+    at_once = max(_ROWS_IN_FLIGHT // max(wide.count(), 1), 1)
+    return reduce(DataFrame.unionByName, in_parallel(wide.sparkSession, *fits, at_once=at_once))
+
+
+def _of(column: str, value: str, measure: str) -> Column:
     """An aggregate that picks a measure from the group's one row where ``column`` has a value."""
     return F.max(F.when(F.col(column) == value, F.col(measure)))
 
@@ -157,20 +167,17 @@ def repeated_holdout(
         own_seed = derive_seed(seed, "holdout", number)
         inputs = ModelInputs.split_rows(wide, own_seed)
         scored = ForestPair.fit(inputs, own_seed).transform(inputs.vectors(TEST))
-        return confusion(scored, ["model"]).withColumn("round_no", F.lit(number))
+        result = confusion(scored, ["model"]).withColumn("round_no", F.lit(number))
+        return materialize(result, "holdout")
 
-    results = in_parallel(spark, *(partial(holdout, n) for n in range(1, holdouts + 1)))
+    results = _run_fits(wide, *(partial(holdout, number) for number in range(1, holdouts + 1)))
     plain, private = _of("model", PLAIN, "accuracy"), _of("model", PRIVATE, "accuracy")
-    return (
-        reduce(DataFrame.unionByName, results)
-        .groupBy("round_no")
-        .agg(
-            F.max("all_rows").alias("test_rows"),
-            F.max("majority_share").alias("majority_share"),
-            plain.alias("plain_accuracy"),
-            private.alias("private_accuracy"),
-            (plain - private).alias("accuracy_gap"),
-        )
+    return results.groupBy("round_no").agg(
+        F.max("all_rows").alias("test_rows"),
+        F.max("majority_share").alias("majority_share"),
+        plain.alias("plain_accuracy"),
+        private.alias("private_accuracy"),
+        (plain - private).alias("accuracy_gap"),
     )
 
 
@@ -199,8 +206,7 @@ def account_split_comparison(
             "roc_area",
         )
 
-    results = in_parallel(spark, lambda: judge("row", by_row), lambda: judge("account", by_account()))
-    return reduce(DataFrame.unionByName, results)
+    return _run_fits(wide, lambda: judge("row", by_row), lambda: judge("account", by_account()))
 
 
 def membership_leak_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

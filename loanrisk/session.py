@@ -21,19 +21,33 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
+            # A job has many similar stages, whose generated code outgrows the default cache.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions together, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def in_parallel(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None
+) -> list[Any]:
+    """Run independent Spark actions together, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the rows for the length of a block. They keep their lineage, in case a part is lost."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting a value for the length of a block, unless it already has one."""

@@ -23,12 +23,12 @@ from pyspark.sql.streaming import DataStreamReader
 
 from loanrisk.functions.csv_cells import split_cells, unquote
 from loanrisk.functions.numbers import total
-from loanrisk.session import default_setting
+from loanrisk.session import cached, default_setting
 from loanrisk.sources import files
 from loanrisk.sources.line_archive import original_names, percent_decode
 
 # The block index has one row per block of up to 128 MB. Beyond this size it is joined by a shuffle.
-MAX_BROADCAST_INDEX_BYTES = 512 * 2**20
+MAX_BROADCAST_INDEX_BYTES = 256 * 2**20
 
 _BLOCK = ["path", "block_start"]
 
@@ -99,12 +99,9 @@ def open_csv_files(spark: SparkSession, root: str) -> Iterator[CsvFiles]:
 def index_lines(lines: DataFrame, root: str) -> Iterator[CsvFiles]:
     """Index the ``text_lines`` of whole files, such as one batch of a stream."""
     lines = lines.withColumn("position", F.monotonically_increasing_id())
-    blocks = _block_index(lines, files.depth(lines.sparkSession, root)).persist()
-    try:
+    with cached(_block_index(lines, files.depth(lines.sparkSession, root))) as blocks:
         size = blocks.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         yield CsvFiles(lines, blocks, small_index=size <= MAX_BROADCAST_INDEX_BYTES)
-    finally:
-        blocks.unpersist()
 
 
 def _block_index(lines: DataFrame, root_depth: int) -> DataFrame:

@@ -35,14 +35,17 @@ class StoredOutput:
         self.spark = spark
         self.path = files.join(folder, name)
         self._commits = files.join(self.path, "_commits")
+        self._known: Commit | None = None
         self._own_parts: dict[str, files.OwnFolder] = {}
 
     def latest(self) -> Commit | None:
-        names = [n for n in files.list_names(self.spark, self._commits) if n.endswith(".json")]
-        if not names:
-            return None
-        text = files.read_text(self.spark, files.join(self._commits, names[-1]))
-        return Commit(**json.loads(text))
+        """The highest commit, if any. The folder is listed only when there may be a new one."""
+        if self._known is None or files.exists(self.spark, self._file(self._known.number + 1)):
+            names = [n for n in files.list_names(self.spark, self._commits) if n.endswith(".json")]
+            if names:
+                text = files.read_text(self.spark, files.join(self._commits, names[-1]))
+                self._known = Commit(**json.loads(text))
+        return self._known
 
     def current(self) -> Commit:
         commit = self.latest()
@@ -70,11 +73,14 @@ class StoredOutput:
         """
         previous = self.latest() or Commit(0, (), {})
         commit = Commit(previous.number + 1, list(parts), notes)
-        path = files.join(self._commits, f"{commit.number:012d}.json")
-        files.write_text(self.spark, path, json.dumps(asdict(commit)))
+        files.write_text(self.spark, self._file(commit.number), json.dumps(asdict(commit)))
+        self._known = commit
         for name in self._own_parts.keys() - {*commit.parts, *previous.parts}:
             self._own_parts.pop(name).remove()
 
+    def _file(self, number: int) -> str:
+        return files.join(self._commits, f"{number:012d}.json")
+
     def _new_part(self) -> files.OwnFolder:
         part = files.OwnFolder(self.spark, self.path, "data")
         self._own_parts[part.name] = part

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanrisk.schema import PAYMENTS, Export
+from loanrisk.schema import PAYMENTS, ROW_ORD, Export
+from loanrisk.session import cached
 from loanrisk.sources.csv_exports import QUARANTINE, TypedRecords, type_records
 from loanrisk.sources.csv_files import index_lines, text_lines
 from loanrisk.sources.deliveries import stage_csv_deliveries
@@ -41,19 +42,16 @@ class CsvIngest(StreamJob):
         return stream.writeStream.foreachBatch(self.apply)
 
     def apply(self, lines: DataFrame, batch_id: int) -> None:
-        with index_lines(lines, self._inbox) as csv_files:
-            typed = type_records(csv_files, [self._export]).persist()
-            try:
-                records = TypedRecords(typed)
-                columns = ("folder", "record_no", *self._export.columns)
-                for table, rows in (
-                    (self.accepted, records.accepted(self._export).select(*columns)),
-                    (self.quarantine, records.rejected()),
-                ):
-                    if not table.has_batch(batch_id):
-                        table.append(rows, batch_id=batch_id)
-            finally:
-                typed.unpersist()
+        with (
+            index_lines(lines, self._inbox) as csv_files,
+            cached(type_records(csv_files, [self._export])) as typed,
+        ):
+            records = TypedRecords(typed)
+            if not self.accepted.has_batch(batch_id):
+                accepted = records.accepted(self._export).drop("file_name", ROW_ORD)
+                self.accepted.append(accepted, batch_id=batch_id)
+            if not self.quarantine.has_batch(batch_id):
+                self.quarantine.append(records.rejected(), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self.accepted.read()

@@ -4,7 +4,8 @@ import pytest
 
 from loanrisk.plans import estimates
 from loanrisk.plans.preparation_sql import WIDE_TABLE
-from loanrisk.schema import NUMERIC_FEATURES
+from loanrisk.schema import NUMERIC_FEATURES, PAYMENTS
+from tests.books import empty_tables, write_tables
 from tests.helpers import run_sql
 
 on_all_tables = pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -50,3 +51,24 @@ def test_keys_with_one_percent_of_the_rows_are_reported(spark, request, tables):
         assert set(true.index[true >= 0.01 * len(keys)]) <= reported.keys()
         for value, estimate in reported.items():
             assert true[value] >= 0.005 * len(keys) >= abs(estimate - true[value])
+
+
+def test_merging_many_sketches_keeps_the_bounds_and_ignores_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(estimates, "_TASKS_PER_MERGE", 2)
+    keys = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 ELSE id END AS account_key"
+    payments = spark.range(400_000).selectExpr(
+        "id AS row_ord", keys, *(f"0D AS {name}" for name in PAYMENTS.numbers)
+    )
+
+    def distinct_accounts(name, rows):
+        folder = tmp_path / name
+        rows.write.parquet(str(folder / "payments.parquet"))
+        data_dir = write_tables(folder, {t: [] for t in empty_tables() if t != "payments"})
+        (hot,) = estimates.approx_hot_keys(spark, data_dir).collect()
+        assert (hot.key_value, hot.estimated_rows) == (-1, pytest.approx(rows.count() / 100, rel=0.1))
+        counts = estimates.approx_key_counts(spark, data_dir)
+        return counts.where("source = 'payments'").first().distinct_keys
+
+    once = distinct_accounts("once", payments.coalesce(1))
+    assert once == pytest.approx(394_402, rel=0.05)
+    assert distinct_accounts("twice", payments.union(payments).repartition(7)) == once
