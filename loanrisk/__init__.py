@@ -6,6 +6,7 @@ The layers, from the bottom up:
 * ``sources``: reading exports and storing results.
 * ``operators``: DataFrame transformations such as linking, joining, splitting and scaling.
 * ``models``: the plain, the private and the stored forests.
+* ``book``: the loan book with its link, wide rows and model inputs.
 * ``plans``: the batch jobs that compose all of these.
 * ``streaming``: the jobs that keep results current while data arrives.
 """

@@ -33,6 +33,8 @@ from loanrisk.sources.workspace import materialize
 
 PLAIN, PRIVATE = "plain", "private"
 
+_RESULTS = ("score", "prediction")
+
 
 def written_wide_rows(book: LoanBook) -> DataFrame:
     """The wide rows, computed once for the many passes that fitting takes."""
@@ -73,7 +75,7 @@ class ModelInputs:
 
     @classmethod
     def from_split(cls, split: DataFrame, encoder: OneHotEncoder) -> ModelInputs:
-        """Encode wide rows that have a ``split``, and standardise them by the training rows alone."""
+        """Encode wide rows that have a ``split``, and scale them by the training rows alone."""
         scaler = Scaler.fit(split.where(F.col(SPLIT) == TRAIN), NUMERIC_FEATURES)
         featurizer = Featurizer(NUMERIC_FEATURES, encoder, scaler)
         return cls(featurizer.transform(split.drop(DELAY)), featurizer)
@@ -106,25 +108,29 @@ class ForestPair:
 
     @classmethod
     def fit(cls, inputs: ModelInputs, seed: int) -> ForestPair:
-        training = inputs.vectors(TRAIN)
+        """Learn from the training rows."""
+        return cls.fit_vectors(inputs.vectors(TRAIN), inputs.featurizer, seed)
+
+    @classmethod
+    def fit_vectors(cls, training: DataFrame, featurizer: Featurizer, seed: int) -> ForestPair:
         plain, private = in_parallel(
             training.sparkSession,
             lambda: PlainForest(seed=seed).fit(training),
-            lambda: PrivateForest(seed=seed).fit(training, inputs.featurizer.names),
+            lambda: PrivateForest(seed=seed).fit(training, featurizer.names),
         )
-        return cls(inputs.featurizer, plain, private)
+        return cls(featurizer, plain, private)
 
     def side_by_side(self, vectors: DataFrame) -> DataFrame:
         """Add each forest's results, with ``plain_`` or ``private_`` before their names."""
         for name, model in ((PLAIN, self.plain), (PRIVATE, self.private)):
-            results = {column: f"{name}_{column}" for column in ("votes", "score", "prediction")}
+            results = {column: f"{name}_{column}" for column in ("votes", *_RESULTS)}
             vectors = model.transform(vectors).withColumnsRenamed(results)
         return vectors
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """One row per row and ``model``, with its ``score`` and ``prediction``."""
         results = rows_of(
-            {"model": name, "score": F.col(f"{name}_score"), "prediction": F.col(f"{name}_prediction")}
+            {"model": name, **{result: F.col(f"{name}_{result}") for result in _RESULTS}}
             for name in (PLAIN, PRIVATE)
         )
         return self.side_by_side(vectors).select("*", results)
@@ -148,9 +154,20 @@ class ForestPair:
         return cls(featurizer, plain, private)
 
     @staticmethod
-    def saved_trees(spark: SparkSession, folder: str) -> DataFrame:
-        """The ``tree_no`` of each tree that a saved pair holds, with its ``model``."""
-        plain = saved_nodes(spark, files.join(folder, PLAIN), Featurizer.load(spark, folder).names)
-        private = spark.read.parquet(files.join(folder, PRIVATE))
-        trees = plain.select(F.lit(PLAIN).alias("model"), "tree_no")
-        return trees.union(private.select(F.lit(PRIVATE), "tree_no")).distinct()
+    def saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
+        """The nodes of a saved pair in one table. Plain trees get even ids, private trees odd."""
+        names = Featurizer.load(spark, folder).names
+        plain = saved_nodes(spark, files.join(folder, PLAIN), names).withColumns(
+            {"tree_id": 2 * F.col("tree_no").cast("long"), "model_name": F.lit(PLAIN)}
+        )
+        left = F.when(F.isnotnull("feature"), 2 * F.col("node_no") + 1)
+        private = spark.read.parquet(files.join(folder, PRIVATE)).withColumns(
+            {
+                "tree_id": 2 * F.col("tree_no") + 1,
+                "model_name": F.lit(PRIVATE),
+                "left_node": left,
+                "right_node": left + 1,
+                "leaf_value": F.col("leaf_label"),
+            }
+        )
+        return plain.unionByName(private.drop("leaf_label")).drop("tree_no")

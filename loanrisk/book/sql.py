@@ -109,7 +109,9 @@ exported AS (
 ),
 last_updates AS (
     SELECT * FROM account_updates WHERE account_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account_key ORDER BY changed_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY account_key ORDER BY changed_at DESC, update_id DESC
+    ) = 1
 ),
 updated AS (
     SELECT * FROM exported ANTI JOIN last_updates USING (account_key)

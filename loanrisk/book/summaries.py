@@ -1,9 +1,9 @@
 """Statistics over the wide rows, computed without producing them.
 
 A loan's wide rows are all combinations of its rows in four tables. Their number is the product of
-four counts, and each source row appears in equally many of them. It is therefore enough to summarise
-each table per key and to join the summaries one to one. A loan with millions of payments then costs
-one row, and no join can be skewed.
+four counts, and each source row appears in equally many of them. It is therefore enough to
+summarise each table per key and to join the summaries one to one. A loan with millions of payments
+then costs one row, and no join can be skewed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
+from loanrisk.functions.numbers import total
 from loanrisk.operators.features import Featurizer, OneHotEncoder, Scaler
 from loanrisk.operators.moments import (
     by_feature,
@@ -25,6 +26,7 @@ from loanrisk.operators.moments import (
     pool_moments,
 )
 from loanrisk.schema import (
+    ACCOUNT_KEY,
     ACCOUNTS,
     CATEGORIES,
     CATEGORY_DEFAULTS,
@@ -34,7 +36,6 @@ from loanrisk.schema import (
     NUMERIC_FEATURES,
     PAYMENTS,
     PERSONS,
-    Export,
 )
 from loanrisk.session import in_parallel
 
@@ -56,8 +57,8 @@ def loan_summaries(
     """One row per linked loan with its row count in each export, and ``wide_rows``.
 
     ``by`` may name the label and the categories, which splits a loan whose rows differ in them.
-    Each of ``columns`` is replaced by the aggregate ``measure(column)`` over the loan's rows in that
-    column's table, or by null if it has none.
+    Each of ``columns`` becomes the aggregate ``measure(column)`` over the loan's rows in that
+    column's table, or null if it has none.
     """
     tables = {export: book[export] for export in JOINED_EXPORTS}
     defaults = {name: value for name, value in CATEGORY_DEFAULTS.items() if name in by}
@@ -81,6 +82,20 @@ def loan_summaries(
     return filled.withColumn("wide_rows", combinations)
 
 
+def delinquency_counts(book: LoanBook, by: Sequence[str] = ()) -> DataFrame:
+    """Wide rows and loans, all and delinquent, overall or ``by`` categories."""
+    loans = loan_summaries(book, by=[LABEL, *by]).groupBy(ACCOUNT_KEY, *by).agg(
+        F.sum("wide_rows").alias("all_rows"),
+        F.sum(F.col("wide_rows") * F.col(LABEL)).alias("positives"),
+    )
+    return loans.groupBy(*by).agg(
+        total("all_rows").alias("wide_rows"),
+        total("positives").alias("positive_rows"),
+        F.count("*").alias("account_count"),
+        F.count_if(F.col("positives") > 0).alias("positive_accounts"),
+    )
+
+
 def wide_moments(book: LoanBook, by: Sequence[str] = ()) -> DataFrame:
     """The table of moments of the numeric features over the filled wide rows."""
     loans = loan_summaries(

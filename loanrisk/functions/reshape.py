@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,14 @@ def rows_of(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def structs_as_rows(
+    rows: DataFrame, structs: Sequence[str], name_column: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per row and struct column: that column's name, the kept columns and its fields."""
+    melted = rows.select(*keep, rows_of({name_column: s, "fields": F.col(s)} for s in structs))
+    return melted.select(name_column, *keep, "fields.*")
+
+
 def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
     """A handful of rows, made in the JVM so that no Python worker has to start for them."""
     return spark.range(0, 1, numPartitions=1).select(rows_of(records))

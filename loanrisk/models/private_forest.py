@@ -13,6 +13,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.draws import derive_seed, random_choice, random_uniform, secret_seed
+from loanrisk.functions.draws import (
+    DEFAULT_SEED,
+    derive_seed,
+    random_choice,
+    random_uniform,
+    secret_seed,
+)
 from loanrisk.functions.numbers import flag
 from loanrisk.models.trees import MAX_NODES, Trees, check_node_count, leaf_class_rows, leaf_sums
 from loanrisk.schema import FEATURES, LABEL, ROW_ID
@@ -36,7 +43,7 @@ FeatureRanges = Mapping[str, tuple[float, float]]
 
 
 class PrivacyLeakWarning(UserWarning):
-    """Something was learned from the data without noise."""
+    """The privacy guarantee does not cover everything that is being learned."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,8 @@ class PrivateForest:
     """Settings of the forest.
 
     ``ranges`` gives each feature's public (low, high) and ``classes`` the public negative and
-    positive label. Whatever is left out is taken from the training rows, with a warning.
+    positive label; rows with any other label are ignored. Whatever is left out is taken from the
+    training rows, with a warning.
     """
 
     tree_count: int = TREE_COUNT
@@ -134,21 +142,32 @@ def count_in_one_tree(
         for forest, first in zip(forests, firsts)
     ]
     known = rows.where(F.col(LABEL).isin(*classes))
-    reached = leaf_class_rows(trees, known, FEATURES, F.col(LABEL) == classes[1], F.array(*chosen))
-    start, leaf = 0, F.lit(None)
-    for forest in forests:
-        own = F.concat(F.lit(f"{forest.tree_count}x{forest.depth}:"), F.col("node") - start)
-        leaf = F.when(F.col("node") >= start, own).otherwise(leaf)
-        start += forest.node_count
-    nodes = rows.sparkSession.range(trees.node_count).toDF("node").withColumn("leaf", leaf)
+    is_positive = F.col(LABEL) == classes[1]
+    reached = leaf_class_rows(trees, known, F.col(FEATURES), is_positive, F.array(*chosen))
+    nodes = _all_nodes(rows.sparkSession, forests)
     return nodes.join(reached.drop("tree_id", "node_no"), "node", "left").fillna(0)
 
 
+def _all_nodes(spark: SparkSession, forests: Sequence[Trees]) -> DataFrame:
+    starts = np.cumsum([0, *(forest.node_count for forest in forests)]).tolist()
+    per_forest = (
+        spark.range(0, forest.node_count, numPartitions=1).select(
+            (F.col("id") + start).alias("node"),
+            F.concat_ws(":", F.lit(forest.tree_count), F.lit(forest.depth), "id").alias("leaf"),
+        )
+        for forest, start in zip(forests, starts)
+    )
+    return reduce(DataFrame.union, per_forest)
+
+
 def noisy_label(epsilon: float, seed: int, *leaf: str) -> Column:
     """A leaf's label from its ``negative_rows`` and ``positive_rows``, by permute-and-flip.
 
     With two classes that comes to taking the rarer one with probability exp(-epsilon * gap) / 2.
     """
+    if seed == DEFAULT_SEED:
+        message = "draws from the default seed are not private; pass a secret seed"
+        warnings.warn(message, PrivacyLeakWarning, stacklevel=2)
     gap = F.col("positive_rows") - F.col("negative_rows")
     draw = random_uniform(seed, f"leaf noise at {epsilon}", *leaf)
     return flag((gap > 0) != (draw < F.exp(-epsilon * F.abs(gap)) / 2))
@@ -183,8 +202,8 @@ class PrivateForestModel:
         voted = rows.withColumn("votes", leaf_sums(self.trees, [self.labels], FEATURES)[0])
         return voted.withColumns(vote_outcome("votes", self.trees.tree_count))
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write one Parquet row per node."""
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """One row per node: a ``feature`` and ``threshold``, or a ``leaf_label``."""
         trees, is_leaf = self.trees, self.trees.is_leaf
         tree_no, node_no = trees.locate(np.arange(trees.node_count))
         nodes = {
@@ -194,7 +213,10 @@ class PrivateForestModel:
             "threshold": pa.array(trees.threshold, mask=is_leaf),
             "leaf_label": pa.array(self.labels.astype(np.int32), mask=~is_leaf),
         }
-        spark.createDataFrame(pa.table(nodes)).coalesce(1).write.parquet(folder)
+        return spark.createDataFrame(pa.table(nodes))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.nodes(spark).coalesce(1).write.parquet(folder)
 
     @classmethod
     def load(

@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numbers import flag
 from loanrisk.functions.reshape import column_named
 from loanrisk.models.trees import MAX_NODES, Trees, check_node_count, leaf_class_rows, leaf_sums
+from loanrisk.operators.features import OneHotEncoder
+
+# What a node tests: a feature, and for text the category that it is compared with.
+TreeInput = tuple[str, str | None]
 
 
 def tree_nodes(forest_trees: DataFrame) -> DataFrame:
@@ -35,6 +39,30 @@ def tree_leaves(forest_trees: DataFrame) -> DataFrame:
     return leaves.select("tree_id", "node_no", "leaf_value")
 
 
+def as_stored_trees(nodes: DataFrame, encoder: OneHotEncoder) -> DataFrame:
+    """Gather fitted nodes into one row per tree; a split on an indicator becomes one on its text.
+
+    ``nodes`` has the columns of ``tree_nodes`` except ``category``. A tree's size is bounded by the
+    settings it was fitted with.
+    """
+    feature, category = F.col("feature"), F.lit(None).cast("string")
+    for name in encoder.levels:
+        names = [indicator.name for indicator in encoder.indicators if indicator.category == name]
+        is_indicator = F.col("feature").isin(names)
+        level = F.substr("feature", F.lit(len(name) + 2))
+        feature = F.when(is_indicator, name).otherwise(feature)
+        category = F.when(is_indicator, level).otherwise(category)
+    node = F.struct(
+        feature.alias("feature"),
+        category.alias("category"),
+        "threshold",
+        *(F.col(side).cast("int").alias(side) for side in ("left_node", "right_node")),
+        "leaf_value",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("node_no", node.alias("node"))))
+    return nodes.groupBy("tree_id", "model_name").agg(in_order["node"].alias("nodes"))
+
+
 def with_leaf_values(forest_trees: DataFrame, leaves: DataFrame, value: str) -> DataFrame:
     """The same trees with their leaves set to the ``value`` column of ``leaves``."""
     entries = F.collect_list(F.struct("node_no", F.col(value).cast("double")))
@@ -47,14 +75,13 @@ def with_leaf_values(forest_trees: DataFrame, leaves: DataFrame, value: str) ->
 
 @dataclass(frozen=True)
 class StoredForest:
-    """Trees ready to be walked, and the (feature, category) behind each of their inputs."""
+    """Trees ready to be walked, and the value of each of their leaves."""
 
     trees: Trees
     leaf_values: np.ndarray
-    inputs: Sequence[tuple[str, str | None]]
 
     @classmethod
-    def from_nodes(cls, nodes: pa.Table, inputs: Sequence[tuple[str, str | None]]) -> StoredForest:
+    def from_nodes(cls, nodes: pa.Table) -> StoredForest:
         trees = Trees.from_nodes(
             nodes["tree_id"].to_numpy(),
             nodes["input"].to_numpy(),
@@ -62,64 +89,56 @@ class StoredForest:
             nodes["left_node"].fill_null(-1).to_numpy(),
             nodes["right_node"].fill_null(-1).to_numpy(),
         )
-        return cls(trees, nodes["leaf_value"].fill_null(0.0).to_numpy(), inputs)
-
-    def vector(self) -> Column:
-        """The trees' inputs, computed from rows without gaps."""
-        values = [
-            column_named(feature) if category is None else flag(column_named(feature) == category)
-            for feature, category in self.inputs
-        ]
-        return F.array(*values or [F.lit(0)]).cast("array<double>")
-
-    def leaf_sum(self) -> Column:
-        """The sum of the reached leaves' values: the votes, where those are 0 or 1."""
-        return leaf_sums(self.trees, [self.leaf_values], self.vector())[0]
+        return cls(trees, nodes["leaf_value"].fill_null(0.0).to_numpy())
 
 
 @dataclass(frozen=True)
 class StoredForests:
-    """Each model of a table of trees by name, and all their trees together (None without trees)."""
+    """A table of trees: each model by name, and all trees together (None if there are none)."""
 
+    inputs: Sequence[TreeInput]
     models: Mapping[str, StoredForest]
-    all_trees: StoredForest | None
+    all_trees: Trees | None
 
     @classmethod
     def load(cls, forest_trees: DataFrame) -> StoredForests:
-        """Fetch the trees, after making sure that they are few enough to send to every task."""
+        """Fetch the trees. A table too large to send to every task is refused."""
         nodes = tree_nodes(forest_trees).limit(MAX_NODES + 1).toArrow()
         check_node_count(len(nodes))
         if not len(nodes):
-            return cls({}, None)
+            return cls([], {}, None)
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
         tested = list(zip(nodes["feature"].to_pylist(), nodes["category"].to_pylist()))
         inputs = [pair for pair in dict.fromkeys(tested) if pair[0] is not None]
         position = {pair: number for number, pair in enumerate(inputs)}
         nodes = nodes.append_column("input", pa.array([position.get(pair, 0) for pair in tested]))
         models = {
-            name: StoredForest.from_nodes(nodes.filter(pc.field("model_name") == name), inputs)
+            name: StoredForest.from_nodes(nodes.filter(pc.equal(nodes["model_name"], name)))
             for name in sorted(nodes["model_name"].unique().to_pylist())
         }
-        return cls(models, StoredForest.from_nodes(nodes, inputs))
+        return cls(inputs, models, StoredForest.from_nodes(nodes).trees)
 
     @property
     def tree_count(self) -> int:
-        return self.all_trees.trees.tree_count if self.all_trees else 0
+        return self.all_trees.tree_count if self.all_trees else 0
 
     def flags(self, model_name: str) -> Column:
         """Whether a model's score exceeds 0.5. A model without trees flags nothing."""
         model = self.models.get(model_name)
-        return model.leaf_sum() / model.trees.tree_count > 0.5 if model else F.lit(False)
+        return self._leaf_sum(model) / model.trees.tree_count > 0.5 if model else F.lit(False)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """One row per row and ``model_name``, with ``leaf_sum``, ``score`` and ``prediction``."""
+        """One row per row and ``model_name``, with ``score`` and ``prediction``.
+
+        ``leaf_sum`` adds up the reached leaves' values: the votes, where those are 0 or 1.
+        """
         sums = [
-            F.struct(F.lit(name), F.lit(model.trees.tree_count), model.leaf_sum())
+            F.struct(F.lit(name), F.lit(model.trees.tree_count), self._leaf_sum(model))
             for name, model in self.models.items()
         ]
-        results = F.array(*sums).cast("array<struct<model_name string, trees int, leaf_sum double>>")
+        typed = F.array(*sums).cast("array<struct<model_name string, trees int, leaf_sum double>>")
         score = F.col("leaf_sum") / F.col("trees")
-        scored = rows.select("*", F.inline(results))
+        scored = rows.select("*", F.inline(typed))
         return scored.withColumns({"score": score, "prediction": flag(score > 0.5)}).drop("trees")
 
     def count_leaves(
@@ -132,6 +151,17 @@ class StoredForests:
         if self.all_trees is None:
             no_rows = F.lit(0).cast("long")
             return leaves.withColumns({"negative_rows": no_rows, "positive_rows": no_rows})
-        reached = leaf_class_rows(self.all_trees.trees, rows, self.all_trees.vector(), label, chosen)
+        reached = leaf_class_rows(self.all_trees, rows, self._vector(), label, chosen)
         counted = leaves.join(reached.drop("node"), ["tree_id", "node_no"], "left")
         return counted.fillna(0, ["negative_rows", "positive_rows"])
+
+    def _leaf_sum(self, model: StoredForest) -> Column:
+        return leaf_sums(model.trees, [model.leaf_values], self._vector())[0]
+
+    def _vector(self) -> Column:
+        """The trees' inputs, computed from rows without gaps."""
+        values = [
+            column_named(feature) if category is None else flag(column_named(feature) == category)
+            for feature, category in self.inputs
+        ]
+        return F.array(*values).cast("array<double>")

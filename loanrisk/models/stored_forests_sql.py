@@ -6,7 +6,7 @@ from loanrisk.book.sql import each
 from loanrisk.schema import CATEGORIES, NUMERIC_FEATURES
 
 # Common table expressions for a recursive statement that has a table ``inputs`` of rows without
-# gaps, identified by ``id``. ``reached`` has each row's leaf per tree, ``scored`` its score per model.
+# gaps, each with an ``id``. ``reached`` has a row's leaf per tree, ``scored`` its score per model.
 TREE_WALK_CTES = f"""
 nodes AS (
     SELECT tree_id, model_name, (generate_subscripts(nodes, 1) - 1)::INT AS node_no,

@@ -1,8 +1,8 @@
 """Sending rows down decision trees.
 
 A forest is small and travels with the tasks, so scoring needs no join and no shuffle. Thousands of
-nodes are too many for one generated CASE expression; instead each Arrow batch descends all trees
-together, one level per step.
+nodes are too many for one generated CASE expression; instead all rows of an Arrow batch descend a
+tree together, one level per step.
 """
 
 from __future__ import annotations
@@ -19,48 +19,58 @@ from loanrisk.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most nodes that are sent to the tasks at once: 160 MB.
-MAX_NODES = 4_000_000
+# The most nodes that are sent to the tasks, some 240 MB. No forest fitted here can have more.
+MAX_NODES = 6_000_000
 
-# Rows times trees per step, chosen so that the working arrays stay in the processor's cache.
-_STEP_CELLS = 16_384
+
+def check_node_count(nodes: int) -> None:
+    if nodes > MAX_NODES:
+        raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to send to tasks")
 
 
 @dataclass(frozen=True)
 class Trees:
     """The splits of some trees, with all their nodes numbered in one sequence.
 
-    A row goes to ``children[node, 0]`` if its value of ``feature[node]`` is at most
-    ``threshold[node]``, else to ``children[node, 1]``. A leaf is its own child on both sides.
+    The first three arrays have an entry per tree and the others one per node. A row goes to
+    ``children[node, 0]`` if its value of ``feature[node]`` is at most ``threshold[node]``, else to
+    ``children[node, 1]``. A leaf is its own child on both sides.
     """
 
     tree_ids: np.ndarray
     roots: np.ndarray
+    depths: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
-    depth: int
 
     @classmethod
-    def from_nodes(cls, tree_id, feature, threshold, left, right) -> Trees:
+    def from_nodes(
+        cls,
+        tree_id: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        left: np.ndarray,
+        right: np.ndarray,
+    ) -> Trees:
         """Build from one array entry per node, tree after tree, each starting with its root.
 
-        ``left`` and ``right`` count from the node's own root, and are negative in a leaf.
+        ``left`` and ``right`` count from the node's own root, and ``left`` is negative in a leaf.
         """
         check_node_count(len(tree_id))
-        is_root = np.r_[True, tree_id[1:] != tree_id[:-1]]
-        roots = np.flatnonzero(is_root)
-        own_root, itself = roots[np.cumsum(is_root) - 1], np.arange(len(tree_id))
-        children = np.where(left[:, None] < 0, itself[:, None], np.c_[left, right] + own_root[:, None])
-
-        depth, inner = 0, roots[left[roots] >= 0]
-        while len(inner):
-            depth += 1
-            if depth > len(tree_id):
-                raise ValueError("the nodes form a cycle, not a tree")
-            reached = np.unique(children[inner])
-            inner = reached[left[reached] >= 0]
-        return cls(tree_id[roots], roots, feature.astype(np.intp), threshold, children, depth)
+        is_root, is_inner = np.r_[True, tree_id[1:] != tree_id[:-1]], left >= 0
+        roots, tree_of = np.flatnonzero(is_root), np.cumsum(is_root) - 1
+        below = np.c_[left, right] + roots[tree_of, None]
+        children = np.where(is_inner[:, None], below, np.arange(len(tree_id))[:, None])
+        if np.bincount(np.r_[roots, children[is_inner].ravel()]).max() > 1:
+            raise ValueError("the nodes do not form trees: one of them can be reached twice")
+
+        depths = np.zeros(len(roots), dtype=int)
+        level = roots
+        while len(inner := level[is_inner[level]]):
+            depths[np.unique(tree_of[inner])] += 1
+            level = children[inner].ravel()
+        return cls(tree_id[roots], roots, depths, feature.astype(np.intp), threshold, children)
 
     @classmethod
     def side_by_side(cls, forests: Sequence[Trees]) -> Trees:
@@ -71,10 +81,10 @@ class Trees:
         return cls(
             np.arange(len(roots)),
             roots,
+            np.concatenate([forest.depths for forest in forests]),
             np.concatenate([forest.feature for forest in forests]),
             np.concatenate([forest.threshold for forest in forests]),
             np.concatenate([f.children + offset for f, offset in zip(forests, offsets)]),
-            max(forest.depth for forest in forests),
         )
 
     @property
@@ -85,6 +95,10 @@ class Trees:
     def tree_count(self) -> int:
         return len(self.roots)
 
+    @property
+    def depth(self) -> int:
+        return int(self.depths.max())
+
     @property
     def is_leaf(self) -> np.ndarray:
         return self.children[:, 0] == np.arange(self.node_count)
@@ -94,49 +108,41 @@ class Trees:
         tree = np.searchsorted(self.roots, nodes, side="right") - 1
         return self.tree_ids[tree], (nodes - self.roots[tree]).astype(np.int32)
 
-    def descend(self, values: np.ndarray, trees: np.ndarray | None = None) -> np.ndarray:
-        """The leaf that each row reaches in every tree, or in the trees listed for that row."""
-        if trees is None:
-            leaves = np.tile(self.roots, (len(values), 1))
-        else:
-            leaves = self.roots[trees]
-        flat = values.ravel()
-        row_starts = np.arange(len(values))[:, None] * values.shape[1]
-        step = max(_STEP_CELLS // leaves.shape[1], 1)
-        for first in range(0, len(values), step):
-            node, starts = leaves[first : first + step], row_starts[first : first + step]
-            for _ in range(self.depth):
-                goes_right = flat.take(starts + self.feature.take(node)) > self.threshold.take(node)
+    def descend(self, values: np.ndarray, chosen: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The leaf that each row reaches: tree by tree, or for each column of ``chosen`` trees."""
+        rows = np.arange(len(values))
+        cells, column_starts = values.ravel(order="F"), self.feature * len(values)
+        for tree in range(self.tree_count) if chosen is None else chosen.T:
+            node = self.roots[tree]
+            for _ in range(self.depths[tree].max()):
+                goes_right = cells.take(column_starts.take(node) + rows) > self.threshold.take(node)
                 node = self.children.take(2 * node + goes_right)
-            leaves[first : first + step] = node
-        return leaves
-
-
-def check_node_count(nodes: int) -> None:
-    if nodes > MAX_NODES:
-        raise ValueError(f"a forest of more than {MAX_NODES:,} nodes is too large to send to tasks")
+            yield np.broadcast_to(node, len(values))
 
 
 def _matrix(arrays: pa.Array) -> np.ndarray:
     """A column of equally long arrays, as one matrix row each."""
-    return arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
+    values = arrays.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
 
 
 def leaf_sums(trees: Trees, leaf_values: Sequence[np.ndarray], features: Column | str) -> Column:
     """An array with, for each set of per-node values, their sum over the leaves a row reaches."""
+    by_node = np.column_stack(leaf_values).astype(np.float64)
 
     @F.arrow_udf("array<double>")
-    def leaf_sums(vectors: pa.Array) -> pa.Array:
-        leaves = trees.descend(_matrix(vectors))
-        sums = np.column_stack([values.take(leaves).sum(axis=1) for values in leaf_values])
-        offsets = np.arange(len(sums) + 1, dtype=np.int32) * len(leaf_values)
-        return pa.ListArray.from_arrays(offsets, sums.ravel().astype(np.float64))
+    def sum_leaves(vectors: pa.Array) -> pa.Array:
+        sums = np.zeros((len(vectors), by_node.shape[1]))
+        for leaves in trees.descend(_matrix(vectors)):
+            sums += by_node.take(leaves, axis=0)
+        offsets = np.arange(len(sums) + 1, dtype=np.int32) * by_node.shape[1]
+        return pa.ListArray.from_arrays(offsets, sums.ravel())
 
-    return leaf_sums(features)
+    return sum_leaves(features)
 
 
 def leaf_class_rows(
-    trees: Trees, rows: DataFrame, features: Column | str, label: Column, chosen: Column | None = None
+    trees: Trees, rows: DataFrame, features: Column, label: Column, chosen: Column | None = None
 ) -> DataFrame:
     """``negative_rows`` and ``positive_rows`` of each leaf that some row reaches.
 
@@ -148,9 +154,8 @@ def leaf_class_rows(
         counts = np.zeros(2 * trees.node_count, dtype=np.int64)
         for batch in batches:
             vectors, labels, *choice = batch.columns
-            leaves = trees.descend(_matrix(vectors), *map(_matrix, choice))
-            cells = 2 * leaves + labels.to_numpy()[:, None]
-            counts += np.bincount(cells.ravel(), minlength=len(counts))
+            for leaves in trees.descend(_matrix(vectors), *map(_matrix, choice)):
+                np.add.at(counts, 2 * leaves + labels.to_numpy(), 1)
         negatives, positives = counts[0::2], counts[1::2]
         reached = np.flatnonzero(negatives + positives)
         yield pa.record_batch(
@@ -158,8 +163,10 @@ def leaf_class_rows(
             names=["node", "tree_id", "node_no", "negative_rows", "positive_rows"],
         )
 
-    inputs = rows.select(features, label.cast("int"), *([] if chosen is None else [chosen]))
-    per_task = inputs.toDF(*("features", "label", "chosen")[: len(inputs.columns)]).mapInArrow(
+    inputs = [features.alias("features"), label.cast("int").alias("label")]
+    if chosen is not None:
+        inputs.append(chosen.alias("chosen"))
+    per_task = rows.select(*inputs).mapInArrow(
         count, "node long, tree_id long, node_no int, negative_rows long, positive_rows long"
     )
     sums = (F.sum(name).alias(name) for name in ("negative_rows", "positive_rows"))

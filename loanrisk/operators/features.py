@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.numbers import double, finite_or_zero
+from loanrisk.functions.numbers import double, finite_or_zero, flag
 from loanrisk.functions.reshape import column_named
 from loanrisk.operators.moments import column_moments, with_deviation
 from loanrisk.session import collect_at_most
@@ -73,11 +73,14 @@ class OneHotEncoder:
         return indicators
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the categories by their indicators. An unseen value sets none of them."""
+        """Replace the categories by their indicators. An unseen value sets none of them.
+
+        Each column's metadata names its exact level, and is kept when the rows are stored.
+        """
         others = (column_named(name) for name in rows.columns if name not in self.levels)
         flags = (
-            F.equal_null(i.category, F.lit(i.level)).cast("int").alias(i.column)
-            for i in self.indicators
+            flag(F.col(category) == level).alias(column, metadata={"level": level})
+            for category, level, _, column in self.indicators
         )
         return rows.select(*others, *flags)
 

@@ -27,7 +27,7 @@ def _rows_where(condition: Column, weight: Column | int) -> Column:
 
 
 def confusion(scored: DataFrame, by: Sequence[str], weight: Column | int = 1) -> DataFrame:
-    """Confusion counts, ``accuracy`` and the ``majority_share`` that a constant guess would reach."""
+    """Confusion counts, ``accuracy`` and the ``majority_share`` that a constant guess reaches."""
     positive, flagged = F.col(LABEL) == 1, F.col("prediction") == 1
     cells = scored.groupBy(*by).agg(
         _rows_where(positive & flagged, weight).alias("true_positives"),
@@ -35,17 +35,19 @@ def confusion(scored: DataFrame, by: Sequence[str], weight: Column | int = 1) ->
         _rows_where(~positive & flagged, weight).alias("false_positives"),
         _rows_where(~positive & ~flagged, weight).alias("true_negatives"),
     )
-    return cells.selectExpr(
+    majority = F.greatest("positive_rows", F.col("all_rows") - F.col("positive_rows"))
+    sums = cells.selectExpr(
         "*",
         "true_positives + false_negatives + false_positives + true_negatives AS all_rows",
         "true_positives + false_negatives AS positive_rows",
         "true_positives + false_positives AS flagged_rows",
         "true_positives + true_negatives AS correct_rows",
-        "greatest(true_positives + false_negatives, false_positives + true_negatives) AS majority_rows",
-    ).withColumns(
+    )
+    return sums.withColumns(
         {
+            "majority_rows": majority,
             "accuracy": F.try_divide("correct_rows", "all_rows"),
-            "majority_share": F.try_divide("majority_rows", "all_rows"),
+            "majority_share": F.try_divide(majority, "all_rows"),
         }
     )
 
@@ -78,7 +80,8 @@ def _add_wins(places: DataFrame, by: Sequence[str]) -> DataFrame:
     """Merge a group's places, crediting each positive with the negatives at lower places."""
     below = F.sum("negatives").over(Window.partitionBy(*by).orderBy("place")) - F.col("negatives")
     credited = places.withColumn("wins", F.col("wins") + F.col("positives") * below)
-    return credited.groupBy(*by).agg(*(F.sum(c).alias(c) for c in ("wins", "positives", "negatives")))
+    sums = (F.sum(name).alias(name) for name in ("wins", "positives", "negatives"))
+    return credited.groupBy(*by).agg(*sums)
 
 
 def evaluate(scored: DataFrame, by: Sequence[str]) -> DataFrame:

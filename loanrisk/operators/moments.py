@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.numbers import Range, double
-from loanrisk.functions.reshape import constant_rows, rows_of
+from loanrisk.functions.reshape import constant_rows, structs_as_rows
 
 _STATISTICS = {
     "mean_value": F.avg,
@@ -40,9 +40,7 @@ def constant_moments(value: float | None) -> Column:
 
 def by_feature(parts: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Turn ``row_count`` and one ``moments_of`` struct per feature into a table of moments."""
-    per_feature = rows_of({"feature": name, "moments": F.col(name)} for name in features)
-    melted = parts.select(*by, "row_count", per_feature)
-    return melted.select("feature", *by, "row_count", "moments.*")
+    return structs_as_rows(parts, features, "feature", keep=[*by, "row_count"])
 
 
 def column_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:

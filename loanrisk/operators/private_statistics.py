@@ -51,7 +51,8 @@ def common_cells(
         }
         for name, (value, budget) in histograms.items()
     )
-    counts = rows.select(cells).dropna().groupBy("histogram", "cell", "epsilon", "threshold").count()
+    entries = rows.select(cells).dropna()
+    counts = entries.groupBy(entries.columns).count()
     noise = random_laplace(seed, "histogram", "histogram", "cell") / F.col("epsilon")
     released = counts.where(F.col("count") + noise > F.col("threshold")).select("histogram", "cell")
     found = collect_at_most(released, MAX_RELEASED_CELLS, "common values")
@@ -85,7 +86,8 @@ def noisy_sums(
     """Sums with Laplace noise. One row's terms must add up to at most ``sensitivity`` in size."""
     exact = rows.agg(*(total(term).cast("double").alias(name) for name, term in terms.items()))
     noise = random_laplace(seed, "sum", "name") * (sensitivity / epsilon)
-    return dict(exact.unpivot([], None, "name", "sum").select("name", F.col("sum") + noise).collect())
+    noisy = exact.unpivot([], None, "name", "sum").select("name", F.col("sum") + noise)
+    return dict(noisy.collect())
 
 
 def noisy_scaler(rows: DataFrame, ranges: Mapping[str, Range], epsilon: float, seed: int) -> Scaler:

@@ -1,8 +1,9 @@
 """Joins that stay balanced when a few keys hold much of a table.
 
-The rows of a heavy key are spread over a grid of cells: each left row picks one line of the grid and
-is copied along it, each right row picks one column and is copied down it. Every matching pair then
-meets in exactly one cell. Estimates decide only how finely a key is spread, never what is returned.
+The rows of a heavy key are spread over a grid of cells: each left row picks one line of the grid
+and is copied along it, each right row picks one column and is copied down it. Every matching pair
+then meets in exactly one cell. Estimates decide only how finely a key is spread: all rows are
+joined, and the result is that of the ordinary join.
 
 Adaptive execution cannot stand in for this. It does not split the optional side of an outer join,
 and it judges a key by its input rather than by the rows that the join makes of it.
@@ -55,7 +56,10 @@ def heavy_keys(*keyed: tuple[DataFrame, str]) -> list[KeyRows]:
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows to join, the columns that tell the rows of one key apart, and the heavy keys in them."""
+    """Rows to join, the columns that tell the rows of one key apart, and the heavy keys in them.
+
+    The sizes in ``heavy`` may be far off, but on the right of a join its keys must really occur.
+    """
 
     rows: DataFrame
     identity: tuple[str, ...] = ()
@@ -83,7 +87,9 @@ class JoinSide:
         same_key = other_key.eqNullSafe(F.col(key)) if null_matches else other_key == F.col(key)
         other = JoinSide(right.rows.withColumnRenamed(key, "other_key"), right.identity)
         if grids:
-            joined = _join_in_cells(self, other, key, same_key, how, grids)
+            # Two heavy sides make much of little, so their partitions must not be merged.
+            fixed_partitions = partitions if self.heavy.keys() & right_heavy.keys() else None
+            joined = _join_in_cells(self, other, key, same_key, how, grids, fixed_partitions)
         else:
             joined = self.rows.join(other.rows, same_key, how)
         return JoinSide(
@@ -120,6 +126,7 @@ def _join_in_cells(
     same_key: Column,
     how: str,
     grids: Mapping[Hashable, tuple[int, int]],
+    fixed_partitions: int | None,
 ) -> DataFrame:
     lines = {value: grid[0] for value, grid in grids.items() if grid[0] > 1}
     columns = {value: grid[1] for value, grid in grids.items() if grid[1] > 1}
@@ -134,6 +141,9 @@ def _join_in_cells(
         # A broadcast join would leave all copies of a left row in the task that made them.
         right_rows = right_rows.withColumn("other_column", picked).hint("merge")
         same_cell &= F.col("column") == F.col("other_column")
+    if fixed_partitions:
+        cell = [name for name, used in (("line", lines), ("column", columns)) if used]
+        left_rows = left_rows.repartition(fixed_partitions, key, *cell)
     joined = left_rows.join(right_rows, same_cell, how)
     if columns and how == "left":
         # These keys do have right rows, so a copy that met an empty cell is not an unmatched row.

@@ -114,7 +114,7 @@ def _histograms(drawn: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:
 
 
 def _locate(histogram: Mapping[int, int], rank: int) -> tuple[int, int]:
-    """The bucket that holds the row of this rank, and the row's rank within it. Ranks start at 1."""
+    """The bucket that holds the row of this rank, and its rank there. Ranks start at 1."""
     for bucket in sorted(histogram):
         if rank <= histogram[bucket]:
             return bucket, rank

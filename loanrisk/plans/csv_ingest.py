@@ -1,8 +1,8 @@
 """The jobs that start from raw CSV exports.
 
-Those that take ``csv_dir`` read a folder of CSV files: the five exports themselves, or one subfolder
-of them per delivery. Those that take ``data_dir`` do the same for deliveries archived in the table
-``csv_lines``, which they first restore to files.
+Those that take ``csv_dir`` read a folder of CSV files: the five exports themselves, or one
+subfolder of them per delivery. Those that take ``data_dir`` do the same for deliveries archived in
+the table ``csv_lines``, which they first restore to files.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from loanrisk.schema import (
     EXPORTS,
     JOINED_EXPORTS,
     PERSON_KEY,
+    PERSONS,
     WIDE_VALUES,
     Export,
+    file_names,
 )
 from loanrisk.session import in_parallel
 from loanrisk.sources.csv_exports import (
@@ -33,6 +35,7 @@ from loanrisk.sources.csv_exports import (
     TypedRecords,
     infer_column_types,
     load_exports,
+    read_inferred,
     type_records,
 )
 from loanrisk.sources.csv_files import open_csv_files
@@ -44,7 +47,7 @@ from loanrisk.sources.workspace import materialize, output_folder, scratch_folde
 
 def check_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
     """Store every record that cannot be loaded in a quarantine, with the reason."""
-    with open_csv_files(spark, csv_dir) as csv_files:
+    with open_csv_files(spark, csv_dir, file_names(EXPORTS)) as csv_files:
         rejected = TypedRecords(type_records(csv_files, EXPORTS)).rejected()
         return store(rejected, output_folder(spark, output), QUARANTINE)
 
@@ -81,16 +84,18 @@ def widen_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = Non
 def compare_csv_folder(
     spark: SparkSession, csv_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The whole job, from the five exports to the accuracies of the plain and the private forest."""
+    """The whole job, from the five exports to the accuracies of the plain and private forest."""
     output = output_folder(spark, output)
     return compare_models(LoanBook.from_csv(spark, csv_dir, output), output, seed)
 
 
-def _restored(spark: SparkSession, data_dir: str, exports: Sequence[Export] | None = EXPORTS) -> str:
+def _restored(
+    spark: SparkSession, data_dir: str, exports: Sequence[Export] | None = EXPORTS
+) -> str:
     """A folder with the archived files of some exports, or with every archived file (None)."""
     lines = read_csv_lines(spark, data_dir)
     if exports is not None:
-        lines = lines.where(F.col("file_name").isin([export.file_name for export in exports]))
+        lines = lines.where(F.col("file_name").isin(file_names(exports)))
     csv_dir = scratch_folder(spark, "csv-files")
     restore_files(lines, csv_dir)
     return csv_dir
@@ -112,6 +117,11 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_csv_folder(spark, _restored(spark, data_dir, None))
 
 
+def csv_inferred_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived person files read without a schema: every column, with its inferred type."""
+    return read_inferred(spark, _restored(spark, data_dir, [PERSONS]), PERSONS.file_name)
+
+
 def csv_load_and_link(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the archived exports and store their linked records as four typed tables."""
     return link_csv_folder(spark, _restored(spark, data_dir), output)

@@ -28,7 +28,8 @@ _TASKS_PER_MERGE = 512
 
 def _in_task_groups(rows: DataFrame) -> GroupedData:
     """Merges the sketches of neighbouring tasks first, so that no task has to merge them all."""
-    return rows.withColumn("tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)).groupBy("tasks")
+    tasks = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    return rows.withColumn("tasks", tasks).groupBy("tasks")
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

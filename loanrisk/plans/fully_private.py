@@ -127,10 +127,10 @@ class PrivateRelease:
             labelled = rows.withColumn(LABEL, delinquency_label(scaled_delay(ranges[DELAY])))
             return with_vectors(featurizer.transform(labelled), featurizer)
 
-        scaled_ranges = dict.fromkeys(featurizer.names, (0.0, 1.0)) | {
-            name: tuple((end - scaler.means[name]) / scaler.divisors[name] for end in (r.low, r.high))
-            for name, r in feature_ranges.items()
-        }
+        scaled_ranges = dict.fromkeys(featurizer.names, (0.0, 1.0))
+        for name, found in feature_ranges.items():
+            mean, divisor = scaler.means[name], scaler.divisors[name]
+            scaled_ranges[name] = ((found.low - mean) / divisor, (found.high - mean) / divisor)
         model = PrivateForest(
             epsilon=budgets["leaves", "all"].epsilon,
             ranges=scaled_ranges,
@@ -193,7 +193,8 @@ def fully_private_training(
     Returns the ledger of releases, whose ``epsilon`` and ``delta`` add up to that budget. The
     guarantee needs a secret seed.
     """
-    persons = materialize(one_row_per_person(LoanBook.from_tables(spark, data_dir), seed), "persons")
+    book = LoanBook.from_tables(spark, data_dir)
+    persons = materialize(one_row_per_person(book, seed), "persons")
     release = PrivateRelease.fit(persons, Budget(epsilon, delta), seed)
     with StoredOutput(spark, output_folder(spark, output), "private_release").publish() as folder:
         release.featurizer.save(spark, folder)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
+from loanrisk.book.summaries import delinquency_counts
 from loanrisk.functions.numbers import total
 from loanrisk.functions.reshape import constant_rows, rows_of
 from loanrisk.operators.components import connected_components
@@ -65,8 +66,8 @@ def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _coverage(book: LoanBook, key: str) -> DataFrame:
     """Counting all tables' keys in one aggregation takes the place of joining them."""
-    sources = [export for export in JOINED_EXPORTS if export.key == key]
-    tables = {"link": book.link, **{export.name: book[export] for export in (RELATIONS, *sources)}}
+    sources = {export.name: book[export] for export in JOINED_EXPORTS if export.key == key}
+    tables = {"link": book.link, RELATIONS.name: book[RELATIONS], **sources}
     keys = (table.select(key, F.lit(name).alias("table")) for name, table in tables.items())
     per_key = (
         reduce(DataFrame.unionByName, keys)
@@ -79,11 +80,9 @@ def _coverage(book: LoanBook, key: str) -> DataFrame:
         .when(F.col(RELATIONS.name) > 0, "lost_in_link")
         .otherwise("no_relation")
     )
-    found = per_key.select(
-        rows_of({"source": source.name, "fate": fate, "rows": F.col(source.name)} for source in sources)
-    )
+    found = per_key.select(rows_of({"source": s, "fate": fate, "rows": F.col(s)} for s in sources))
     zeros = constant_rows(
-        book.spark, ({"source": s.name, "fate": name, "rows": 0} for s in sources for name in _FATES)
+        book.spark, ({"source": s, "fate": name, "rows": 0} for s in sources for name in _FATES)
     )
     is_key = (F.col("rows") > 0) & (F.col("fate") != "null_key")
     return (
@@ -140,7 +139,8 @@ def borrower_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("persons").alias("persons"))
     )
     members = accounts.join(components, ACCOUNT_KEY, "left")
-    members = materialize(members.withColumn("component", F.coalesce("component", ACCOUNT_KEY)), "members")
+    own_or_shared = F.coalesce("component", ACCOUNT_KEY)
+    members = materialize(members.withColumn("component", own_or_shared), "members")
     groups = members.groupBy("component").agg(
         F.min(ACCOUNT_KEY).alias("group_key"),
         F.count("*").alias("group_accounts"),
@@ -155,3 +155,14 @@ def greedy_link(spark: SparkSession, data_dir: str) -> DataFrame:
     two_pass = two_pass_link(relations).select(ROW_ORD, F.lit(True).alias("in_two_pass_link"))
     marked = first_come_link(relations).join(two_pass, ROW_ORD, "left").fillna(False)
     return marked.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD, "in_two_pass_link")
+
+
+def link_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many loans and wide rows there are to learn from under each of the two link rules."""
+    book = LoanBook.from_tables(spark, data_dir)
+    first_come = book.with_link(materialize(first_come_link(book[RELATIONS]), "link"))
+    return _yield_of(book, "two_pass").unionByName(_yield_of(first_come, "first_come"))
+
+
+def _yield_of(book: LoanBook, rule: str) -> DataFrame:
+    return delinquency_counts(book).select(F.lit(rule).alias("link_rule"), "*")

@@ -25,7 +25,9 @@ cleaned AS (
 SELECT source, row_ord, account_key, {each("{0}", WIDE_VALUES)} FROM cleaned
 """
 
-WIDE_TABLE = f"""WITH {WIDE_CTES} SELECT row_id, account_key, {each("{0}", WIDE_VALUES)} FROM wide"""
+WIDE_TABLE = f"""
+WITH {WIDE_CTES} SELECT row_id, account_key, {each("{0}", WIDE_VALUES)} FROM wide
+"""
 
 _DIGITS = """(
     SELECT coalesce(string_agg((level = wide.{0})::INT, '' ORDER BY level_no), '')

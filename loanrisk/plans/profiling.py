@@ -7,13 +7,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
-from loanrisk.book.summaries import ROWS_IN, loan_summaries, wide_moments
+from loanrisk.book.summaries import ROWS_IN, delinquency_counts, loan_summaries, wide_moments
 from loanrisk.functions.numbers import flag, total
-from loanrisk.functions.reshape import rows_of
+from loanrisk.functions.reshape import rows_of, structs_as_rows
 from loanrisk.operators.moments import with_deviation
 from loanrisk.operators.splitting import training_quotas
 from loanrisk.schema import (
@@ -43,25 +43,25 @@ def linked_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _column_ranges(book: LoanBook, export: Export) -> DataFrame:
-    per_key = book[export].groupBy(export.key).agg(
-        F.count("*").alias("row_count"),
-        *(
-            F.expr(f"struct(count({name}) AS present, min({name}) AS low, max({name}) AS high) {name}")
-            for name in export.numbers
-        ),
+    """Summarises each key's rows before they meet the link, so a heavy key is just one row."""
+    per_key = book[export].groupBy(export.key).agg(*(_extent(c).alias(c) for c in export.numbers))
+    linked = per_key.join(book.link, export.key, "left_semi")
+    overall = linked.agg(*(_joint_extent(c).alias(c) for c in export.numbers))
+    return structs_as_rows(overall, export.numbers, "column_name")
+
+
+def _extent(column: str) -> Column:
+    return F.struct(
+        F.count(column).alias("present_rows"),
+        F.count_if(F.isnull(column)).alias("missing_rows"),
+        F.min(column).alias("min_value"),
+        F.max(column).alias("max_value"),
     )
-    overall = per_key.join(book.link, export.key, "left_semi").agg(
-        *(
-            F.struct(
-                total(f"{name}.present").alias("present_rows"),
-                (total("row_count") - total(f"{name}.present")).alias("missing_rows"),
-                F.min(f"{name}.low").alias("min_value"),
-                F.max(f"{name}.high").alias("max_value"),
-            ).alias(name)
-            for name in export.numbers
-        )
-    )
-    return overall.unpivot([], None, "column_name", "found").select("column_name", "found.*")
+
+
+def _joint_extent(extent: str) -> Column:
+    merges = {"present_rows": total, "missing_rows": total, "min_value": F.min, "max_value": F.max}
+    return F.struct(*(merge(f"{extent}.{field}").alias(field) for field, merge in merges.items()))
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,8 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_counts(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> DataFrame:
     """Wide rows per class, and how many of them the stratified split puts on each side."""
     loans = loan_summaries(LoanBook.from_tables(spark, data_dir), by=[LABEL])
-    classes = materialize(loans.groupBy(LABEL).agg(F.sum("wide_rows").alias("wide_rows")), "classes")
+    per_class = loans.groupBy(LABEL).agg(F.sum("wide_rows").alias("wide_rows"))
+    classes = materialize(per_class, "classes")
     sizes = dict(classes.collect())
     quotas = training_quotas(sizes, test_share)
     train_rows = F.when(F.col(LABEL) == 1, quotas.get(1)).otherwise(quotas.get(0)).cast("long")
@@ -112,9 +113,10 @@ def feature_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fanout_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many wide rows each loan makes, to size the join and find loans that dominate training."""
+    """How many wide rows each loan makes, to size the join and find loans that dominate it."""
     loans = loan_summaries(LoanBook.from_tables(spark, data_dir))
-    loans = materialize(loans.select(ACCOUNT_KEY, PERSON_KEY, *ROWS_IN.values(), "wide_rows"), "loans")
+    columns = (ACCOUNT_KEY, PERSON_KEY, *ROWS_IN.values(), "wide_rows")
+    loans = materialize(loans.select(*columns), "loans")
     all_rows = loans.agg(F.sum("wide_rows")).scalar()
     return loans.withColumn("wide_share", F.col("wide_rows") / all_rows)
 
@@ -145,19 +147,14 @@ def delinquency_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The two rates differ because the join gives loans with many rows more weight.
     """
-    loans = loan_summaries(LoanBook.from_tables(spark, data_dir), by=[LABEL, *CATEGORIES])
-    per_account = loans.groupBy(ACCOUNT_KEY, *CATEGORIES).agg(
-        F.sum("wide_rows").alias("all_rows"),
-        F.sum(F.col("wide_rows") * F.col(LABEL)).alias("positives"),
-    )
-    is_positive = F.col("positives") > 0
-    return per_account.groupBy(*CATEGORIES).agg(
-        F.sum("all_rows").alias("wide_rows"),
-        F.sum("positives").alias("positive_rows"),
-        (F.sum("positives") / F.sum("all_rows")).alias("row_rate"),
-        F.count("*").alias("account_count"),
-        F.count_if(is_positive).alias("positive_accounts"),
-        (F.count_if(is_positive) / F.count("*")).alias("account_rate"),
+    return delinquency_counts(LoanBook.from_tables(spark, data_dir), by=CATEGORIES).select(
+        *CATEGORIES,
+        "wide_rows",
+        "positive_rows",
+        (F.col("positive_rows") / F.col("wide_rows")).alias("row_rate"),
+        "account_count",
+        "positive_accounts",
+        (F.col("positive_accounts") / F.col("account_count")).alias("account_rate"),
     )
 
 

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.requests import distinct_requests
-from loanrisk.book.summaries import wide_featurizer, wide_moments
+from loanrisk.book.summaries import loan_summaries, wide_featurizer, wide_moments
 from loanrisk.functions.numbers import double
+from loanrisk.functions.reshape import structs_as_rows
 from loanrisk.operators.features import Featurizer, Scaler
 from loanrisk.operators.moments import with_deviation
-from loanrisk.schema import FEATURES, NUMERIC_FEATURES
+from loanrisk.schema import CATEGORIES, FEATURES, NUMERIC_FEATURES
 from loanrisk.sources.stored import StoredOutput, store
 from loanrisk.sources.tables import REQUEST_ID, read_requests
 from loanrisk.sources.workspace import output_folder
@@ -49,14 +50,30 @@ def request_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the requests have moved from the means and ranges learned from the wide rows."""
     requests = distinct_requests(read_requests(spark, data_dir))
     fitted = with_deviation(wide_moments(LoanBook.from_tables(spark, data_dir))).collect()
-    drifts = (
-        F.struct(
-            double(fit.mean_value).alias("fitted_mean"),
-            F.avg(fit.feature).alias("request_mean"),
-            ((F.avg(fit.feature) - double(fit.mean_value)) / double(fit.divisor)).alias("mean_shift"),
-            F.count_if(F.col(fit.feature) < double(fit.min_value)).alias("below_range"),
-            F.count_if(F.col(fit.feature) > double(fit.max_value)).alias("above_range"),
-        ).alias(fit.feature)
-        for fit in fitted
+    drifts = requests.agg(*(_drift_from(moments).alias(moments.feature) for moments in fitted))
+    return structs_as_rows(drifts, NUMERIC_FEATURES, "feature")
+
+
+def _drift_from(fitted: Row) -> Column:
+    value, fitted_mean = F.col(fitted.feature), double(fitted.mean_value)
+    return F.struct(
+        fitted_mean.alias("fitted_mean"),
+        F.avg(value).alias("request_mean"),
+        ((F.avg(value) - fitted_mean) / double(fitted.divisor)).alias("mean_shift"),
+        F.count_if(value < double(fitted.min_value)).alias("below_range"),
+        F.count_if(value > double(fitted.max_value)).alias("above_range"),
+    )
+
+
+def request_unseen_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category values in the requests that no wide row has, and how many requests carry them.
+
+    Such a value sets no indicator, so the models silently mistake it for the first level.
+    """
+    requests = distinct_requests(read_requests(spark, data_dir))
+    segments = loan_summaries(LoanBook.from_tables(spark, data_dir), by=CATEGORIES)
+    asked, known = (
+        rows.unpivot([], list(CATEGORIES), "column_name", "level") for rows in (requests, segments)
     )
-    return requests.agg(*drifts).unpivot([], None, "feature", "drift").select("feature", "drift.*")
+    counts = asked.groupBy("column_name", "level").agg(F.count("*").alias("request_count"))
+    return counts.join(known.distinct(), ["column_name", "level"], "left_anti")

@@ -40,3 +40,11 @@ SELECT feature, mean_value AS fitted_mean, avg(x) AS request_mean,
 FROM moments LEFT JOIN request_cells USING (feature)
 GROUP BY feature, mean_value, divisor
 """
+
+REQUEST_UNSEEN_LEVELS = f"""
+WITH {_CTES}
+SELECT column_name, level, count(*) AS request_count
+FROM (UNPIVOT requests ON gender, marital_status INTO NAME column_name VALUE level)
+ANTI JOIN levels USING (column_name, level)
+GROUP BY column_name, level
+"""

@@ -76,7 +76,7 @@ class StagedComparison:
         if stage == "inputs":
             return ModelInputs.load(self._spark, folder).rows
         if stage == "models":
-            return ForestPair.saved_trees(self._spark, folder)
+            return ForestPair.saved_nodes(self._spark, folder).select("tree_id").distinct()
         if stage == "report":
             return read_report(self._spark, folder)
         return self._spark.read.parquet(folder)

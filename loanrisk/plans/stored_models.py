@@ -67,7 +67,7 @@ def stored_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_accuracy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored forest's accuracy by gender and by marital status: who bears the cost of privacy."""
+    """Each stored forest's accuracy by gender and by marital status: who pays for privacy."""
     scored = _scored(data_dir, read_forest_trees(spark, data_dir))
     outcome = ["model_name", LABEL, "prediction"]
     counts = scored.groupBy(*outcome, *CATEGORIES).count()
@@ -84,7 +84,7 @@ def stored_accuracy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One verdict per loan and stored forest, by the majority of its rows, and whether they agree."""
+    """One verdict per loan and stored forest, by a majority of its rows, and whether they agree."""
     wide, forests = _load(data_dir, read_forest_trees(spark, data_dir))
     flags = wide.withColumns({name: forests.flags(name) for name in (PLAIN, PRIVATE)})
     loans = flags.groupBy(ACCOUNT_KEY).agg(
@@ -111,7 +111,8 @@ def stored_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = tally(_scored(data_dir, trees), ["model_name"])
     # An empty entry per tree gives every model its cutoffs even when there are no rows.
     models = trees.select("model_name", F.lit(0).alias("row_count"))
-    cutoffs = confusion_by_cutoff(counts.unionByName(models, allowMissingColumns=True), ["model_name"])
+    counts = counts.unionByName(models, allowMissingColumns=True)
+    cutoffs = confusion_by_cutoff(counts, ["model_name"])
     negative_rows = F.col("all_rows") - F.col("positive_rows")
     return cutoffs.select(
         "model_name",
@@ -149,5 +150,6 @@ def private_leaf_refit(
     counts = forests.count_leaves(tree_leaves(trees), wide, F.col(LABEL), own_tree)
     label = noisy_label(epsilon, seed, "tree_id", "node_no")
     leaves = materialize(counts.drop("leaf_value").withColumn("leaf_label", label), "leaves")
-    store(with_leaf_values(trees, leaves, "leaf_label"), output_folder(spark, output), "forest_trees")
+    relabelled = with_leaf_values(trees, leaves, "leaf_label")
+    store(relabelled, output_folder(spark, output), "forest_trees")
     return leaves

@@ -78,8 +78,8 @@ def split_exposure(
 ) -> DataFrame:
     """What splitting by row costs each borrower.
 
-    Their loan may land on both sides, and with each row protected at ``epsilon`` they themselves are
-    protected only at ``epsilon`` times their training rows.
+    Their loan may land on both sides. And with each row protected at ``epsilon``, they themselves
+    are protected only at ``epsilon`` times their training rows.
     """
     wide = wide_rows(LoanBook.from_tables(spark, data_dir))
     rows = materialize(wide.select(ROW_ID, ACCOUNT_KEY, PERSON_KEY, LABEL), "labels")
@@ -209,7 +209,9 @@ def account_split_comparison(
     return _run_fits(wide, lambda: judge("row", by_row), lambda: judge("account", by_account()))
 
 
-def membership_leak_audit(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def membership_leak_audit(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How well each forest's confidence in a row's true label reveals that it learned from the row.
 
     ``attack_area`` is the chance that a training row gets more confidence than a test row; 0.5

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 ACCOUNT_KEY = "account_key"
@@ -69,6 +70,10 @@ class Export:
         return self.needed + self.optional_texts
 
 
+def file_names(exports: Iterable[Export]) -> list[str]:
+    return [export.file_name for export in exports]
+
+
 # The file and column names under which the bank delivers its exports.
 RELATIONS = Export("relations", "ca_relation_typed.csv", keys=(PERSON_KEY, ACCOUNT_KEY))
 ACCOUNTS = Export(

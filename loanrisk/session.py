@@ -23,6 +23,8 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # A job has many similar stages, whose generated code outgrows the default cache.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            # Joins multiply rows and scoring follows, so even a small shuffle is worth sharing.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             **(settings or {}),
         }
     )

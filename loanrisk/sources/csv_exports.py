@@ -1,4 +1,4 @@
-"""Typing the records of CSV exports by header name, and setting aside those that cannot be loaded."""
+"""Typing the records of CSV exports by header name, and setting aside those that do not load."""
 
 from __future__ import annotations
 
@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.csv_cells import decimal_value, integer_value, present, split_cells, unquote
-from loanrisk.schema import ROW_ORD, Export
+from loanrisk.schema import ROW_ORD, Export, file_names
+from loanrisk.session import collect_at_most
 from loanrisk.sources.csv_files import CsvFiles, open_csv_files
 from loanrisk.sources.workspace import materialize
 
 RECORD = ("folder", "file_name", "record_no")
 QUARANTINE = "quarantine"
+MAX_COLUMNS = 10_000
 
 # Marks a cell that is neither missing nor a number. No valid cell is ever read as NaN.
 _GARBLED = math.nan
@@ -35,12 +37,12 @@ class TypedRecords:
         return self.records.where(wanted).select(*RECORD, ROW_ORD, *export.columns)
 
     def rejected(self) -> DataFrame:
-        return self.records.where(F.col("reason").isNotNull()).select(*RECORD, "reason", "line_text")
+        return self.records.where(F.isnotnull("reason")).select(*RECORD, "reason", "line_text")
 
 
 def load_exports(spark: SparkSession, csv_dir: str, exports: Sequence[Export]) -> TypedRecords:
     """Parse the exports' files below a folder, once, into a table that later steps can reread."""
-    with open_csv_files(spark, csv_dir) as csv_files:
+    with open_csv_files(spark, csv_dir, file_names(exports)) as csv_files:
         return TypedRecords(materialize(type_records(csv_files, exports), "csv-records"))
 
 
@@ -85,9 +87,8 @@ def _text_columns(export: Export) -> tuple[str, ...]:
 
 def _positions(exports: Sequence[Export], columns_of: ColumnChoice) -> Column:
     """Where a file's header has the chosen columns of its export: from 0, or -1 if nowhere."""
-    names = F.create_map(
-        *(F.lit(part) for export in exports for part in (export.file_name, list(columns_of(export))))
-    ).cast("map<string, array<string>>")
+    entries = (part for export in exports for part in (export.file_name, list(columns_of(export))))
+    names = F.create_map(*map(F.lit, entries)).cast("map<string, array<string>>")
     return F.transform(
         F.try_element_at(names, "file_name"),
         lambda name: (F.array_position("header", name) - 1).cast("int"),
@@ -119,10 +120,10 @@ def infer_column_types(csv_files: CsvFiles) -> DataFrame:
     """
     lines = csv_files.numbered_lines().withColumn("cells", split_cells(F.col("line_text")))
     # Header lines stay in, uncounted, so that a file without records still reports its columns.
-    is_record = F.col("record_no") > 0
+    is_record = (F.col("record_no") > 0).alias("is_record")
     cells = (
         lines.where(F.size("cells") <= F.size("header"))
-        .select("file_name", is_record.alias("is_record"), F.inline(F.arrays_zip("header", "cells")))
+        .select("file_name", is_record, F.inline(F.arrays_zip("header", "cells")))
         .withColumn("text", F.when(F.col("is_record"), unquote(F.col("cells"))))
         .withColumn("text", present(F.col("text")))
     )
@@ -144,3 +145,26 @@ def infer_column_types(csv_files: CsvFiles) -> DataFrame:
         (F.col("cells") - F.col("texts")).alias("missing_cells"),
         inferred.alias("inferred_type"),
     )
+
+
+def read_inferred(spark: SparkSession, csv_dir: str, file_name: str) -> DataFrame:
+    """All files of one name as a table, for an export that comes without a declared schema.
+
+    After ``folder`` and ``record_no`` come the columns of all headers, by name, each with its
+    inferred type. Records with more cells than their header are left out.
+    """
+    with open_csv_files(spark, csv_dir, [file_name]) as csv_files:
+        own_types = infer_column_types(csv_files).where(F.col("file_name") == file_name)
+        names_and_types = own_types.select("column_name", "inferred_type")
+        types = dict(sorted(collect_at_most(names_and_types, MAX_COLUMNS, "columns")))
+        export = Export(file_name, file_name, keys=(), optional_texts=tuple(types))
+        lines = csv_files.numbered_lines({"texts_at": _positions([export], _text_columns)})
+        records = (
+            lines.where((F.col("file_name") == file_name) & (F.col("record_no") > 0))
+            .withColumn("cells", split_cells(F.col("line_text")))
+            .where(F.size("cells") <= F.size("header"))
+            .select("folder", "record_no", _texts_at("texts_at").alias("texts"))
+        )
+        records = materialize(records, "csv-records")
+    typed = (F.get("texts", at).cast(types[name]).alias(name) for at, name in enumerate(types))
+    return records.select("folder", "record_no", *typed)

@@ -6,15 +6,18 @@ are scanned as text. A first pass counts the lines of every block that a task re
 each block its header and its first record number. A second pass numbers the lines from there. No
 file has to fit one task, and the lines themselves are not shuffled.
 
-A file is either a plain ``<folder>/<name>.csv`` or a folder of that name whose ``part-*`` files hold
-its lines in order. A quoted cell cannot span lines.
+A file is either a plain ``<folder>/<name>.csv``, or a folder of that name whose ``part-*.txt``
+files hold its lines in order. A quoted cell cannot span lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,22 +33,29 @@ from loanrisk.sources.line_archive import original_names, percent_decode
 # The block index has one row per block of up to 128 MB. Beyond this size it is joined by a shuffle.
 MAX_BROADCAST_INDEX_BYTES = 256 * 2**20
 
+_FILE_PATTERN = "{*.csv,part-*.txt}"
 _BLOCK = ["path", "block_start"]
 
 
-def text_lines(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
-    """The lines below a folder that are not blank, each with the block it was read from."""
+def text_lines(
+    reader: DataFrameReader | DataStreamReader, root: str, wanted: Sequence[str] = ()
+) -> DataFrame:
+    """The lines below a folder that are not blank, each with the block it was read from.
+
+    If some file names are ``wanted``, files whose path holds none of them are not even opened.
+    """
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return (
-        reader.text(root, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            line.alias("line_text"),
-        )
-        .where(F.ltrim("line_text") != "")
+    text = reader.text(root, lineSep="\n", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        line.alias("line_text"),
     )
+    # Paths are escaped, so a name can be looked for in them only if it needs no escaping.
+    if wanted and all(re.fullmatch(r"[\w.-]+", name, re.ASCII) for name in wanted):
+        lines = lines.where(reduce(or_, (F.col("path").contains(name) for name in wanted)))
+    return lines.where(F.ltrim("line_text") != "")
 
 
 @dataclass(frozen=True)
@@ -85,13 +95,15 @@ class CsvFiles:
 
 
 @contextmanager
-def open_csv_files(spark: SparkSession, root: str) -> Iterator[CsvFiles]:
-    """Open every file below a folder. Whatever is derived must be computed inside the block."""
+def open_csv_files(
+    spark: SparkSession, root: str, wanted: Sequence[str] = ()
+) -> Iterator[CsvFiles]:
+    """Open the files below a folder. Whatever is derived must be computed inside the block."""
     # Spark sizes blocks by the number of live cores. Pinning it makes both passes cut the files
     # alike even if executors come or go between them.
     cores = str(spark.sparkContext.defaultParallelism)
     with default_setting(spark, "spark.sql.files.minPartitionNum", cores):
-        with index_lines(text_lines(spark.read, root), root) as opened:
+        with index_lines(text_lines(spark.read, root, wanted), root) as opened:
             yield opened
 
 
@@ -131,7 +143,7 @@ def _with_file_names(blocks: DataFrame, root_depth: int) -> DataFrame:
     absolute = F.split(F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?/", ""), "/")
     names = F.col("names")
     parents = F.slice(names, 1, F.size(names) - 1)
-    is_part = (F.size(names) > 1) & F.element_at(names, -1).startswith("part-")
+    is_part = (F.size(names) > 1) & F.element_at(names, -1).endswith(".txt")
     return (
         blocks.withColumn("names", F.slice(absolute, root_depth + 1, F.size(absolute)))
         .withColumn("names", F.when(is_part, parents).otherwise(names))

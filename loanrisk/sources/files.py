@@ -1,4 +1,4 @@
-"""Small files and folders on whatever file system Spark can reach: HDFS, an object store, a disk."""
+"""Small files and folders on any file system that Spark reaches: HDFS, an object store, a disk."""
 
 from __future__ import annotations
 

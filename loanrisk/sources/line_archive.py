@@ -37,7 +37,7 @@ def percent_decode(text: Column) -> Column:
 
 
 def original_names(names: Column) -> Column:
-    """For the names in a path made by ``restore_files``, the archived ones. Others are unchanged."""
+    """The archived names behind a path made by ``restore_files``. Other names are unchanged."""
 
     def original(name: Column) -> Column:
         value = F.regexp_replace(name, f"{_PARTITION_PREFIX}({_EMPTY_PARTITION}$)?", "")

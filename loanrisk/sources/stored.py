@@ -121,7 +121,7 @@ class StoredTable(StoredOutput):
 
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the rows as the table ``name``, replacing an earlier one, and return what was written."""
+    """Write the table ``name``, replacing an earlier one, and return what was written."""
     table = StoredTable(rows.sparkSession, folder, name)
     table.write(rows)
     return table.read()

@@ -47,7 +47,8 @@ def read_export(spark: SparkSession, data_dir: str, export: Export) -> DataFrame
 def read_account_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed: each row is a loan's whole new state, or its closing."""
     columns = ("update_id", ACCOUNT_KEY, "changed_at", "is_closed", *ACCOUNTS.numbers)
-    return _read_columns(spark, data_dir, "account_updates", columns, ACCOUNTS.numbers)
+    updates = _read_columns(spark, data_dir, "account_updates", columns, ACCOUNTS.numbers)
+    return updates.withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    """Where a job stores its results: the caller's folder, or else a new one in the shared folder."""
+    """Where a job stores its results: the caller's folder, or a new one in the shared folder."""
     return output or OwnFolder(spark, shared_folder(spark), "loanrisk-output").path
 
 

@@ -25,8 +25,8 @@ _STATE = (ACCOUNT_KEY, "changed_at", "update_id", "is_closed", DELAY)
 class AccountLabelStream(StreamJob):
     """Merges each batch of updates into the stored labels of the linked loans.
 
-    A label is relative to the range of all open loans' delays. While a batch leaves that range as it
-    is, only its own loans are written. When the range moves, every loan is labelled anew.
+    A label is relative to the range of all open loans' delays. While a batch leaves that range as
+    it is, only its own loans are written. When the range moves, every loan is labelled anew.
     """
 
     def __init__(self, spark: SparkSession, output: str, book: LoanBook):

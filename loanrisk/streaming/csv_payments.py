@@ -36,7 +36,7 @@ class CsvIngest(StreamJob):
 
     def arriving_lines(self) -> DataFrame:
         """The stream to start this job on."""
-        return text_lines(self.spark.readStream, self._inbox)
+        return text_lines(self.spark.readStream, self._inbox, [self._export.file_name])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.apply)

@@ -43,7 +43,7 @@ class StreamJob(ABC):
         """The stored result as of the last completed batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval such as ``"1 minute"``."""
+        """Process what has arrived and stop, or go on at an interval such as ``"1 minute"``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = files.join(self.output, "checkpoints", type(self).__name__)
         writer = self.writer(stream).trigger(**trigger).option("checkpointLocation", checkpoint)

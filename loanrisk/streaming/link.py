@@ -14,6 +14,8 @@ from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_export
 from loanrisk.streaming.job import StreamJob, replay, replay_folder
 
+_RELATION = (ACCOUNT_KEY, PERSON_KEY, ROW_ORD)
+
 
 class LinkStream(StreamJob):
     """Keeps one table per pass of the link: each account's first relation, and each person's.
@@ -25,12 +27,12 @@ class LinkStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        newest = F.col("batch_id")
-        self._accounts = KeyedTable(StoredTable(spark, output, "account_firsts"), ACCOUNT_KEY, newest)
-        self._persons = KeyedTable(StoredTable(spark, output, "link"), PERSON_KEY, newest)
+        by_account, by_person = (StoredTable(spark, output, name) for name in ("firsts", "link"))
+        self._accounts = KeyedTable(by_account, ACCOUNT_KEY, order=F.col("batch_id"))
+        self._persons = KeyedTable(by_person, PERSON_KEY, order=F.col("batch_id"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD).writeStream.foreachBatch(self.apply)
+        return stream.select(*_RELATION).writeStream.foreachBatch(self.apply)
 
     def apply(self, relations: DataFrame, batch_id: int) -> None:
         if not self._accounts.stored.has_batch(batch_id):
@@ -44,7 +46,7 @@ class LinkStream(StreamJob):
         """The relations that are now their account's first, each with the person it displaces."""
         arrivals = keep_first(relations, ACCOUNT_KEY)
         held = self._accounts.read() if self._accounts.stored.latest() else arrivals.limit(0)
-        held = held.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD).toDF("held_key", "displaced", "held_ord")
+        held = held.select(*_RELATION).toDF("held_key", "displaced", "held_ord")
         compared = arrivals.join(held, F.equal_null(ACCOUNT_KEY, "held_key"), "left")
         is_earlier = F.isnull("held_ord") | (F.col(ROW_ORD) < F.col("held_ord"))
         return compared.where(is_earlier).drop("held_key", "held_ord")
@@ -56,12 +58,11 @@ class LinkStream(StreamJob):
         affected = taken.select(F.explode(F.array(PERSON_KEY, "displaced")).alias(PERSON_KEY))
         affected = affected.dropna().distinct()
         theirs = lookup(firsts, affected, PERSON_KEY, ROW_ORD, "left_semi")
-        best = keep_first(theirs.select(PERSON_KEY, ACCOUNT_KEY, ROW_ORD), PERSON_KEY)
+        best = keep_first(theirs.select(*_RELATION), PERSON_KEY)
         return affected.join(best, PERSON_KEY, "left")
 
     def read(self) -> DataFrame:
-        linked = self._persons.read().where(F.isnotnull(ACCOUNT_KEY))
-        return linked.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD)
+        return self._persons.read().where(F.isnotnull(ACCOUNT_KEY)).select(*_RELATION)
 
 
 def stream_link(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

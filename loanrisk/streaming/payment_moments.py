@@ -50,8 +50,9 @@ class PaymentMomentStream(StreamJob):
                 for name in PAYMENTS.numbers
             ),
         )
-        linked = by_feature(per_account.join(self._link, ACCOUNT_KEY, "left_semi"), PAYMENTS.numbers)
-        pooled = pool_moments(self._moments.read().unionByName(linked), sums=["filled_rows"])
+        linked = per_account.join(self._link, ACCOUNT_KEY, "left_semi")
+        parts = self._moments.read().unionByName(by_feature(linked, PAYMENTS.numbers))
+        pooled = pool_moments(parts, sums=["filled_rows"])
         self._moments.write(pooled, batch_id=batch_id)
 
     def read(self) -> DataFrame:

@@ -39,7 +39,7 @@ class RequestScoreStream(StreamJob):
 
 
 class DailyFlagRateStream(StreamJob):
-    """Counts flags and disagreements per day of request time, and stores all days after each batch."""
+    """Counts flags and disagreements per day of request time, storing all days after each batch."""
 
     def __init__(self, spark: SparkSession, output: str, forests: StoredForests):
         super().__init__(spark, output)

@@ -11,7 +11,8 @@ from loanrisk.schema import PAYMENTS
 
 CSV_PAYMENTS = f"""
 WITH {EXPORT_CTES}
-SELECT folder, record_no, {each("{0}", PAYMENTS.needed)}, {CELL.format("memo")} AS memo FROM payments
+SELECT folder, record_no, {each("{0}", PAYMENTS.needed)}, {CELL.format("memo")} AS memo
+FROM payments
 """
 
 ACCOUNT_LABELS = f"WITH {LINK_CTES}, {ACCOUNT_STATE_CTES} {LINKED_LABELS.format('updated')}"

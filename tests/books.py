@@ -67,7 +67,8 @@ SCHEMAS = {
 GENDERS = (None, "", "F", "M", "m", "M ", "m__2", "I", "ı", "İ")
 STATUSES = (None, "single", "Single", "n.d.", "a`b", 'said "no", twice', "séparé", "😀", "￮")
 
-_GARBLED_NUMBERS = ("12,50", "EUR 40", "na", " NA", " ", "1e999", "inf", "1d", "0x10", "١٢", "1\t", ".")
+_TREE_OWNERS = ["plain", "private"] * 6 + ["third"]
+_GARBLED_NUMBERS = "12,50|EUR 40|na| NA| |1e999|inf|1d|0x10|١٢|1\t|.".split("|")
 _UNUSUAL_NUMBERS = (" 7 ", "+3", "-0", "1e3", "2.5E-1", ".5", "5.", "007", "99999999999999999999")
 
 
@@ -143,7 +144,7 @@ def awkward_tables(seed: int) -> Tables:
         "score_requests": with_repeats(requests),
         "forest_trees": [
             {"tree_id": tree_id, "model_name": name, "nodes": random_tree(rng, name, tree_id % 5)}
-            for tree_id, name in zip(rng.sample(range(40), 13), ["plain", "private"] * 6 + ["third"])
+            for tree_id, name in zip(rng.sample(range(40), len(_TREE_OWNERS)), _TREE_OWNERS)
         ],
     }
 
@@ -157,7 +158,8 @@ def random_tree(rng: random.Random, model_name: str, depth: int) -> list[dict]:
         nodes.append(node)
         number = len(nodes) - 1
         if levels == 0 or (number and rng.random() < 0.2):
-            node["leaf_value"] = rng.randrange(2) if model_name == "private" else rng.randrange(9) / 8
+            steps = 1 if model_name == "private" else 8
+            node["leaf_value"] = rng.randrange(steps + 1) / steps
             return number
         if rng.random() < 0.3:
             node.update(feature="gender", category=rng.choice(GENDERS[1:]), threshold=0.5)

@@ -15,12 +15,12 @@ from loanrisk.functions.csv_cells import (
     split_cells,
     unquote,
 )
-from loanrisk.plans.csv_ingest import check_csv_folder, describe_csv_folder
+from loanrisk.plans.csv_ingest import check_csv_folder, csv_inferred_persons, describe_csv_folder
 from loanrisk.schema import DEPOSITS, RELATIONS
-from loanrisk.sources.csv_exports import load_exports
+from loanrisk.sources.csv_exports import load_exports, read_inferred
 from loanrisk.sources.csv_files import open_csv_files
 from loanrisk.sources.line_archive import restore_files
-from tests.helpers import tuples
+from tests.helpers import run_sql, tuples
 
 HEADER = "person_key,accounting_balance,available_balance"
 
@@ -49,17 +49,19 @@ def test_cells_survive_a_round_trip_through_a_csv_writer(spark, records, quote_a
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     memo = 'a "b", c' * 100_000
     line = spark.createDataFrame([('1,"' + memo.replace('"', '""') + '",2',)], "line string")
-    assert line.select(F.transform(split_cells(F.col("line")), unquote)).first()[0] == ["1", memo, "2"]
+    (cells,) = line.select(F.transform(split_cells(F.col("line")), unquote)).first()
+    assert cells == ["1", memo, "2"]
 
 
 def test_only_plain_finite_numbers_are_numbers(spark):
+    no_numbers = ["1e999", "Infinity", "1d", "0x1p3", "1 2", "1\t", "١", ".", "e5"]
     expected = {
         " +12 ": (12.0, 12),
         "-.5e1": (-5.0, None),
         "5.": (5.0, None),
         "9223372036854775807": (2.0**63, 2**63 - 1),
         "9223372036854775808": (2.0**63, None),
-        **dict.fromkeys(["1e999", "Infinity", "1d", "0x1p3", "1 2", "1\t", "١", ".", "e5"], (None, None)),
+        **dict.fromkeys(no_numbers, (None, None)),
     }
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     found = texts.select("text", decimal_value(F.col("text")), integer_value(F.col("text")))
@@ -68,7 +70,7 @@ def test_only_plain_finite_numbers_are_numbers(spark):
 
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     write(tmp_path, "b/deposit_account_typed.csv", "", "  ", HEADER, "p,1,2", "", "q,3")
-    header = '﻿available_balance,x,"person_key",accounting_balance'
+    header = '\ufeffavailable_balance,x,"person_key",accounting_balance'
     write(tmp_path, "a 1+%/deposit_account_typed.csv", header, '5,"y,z", r ,"4"', end="\r\n")
     assert deposits(spark, tmp_path) == [
         ("a 1+%", 1, " r ", 4.0, 5.0),
@@ -139,3 +141,36 @@ def test_several_tasks_restore_a_long_archived_file_in_order(spark, tmp_path, se
     with open_csv_files(spark, str(tmp_path / "files")) as opened:
         in_place = "folder = 'é/1' AND file_name = 't.csv' AND record_no = bigint(line_text)"
         assert opened.numbered_lines().where(in_place).count() == 5_000
+
+
+def test_files_without_a_schema_are_read_with_inferred_types(spark, tmp_path):
+    write(tmp_path, "a/t.csv", "n,rate %,a.b,reason", '+1,2," x",NA', "1,2,3,4,5")
+    write(tmp_path, "b/t.csv", "rate %,n", ".5, 007 ", "n/a,3")
+    table = read_inferred(spark, str(tmp_path), "t.csv")
+    kinds = [("a.b", "string"), ("n", "bigint"), ("rate %", "double"), ("reason", "double")]
+    assert table.dtypes[2:] == kinds
+    assert tuples(table) == [
+        ("a", 1, " x", 1, 2.0, None),
+        ("b", 1, None, 7, 0.5, None),
+        ("b", 2, None, 3, None, None),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_inferred_persons_hold_what_a_csv_reader_finds(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    table = csv_inferred_persons(spark, data_dir)
+    parsers = {name: {"bigint": int, "double": float}.get(kind, str) for name, kind in table.dtypes}
+    archived = run_sql(
+        data_dir,
+        """SELECT folder, list(line_text ORDER BY line_id) AS lines FROM csv_lines
+           WHERE file_name = 'person_typed.csv' AND trim(line_text) <> '' GROUP BY folder""",
+    )
+    expected = []
+    for file in archived.to_pylist():
+        header, *records = csv.reader(file["lines"])
+        for number, cells in enumerate(records, start=1):
+            if len(cells) <= len(header):
+                found = {n: parsers[n](c) for n, c in zip(header, cells) if c not in MISSING_TOKENS}
+                expected.append((file["folder"], number, *map(found.get, table.columns[2:])))
+    assert tuples(table) == sorted(expected, key=repr)

@@ -65,7 +65,8 @@ def test_merging_many_sketches_keeps_the_bounds_and_ignores_repeats(spark, tmp_p
         rows.write.parquet(str(folder / "payments.parquet"))
         data_dir = write_tables(folder, {t: [] for t in empty_tables() if t != "payments"})
         (hot,) = estimates.approx_hot_keys(spark, data_dir).collect()
-        assert (hot.key_value, hot.estimated_rows) == (-1, pytest.approx(rows.count() / 100, rel=0.1))
+        assert hot.key_value == -1
+        assert hot.estimated_rows == pytest.approx(rows.count() / 100, rel=0.1)
         counts = estimates.approx_key_counts(spark, data_dir)
         return counts.where("source = 'payments'").first().distinct_keys
 

@@ -35,7 +35,8 @@ def test_a_range_without_width_rescales_to_null(spark, delay_range):
 
 
 def test_filling_leaves_keys_and_empty_text_alone(spark):
-    rows = spark.createDataFrame([(None, math.nan, None), (1, None, "")], "k long, x double, g string")
+    gaps = [(None, math.nan, None), (1, None, "")]
+    rows = spark.createDataFrame(gaps, "k long, x double, g string")
     assert tuples(fill_gaps(rows, ["x"], {"g": "M"})) == [(1, 0.0, ""), (None, 0.0, "M")]
 
 
@@ -83,7 +84,8 @@ def test_pooled_moments_equal_those_of_all_rows_even_far_from_zero(spark):
     parts = rows.groupBy("part").agg(F.count("*").alias("row_count"), moments_of("x").alias("x"))
     pooled = pool_moments(by_feature(parts, ["x"])).first()
     values = np.array([row.x for row in rows.collect()])
-    assert (pooled.row_count, pooled.min_value, pooled.max_value) == (5_000, min(values), max(values))
+    assert pooled.row_count == 5_000
+    assert (pooled.min_value, pooled.max_value) == (min(values), max(values))
     assert pooled.mean_value == pytest.approx(values.mean(), rel=1e-14)
     assert pooled.variance == pytest.approx(values.var(), rel=1e-7)
 

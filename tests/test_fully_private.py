@@ -54,7 +54,7 @@ def test_a_value_of_one_person_is_released_with_chance_delta(spark):
 @pytest.mark.parametrize("per_doubling", [1, 8])
 def test_a_values_bin_covers_it(spark, per_doubling):
     bins = MagnitudeBins(per_doubling)
-    values = spark.createDataFrame([(x,) for x in (-1e9, -30.0, -0.5, 0.0, 0.5, 1379.0)], "x double")
+    values = spark.createDataFrame(zip([-1e9, -30.0, -0.5, 0.0, 0.5, 1379.0]), "x double")
     for value, number in values.select("x", bins.of(F.col("x"))).collect():
         span = bins.span([str(number)])
         assert span.low <= value <= span.high
@@ -70,8 +70,9 @@ def test_noisy_statistics_approach_the_clipped_truth(spark):
 
 def test_each_person_contributes_one_of_their_wide_rows(spark, awkward_dir):
     columns = ["account_key", *NUMERIC_FEATURES, *CATEGORIES]
-    drawn = one_row_per_person(LoanBook.from_tables(spark, awkward_dir), 1).select(columns).collect()
-    wide = {tuple(row.values()) for row in run_sql(awkward_dir, WIDE_TABLE).select(columns).to_pylist()}
+    book = LoanBook.from_tables(spark, awkward_dir)
+    drawn = one_row_per_person(book, seed=1).select(columns).collect()
+    wide = set(zip(*run_sql(awkward_dir, WIDE_TABLE).select(columns).to_pydict().values()))
     assert set(map(tuple, drawn)) <= wide
     assert sorted(row.account_key for row in drawn) == sorted({row[0] for row in wide})
 
@@ -94,7 +95,7 @@ def test_the_ledger_spends_exactly_the_budget_and_nothing_leaks(spark, request,
     data_dir = request.getfixturevalue(tables)
     with warnings.catch_warnings():
         warnings.simplefilter("error", PrivacyLeakWarning)
-        ledger = fully_private_training(spark, data_dir, str(tmp_path), 2.0, 1e-6).toPandas()
+        ledger = fully_private_training(spark, data_dir, str(tmp_path), 2.0, 1e-6, 1).toPandas()
     assert (ledger.epsilon.sum(), ledger.delta.sum()) == pytest.approx((2.0, 1e-6))
     steps = {"delay_range", "levels", "feature_range", "scaling", "leaves", "accuracy"}
     assert set(ledger.step) == steps

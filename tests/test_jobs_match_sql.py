@@ -64,6 +64,7 @@ WIDE_ROW_JOBS = {
     requests.standardized_requests: requests_sql.STANDARDIZED_REQUESTS,
     requests.request_feature_vectors: requests_sql.REQUEST_FEATURE_VECTORS,
     requests.request_drift: requests_sql.REQUEST_DRIFT,
+    requests.request_unseen_levels: requests_sql.REQUEST_UNSEEN_LEVELS,
     stored_models.stored_forest_scores: stored_models_sql.STORED_FOREST_SCORES,
     stored_models.stored_private_votes: stored_models_sql.STORED_PRIVATE_VOTES,
     stored_models.stored_model_accuracy: stored_models_sql.STORED_MODEL_ACCURACY,

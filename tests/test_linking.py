@@ -4,11 +4,12 @@ import random
 
 import pytest
 
+from loanrisk.book.sql import WIDE_CTES
 from loanrisk.operators.components import connected_components
 from loanrisk.operators.dedup import keep_first, keep_last
 from loanrisk.operators.linking import link_fates, two_pass_link
 from loanrisk.operators.matching import first_come_link
-from loanrisk.plans.linking import greedy_link
+from loanrisk.plans.linking import greedy_link, link_rule_comparison
 from loanrisk.plans.linking_sql import ONE_TO_ONE_LINK
 from tests.helpers import run_sql, tuples
 
@@ -17,7 +18,8 @@ def relations(spark, pairs, key_type="long"):
     """(account, person) pairs, numbered in order but stored in another."""
     rows = [(account, person, position) for position, (account, person) in enumerate(pairs)]
     random.Random(0).shuffle(rows)
-    return spark.createDataFrame(rows, f"account_key {key_type}, person_key {key_type}, row_ord long")
+    schema = f"account_key {key_type}, person_key {key_type}, row_ord long"
+    return spark.createDataFrame(rows, schema)
 
 
 def first_come_one_by_one(rows):
@@ -31,7 +33,8 @@ def first_come_one_by_one(rows):
 
 def test_the_earliest_row_wins_whole_and_null_is_one_key(spark):
     rows = spark.createDataFrame(
-        [(5, 1, "late"), (2, 1, None), (9, None, "b"), (3, None, "a")], "row_ord long, k int, v string"
+        [(5, 1, "late"), (2, 1, None), (9, None, "b"), (3, None, "a")],
+        "row_ord long, k int, v string",
     )
     first = keep_first(rows, "k")
     assert tuples(first) == tuples(keep_first(first, "k")) == [(2, 1, None), (3, None, "a")]
@@ -67,14 +70,15 @@ def chain(length, first=0):
     [
         chain(250),
         [pair for first in range(0, 1_000, 100) for pair in chain(40, first)] + chain(130, 5_000),
-        [(random.Random(n).randrange(150), random.Random(-n - 0.5).randrange(150)) for n in range(900)],
+        [divmod(cell, 150) for cell in random.Random(0).choices(range(150**2), k=900)],
         [],
     ],
     ids=["one long chain", "many chains", "dense", "empty"],
 )
 def test_first_come_link_is_exact_when_the_pairs_exceed_one_task(spark, pairs):
     rows = relations(spark, pairs)
-    assert tuples(first_come_link(rows, max_task_pairs=100)) == first_come_one_by_one(rows.collect())
+    accepted = first_come_link(rows, max_task_pairs=100)
+    assert tuples(accepted) == first_come_one_by_one(rows.collect())
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
@@ -103,3 +107,17 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_task_edges):
         found.setdefault(component, []).append(vertex)
     assert sorted(map(sorted, found.values())) == [list(ring), list(path), list(star)]
     assert all(component in vertices for component, vertices in found.items())
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+def test_each_link_rule_yields_what_its_wide_table_holds(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    accepted = [row.row_ord for row in greedy_link(spark, data_dir).collect()]
+    only_accepted = f"relations AS (FROM main.relations WHERE list_contains({accepted}, row_ord)),"
+    expected = []
+    for rule, relations_used in (("first_come", only_accepted), ("two_pass", "")):
+        wide = run_sql(data_dir, f"WITH {relations_used} {WIDE_CTES} FROM wide").to_pandas()
+        positives = wide[wide.target_variable == 1]
+        loans = (wide.account_key.nunique(), positives.account_key.nunique())
+        expected.append((rule, len(wide), len(positives), *loans))
+    assert tuples(link_rule_comparison(spark, data_dir)) == expected

@@ -11,7 +11,7 @@ def scored(spark, rows):
 
 
 def test_accuracy_is_the_share_of_right_predictions(spark):
-    rows = scored(spark, [("m", 0, 0.0), ("m", 1, 1.0), ("m", 1, 0.5), ("m", 0, 0.1), ("m", 0, 0.2)])
+    rows = scored(spark, zip("mmmmm", [0, 1, 1, 0, 0], [0.0, 1.0, 0.5, 0.1, 0.2]))
     result = confusion(rows, ["model"]).first()
     assert result[1:5] == (1, 1, 0, 3)
     assert (result.accuracy, result.majority_share) == (0.8, 0.6)
@@ -22,7 +22,8 @@ def test_roc_area_equals_comparing_every_pair(spark):
     scores = [0.0, 1.0, 0.5, 1e-15, 2e-15, 0.3, 0.3000001, *(rng.random() ** 4 for _ in range(60))]
     rows = [(model, rng.randrange(2), rng.choice(scores)) for model in "ab" for _ in range(400)]
     for result in evaluate(scored(spark, rows), ["model"]).collect():
-        positives, negatives = ([s for m, y, s in rows if (m, y) == (result.model, c)] for c in (1, 0))
+        positives = [score for model, label, score in rows if model == result.model and label]
+        negatives = [score for model, label, score in rows if model == result.model and not label]
         wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
         assert result.roc_area == pytest.approx(wins / len(positives) / len(negatives), rel=1e-12)
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanrisk.functions.draws import DEFAULT_SEED
 from loanrisk.models.private_forest import (
     PrivacyLeakWarning,
     PrivateForest,
@@ -38,7 +39,8 @@ def test_a_leaf_takes_its_rarer_class_with_the_stated_chance(
     spark, negatives, positives, chance_of_one
 ):
     counts = {"negative_rows": F.lit(negatives), "positive_rows": F.lit(positives)}
-    ones = spark.range(100_000).withColumns(counts).agg(F.sum(noisy_label(0.05, 1, "id"))).first()[0]
+    label = noisy_label(0.05, 1, "id")
+    (ones,) = spark.range(100_000).withColumns(counts).agg(F.sum(label)).first()
     assert within_five_deviations(ones, [chance_of_one] * 100_000)
 
 
@@ -95,14 +97,20 @@ def test_taking_anything_from_the_data_warns(rows, left_out, named):
         PrivateForest(seed=1, **{**PUBLIC, left_out: None}).fit(rows, NAMES)
 
 
+def test_the_default_seed_is_no_secret_and_warns(rows):
+    with pytest.warns(PrivacyLeakWarning, match="default seed"):
+        PrivateForest(seed=DEFAULT_SEED, **PUBLIC).fit(rows, NAMES)
+
+
 def test_a_generous_budget_learns_separable_classes(rows):
     predicted = PrivateForest(epsilon=5, seed=1, **PUBLIC).fit(rows, NAMES).transform(rows)
     assert predicted.where("prediction = target_variable").count() > 0.95 * 20_000
     assert predicted.where("prediction != int(votes > 50)").isEmpty()
 
 
-def test_one_seed_gives_one_model_and_the_default_seed_is_fresh_and_hidden(rows):
-    first, again = (PrivateForest(seed=1, **PUBLIC).fit(r, NAMES) for r in (rows, rows.repartition(3)))
+def test_one_seed_gives_one_model_and_an_omitted_seed_is_fresh_and_hidden(rows):
+    seeded = PrivateForest(seed=1, **PUBLIC)
+    first, again = seeded.fit(rows, NAMES), seeded.fit(rows.repartition(3), NAMES)
     np.testing.assert_array_equal(first.labels, again.labels)
     forest = PrivateForest()
     assert forest.seed != PrivateForest().seed
@@ -120,7 +128,9 @@ def test_a_saved_model_holds_only_splits_and_labels_and_predicts_the_same(spark,
         PrivateForestModel.load(spark, folder, ["x", "z"])
 
 
-@pytest.mark.parametrize("settings", [{"epsilon": 0}, {"depth": 0}, {"tree_count": 0}, {"depth": 25}])
+@pytest.mark.parametrize(
+    "settings", [{"epsilon": 0}, {"depth": 0}, {"tree_count": 0}, {"depth": 25}]
+)
 def test_unusable_settings_are_refused(settings):
     with pytest.raises(ValueError):
         PrivateForest(**settings)

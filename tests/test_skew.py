@@ -60,9 +60,9 @@ def test_heavy_keys_are_found_in_each_table_whatever_their_type(spark):
 def test_wrong_estimates_do_not_change_a_join(spark, how, null_matches):
     left = spark.createDataFrame(enumerate([1, 1, 1, 2, 2, 3, 4, 6, None, None]), "l int, k int")
     right = spark.createDataFrame(enumerate([1, 1, 2, 3, 3, 3, 5, 6, None]), "r int, k int")
-    spread = JoinSide(left, ("l",), {1: 9_000, 2: 50_000, 4: 50_000, None: 50_000}).join(
-        JoinSide(right, ("r",), {1: 9_000, 3: 50_000, 5: 50_000, None: 9_000}), "k", how, null_matches
-    )
+    left_side = JoinSide(left, ("l",), {1: 9_000, 2: 50_000, 4: 50_000, None: 50_000})
+    right_side = JoinSide(right, ("r",), {1: 9_000, 3: 50_000, 5: 50_000, None: 9_000})
+    spread = left_side.join(right_side, "k", how, null_matches)
     same = left.k.eqNullSafe(right.k) if null_matches else left.k == right.k
     assert tuples(spread.rows) == tuples(left.join(right, same, how).drop(right.k))
 
@@ -95,13 +95,21 @@ def test_jobs_stay_exact_with_heavy_keys(spark, skewed_dir, like_a_cluster, job,
     ],
     ids=lambda rows: " and ".join(rows),
 )
-def test_one_loans_wide_rows_are_shared_among_tasks(spark, tmp_path, like_a_cluster, rows_per_table):
+def test_one_loans_rows_are_shared_among_tasks(spark, tmp_path, like_a_cluster, rows_per_table):
     counts = {"relations": 1, "accounts": 1, "payments": 1, "deposits": 1, **rows_per_table}
     tables = {name: many(count, account_key=1, person_key=2) for name, count in counts.items()}
     book = LoanBook.from_tables(spark, write_tables(tmp_path, empty_tables() | tables))
     assert largest_task_share(wide_rows(book)) < 0.2
 
 
+def test_two_heavy_sides_are_not_merged_into_one_task_for_being_small(spark):
+    left, right = (spark.range(2_000).selectExpr(f"id AS {name}", "1 AS k") for name in "lr")
+    heavy = {1: 2_000}
+    pairs = JoinSide(left, ("l",), heavy).join(JoinSide(right, ("r",), heavy), "k", "left")
+    assert largest_task_share(pairs.rows) < 0.3
+    assert pairs.rows.count() == 2_000**2
+
+
 def test_reports_handle_a_loan_whose_wide_rows_could_never_be_built(spark, tmp_path):
     tables = empty_tables() | {"relations": many(1, account_key=1, person_key=2)}
     for name in ("accounts", "payments", "deposits"):
@@ -111,6 +119,7 @@ def test_reports_handle_a_loan_whose_wide_rows_could_never_be_built(spark, tmp_p
     data_dir = write_tables(tmp_path, tables)
 
     rows = 20_000**3
-    assert tuples(profiling.class_counts(spark, data_dir)) == [(0, rows, 1.0, rows * 7 // 10, rows * 3 // 10)]
+    (only_class,) = profiling.class_counts(spark, data_dir).collect()
+    assert only_class == (0, rows, 1.0, rows * 7 // 10, rows * 3 // 10)
     moments = profiling.feature_moments(spark, data_dir).where("feature = 'payinterest'").first()
     assert moments[1:] == (rows, pytest.approx(1e9 + 1), pytest.approx(1.0), pytest.approx(1.0))

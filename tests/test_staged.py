@@ -15,7 +15,7 @@ def runs(summary) -> dict:
 
 
 def test_the_drill_finishes_the_last_three_stages_in_its_second_run(spark, awkward_dir):
-    link, wide = (len(run_sql(awkward_dir, statement)) for statement in (ONE_TO_ONE_LINK, WIDE_TABLE))
+    link, wide = len(run_sql(awkward_dir, ONE_TO_ONE_LINK)), len(run_sql(awkward_dir, WIDE_TABLE))
     assert set(resume_stopped_run(spark, awkward_dir).collect()) == {
         ("link", link, 1),
         ("wide", wide, 1),

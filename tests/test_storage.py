@@ -19,8 +19,9 @@ def parts_on_disk(folder: Path) -> set[str]:
 def test_a_rerun_replaces_a_table_and_a_failed_run_does_not(spark, tmp_path):
     store(spark.range(5), str(tmp_path), "t")
     store(spark.range(2).toDF("other"), str(tmp_path), "t")
+    failing = spark.range(1).selectExpr("int(raise_error('made-up failure')) AS x")
     with pytest.raises(Exception, match="made-up failure"):
-        store(spark.range(1).selectExpr("int(raise_error('made-up failure')) x"), str(tmp_path), "t")
+        store(failing, str(tmp_path), "t")
     assert read_stored(spark, str(tmp_path), "t").toPandas().other.sum() == 1
 
 

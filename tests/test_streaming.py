@@ -52,18 +52,19 @@ def run_until_killed(job, stream, monkeypatch, after_commit: bool) -> None:
 @pytest.mark.parametrize(
     "job_class, standing, table, statement",
     [
-        pytest.param(LinkStream, nothing, "relations", ONE_TO_ONE_LINK, id="link"),
-        pytest.param(WideTableStream, book, "payments", WIDE_TABLE, id="wide table"),
-        pytest.param(AccountLabelStream, book, "account_updates", sql.ACCOUNT_LABELS, id="labels"),
-        pytest.param(PaymentMomentStream, book, "payments", sql.PAYMENT_MOMENTS, id="moments"),
-        pytest.param(DailyFlagRateStream, forests, "score_requests", sql.DAILY_FLAG_RATE, id="days"),
-        pytest.param(RequestScoreStream, forests, "score_requests", sql.REQUEST_SCORES, id="scores"),
+        (LinkStream, nothing, "relations", ONE_TO_ONE_LINK),
+        (WideTableStream, book, "payments", WIDE_TABLE),
+        (AccountLabelStream, book, "account_updates", sql.ACCOUNT_LABELS),
+        (PaymentMomentStream, book, "payments", sql.PAYMENT_MOMENTS),
+        (DailyFlagRateStream, forests, "score_requests", sql.DAILY_FLAG_RATE),
+        (RequestScoreStream, forests, "score_requests", sql.REQUEST_SCORES),
     ],
+    ids=["link", "wide table", "labels", "moments", "days", "scores"],
 )
 def test_each_batch_leaves_the_result_of_all_rows_so_far(
     spark, tmp_path_factory, monkeypatch, job_class, standing, table, statement
 ):
-    so_far, inbox, output = (tmp_path_factory.mktemp(name) for name in ("tables", "inbox", "output"))
+    so_far, inbox, output = map(tmp_path_factory.mktemp, ("tables", "inbox", "output"))
     tables = awkward_tables(seed=4)
     data_dir, rows = write_tables(so_far, tables), tables[table]
     schema = spark.read.parquet(f"{data_dir}/{table}.parquet").schema
@@ -88,7 +89,8 @@ def test_a_late_relation_takes_an_account_and_lets_the_next_one_in(spark, tmp_pa
     job = LinkStream(spark, str(tmp_path))
 
     def link_after(batch_id, *rows):
-        job.apply(spark.createDataFrame(rows, "account_key int, person_key int, row_ord int"), batch_id)
+        batch = spark.createDataFrame(rows, "account_key int, person_key int, row_ord int")
+        job.apply(batch, batch_id)
         return tuples(job.read())
 
     assert link_after(0, (1, 10, 5), (2, 10, 6)) == [(1, 10, 5)]
@@ -101,7 +103,8 @@ def test_csv_deliveries_are_ingested_and_quarantined_once(spark, tmp_path, monke
     inbox = tmp_path / "inbox"
     # Made-up deliveries, each with one deliberately garbled amount.
     deliveries = {
-        "b": 'account_key,capital_amount,payinterest,payexpenses,memo\nL,1,2,3,"x, y"\nL,EUR,2,3,\n',
+        "b": "account_key,capital_amount,payinterest,payexpenses,memo\n"
+        'L,1,2,3,"x, y"\nL,EUR,2,3,\n',
         "a": "payexpenses,payinterest,capital_amount,account_key\n3,na,1,K\n3,NA,1,K\n3,NA,1,K\n",
     }
 
@@ -111,8 +114,9 @@ def test_csv_deliveries_are_ingested_and_quarantined_once(spark, tmp_path, monke
     for number, (folder, text) in enumerate(deliveries.items()):
         (inbox / folder).mkdir(parents=True)
         (inbox / folder / "payment_typed.csv").write_text(text)
-        run_until_killed(new_job(), new_job().arriving_lines(), monkeypatch, after_commit=number == 0)
-        new_job().start(new_job().arriving_lines()).awaitTermination()
+        stream = new_job().arriving_lines()
+        run_until_killed(new_job(), stream, monkeypatch, after_commit=number == 0)
+        new_job().start(stream).awaitTermination()
 
     assert tuples(new_job().read()) == [
         ("a", 2, "K", 1.0, None, 3.0, None),

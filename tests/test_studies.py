@@ -54,7 +54,8 @@ def test_holdouts_are_equal_in_size_and_differ_in_outcome(spark, medium_dir):
 
 
 def test_splitting_by_row_flatters_the_plain_forest(spark, medium_dir, plain, private):
-    results = {row[:2]: row for row in studies.account_split_comparison(spark, medium_dir).collect()}
+    comparison = studies.account_split_comparison(spark, medium_dir)
+    results = {row[:2]: row for row in comparison.collect()}
     assert_describes(results["row", "plain"], plain)
     assert_describes(results["row", "private"], private)
     assert results["row", "plain"].roc_area > results["account", "plain"].roc_area > 0.7

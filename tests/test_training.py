@@ -5,9 +5,12 @@ import math
 import numpy as np
 import pytest
 
+from loanrisk.book.loan_book import LoanBook
+from loanrisk.book.model_inputs import ForestPair, written_wide_rows
 from loanrisk.models.plain_forest import PlainForest, PlainForestModel, saved_nodes
 from loanrisk.models.private_forest import PrivacyLeakWarning
-from loanrisk.models.stored_forests import tree_leaves, tree_nodes
+from loanrisk.models.stored_forests import StoredForests, tree_leaves, tree_nodes
+from loanrisk.operators.features import Featurizer, OneHotEncoder
 from loanrisk.plans import training
 from loanrisk.plans.comparison import model_comparison
 from loanrisk.plans.csv_ingest import csv_model_comparison
@@ -20,7 +23,7 @@ from loanrisk.plans.stored_models_sql import LEAF_CLASS_COUNTS
 from loanrisk.schema import CATEGORIES, NUMERIC_FEATURES
 from loanrisk.sources.stored import read_stored
 from loanrisk.sources.tables import read_forest_trees
-from tests.helpers import pairwise_area, run_sql, tuples, within_five_deviations
+from tests.helpers import assert_same_rows, pairwise_area, run_sql, tuples, within_five_deviations
 
 
 def value_of(row: dict, feature: str) -> float:
@@ -153,7 +156,8 @@ def test_private_fit_keeps_to_public_ranges(spark, small_dir):
 
 
 def test_importance_ranks_every_feature(spark, medium_dir):
-    ranked = training.forest_feature_importance(spark, medium_dir).sort("importance_rank").toPandas()
+    ranked = training.forest_feature_importance(spark, medium_dir).toPandas()
+    ranked = ranked.sort_values("importance_rank")
     indicators = run_sql(medium_dir, CATEGORY_LEVELS)["indicator_name"].drop_null().to_pylist()
     assert sorted(ranked.feature) == sorted([*NUMERIC_FEATURES, *indicators])
     assert list(ranked.importance_rank) == list(range(1, len(ranked) + 1))
@@ -196,13 +200,15 @@ def test_person_level_forest_uses_one_row_of_each_training_person(spark, request
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "unlinked_dir"])
-def test_refit_counts_each_row_once_and_stores_only_the_new_labels(spark, request, tmp_path, tables):
+def test_refit_counts_each_row_once_and_stores_only_new_labels(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     refit = private_leaf_refit(spark, data_dir, str(tmp_path))
     leaves = refit.toPandas()
     labels = run_sql(data_dir, WIDE_TABLE).to_pandas().delay_days > 180
-    assert (leaves.negative_rows.sum(), leaves.positive_rows.sum()) == ((~labels).sum(), labels.sum())
-    reachable = leaves.merge(run_sql(data_dir, LEAF_CLASS_COUNTS).to_pandas(), on=["tree_id", "node_no"])
+    assert leaves.negative_rows.sum() == (~labels).sum()
+    assert leaves.positive_rows.sum() == labels.sum()
+    in_all_trees = run_sql(data_dir, LEAF_CLASS_COUNTS).to_pandas()
+    reachable = leaves.merge(in_all_trees, on=["tree_id", "node_no"])
     assert (reachable.negative_rows_x <= reachable.negative_rows_y).all()
     assert (reachable.positive_rows_x <= reachable.positive_rows_y).all()
 
@@ -214,5 +220,24 @@ def test_refit_counts_each_row_once_and_stores_only_the_new_labels(spark, reques
     stored = read_stored(spark, str(tmp_path), "forest_trees")
     original = read_forest_trees(spark, data_dir).where("model_name = 'private'")
     assert stored.dtypes == original.dtypes
-    assert sorted(tree_leaves(stored).collect()) == sorted(refit.drop("negative_rows", "positive_rows").collect())
-    assert tuples(tree_nodes(stored).drop("leaf_value")) == tuples(tree_nodes(original).drop("leaf_value"))
+    new_labels = refit.select("tree_id", "node_no", "leaf_label")
+    assert sorted(tree_leaves(stored).collect()) == sorted(new_labels.collect())
+    assert_same_rows(*(tree_nodes(trees).drop("leaf_value") for trees in (stored, original)))
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir"])
+def test_refreshed_trees_score_exactly_like_the_fitted_forests(spark, request, tmp_path, tables):
+    data_dir = request.getfixturevalue(tables)
+    sizes = training.refresh_stored_forests(spark, data_dir, str(tmp_path), seed=3).toPandas()
+    assert sizes.model_name.value_counts().to_dict() == {"private": 100, "plain": 10}
+    assert sizes.tree_id.is_unique and (sizes.node_count == 2 * sizes.leaf_count - 1).all()
+
+    wide = written_wide_rows(LoanBook.from_tables(spark, data_dir))
+    featurizer = Featurizer(NUMERIC_FEATURES, OneHotEncoder.fit(wide, CATEGORIES))
+    vectors = featurizer.transform(wide).withColumn("features", featurizer.vector())
+    fitted = ForestPair.fit_vectors(vectors, featurizer, seed=3).transform(vectors)
+    stored = StoredForests.load(read_stored(spark, str(tmp_path), "forest_trees")).transform(wide)
+    columns = ("row_id", "model", "score")
+    assert_same_rows(
+        stored.withColumnRenamed("model_name", "model").select(*columns), fitted.select(*columns)
+    )
