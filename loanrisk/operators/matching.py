@@ -24,10 +24,14 @@ from loanrisk.sources.workspace import materialize
 ship_with_tasks(__name__)
 
 # The most pairs that one task plays through in order.
-MAX_TASK_PAIRS = 100_000
+MAX_TASK_PAIRS = 1_000_000
+# Once the open pairs would fill no more than this share of a task, they are finished in one.
+FINISHING_SHARE = 0.1
 # A pass that leaves more than this share of its pairs open has stalled.
 STALLED_SHARE = 0.75
 
+_MARKS = 1_000
+
 
 def first_come_link(relations: DataFrame, max_task_pairs: int = MAX_TASK_PAIRS) -> DataFrame:
     """The accepted ``(account_key, person_key, row_ord)``. Rows with a null key are ignored."""
@@ -40,7 +44,7 @@ def first_come_link(relations: DataFrame, max_task_pairs: int = MAX_TASK_PAIRS)
         accepted.append(materialize(step, "accepted"))
         pairs = materialize(_still_free(pairs, accepted[-1]), "open-pairs")
         before, open_count = open_count, pairs.count()
-        if open_count <= max_task_pairs:
+        if open_count <= FINISHING_SHARE * max_task_pairs:
             rest = _play_in_order(pairs.withColumn("piece", F.lit(0)))
             return reduce(DataFrame.unionByName, accepted, rest)
         stalled = open_count > STALLED_SHARE * before
@@ -75,10 +79,19 @@ def _settle_chains(pairs: DataFrame, max_task_pairs: int) -> DataFrame:
     sized = lookup(grouped, grouped.groupBy("piece").count(), "piece", ROW_ORD)
 
     fits = F.col("count") <= max_task_pairs
-    earliest = sized.where(~fits).orderBy(ROW_ORD).limit(max_task_pairs)
-    return _play_in_order(sized.where(fits)).unionByName(
-        _play_in_order(earliest.withColumn("piece", F.lit(0)))
-    )
+    earliest = _earliest(sized.where(~fits), max_task_pairs).withColumn("piece", F.lit(0))
+    return _play_in_order(sized.where(fits)).unionByName(_play_in_order(earliest))
+
+
+def _earliest(pairs: DataFrame, most: int) -> DataFrame:
+    """An unbroken run of the earliest pairs, of about ``most`` pairs and never more.
+
+    The end of the run is estimated first, or else every task would offer its own earliest pairs.
+    """
+    marks = pairs.sample(min(_MARKS / most, 1.0), seed=0).orderBy(ROW_ORD).limit(_MARKS)
+    (end,) = marks.agg(F.max(ROW_ORD)).first()
+    candidates = pairs if end is None else pairs.where(F.col(ROW_ORD) <= end)
+    return candidates.orderBy(ROW_ORD).limit(most)
 
 
 def _play_in_order(pieces: DataFrame) -> DataFrame:

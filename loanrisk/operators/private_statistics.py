@@ -9,14 +9,16 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.draws import random_laplace
-from loanrisk.functions.numbers import Range, total
+from loanrisk.functions.numbers import Range, flag, total
 from loanrisk.functions.reshape import rows_of
 from loanrisk.operators.features import Scaler
+from loanrisk.schema import LABEL
 from loanrisk.session import collect_at_most
 
 MAX_RELEASED_CELLS = 100_000
@@ -111,8 +113,19 @@ def noisy_scaler(rows: DataFrame, ranges: Mapping[str, Range], epsilon: float, s
     return Scaler(means, divisors)
 
 
-def noisy_share(rows: DataFrame, condition: Column, epsilon: float, seed: int) -> float:
-    """The share of rows that meet a condition. Each row adds to exactly one of two noisy counts."""
-    terms = {"met": condition.cast("int"), "not met": (~condition).cast("int")}
-    counts = {name: max(n, 0.0) for name, n in noisy_sums(rows, terms, 1, epsilon, seed).items()}
-    return counts["met"] / sum(counts.values()) if any(counts.values()) else 0.5
+def noisy_accuracy(scored: DataFrame, epsilon: float, seed: int) -> tuple[float, float]:
+    """The accuracy of 0/1 predictions, and the larger class's share of the rows.
+
+    Both come from the four confusion counts. A row adds to just one of them, so they cost one
+    budget together.
+    """
+    cells = {
+        f"{label} as {guess}": flag((F.col(LABEL) == label) & (F.col("prediction") == guess))
+        for label, guess in product((0, 1), repeat=2)
+    }
+    counts = {cell: max(n, 0.0) for cell, n in noisy_sums(scored, cells, 1, epsilon, seed).items()}
+    rows = sum(counts.values())
+    if rows == 0:
+        return 0.5, 0.5
+    positives = counts["1 as 0"] + counts["1 as 1"]
+    return (counts["0 as 0"] + counts["1 as 1"]) / rows, max(positives, rows - positives) / rows

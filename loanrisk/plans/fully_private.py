@@ -5,11 +5,13 @@ contributes a single row, and the delay range, the levels, the feature ranges, t
 leaves and the reported accuracy each spend a share of the same budget.
 
 The protected unit is a linked person together with their loan, its payments and their deposits.
-Which person is linked to which loan is taken as given.
+Which person is linked to which loan is taken as given. Ranges and levels that fewer than some
+hundred people share stay hidden, so the job needs several thousand people to be of use.
 """
 
 from __future__ import annotations
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +29,8 @@ from loanrisk.operators.private_statistics import (
     Budget,
     MagnitudeBins,
     common_cells,
+    noisy_accuracy,
     noisy_scaler,
-    noisy_share,
 )
 from loanrisk.schema import (
     ACCOUNTS,
@@ -110,6 +112,7 @@ class PrivateRelease:
     featurizer: Featurizer
     model: PrivateForestModel
     accuracy: float
+    majority_share: float
 
     @classmethod
     def fit(cls, persons: DataFrame, whole: Budget, seed: int) -> PrivateRelease:
@@ -138,10 +141,10 @@ class PrivateRelease:
             seed=seed,
         ).fit(vectors(train), featurizer.names)
 
-        is_right = F.col("prediction") == F.col(LABEL)
-        predicted = model.transform(vectors(test))
-        accuracy = noisy_share(predicted, is_right, budgets["accuracy", "all"].epsilon, seed)
-        return cls(budgets, ranges, featurizer, model, accuracy)
+        quality = noisy_accuracy(
+            model.transform(vectors(test)), budgets["accuracy", "all"].epsilon, seed
+        )
+        return cls(budgets, ranges, featurizer, model, *quality)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """One row per release: its cost and, where it fits a row, what was released."""
@@ -159,6 +162,7 @@ class PrivateRelease:
                     "max_value": double(found.high),
                     "level_count": F.lit(None if levels is None else len(levels)).cast("int"),
                     "accuracy": double(self.accuracy if step == "accuracy" else None),
+                    "majority_share": double(self.majority_share if step == "accuracy" else None),
                 }
             )
         return constant_rows(spark, records)
@@ -175,6 +179,9 @@ def _ranges_and_levels(
     cells = common_cells(train, histograms, seed)
 
     ranges = {DELAY: _DELAY_BINS.span(cells[DELAY])}
+    if ranges[DELAY].low == ranges[DELAY].high:
+        message = "too few people to find the delay range within this budget; every label is 0"
+        warnings.warn(message, stacklevel=2)
     for name in NUMERIC_FEATURES:
         ranges[name] = _FEATURE_BINS.span(cells[name]) if cells[name] else _UNKNOWN_RANGE
     return ranges, OneHotEncoder({name: cells[name] for name in CATEGORIES})

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -149,6 +151,29 @@ def awkward_tables(seed: int) -> Tables:
     }
 
 
+def learnable_tables(seed: int) -> Tables:
+    """The awkward book plus 3,000 loans, of which the delinquent ones tend to owe high fees."""
+    rng, tables = random.Random(seed), awkward_tables(seed)
+    positions = itertools.count(10_000)
+
+    def add(table: str, key: int, numbers: Sequence[str] = (), **values) -> None:
+        noise = {name: rng.choice([None, *range(30)]) for name in numbers}
+        keys = {"row_ord": next(positions), "account_key": key, "person_key": key}
+        tables[table].append(keys | noise | values)
+
+    for key in range(100, 3_100):
+        is_late = rng.random() < 0.2
+        delay, fees = (28, rng.gauss(800, 150)) if is_late else (0, max(rng.gauss(0, 200), 0))
+        add("relations", key)
+        add("accounts", key, ACCOUNTS.numbers, delay_days=delay, overdue_expenses=fees)
+        add("persons", key, gender=rng.choice(GENDERS), marital_status=rng.choice(STATUSES))
+        for _ in range(rng.randrange(3)):
+            add("deposits", key, DEPOSITS.numbers)
+        for _ in range(rng.randrange(9)):
+            add("payments", key, PAYMENTS.numbers)
+    return tables
+
+
 def random_tree(rng: random.Random, model_name: str, depth: int) -> list[dict]:
     """An unbalanced tree; at depth 0 a single leaf."""
     nodes: list[dict] = []

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from loanrisk.session import build_session
-from tests.books import awkward_tables, empty_tables, write_tables
+from tests.books import awkward_tables, empty_tables, learnable_tables, write_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -35,7 +35,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """About 23,000 wide rows, enough for the private forest to learn something."""
+    """About 23,000 wide rows."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -44,6 +44,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session", params=["supplied", "made up"])
+def learnable_dir(request, tmp_path_factory, medium_dir) -> str:
+    """Books with over 10,000 training rows and a label that follows from the features."""
+    if request.param == "supplied":
+        return medium_dir
+    return write_tables(tmp_path_factory.mktemp("learnable"), learnable_tables(seed=5))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), empty_tables())

@@ -16,8 +16,8 @@ from loanrisk.operators.private_statistics import (
     Budget,
     MagnitudeBins,
     common_cells,
+    noisy_accuracy,
     noisy_scaler,
-    noisy_share,
     noisy_sums,
 )
 from loanrisk.plans.fully_private import PrivateRelease, fully_private_training, one_row_per_person
@@ -65,7 +65,13 @@ def test_noisy_statistics_approach_the_clipped_truth(spark):
     rows = spark.range(100_000).selectExpr("if(id = 0, 1e12, 10 + 4 * (id % 2)) AS x")
     scaler = noisy_scaler(rows, {"x": Range(0.0, 20.0)}, epsilon=1.0, seed=1)
     assert (scaler.means["x"], scaler.divisors["x"]) == pytest.approx((12, 2), abs=0.02)
-    assert noisy_share(rows, F.col("x") > 12, 1.0, seed=1) == pytest.approx(0.5, abs=0.001)
+
+
+def test_noisy_accuracy_approaches_the_truth(spark):
+    columns = ("int(id % 10 < 3) AS target_variable", "int(id % 10 < 4) AS prediction")
+    quality = noisy_accuracy(spark.range(100_000).selectExpr(*columns), epsilon=1.0, seed=1)
+    assert quality == pytest.approx((0.9, 0.7), abs=0.001)
+    assert quality != (0.9, 0.7)
 
 
 def test_each_person_contributes_one_of_their_wide_rows(spark, awkward_dir):
@@ -87,9 +93,15 @@ def test_it_learns_from_many_people_and_shows_no_trace_of_unusual_ones(spark):
     release = PrivateRelease.fit(persons, Budget(3.0, 1e-7), seed=1)
     assert all(found.high < 1_100 for found in release.ranges.values())
     assert release.featurizer.encoder.levels == dict.fromkeys(CATEGORIES, ["a", "b"])
-    assert release.accuracy > 0.95
+    assert release.accuracy > 0.95 > 0.55 > release.majority_share
+
+
+def test_too_few_people_for_a_delay_range_is_pointed_out(spark, awkward_dir):
+    with pytest.warns(UserWarning, match="too few people"):
+        fully_private_training(spark, awkward_dir, seed=1)
 
 
+@pytest.mark.filterwarnings("ignore:too few people")
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 def test_the_ledger_spends_exactly_the_budget_and_nothing_leaks(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)

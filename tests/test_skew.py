@@ -103,7 +103,8 @@ def test_one_loans_rows_are_shared_among_tasks(spark, tmp_path, like_a_cluster,
 
 
 def test_two_heavy_sides_are_not_merged_into_one_task_for_being_small(spark):
-    left, right = (spark.range(2_000).selectExpr(f"id AS {name}", "1 AS k") for name in "lr")
+    one_key = spark.createDataFrame(enumerate([1] * 2_000), "n int, k int")
+    left, right = one_key.toDF("l", "k"), one_key.toDF("r", "k")
     heavy = {1: 2_000}
     pairs = JoinSide(left, ("l",), heavy).join(JoinSide(right, ("r",), heavy), "k", "left")
     assert largest_task_share(pairs.rows) < 0.3

@@ -8,14 +8,14 @@ from tests.helpers import pairwise_area
 
 
 @pytest.fixture(scope="module")
-def private(spark, medium_dir):
-    frame = training.private_forest_predictions(spark, medium_dir).toPandas()
+def private(spark, learnable_dir):
+    frame = training.private_forest_predictions(spark, learnable_dir).toPandas()
     return frame.assign(score=frame.votes / 100, right=frame.prediction == frame.target_variable)
 
 
 @pytest.fixture(scope="module")
-def plain(spark, medium_dir):
-    frame = training.forest_predictions(spark, medium_dir).toPandas()
+def plain(spark, learnable_dir):
+    frame = training.forest_predictions(spark, learnable_dir).toPandas()
     return frame.assign(score=frame.probability, right=frame.prediction == frame.target_variable)
 
 
@@ -26,16 +26,16 @@ def assert_describes(result, predictions):
     assert result.roc_area == pytest.approx(pairwise_area(test.score, test.target_variable))
 
 
-def test_a_larger_budget_ranks_rows_better(spark, medium_dir, private):
-    sweep = {row.epsilon: row for row in studies.epsilon_sweep(spark, medium_dir).collect()}
+def test_a_larger_budget_ranks_rows_better(spark, learnable_dir, private):
+    sweep = {row.epsilon: row for row in studies.epsilon_sweep(spark, learnable_dir).collect()}
     assert sorted(sweep) == [0.001, 0.01, 0.05, 0.1, 1, 5]
     assert_describes(sweep[0.05], private)
     assert sweep[5].roc_area > max(0.85, sweep[0.001].roc_area)
     assert sweep[5].accuracy >= sweep[5].majority_share - 0.03
 
 
-def test_deeper_trees_leave_more_leaves_empty(spark, medium_dir, private):
-    grid = {row[:2]: row for row in studies.private_forest_grid(spark, medium_dir).collect()}
+def test_deeper_trees_leave_more_leaves_empty(spark, learnable_dir, private):
+    grid = {row[:2]: row for row in studies.private_forest_grid(spark, learnable_dir).collect()}
     assert len(grid) == 9
     assert_describes(grid[100, 5], private)
     for trees in (10, 30, 100):
@@ -43,8 +43,8 @@ def test_deeper_trees_leave_more_leaves_empty(spark, medium_dir, private):
         assert shallow < middle < deep <= trees * 255
 
 
-def test_holdouts_are_equal_in_size_and_differ_in_outcome(spark, medium_dir):
-    results = studies.repeated_holdout(spark, medium_dir).sort("round_no").toPandas()
+def test_holdouts_are_equal_in_size_and_differ_in_outcome(spark, learnable_dir):
+    results = studies.repeated_holdout(spark, learnable_dir).sort("round_no").toPandas()
     assert list(results.round_no) == [1, 2, 3, 4, 5]
     assert results.test_rows.nunique() == results.majority_share.nunique() == 1
     assert results.plain_accuracy.nunique() > 1
@@ -53,19 +53,20 @@ def test_holdouts_are_equal_in_size_and_differ_in_outcome(spark, medium_dir):
     assert (results.accuracy_gap == results.plain_accuracy - results.private_accuracy).all()
 
 
-def test_splitting_by_row_flatters_the_plain_forest(spark, medium_dir, plain, private):
-    comparison = studies.account_split_comparison(spark, medium_dir)
+def test_splitting_by_row_flatters_the_plain_forest(spark, learnable_dir, plain, private):
+    comparison = studies.account_split_comparison(spark, learnable_dir)
     results = {row[:2]: row for row in comparison.collect()}
     assert_describes(results["row", "plain"], plain)
     assert_describes(results["row", "private"], private)
     assert results["row", "plain"].roc_area > results["account", "plain"].roc_area > 0.7
-    exposed = studies.split_exposure(spark, medium_dir).where("on_both_sides").count()
+    exposed = studies.split_exposure(spark, learnable_dir).where("on_both_sides").count()
     assert results["row", "private"].shared_accounts == exposed > 0
     assert results["account", "private"].shared_accounts == 0
 
 
-def test_only_the_plain_forest_gives_its_training_rows_away(spark, medium_dir, plain, private):
-    audit = {row.model: row for row in studies.membership_leak_audit(spark, medium_dir).collect()}
+def test_only_the_plain_forest_gives_its_training_rows_away(spark, learnable_dir, plain, private):
+    report = studies.membership_leak_audit(spark, learnable_dir)
+    audit = {row.model: row for row in report.collect()}
     for name, rows in {"plain": plain, "private": private}.items():
         trained = rows.split == "train"
         confidence = np.where(rows.target_variable == 1, rows.score, 1 - rows.score).round(12)

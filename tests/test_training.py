@@ -92,22 +92,23 @@ def test_plain_forest_copes_with_a_single_class_but_not_with_no_rows(noisy_rows)
         PlainForest().fit(noisy_rows.limit(0))
 
 
-def test_comparison_reports_what_the_two_forests_predict_on_held_out_rows(spark, medium_dir):
-    report = {row.model: row for row in model_comparison(spark, medium_dir).collect()}
+def test_comparison_reports_what_the_two_forests_predict_on_held_out_rows(spark, learnable_dir):
+    report = {row.model: row for row in model_comparison(spark, learnable_dir).collect()}
 
-    test, accuracy, majority = held_out(training.forest_predictions(spark, medium_dir))
+    test, accuracy, majority = held_out(training.forest_predictions(spark, learnable_dir))
     assert accuracy > majority
     assert pairwise_area(test.probability, test.target_variable) > 0.9
     assert (test.prediction == (test.probability > 0.5)).all()
     assert report["plain"].accuracy == round(accuracy, 4)
 
     with pytest.warns(PrivacyLeakWarning):
-        test, accuracy, majority = held_out(training.private_forest_predictions(spark, medium_dir))
+        predictions = training.private_forest_predictions(spark, learnable_dir)
+    test, accuracy, majority = held_out(predictions)
     assert accuracy >= majority - 0.03
     assert pairwise_area(test.votes, test.target_variable) > 0.6
     assert report["private"].accuracy == round(accuracy, 4)
 
-    wide_rows = len(run_sql(medium_dir, WIDE_TABLE))
+    wide_rows = len(run_sql(learnable_dir, WIDE_TABLE))
     for row in report.values():
         assert row[1:4] == (wide_rows - len(test), len(test), test.target_variable.sum())
 
@@ -155,10 +156,10 @@ def test_private_fit_keeps_to_public_ranges(spark, small_dir):
     assert nodes.threshold[nodes.feature == "total_balance"].between(-7, -6).all()
 
 
-def test_importance_ranks_every_feature(spark, medium_dir):
-    ranked = training.forest_feature_importance(spark, medium_dir).toPandas()
+def test_importance_ranks_every_feature(spark, learnable_dir):
+    ranked = training.forest_feature_importance(spark, learnable_dir).toPandas()
     ranked = ranked.sort_values("importance_rank")
-    indicators = run_sql(medium_dir, CATEGORY_LEVELS)["indicator_name"].drop_null().to_pylist()
+    indicators = run_sql(learnable_dir, CATEGORY_LEVELS)["indicator_name"].drop_null().to_pylist()
     assert sorted(ranked.feature) == sorted([*NUMERIC_FEATURES, *indicators])
     assert list(ranked.importance_rank) == list(range(1, len(ranked) + 1))
     assert ranked.importance.is_monotonic_decreasing
