@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
-from loanrisk.functions.reshape import rows_of
-from loanrisk.models.plain_forest import PlainForest, PlainForestModel, saved_nodes
-from loanrisk.models.private_forest import PrivateForest, PrivateForestModel
+from loanrisk.models.forest_pair import ForestPair
 from loanrisk.operators.features import Featurizer, OneHotEncoder, Scaler
 from loanrisk.operators.splitting import split_by_class
 from loanrisk.schema import (
@@ -31,16 +29,17 @@ from loanrisk.session import in_parallel
 from loanrisk.sources import files
 from loanrisk.sources.workspace import materialize
 
-PLAIN, PRIVATE = "plain", "private"
-
-_RESULTS = ("score", "prediction")
-
 
 def written_wide_rows(book: LoanBook) -> DataFrame:
     """The wide rows, computed once for the many passes that fitting takes."""
     return materialize(wide_rows(book).drop(DELAY), "wide-rows")
 
 
+def read_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``written_wide_rows`` of a folder of typed tables."""
+    return written_wide_rows(LoanBook.from_tables(spark, data_dir))
+
+
 def split_accounts(accounts: DataFrame, seed: int, test_share: float = TEST_SHARE) -> DataFrame:
     """Add ``split`` to a table with one labelled row per account."""
     written = materialize(accounts, "accounts")
@@ -85,6 +84,9 @@ class ModelInputs:
         rows = self.rows if side is None else self.rows.where(F.col(SPLIT) == side)
         return with_vectors(rows, self.featurizer)
 
+    def fit_forests(self, seed: int) -> ForestPair:
+        return ForestPair.fit(self.vectors(TRAIN), self.featurizer, seed)
+
     def save(self, folder: str, on_written: Callable[[str], None] = lambda side: None) -> None:
         """Write the training set, the test set and the fitted levels and scaling."""
         for side in (TRAIN, TEST):
@@ -96,78 +98,3 @@ class ModelInputs:
     def load(cls, spark: SparkSession, folder: str) -> ModelInputs:
         rows = spark.read.parquet(files.join(folder, TRAIN), files.join(folder, TEST))
         return cls(rows, Featurizer.load(spark, folder))
-
-
-@dataclass(frozen=True)
-class ForestPair:
-    """A plain and a private forest that learned from the same rows, with their preprocessing."""
-
-    featurizer: Featurizer
-    plain: PlainForestModel
-    private: PrivateForestModel
-
-    @classmethod
-    def fit(cls, inputs: ModelInputs, seed: int) -> ForestPair:
-        """Learn from the training rows."""
-        return cls.fit_vectors(inputs.vectors(TRAIN), inputs.featurizer, seed)
-
-    @classmethod
-    def fit_vectors(cls, training: DataFrame, featurizer: Featurizer, seed: int) -> ForestPair:
-        plain, private = in_parallel(
-            training.sparkSession,
-            lambda: PlainForest(seed=seed).fit(training),
-            lambda: PrivateForest(seed=seed).fit(training, featurizer.names),
-        )
-        return cls(featurizer, plain, private)
-
-    def side_by_side(self, vectors: DataFrame) -> DataFrame:
-        """Add each forest's results, with ``plain_`` or ``private_`` before their names."""
-        for name, model in ((PLAIN, self.plain), (PRIVATE, self.private)):
-            results = {column: f"{name}_{column}" for column in ("votes", *_RESULTS)}
-            vectors = model.transform(vectors).withColumnsRenamed(results)
-        return vectors
-
-    def transform(self, vectors: DataFrame) -> DataFrame:
-        """One row per row and ``model``, with its ``score`` and ``prediction``."""
-        results = rows_of(
-            {"model": name, **{result: F.col(f"{name}_{result}") for result in _RESULTS}}
-            for name in (PLAIN, PRIVATE)
-        )
-        return self.side_by_side(vectors).select("*", results)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        in_parallel(
-            spark,
-            lambda: self.featurizer.save(spark, folder),
-            lambda: self.plain.save(files.join(folder, PLAIN)),
-            lambda: self.private.save(spark, files.join(folder, PRIVATE)),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> ForestPair:
-        featurizer = Featurizer.load(spark, folder)
-        plain, private = in_parallel(
-            spark,
-            lambda: PlainForestModel.load(spark, files.join(folder, PLAIN)),
-            lambda: PrivateForestModel.load(spark, files.join(folder, PRIVATE), featurizer.names),
-        )
-        return cls(featurizer, plain, private)
-
-    @staticmethod
-    def saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
-        """The nodes of a saved pair in one table. Plain trees get even ids, private trees odd."""
-        names = Featurizer.load(spark, folder).names
-        plain = saved_nodes(spark, files.join(folder, PLAIN), names).withColumns(
-            {"tree_id": 2 * F.col("tree_no").cast("long"), "model_name": F.lit(PLAIN)}
-        )
-        left = F.when(F.isnotnull("feature"), 2 * F.col("node_no") + 1)
-        private = spark.read.parquet(files.join(folder, PRIVATE)).withColumns(
-            {
-                "tree_id": 2 * F.col("tree_no") + 1,
-                "model_name": F.lit(PRIVATE),
-                "left_node": left,
-                "right_node": left + 1,
-                "leaf_value": F.col("leaf_label"),
-            }
-        )
-        return plain.unionByName(private.drop("leaf_label")).drop("tree_no")

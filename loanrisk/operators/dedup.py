@@ -1,11 +1,15 @@
-"""Keeping one row per key, chosen by an order.
+"""Keeping one row per key.
 
-Both operators are aggregations, so each task passes on at most one row per key and a key that holds
-much of the table costs no more than any other. Null is one key.
+Rows are reduced before they are shuffled, so a key that holds much of the table costs no more than
+any other. Null is one key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,3 +26,18 @@ def keep_first(rows: DataFrame, key: str, order: Column | str = ROW_ORD) -> Data
 def keep_last(rows: DataFrame, key: str, order: Column | str) -> DataFrame:
     """The whole row with the highest ``order`` for each key. ``order`` may be a struct."""
     return rows.groupBy(key).agg(F.max_by(F.struct("*"), order).alias("last")).select("last.*")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key, where rows that share a key are exact copies. ``key`` is never null.
+
+    On a stream, Spark would shuffle every copy to the task that holds its key. Copies that lie
+    close together are therefore dropped first, which thins out a flood of them where it is read.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), value_set=batch[key]))
+
+    thinned = rows.mapInArrow(drop_nearby_copies, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])

@@ -100,16 +100,11 @@ class JoinSide:
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    identity: str,
-    how: str = "left",
-    null_matches: bool = False,
+    rows: DataFrame, table: DataFrame, key: str, identity: str, how: str = "left"
 ) -> DataFrame:
     """Join rows, whose keys may be heavy, with a table that has one row per key."""
     (heavy,) = heavy_keys((rows, key))
-    return JoinSide(rows, (identity,), heavy).join(JoinSide(table), key, how, null_matches).rows
+    return JoinSide(rows, (identity,), heavy).join(JoinSide(table), key, how).rows
 
 
 def _grid(left_rows: int, right_rows: int, max_cells: int) -> tuple[int, int]:

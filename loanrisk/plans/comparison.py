@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
-from loanrisk.book.model_inputs import PLAIN, PRIVATE, ForestPair, ModelInputs, written_wide_rows
+from loanrisk.book.model_inputs import ModelInputs, written_wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED
 from loanrisk.functions.numbers import rounded_share
+from loanrisk.models.forest_pair import ForestPair
 from loanrisk.operators.metrics import confusion
-from loanrisk.schema import TEST, TRAIN
+from loanrisk.schema import PLAIN, PRIVATE, TEST, TRAIN
 from loanrisk.sources import files
 from loanrisk.sources.stored import StoredOutput
 from loanrisk.sources.workspace import output_folder
@@ -39,7 +40,7 @@ def model_comparison(
 def compare_models(book: LoanBook, output: str, seed: int) -> DataFrame:
     """Run the comparison on a loan book and store the report under ``<output>/report``."""
     inputs = ModelInputs.split_rows(written_wide_rows(book), seed)
-    forests = ForestPair.fit(inputs, seed)
+    forests = inputs.fit_forests(seed)
     with StoredOutput(book.spark, output, "report").publish() as folder:
         write_report(forests, inputs, folder)
     return read_report(book.spark, folder)

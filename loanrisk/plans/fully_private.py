@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
-from loanrisk.book.model_inputs import PRIVATE, with_vectors
+from loanrisk.book.model_inputs import with_vectors
 from loanrisk.functions.draws import DEFAULT_SEED, random_long, random_uniform
 from loanrisk.functions.numbers import Range, double
 from loanrisk.functions.reshape import constant_rows
@@ -43,6 +43,7 @@ from loanrisk.schema import (
     PAYMENTS,
     PERSON_KEY,
     PERSONS,
+    PRIVATE,
     ROW_ID,
     ROW_ORD,
     TEST_SHARE,

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook, delinquency_label
-from loanrisk.book.model_inputs import ForestPair, ModelInputs
+from loanrisk.book.model_inputs import ModelInputs
 from loanrisk.book.wide_rows import WIDE_TABLE_COLUMNS, wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, derive_seed
+from loanrisk.models.forest_pair import ForestPair
 from loanrisk.operators.linking import two_pass_link
 from loanrisk.plans.comparison import read_report, write_report
 from loanrisk.schema import DELAY, LABEL, RELATIONS, TRAIN
@@ -115,7 +116,7 @@ class StagedComparison:
 
     def _models(self, folder: str) -> None:
         inputs = ModelInputs.load(self._spark, self.folder("inputs"))
-        ForestPair.fit(inputs, self._seed).save(self._spark, folder)
+        inputs.fit_forests(self._seed).save(self._spark, folder)
 
     def _report(self, folder: str) -> None:
         forests = ForestPair.load(self._spark, self.folder("models"))

@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
-from loanrisk.book.model_inputs import PLAIN, PRIVATE
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, random_choice
 from loanrisk.functions.numbers import flag, rounded_share
 from loanrisk.models.private_forest import EPSILON, noisy_label
 from loanrisk.models.stored_forests import StoredForests, tree_leaves, with_leaf_values
 from loanrisk.operators.metrics import confusion, confusion_by_cutoff, tally
-from loanrisk.schema import ACCOUNT_KEY, CATEGORIES, LABEL, ROW_ID
+from loanrisk.schema import ACCOUNT_KEY, CATEGORIES, LABEL, PLAIN, PRIVATE, ROW_ID
 from loanrisk.session import in_parallel
 from loanrisk.sources.stored import store
 from loanrisk.sources.tables import read_forest_trees

@@ -11,14 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
-from loanrisk.book.model_inputs import (
-    PLAIN,
-    PRIVATE,
-    ForestPair,
-    ModelInputs,
-    split_accounts,
-    written_wide_rows,
-)
+from loanrisk.book.model_inputs import ModelInputs, read_wide_rows, split_accounts
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, derive_seed
 from loanrisk.functions.reshape import rows_of
@@ -37,7 +30,18 @@ from loanrisk.models.trees import leaf_sums
 from loanrisk.operators.metrics import confusion, evaluate, roc_area, tally
 from loanrisk.operators.skew import lookup
 from loanrisk.operators.splitting import split_by_class
-from loanrisk.schema import ACCOUNT_KEY, FEATURES, LABEL, PERSON_KEY, ROW_ID, SPLIT, TEST, TRAIN
+from loanrisk.schema import (
+    ACCOUNT_KEY,
+    FEATURES,
+    LABEL,
+    PERSON_KEY,
+    PLAIN,
+    PRIVATE,
+    ROW_ID,
+    SPLIT,
+    TEST,
+    TRAIN,
+)
 from loanrisk.session import in_parallel
 from loanrisk.sources.workspace import materialize
 
@@ -50,10 +54,6 @@ HOLDOUTS = 5
 _ROWS_IN_FLIGHT = 10_000_000
 
 
-def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return written_wide_rows(LoanBook.from_tables(spark, data_dir))
-
-
 def _run_fits(wide: DataFrame, *fits: Callable[[], DataFrame]) -> DataFrame:
     """The results of independent fits on the same rows, stacked."""
     at_once = max(_ROWS_IN_FLIGHT // max(wide.count(), 1), 1)
@@ -97,7 +97,7 @@ def epsilon_sweep(
 
     The fits differ only in their leaf noise, so one pass counts and one pass scores for all.
     """
-    inputs = ModelInputs.split_rows(_wide(spark, data_dir), seed)
+    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
     training = inputs.vectors(TRAIN)
     ranges, classes = PrivateForest().domain(training, inputs.featurizer.names)
     trees = draw_trees(ranges, TREE_COUNT, DEPTH, seed)
@@ -124,7 +124,7 @@ def private_forest_grid(
 
     One pass counts and one pass scores for all sizes.
     """
-    inputs = ModelInputs.split_rows(_wide(spark, data_dir), seed)
+    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
     training = inputs.vectors(TRAIN)
     ranges, classes = PrivateForest().domain(training, inputs.featurizer.names)
     forests = [draw_trees(ranges, *size, seed) for size in product(tree_counts, depths)]
@@ -161,12 +161,12 @@ def repeated_holdout(
     spark: SparkSession, data_dir: str, holdouts: int = HOLDOUTS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The comparison on several independent splits, to tell the cost of privacy from chance."""
-    wide = _wide(spark, data_dir)
+    wide = read_wide_rows(spark, data_dir)
 
     def holdout(number: int) -> DataFrame:
         own_seed = derive_seed(seed, "holdout", number)
         inputs = ModelInputs.split_rows(wide, own_seed)
-        scored = ForestPair.fit(inputs, own_seed).transform(inputs.vectors(TEST))
+        scored = inputs.fit_forests(own_seed).transform(inputs.vectors(TEST))
         result = confusion(scored, ["model"]).withColumn("round_no", F.lit(number))
         return materialize(result, "holdout")
 
@@ -185,7 +185,7 @@ def account_split_comparison(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """How much splitting by row inflates accuracy, against a split that holds whole loans out."""
-    wide = _wide(spark, data_dir)
+    wide = read_wide_rows(spark, data_dir)
     by_row = ModelInputs.split_rows(wide, seed)
 
     def by_account() -> ModelInputs:
@@ -195,7 +195,7 @@ def account_split_comparison(
 
     def judge(unit: str, inputs: ModelInputs) -> DataFrame:
         shared = _rows_per_side(inputs.rows, ACCOUNT_KEY).where("on_both_sides").count()
-        scored = ForestPair.fit(inputs, seed).transform(inputs.vectors(TEST))
+        scored = inputs.fit_forests(seed).transform(inputs.vectors(TEST))
         return evaluate(scored, ["model"]).select(
             F.lit(unit).alias("split_unit"),
             "model",
@@ -217,8 +217,8 @@ def membership_leak_audit(
     ``attack_area`` is the chance that a training row gets more confidence than a test row; 0.5
     means that nothing leaks.
     """
-    inputs = ModelInputs.split_rows(_wide(spark, data_dir), seed)
-    counts = tally(ForestPair.fit(inputs, seed).transform(inputs.vectors()), ["model", SPLIT])
+    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
+    counts = tally(inputs.fit_forests(seed).transform(inputs.vectors()), ["model", SPLIT])
     counts = materialize(counts, "tally")
 
     # Without the rounding, a score of 0.9 on label 0 would not tie with 0.1 on label 1.

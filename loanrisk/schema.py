@@ -18,6 +18,9 @@ LABEL = "target_variable"
 SPLIT = "split"
 TRAIN, TEST = "train", "test"
 
+# The names of the two models.
+PLAIN, PRIVATE = "plain", "private"
+
 # The array column in which the models receive their inputs.
 FEATURES = "features"
 

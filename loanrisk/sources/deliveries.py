@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanrisk.functions.numbers import flag
 from loanrisk.sources import files
 from loanrisk.sources.line_archive import DELIVERY, restore_files
 from loanrisk.sources.workspace import scratch_folder
@@ -17,7 +18,7 @@ DELIVERIES = 3
 def stage_deliveries(rows: DataFrame, identity: str, count: int = DELIVERIES) -> list[str]:
     """Write all rows into Parquet folders of about equal size, in no particular order."""
     staging = scratch_folder(rows.sparkSession, "deliveries")
-    assigned = rows.withColumn(DELIVERY, _delivery_of(identity, count))
+    assigned = rows.withColumn(DELIVERY, F.pmod(F.xxhash64(identity), F.lit(count)))
     assigned.write.partitionBy(DELIVERY).parquet(staging)
     return _staged(rows.sparkSession, staging) or _empty_delivery(rows.write.parquet, staging)
 
@@ -26,7 +27,7 @@ def stage_csv_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[str]
     """Restore archived CSV files into several folders. The files of one folder stay together."""
     spark = lines.sparkSession
     staging = scratch_folder(spark, "deliveries")
-    restore_files(lines, staging, delivery=_delivery_of("folder", count))
+    restore_files(lines, staging, delivery=_share_of_folders(lines, count))
 
     def blank_file(folder: str) -> None:
         files.write_text(spark, files.join(folder, "blank.csv"), "\n")
@@ -34,8 +35,12 @@ def stage_csv_deliveries(lines: DataFrame, count: int = DELIVERIES) -> list[str]
     return _staged(spark, staging) or _empty_delivery(blank_file, staging)
 
 
-def _delivery_of(identity: str, count: int) -> Column:
-    return F.pmod(F.xxhash64(identity), F.lit(count))
+def _share_of_folders(lines: DataFrame, count: int) -> Column:
+    """Numbers ``count`` groups that hold about equally many folders, however few there are."""
+    place = F.hash("folder")
+    ends = F.percentile_approx(place, [(number + 1) / count for number in range(count)])
+    (found,) = lines.select("folder").distinct().agg(ends).first()
+    return sum((flag(place > end) for end in found or ()), F.lit(0))
 
 
 def _staged(spark: SparkSession, staging: str) -> list[str]:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from loanrisk.book.model_inputs import PLAIN, PRIVATE
 from loanrisk.book.requests import distinct_requests
 from loanrisk.models.stored_forests import StoredForests
-from loanrisk.schema import ACCOUNT_KEY
+from loanrisk.schema import ACCOUNT_KEY, PLAIN, PRIVATE
 from loanrisk.sources import files
 from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import REQUEST_ID, read_forest_trees, read_requests

@@ -7,10 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.models.stored_forests import StoredForests
+from loanrisk.operators.dedup import drop_copies
 from loanrisk.plans.linking_sql import ONE_TO_ONE_LINK
 from loanrisk.plans.preparation_sql import WIDE_TABLE
+from loanrisk.sources.deliveries import stage_csv_deliveries
 from loanrisk.sources.stored import StoredOutput
-from loanrisk.sources.tables import read_forest_trees
+from loanrisk.sources.tables import read_csv_lines, read_forest_trees
 from loanrisk.streaming import sql
 from loanrisk.streaming.account_labels import AccountLabelStream
 from loanrisk.streaming.csv_payments import PAYMENTS_WITH_MEMO, CsvIngest
@@ -125,3 +127,18 @@ def test_csv_deliveries_are_ingested_and_quarantined_once(spark, tmp_path, monke
     ]
     rejected = new_job().quarantine.read().select("folder", "record_no", "reason")
     assert tuples(rejected) == [("a", 1, "bad_number"), ("b", 2, "bad_number")]
+
+
+def test_a_flood_of_retries_is_thinned_out_before_it_is_shuffled(spark, tmp_path):
+    requests = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id) AS request_id")
+    requests.coalesce(2).write.parquet(str(tmp_path / "inbox"))
+    stream = spark.readStream.schema(requests.schema).parquet(str(tmp_path / "inbox"))
+    writer = drop_copies(stream, "request_id").writeStream.trigger(availableNow=True)
+    query = writer.start(str(tmp_path / "once"), checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "once")).count() == 60_001
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 20
+
+
+def test_archived_folders_are_replayed_in_several_deliveries(spark, small_dir):
+    assert len(stage_csv_deliveries(read_csv_lines(spark, small_dir), count=3)) == 3

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from loanrisk.book.loan_book import LoanBook
-from loanrisk.book.model_inputs import ForestPair, written_wide_rows
+from loanrisk.book.model_inputs import written_wide_rows
+from loanrisk.models.forest_pair import ForestPair
 from loanrisk.models.plain_forest import PlainForest, PlainForestModel, saved_nodes
 from loanrisk.models.private_forest import PrivacyLeakWarning
 from loanrisk.models.stored_forests import StoredForests, tree_leaves, tree_nodes
@@ -236,7 +237,7 @@ def test_refreshed_trees_score_exactly_like_the_fitted_forests(spark, request, t
     wide = written_wide_rows(LoanBook.from_tables(spark, data_dir))
     featurizer = Featurizer(NUMERIC_FEATURES, OneHotEncoder.fit(wide, CATEGORIES))
     vectors = featurizer.transform(wide).withColumn("features", featurizer.vector())
-    fitted = ForestPair.fit_vectors(vectors, featurizer, seed=3).transform(vectors)
+    fitted = ForestPair.fit(vectors, featurizer, seed=3).transform(vectors)
     stored = StoredForests.load(read_stored(spark, str(tmp_path), "forest_trees")).transform(wide)
     columns = ("row_id", "model", "score")
     assert_same_rows(
