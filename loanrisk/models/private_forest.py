@@ -5,11 +5,13 @@ Each training row counts in exactly one tree, which lets every tree spend the wh
 leaf picks its label by permute-and-flip (McKenna and Sheldon, 2020).
 
 The guarantee protects one *row* at ``epsilon``. It holds only if the feature ranges and classes are
-public and the seed is secret.
+public and the seed is secret. The key of the noise is part of the query plan, so Spark's event logs
+of a fit are as confidential as the data.
 """
 
 from __future__ import annotations
 
+import math
 import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -63,9 +65,8 @@ class PrivateForest:
     seed: int = field(default_factory=secret_seed, repr=False)
 
     def __post_init__(self):
-        if self.tree_count < 1 or self.depth < 1 or not self.epsilon > 0:
-            raise ValueError("tree count, depth and epsilon must all be positive")
-        check_node_count(self.tree_count * (2 ** (self.depth + 1) - 1))
+        _check_size(self.tree_count, self.depth)
+        _check_budget(self.epsilon)
 
     def fit(self, rows: DataFrame, feature_names: Sequence[str]) -> PrivateForestModel:
         """Learn from ``features`` and the label, in one pass that counts rows per leaf."""
@@ -96,12 +97,24 @@ class PrivateForest:
         return np.array([ranges[name] for name in feature_names], dtype=np.float64), classes
 
 
+def _check_size(tree_count: int, depth: int) -> None:
+    if tree_count < 1 or depth < 1:
+        raise ValueError("tree count and depth must be positive")
+    check_node_count(tree_count * (2 ** (depth + 1) - 1))
+
+
+def _check_budget(epsilon: float) -> None:
+    if not 0 < epsilon < math.inf:
+        raise ValueError(f"epsilon must be positive and finite, not {epsilon}")
+
+
 def draw_trees(ranges: np.ndarray, tree_count: int, depth: int, seed: int) -> Trees:
     """Complete trees in which node k has the children 2k+1 and 2k+2.
 
     Each split takes a random feature, and a uniform threshold within what its ancestors leave of
     that feature's range.
     """
+    _check_size(tree_count, depth)
     random = np.random.default_rng(derive_seed(seed, "splits", tree_count, depth))
     splits, size = 2**depth - 1, 2 ** (depth + 1) - 1
     feature = random.integers(len(ranges), size=(tree_count, size))
@@ -165,11 +178,12 @@ def noisy_label(epsilon: float, seed: int, *leaf: str) -> Column:
 
     With two classes that comes to taking the rarer one with probability exp(-epsilon * gap) / 2.
     """
+    _check_budget(epsilon)
     if seed == DEFAULT_SEED:
         message = "draws from the default seed are not private; pass a secret seed"
         warnings.warn(message, PrivacyLeakWarning, stacklevel=2)
     gap = F.col("positive_rows") - F.col("negative_rows")
-    draw = random_uniform(seed, f"leaf noise at {epsilon}", *leaf)
+    draw = random_uniform(seed, f"leaf noise at {float(epsilon)}", *leaf)
     return flag((gap > 0) != (draw < F.exp(-epsilon * F.abs(gap)) / 2))
 
 
@@ -202,8 +216,8 @@ class PrivateForestModel:
         voted = rows.withColumn("votes", leaf_sums(self.trees, [self.labels], FEATURES)[0])
         return voted.withColumns(vote_outcome("votes", self.trees.tree_count))
 
-    def nodes(self, spark: SparkSession) -> DataFrame:
-        """One row per node: a ``feature`` and ``threshold``, or a ``leaf_label``."""
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write one row per node: a ``feature`` and ``threshold``, or a ``leaf_label``."""
         trees, is_leaf = self.trees, self.trees.is_leaf
         tree_no, node_no = trees.locate(np.arange(trees.node_count))
         nodes = {
@@ -213,10 +227,7 @@ class PrivateForestModel:
             "threshold": pa.array(trees.threshold, mask=is_leaf),
             "leaf_label": pa.array(self.labels.astype(np.int32), mask=~is_leaf),
         }
-        return spark.createDataFrame(pa.table(nodes))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        self.nodes(spark).coalesce(1).write.parquet(folder)
+        spark.createDataFrame(pa.table(nodes)).coalesce(1).write.parquet(folder)
 
     @classmethod
     def load(

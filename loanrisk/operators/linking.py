@@ -32,7 +32,7 @@ def link_fates(relations: DataFrame) -> DataFrame:
     winners = JoinSide(survivors, ("account_winner",), heavy_persons).join(
         JoinSide(finalists), PERSON_KEY, "inner", null_matches=True
     )
-    judged = JoinSide(pairs, (ROW_ORD,), heavy_accounts).join(
+    matched = JoinSide(pairs, (ROW_ORD,), heavy_accounts).join(
         JoinSide(winners.rows.drop(PERSON_KEY)), ACCOUNT_KEY, "inner", null_matches=True
     )
 
@@ -47,4 +47,4 @@ def link_fates(relations: DataFrame) -> DataFrame:
     winner = F.when(account_taken, F.col("account_winner")).when(
         person_taken, F.col("person_winner")
     )
-    return judged.rows.select(*pairs.columns, fate.alias("fate"), winner.alias("winner_row_ord"))
+    return matched.rows.select(*pairs.columns, fate.alias("fate"), winner.alias("winner_row_ord"))

@@ -1,4 +1,4 @@
-"""Judging predictions. Every measure starts from a tally, so the rows are scored only once."""
+"""Measuring predictions. Every measure starts from a tally, so the rows are scored only once."""
 
 from __future__ import annotations
 
@@ -98,7 +98,7 @@ def confusion_by_cutoff(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     steps = counts.groupBy(*by, LABEL, exceeded.alias("exceeded")).agg(
         F.sum("row_count").alias("row_count")
     )
-    judged = steps.withColumn("cutoff_percent", F.explode(percents)).withColumn(
+    decided = steps.withColumn("cutoff_percent", F.explode(percents)).withColumn(
         "prediction", (F.col("cutoff_percent") < F.col("exceeded")).cast("int")
     )
-    return confusion(judged, [*by, "cutoff_percent"], F.col("row_count"))
+    return confusion(decided, [*by, "cutoff_percent"], F.col("row_count"))

@@ -6,7 +6,7 @@ then meets in exactly one cell. Estimates decide only how finely a key is spread
 joined, and the result is that of the ordinary join.
 
 Adaptive execution cannot stand in for this. It does not split the optional side of an outer join,
-and it judges a key by its input rather than by the rows that the join makes of it.
+and it sizes a key by its input rather than by the rows that the join makes of it.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Applying forests that were fitted earlier to the current wide rows, and judging them there."""
+"""Applying forests that were fitted earlier to the current wide rows, and measuring them."""
 
 from __future__ import annotations
 

@@ -56,7 +56,7 @@ cutoffs AS (
     SELECT model_name, unnest(range(101))::INT AS cutoff_percent
     FROM (SELECT DISTINCT model_name FROM forest_trees)
 ),
-judged AS (
+decisions AS (
     SELECT model_name, cutoff_percent, target_variable, score > cutoff_percent / 100 AS flagged
     FROM cutoffs LEFT JOIN scored USING (model_name)
 )
@@ -66,7 +66,7 @@ SELECT model_name, cutoff_percent,
        avg(flagged::INT) FILTER (target_variable = 1) AS recall,
        avg(flagged::INT) FILTER (target_variable = 0) AS false_positive_rate,
        avg((flagged::INT = target_variable)::INT) AS accuracy
-FROM judged GROUP BY model_name, cutoff_percent
+FROM decisions GROUP BY model_name, cutoff_percent
 """
 
 LEAF_CLASS_COUNTS = f"""{_SCORED_WIDE_ROWS},

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import product
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,25 +12,13 @@ from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.model_inputs import ModelInputs, read_wide_rows, split_accounts
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, derive_seed
-from loanrisk.functions.reshape import rows_of
-from loanrisk.models.private_forest import (
-    DEPTH,
-    EPSILON,
-    TREE_COUNT,
-    PrivateForest,
-    collect_by_node,
-    count_in_one_tree,
-    draw_trees,
-    noisy_label,
-    vote_outcome,
-)
-from loanrisk.models.trees import leaf_sums
+from loanrisk.models.private_forest import EPSILON
+from loanrisk.models.private_grid import PrivateForestGrid
 from loanrisk.operators.metrics import confusion, evaluate, roc_area, tally
 from loanrisk.operators.skew import lookup
 from loanrisk.operators.splitting import split_by_class
 from loanrisk.schema import (
     ACCOUNT_KEY,
-    FEATURES,
     LABEL,
     PERSON_KEY,
     PLAIN,
@@ -87,26 +73,21 @@ def split_exposure(
     return sides.withColumn("person_epsilon", epsilon * F.col("train_rows"))
 
 
+def _score_grid(spark: SparkSession, data_dir: str, seed: int, **settings: Sequence) -> DataFrame:
+    """The test rows of one split, scored by a grid of forests that learned from its other rows."""
+    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
+    grid = PrivateForestGrid.fit(inputs.vectors(TRAIN), inputs.featurizer.names, seed, **settings)
+    return grid.transform(inputs.vectors(TEST))
+
+
 def epsilon_sweep(
     spark: SparkSession,
     data_dir: str,
     epsilons: tuple[float, ...] = EPSILONS,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The private forest's accuracy at several budgets.
-
-    The fits differ only in their leaf noise, so one pass counts and one pass scores for all.
-    """
-    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
-    training = inputs.vectors(TRAIN)
-    ranges, classes = PrivateForest().domain(training, inputs.featurizer.names)
-    trees = draw_trees(ranges, TREE_COUNT, DEPTH, seed)
-    counts = count_in_one_tree([trees], training, seed, classes)
-    labels = collect_by_node(counts, *(noisy_label(epsilon, seed, "leaf") for epsilon in epsilons))
-
-    voted = inputs.vectors(TEST).select(LABEL, leaf_sums(trees, labels, FEATURES).alias("votes"))
-    fits = F.arrays_zip(F.lit([float(epsilon) for epsilon in epsilons]).alias("epsilon"), "votes")
-    scored = voted.select(LABEL, F.inline(fits)).withColumns(vote_outcome("votes", TREE_COUNT))
+    """The private forest's accuracy at several budgets. Only their leaf noise differs."""
+    scored = _score_grid(spark, data_dir, seed, epsilons=epsilons)
     return evaluate(scored, ["epsilon"]).select(
         "epsilon", F.col("all_rows").alias("test_rows"), "majority_share", "accuracy", "roc_area"
     )
@@ -120,33 +101,9 @@ def private_forest_grid(
     epsilon: float = EPSILON,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """The private forest at several sizes. More leaves mean fewer rows, and more noise, in each.
-
-    One pass counts and one pass scores for all sizes.
-    """
-    inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
-    training = inputs.vectors(TRAIN)
-    ranges, classes = PrivateForest().domain(training, inputs.featurizer.names)
-    forests = [draw_trees(ranges, *size, seed) for size in product(tree_counts, depths)]
-    counts = count_in_one_tree(forests, training, seed, classes)
-    is_empty = F.greatest("negative_rows", "positive_rows") == 0
-    ends = np.cumsum([trees.node_count for trees in forests])
-    labels, empties = (
-        np.split(per_node, ends[:-1])
-        for per_node in collect_by_node(counts, noisy_label(epsilon, seed, "leaf"), is_empty)
-    )
-
-    fits = rows_of(
-        {
-            "tree_count": trees.tree_count,
-            "depth": trees.depth,
-            "empty_leaves": F.lit(int(np.sum(empty & trees.is_leaf))).cast("long"),
-            "votes": leaf_sums(trees, [label], FEATURES)[0],
-        }
-        for trees, label, empty in zip(forests, labels, empties)
-    )
-    scored = inputs.vectors(TEST).select(LABEL, fits)
-    scored = scored.withColumns(vote_outcome("votes", F.col("tree_count")))
+    """The private forest at several sizes. More leaves mean fewer rows, and more noise, in each."""
+    settings = {"tree_counts": tree_counts, "depths": depths, "epsilons": [epsilon]}
+    scored = _score_grid(spark, data_dir, seed, **settings)
     return evaluate(scored, ["tree_count", "depth", "empty_leaves"]).select(
         "tree_count",
         "depth",
@@ -193,7 +150,7 @@ def account_split_comparison(
         rows = lookup(wide, accounts.drop(LABEL), ACCOUNT_KEY, ROW_ID, "inner")
         return ModelInputs.from_split(materialize(rows, "split-rows"), by_row.featurizer.encoder)
 
-    def judge(unit: str, inputs: ModelInputs) -> DataFrame:
+    def assess(unit: str, inputs: ModelInputs) -> DataFrame:
         shared = _rows_per_side(inputs.rows, ACCOUNT_KEY).where("on_both_sides").count()
         scored = inputs.fit_forests(seed).transform(inputs.vectors(TEST))
         return evaluate(scored, ["model"]).select(
@@ -206,7 +163,7 @@ def account_split_comparison(
             "roc_area",
         )
 
-    return _run_fits(wide, lambda: judge("row", by_row), lambda: judge("account", by_account()))
+    return _run_fits(wide, lambda: assess("row", by_row), lambda: assess("account", by_account()))
 
 
 def membership_leak_audit(

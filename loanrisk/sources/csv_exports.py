@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -41,8 +42,13 @@ class TypedRecords:
 
 
 def load_exports(spark: SparkSession, csv_dir: str, exports: Sequence[Export]) -> TypedRecords:
-    """Parse the exports' files below a folder, once, into a table that later steps can reread."""
+    """Parse the exports' files below a folder, once, into a table that later steps can reread.
+
+    An export that no delivery contains counts as empty, with a warning.
+    """
     with open_csv_files(spark, csv_dir, file_names(exports)) as csv_files:
+        for name in csv_files.lacking(file_names(exports)):
+            warnings.warn(f"found no {name} with a header in {csv_dir}", stacklevel=2)
         return TypedRecords(materialize(type_records(csv_files, exports), "csv-records"))
 
 

@@ -66,6 +66,12 @@ class CsvFiles:
     blocks: DataFrame
     small_index: bool
 
+    def lacking(self, file_names: Sequence[str]) -> list[str]:
+        """Those of the names under which there is no file, or none that has a header."""
+        own = self.blocks.where(F.col("file_name").isin(*file_names))
+        (found,) = own.agg(F.collect_set("file_name")).first()
+        return [name for name in file_names if name not in found]
+
     def numbered_lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         """Every line with its ``folder``, ``file_name``, ``header`` and two positions.
 

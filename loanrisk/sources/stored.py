@@ -8,6 +8,7 @@ a run that dies halfway leaves the earlier output as it was. Each output has one
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from loanrisk.sources import files
 
+# How long a superseded part stays, so that queries which are still reading it can finish.
+READER_GRACE_SECONDS = 3_600
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -37,6 +41,7 @@ class StoredOutput:
         self._commits = files.join(self.path, "_commits")
         self._known: Commit | None = None
         self._own_parts: dict[str, files.OwnFolder] = {}
+        self._superseded_at: dict[str, float] = {}
 
     def latest(self) -> Commit | None:
         """The highest commit, if any. The folder is listed only when there may be a new one."""
@@ -66,17 +71,20 @@ class StoredOutput:
         self.commit([part.name], **notes)
 
     def commit(self, parts: Sequence[str], **notes: Any) -> None:
-        """Make these parts the current content.
-
-        Parts that this object wrote are removed once two versions in a row do without them, so a
-        long-running stream does not pile them up. Parts from other runs are never touched.
-        """
-        previous = self.latest() or Commit(0, (), {})
-        commit = Commit(previous.number + 1, list(parts), notes)
+        """Make these parts the current content."""
+        previous = self.latest()
+        commit = Commit(previous.number + 1 if previous else 1, list(parts), notes)
         files.write_text(self.spark, self._file(commit.number), json.dumps(asdict(commit)))
         self._known = commit
-        for name in self._own_parts.keys() - {*commit.parts, *previous.parts}:
-            self._own_parts.pop(name).remove()
+        self._remove_own_leftovers(commit)
+
+    def _remove_own_leftovers(self, commit: Commit) -> None:
+        """Keeps a long-running stream from piling up parts. Those of other runs are left alone."""
+        now = time.monotonic()
+        for name in self._own_parts.keys() - set(commit.parts):
+            if now - self._superseded_at.setdefault(name, now) >= READER_GRACE_SECONDS:
+                self._own_parts.pop(name).remove()
+                del self._superseded_at[name]
 
     def _file(self, number: int) -> str:
         return files.join(self._commits, f"{number:012d}.json")

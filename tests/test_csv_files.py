@@ -174,3 +174,11 @@ def test_inferred_persons_hold_what_a_csv_reader_finds(spark, request, tables):
                 found = {n: parsers[n](c) for n, c in zip(header, cells) if c not in MISSING_TOKENS}
                 expected.append((file["folder"], number, *map(found.get, table.columns[2:])))
     assert tuples(table) == sorted(expected, key=repr)
+
+
+def test_an_export_that_no_delivery_contains_is_pointed_out(spark, tmp_path):
+    write(tmp_path, DEPOSITS.file_name, HEADER)
+    with pytest.warns(UserWarning, match=f"found no {RELATIONS.file_name}") as caught:
+        records = load_exports(spark, str(tmp_path), [RELATIONS, DEPOSITS])
+    assert not any(DEPOSITS.file_name in str(warning.message) for warning in caught)
+    assert records.accepted(RELATIONS).isEmpty()

@@ -35,15 +35,20 @@ def test_half_written_output_is_not_complete(spark, tmp_path):
         output.folder()
 
 
-def test_a_writer_removes_only_superseded_parts_of_its_own(spark, tmp_path):
+def test_a_writer_removes_only_its_own_parts_after_a_grace_period(spark, tmp_path, monkeypatch):
     store(spark.range(1), str(tmp_path), "t")
     earlier_run = parts_on_disk(tmp_path / "t")
     (tmp_path / "t" / "notes.txt").write_text("not the library's")
     table = StoredTable(spark, str(tmp_path), "t")
-    for size in range(5):
+    table.write(spark.range(7))
+    slow_reader = table.read()
+    for size in range(3):
         table.write(spark.range(size))
-    assert earlier_run < parts_on_disk(tmp_path / "t")
-    assert len(parts_on_disk(tmp_path / "t")) == 3
+    assert slow_reader.count() == 7
+
+    monkeypatch.setattr("loanrisk.sources.stored.READER_GRACE_SECONDS", 0)
+    table.write(spark.range(9))
+    assert parts_on_disk(tmp_path / "t") == {*earlier_run, *table.current().parts}
     assert (tmp_path / "t" / "notes.txt").exists()
 
 

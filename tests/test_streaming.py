@@ -142,3 +142,19 @@ def test_a_flood_of_retries_is_thinned_out_before_it_is_shuffled(spark, tmp_path
 
 def test_archived_folders_are_replayed_in_several_deliveries(spark, small_dir):
     assert len(stage_csv_deliveries(read_csv_lines(spark, small_dir), count=3)) == 3
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", LinkStream(spark, str(tmp_path / "output"))
+    inbox.mkdir()
+    reader = spark.readStream.schema("account_key long, person_key long, row_ord long")
+    query = job.start(reader.parquet(str(inbox)), every="200 milliseconds")
+    try:
+        for person, position in [(10, 2), (20, 1)]:
+            relation = {"account_key": [1], "person_key": [person], "row_ord": [position]}
+            pq.write_table(pa.table(relation), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(inbox / f"{person}.parquet")
+            query.processAllAvailable()
+            assert tuples(job.read()) == [(1, person, position)]
+    finally:
+        query.stop()

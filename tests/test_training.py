@@ -1,4 +1,4 @@
-"""The jobs that fit forests, judged on held-out rows and by walking their saved nodes."""
+"""The jobs that fit forests, checked on held-out rows and by walking their saved nodes."""
 
 import math
 
