@@ -48,6 +48,11 @@ class PrivacyLeakWarning(UserWarning):
     """The privacy guarantee does not cover everything that is being learned."""
 
 
+def warn_taken_from_data(what: str) -> None:
+    message = f"{what} taken from the data are not private; pass public ones"
+    warnings.warn(message, PrivacyLeakWarning, stacklevel=3)
+
+
 @dataclass(frozen=True)
 class PrivateForest:
     """Settings of the forest.
@@ -82,11 +87,7 @@ class PrivateForest:
         unknown = [name for name in feature_names if name not in ranges]
         taken = ["feature ranges"] * bool(unknown) + ["classes"] * (classes is None)
         if taken:
-            warnings.warn(
-                f"{' and '.join(taken)} taken from the data are not private; pass public ones",
-                PrivacyLeakWarning,
-                stacklevel=3,
-            )
+            warn_taken_from_data(" and ".join(taken))
             values = [F.get(FEATURES, list(feature_names).index(name)) for name in unknown]
             extremes = (F.array(F.min(value), F.max(value)) for value in (*values, F.col(LABEL)))
             *found, labels = rows.agg(*extremes).first()

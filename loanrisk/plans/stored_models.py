@@ -150,5 +150,5 @@ def private_leaf_refit(
     label = noisy_label(epsilon, seed, "tree_id", "node_no")
     leaves = materialize(counts.drop("leaf_value").withColumn("leaf_label", label), "leaves")
     relabelled = with_leaf_values(trees, leaves, "leaf_label")
-    store(relabelled, output_folder(spark, output), "forest_trees")
+    store(relabelled, output_folder(spark, output), "relabelled_trees")
     return leaves

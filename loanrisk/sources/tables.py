@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numbers import finite
 from loanrisk.schema import ACCOUNT_KEY, ACCOUNTS, CATEGORIES, NUMERIC_FEATURES, ROW_ORD, Export
 from loanrisk.sources import files
+from loanrisk.sources.stored import StoredTable
 
 REQUEST_ID = "request_id"
+FOREST_TREES = "forest_trees"
 
 
 class MissingColumnError(ValueError):
@@ -58,8 +60,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forests fitted earlier, one row per tree."""
-    return read_table(spark, data_dir, "forest_trees", ("tree_id", "model_name", "nodes"))
+    """Forests fitted earlier, one row per tree. Those that a job stored here take precedence."""
+    stored = StoredTable(spark, data_dir, FOREST_TREES)
+    if stored.latest() is not None:
+        return stored.read()
+    return read_table(spark, data_dir, FOREST_TREES, ("tree_id", "model_name", "nodes"))
 
 
 def read_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,15 +46,23 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 @cache
-def _scratch_root(spark: SparkSession, shared: str) -> str:
+def _scratch_root(spark: SparkSession, shared: str) -> OwnFolder:
     root = OwnFolder(spark, shared, "loanrisk-scratch")
     root.remove_at_exit()
-    return root.path
+    return root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A free path for intermediate data, which is removed when the application ends."""
-    return OwnFolder(spark, _scratch_root(spark, shared_folder(spark)), purpose).path
+    return OwnFolder(spark, _scratch_root(spark, shared_folder(spark)).path, purpose).path
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this session's intermediate data now, between the jobs of a long-lived application.
+
+    Stored outputs stay, but DataFrames that earlier jobs returned may no longer be readable.
+    """
+    _scratch_root(spark, shared_folder(spark)).remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.operators.upsert import MAX_CHANGE_PARTS, KeyedTable
+from loanrisk.sources import files
 from loanrisk.sources.stored import StoredOutput, StoredTable, read_stored, store
-from loanrisk.sources.workspace import materialize, shared_folder
+from loanrisk.sources.workspace import materialize, output_folder, release_scratch, shared_folder
 from tests.helpers import tuples
 
 
@@ -76,3 +77,13 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_releasing_scratch_spares_stored_outputs_and_other_sessions(spark):
+    session = spark.newSession()
+    others, own = (materialize(s.range(3), "test") for s in (spark, session))
+    stored = store(own, output_folder(session, None), "t")
+    scratch_files = own.inputFiles()
+    release_scratch(session)
+    assert not any(files.exists(spark, path) for path in scratch_files)
+    assert others.count() == stored.count() == materialize(session.range(3), "test").count() == 3

@@ -1,6 +1,7 @@
 """The jobs that fit forests, checked on held-out rows and by walking their saved nodes."""
 
 import math
+import warnings
 
 import numpy as np
 import pytest
@@ -151,10 +152,20 @@ def test_private_fit_saves_complete_trees_within_the_datas_ranges(spark, request
         assert min(values) <= thresholds.min() and thresholds.max() <= max(values)
 
 
-def test_private_fit_keeps_to_public_ranges(spark, small_dir):
-    ranges = {"total_balance": (-7.0, -6.0)}
-    nodes = training.private_forest_fit(spark, small_dir, ranges=ranges, classes=(0, 1)).toPandas()
-    assert nodes.threshold[nodes.feature == "total_balance"].between(-7, -6).all()
+def test_private_fit_keeps_to_what_is_public_and_then_does_not_warn(spark, small_dir):
+    public = {
+        "ranges": dict.fromkeys(NUMERIC_FEATURES, (-7.0, -6.0)),
+        "levels": {"gender": ["unheard of", "F"], "marital_status": ["single"]},
+        "classes": (0, 1),
+        "seed": 1,
+    }
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", PrivacyLeakWarning)
+        nodes = training.private_forest_fit(spark, small_dir, **public).toPandas()
+    assert set(nodes.feature.dropna()) == {*NUMERIC_FEATURES, "gender_unheard of"}
+    assert nodes.threshold[nodes.feature.isin(NUMERIC_FEATURES)].between(-7, -6).all()
+    with pytest.warns(PrivacyLeakWarning, match="levels taken from the data"):
+        training.private_forest_fit(spark, small_dir, **public | {"levels": None})
 
 
 def test_importance_ranks_every_feature(spark, learnable_dir):
@@ -219,7 +230,7 @@ def test_refit_counts_each_row_once_and_stores_only_new_labels(spark, request, t
     assert within_five_deviations(took_rarer.sum(), np.exp(-0.05 * gap[gap != 0].abs()) / 2)
     assert within_five_deviations(leaves.leaf_label[gap == 0].sum(), [0.5] * (gap == 0).sum())
 
-    stored = read_stored(spark, str(tmp_path), "forest_trees")
+    stored = read_stored(spark, str(tmp_path), "relabelled_trees")
     original = read_forest_trees(spark, data_dir).where("model_name = 'private'")
     assert stored.dtypes == original.dtypes
     new_labels = refit.select("tree_id", "node_no", "leaf_label")
@@ -238,7 +249,7 @@ def test_refreshed_trees_score_exactly_like_the_fitted_forests(spark, request, t
     featurizer = Featurizer(NUMERIC_FEATURES, OneHotEncoder.fit(wide, CATEGORIES))
     vectors = featurizer.transform(wide).withColumn("features", featurizer.vector())
     fitted = ForestPair.fit(vectors, featurizer, seed=3).transform(vectors)
-    stored = StoredForests.load(read_stored(spark, str(tmp_path), "forest_trees")).transform(wide)
+    stored = StoredForests.load(read_forest_trees(spark, str(tmp_path))).transform(wide)
     columns = ("row_id", "model", "score")
     assert_same_rows(
         stored.withColumnRenamed("model_name", "model").select(*columns), fitted.select(*columns)
