@@ -52,10 +52,16 @@ class KeyedTable:
         if not changes:
             return base
         changed = reduce(DataFrame.unionByName, changes)
-        keys = changed.select(F.col(self._key).alias("changed_key"))
-        is_changed = F.col(self._key).eqNullSafe(F.col("changed_key"))
-        contested = base.join(keys, is_changed, "left_semi").unionByName(changed)
-        return base.join(keys, is_changed, "left_anti").unionByName(self._winners(contested))
+        contested = self._by_keys_of(base, changed, "left_semi").unionByName(changed)
+        return self._by_keys_of(base, changed, "left_anti").unionByName(self._winners(contested))
+
+    def rows_for(self, batch: DataFrame) -> DataFrame:
+        """The current rows of a batch's keys. For a small batch the table is not shuffled."""
+        return self._winners(self._by_keys_of(self.stored.read(), batch, "left_semi"))
+
+    def _by_keys_of(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select(F.col(self._key).alias("wanted_key"))
+        return rows.join(keys, F.equal_null(self._key, "wanted_key"), how)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         return keep_last(rows, self._key, self._order)

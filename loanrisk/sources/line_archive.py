@@ -18,19 +18,30 @@ def restore_files(lines: DataFrame, target: str, delivery: Column | None = None)
     A file is cut into consecutive parts by ``line_id``, so many tasks share a long one. Names are
     URL-encoded to be valid on any file system. ``delivery`` groups the folders by an outer level.
     """
-    levels = {name: F.url_encode(name) for name in ("folder", "file_name")}
+    levels = {name: _encoded(name) for name in ("folder", "file_name")}
     if delivery is not None:
         levels = {DELIVERY: delivery, **levels}
     (
         lines.withColumns(levels)
         .repartitionByRange(*levels, "line_id")
         .sortWithinPartitions(*levels, "line_id")
-        .select(*levels, "line_text")
+        .select(*levels, _protected(F.col("line_text")))
         .write.partitionBy(*levels)
         .text(target, lineSep="\n")
     )
 
 
+def _protected(line: Column) -> Column:
+    """The line, padded if a reader would take its ends for a byte order mark or a line end."""
+    blank_line_before = F.when(line.startswith("\N{BYTE ORDER MARK}"), "\n")
+    return F.concat_ws("", blank_line_before, line, F.when(line.endswith("\r"), "\r"))
+
+
+def _encoded(name: str) -> Column:
+    """Escaping a leading underscore too keeps every name apart from Spark's mark for no name."""
+    return F.regexp_replace(F.url_encode(name), "^_", "%5F")
+
+
 def percent_decode(text: Column) -> Column:
     """Undo ``%XX`` escapes, leaving plus signs as they are."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -106,6 +106,10 @@ class StoredTable(StoredOutput):
         commit = self.current()
         return self.read_parts(commit, commit.parts)
 
+    def read_last_part(self) -> DataFrame:
+        commit = self.current()
+        return self.read_parts(commit, commit.parts[-1:])
+
     def read_parts(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
         """The rows in some of a commit's parts."""
         paths = [files.join(self.path, part) for part in parts]

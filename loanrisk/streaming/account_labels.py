@@ -15,6 +15,7 @@ from loanrisk.operators.dedup import keep_last
 from loanrisk.operators.moments import column_ranges
 from loanrisk.operators.upsert import KeyedTable
 from loanrisk.schema import ACCOUNT_KEY, ACCOUNTS, DELAY, LABEL, RELATIONS
+from loanrisk.session import cached
 from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_account_updates
 from loanrisk.streaming.job import StreamJob, replay, replay_folder
@@ -31,7 +32,7 @@ class AccountLabelStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, book: LoanBook):
         super().__init__(spark, output)
-        self._link = self.standing_link(book)
+        self._accounts = self.linked_accounts(book)
         self._labels = KeyedTable(StoredTable(spark, output, "labels"), ACCOUNT_KEY, recency())
         if self._labels.stored.latest() is None:
             states = self._linked(exported_states(book[ACCOUNTS]))
@@ -39,7 +40,7 @@ class AccountLabelStream(StreamJob):
             self._labels.replace(_labelled(states, delay_range), delay_range=asdict(delay_range))
 
     def _linked(self, states: DataFrame) -> DataFrame:
-        return states.select(*_STATE).join(self._link, ACCOUNT_KEY, "left_semi")
+        return states.select(*_STATE).join(self._accounts, ACCOUNT_KEY)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*_STATE).writeStream.foreachBatch(self.apply)
@@ -48,7 +49,13 @@ class AccountLabelStream(StreamJob):
         if self._labels.stored.has_batch(batch_id):
             return
         before = Range(**self._labels.stored.current().notes["delay_range"])
-        changes = _labelled(self._linked(keep_last(updates, ACCOUNT_KEY, recency())), before)
+        last_updates = self._linked(keep_last(updates, ACCOUNT_KEY, recency()))
+        with cached(_labelled(last_updates, before)) as changes:
+            # Counting tells Spark the true size, so that it need not shuffle the stored labels.
+            changes.count()
+            self._merge(changes, before, batch_id)
+
+    def _merge(self, changes: DataFrame, before: Range, batch_id: int) -> None:
         merged = self._labels.read(pending=changes)
         after = _open_range(merged)
         notes = {"batch_id": batch_id, "delay_range": asdict(after)}

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.operators.linking import two_pass_link
-from loanrisk.schema import RELATIONS
+from loanrisk.schema import ACCOUNT_KEY, RELATIONS
 from loanrisk.session import default_setting
 from loanrisk.sources import files
 from loanrisk.sources.deliveries import stage_deliveries
@@ -50,12 +50,16 @@ class StreamJob(ABC):
         with default_setting(self.spark, _STATE_STORE_SETTING, _DISK_STATE_STORE):
             return writer.start()
 
-    def standing_link(self, book: LoanBook) -> DataFrame:
-        """The link as it was when the job first ran; restarts keep to the same one."""
-        link = StoredTable(self.spark, self.output, "standing_link")
-        if link.latest() is None:
-            link.write(two_pass_link(book[RELATIONS]))
-        return link.read()
+    def linked_accounts(self, book: LoanBook) -> DataFrame:
+        """The accounts that were linked when the job first ran; restarts keep to the same ones.
+
+        An inner join with them filters a batch. Unlike a semi join, it lets Spark broadcast a small
+        batch rather than shuffle the accounts.
+        """
+        accounts = StoredTable(self.spark, self.output, "linked_account_keys")
+        if accounts.latest() is None:
+            accounts.write(two_pass_link(book[RELATIONS]).select(ACCOUNT_KEY))
+        return accounts.read()
 
 
 def replay_folder(spark: SparkSession, output: str | None) -> str:

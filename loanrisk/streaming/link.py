@@ -45,7 +45,8 @@ class LinkStream(StreamJob):
     def _taken_accounts(self, relations: DataFrame) -> DataFrame:
         """The relations that are now their account's first, each with the person it displaces."""
         arrivals = keep_first(relations, ACCOUNT_KEY)
-        held = self._accounts.read() if self._accounts.stored.latest() else arrivals.limit(0)
+        has_begun = self._accounts.stored.latest() is not None
+        held = self._accounts.rows_for(arrivals) if has_begun else arrivals.where(F.lit(False))
         held = held.select(*_RELATION).toDF("held_key", "displaced", "held_ord")
         compared = arrivals.join(held, F.equal_null(ACCOUNT_KEY, "held_key"), "left")
         is_earlier = F.isnull("held_ord") | (F.col(ROW_ORD) < F.col("held_ord"))
@@ -54,7 +55,7 @@ class LinkStream(StreamJob):
     def _relinked_persons(self, batch_id: int) -> DataFrame:
         """The first account of each person whom the batch affected; null if they have none left."""
         firsts = self._accounts.read()
-        taken = self._accounts.stored.read().where(F.col("batch_id") == batch_id)
+        taken = self._accounts.stored.read_last_part().where(F.col("batch_id") == batch_id)
         affected = taken.select(F.explode(F.array(PERSON_KEY, "displaced")).alias(PERSON_KEY))
         affected = affected.dropna().distinct()
         theirs = lookup(firsts, affected, PERSON_KEY, ROW_ORD, "left_semi")

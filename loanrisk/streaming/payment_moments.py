@@ -29,7 +29,7 @@ class PaymentMomentStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, book: LoanBook):
         super().__init__(spark, output)
-        self._link = self.standing_link(book)
+        self._accounts = self.linked_accounts(book)
         self._moments = StoredTable(spark, output, "payment_moments")
         if self._moments.latest() is None:
             nothing = no_moments(spark, PAYMENTS.numbers)
@@ -50,7 +50,7 @@ class PaymentMomentStream(StreamJob):
                 for name in PAYMENTS.numbers
             ),
         )
-        linked = per_account.join(self._link, ACCOUNT_KEY, "left_semi")
+        linked = per_account.join(self._accounts, ACCOUNT_KEY)
         parts = self._moments.read().unionByName(by_feature(linked, PAYMENTS.numbers))
         pooled = pool_moments(parts, sums=["filled_rows"])
         self._moments.write(pooled, batch_id=batch_id)

@@ -69,11 +69,11 @@ class WideTableStream(StreamJob):
         arrivals = export_side(PAYMENTS, payments, *heavy_keys((payments, ACCOUNT_KEY)))
         paid = self._finished(loans.join(arrivals, ACCOUNT_KEY, "inner").rows)
 
-        commit = self._wide.current()
-        unpaid = JoinSide(self._wide.read_parts(commit, commit.parts[-1:]), (ROW_ID,), heavy_loans)
+        unpaid = JoinSide(self._wide.read_last_part(), (ROW_ID,), heavy_loans)
         payers = JoinSide(payments.select(ACCOUNT_KEY).distinct())
         still_unpaid = unpaid.join(payers, ACCOUNT_KEY, "left_anti").rows
-        self._wide.write(paid, still_unpaid, keep=commit.parts[:-1], batch_id=batch_id)
+        paid_earlier = self._wide.current().parts[:-1]
+        self._wide.write(paid, still_unpaid, keep=paid_earlier, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return self._wide.read()

@@ -182,3 +182,14 @@ def test_an_export_that_no_delivery_contains_is_pointed_out(spark, tmp_path):
         records = load_exports(spark, str(tmp_path), [RELATIONS, DEPOSITS])
     assert not any(DEPOSITS.file_name in str(warning.message) for warning in caught)
     assert records.accepted(RELATIONS).isEmpty()
+
+
+def test_any_archived_name_and_line_survives_being_restored(spark, tmp_path):
+    names = ["", " ", "..", ".a", "*?[x]{y}", "delivery=0", "😀:\\", "__HIVE_DEFAULT_PARTITION__"]
+    line = "\ufeffa\rb\r"
+    rows = [(number, name, name, line) for number, name in enumerate(names)]
+    schema = "line_id long, folder string, file_name string, line_text string"
+    restore_files(spark.createDataFrame(rows, schema), str(tmp_path / "files"))
+    with open_csv_files(spark, str(tmp_path / "files")) as opened:
+        found = opened.numbered_lines().select("folder", "file_name", "line_text").collect()
+    assert sorted(found) == sorted(row[1:] for row in rows)

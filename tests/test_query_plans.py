@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
+from loanrisk.operators.upsert import KeyedTable
 from loanrisk.plans import estimates, linking, preparation, profiling, requests, stored_models
 from loanrisk.schema import DEPOSITS, PERSONS
 from loanrisk.sources.csv_files import open_csv_files
+from loanrisk.sources.stored import StoredTable
 
 
 @pytest.fixture
@@ -79,3 +82,13 @@ def test_csv_lines_are_not_shuffled_and_unwanted_files_not_read(spark, tmp_path,
     with open_csv_files(spark, str(tmp_path), [PERSONS.file_name]) as opened:
         assert [block.file_name for block in opened.blocks.collect()] == [PERSONS.file_name]
         assert re.findall(r"\w+Join", plan_of(opened.numbered_lines())) == ["BroadcastHashJoin"]
+
+
+def test_a_few_changes_do_not_shuffle_a_large_table(spark, tmp_path, plan_of, session_settings):
+    session_settings("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = KeyedTable(StoredTable(spark, str(tmp_path), "t"), "id", F.col("version"))
+    table.replace(spark.range(200_000).withColumn("version", F.lit(0)))
+    table.merge(spark.range(5).withColumn("version", F.lit(1)))
+    for rows in (table.read(), table.rows_for(spark.range(3))):
+        assert set(re.findall(r"\w+Join", plan_of(rows))) == {"BroadcastHashJoin"}
+    assert sorted(table.rows_for(spark.range(4, 6)).collect()) == [(4, 1), (5, 0)]
