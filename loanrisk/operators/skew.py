@@ -14,49 +14,52 @@ from __future__ import annotations
 import math
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanrisk.session import in_parallel
+
 # Key sizes are estimated from this share of the rows.
 ESTIMATE_SHARE = 0.01
-# A key with fewer rows in a table is treated as having one.
+# A key with fewer rows in a table cannot overload a task by its input alone.
 HEAVY_ROWS = 1_000
-# The heaviest keys become part of the query plan. All others take the ordinary join.
-MAX_HEAVY_KEYS = 1_024
+# Nor can one that holds less than one part in this many of the work. That bounds the heavy keys.
+NEGLIGIBLE_PARTS = 100_000
 # A key gets one cell per this many joined rows, up to a few cells per shuffle partition.
 CELL_ROWS = 2_000
 CELLS_PER_PARTITION = 8
 
 KeyRows = Mapping[Hashable, int]
+_Grids = Mapping[Hashable, tuple[int, int]]
+
+
+def outsized(keys: DataFrame, size: str, least: float) -> list[Row]:
+    """Every row of at least this size that is not a negligible part of all such rows together."""
+    large = keys.where(F.col(size) >= least)
+    found = large.orderBy(F.desc(size)).take(NEGLIGIBLE_PARTS + 1)
+    if len(found) <= NEGLIGIBLE_PARTS:
+        return found
+    (total,) = large.agg(F.sum(F.col(size).cast("double"))).first()
+    return [row for row in found if row[size] * NEGLIGIBLE_PARTS >= total]
 
 
 def heavy_keys(*keyed: tuple[DataFrame, str]) -> list[KeyRows]:
-    """For each (table, key column), its heavy keys and their estimated rows. One job serves all."""
-    samples = [
-        rows.select(F.lit(side).alias("side"), F.col(key).alias(f"key_{side}")).sample(
-            ESTIMATE_SHARE, seed=side
-        )
-        for side, (rows, key) in enumerate(keyed)
-    ]
-    sample = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), samples)
-    heaviest = (
-        sample.groupBy(sample.columns)
-        .count()
-        .where(F.col("count") >= HEAVY_ROWS * ESTIMATE_SHARE)
-        .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
-    )
-    found: list[dict] = [{} for _ in keyed]
-    for row in heaviest:
-        found[row.side][row[f"key_{row.side}"]] = round(row["count"] / ESTIMATE_SHARE)
-    return found
+    """For each (table, key column), its heavy keys and their estimated rows."""
+
+    def estimate(rows: DataFrame, key: str) -> KeyRows:
+        sample = rows.select(F.col(key).alias("key")).sample(ESTIMATE_SHARE, seed=0)
+        counted = outsized(sample.groupBy("key").count(), "count", HEAVY_ROWS * ESTIMATE_SHARE)
+        return {value: round(count / ESTIMATE_SHARE) for value, count in counted}
+
+    return in_parallel(keyed[0][0].sparkSession, *(partial(estimate, *table) for table in keyed))
 
 
 @dataclass(frozen=True)
 class JoinSide:
-    """Rows to join, the columns that tell the rows of one key apart, and the heavy keys in them.
+    """Rows to join, the columns that tell the rows of one key apart, and the sizes of some keys.
 
     The sizes in ``heavy`` may be far off, but on the right of a join its keys must really occur.
     """
@@ -77,19 +80,13 @@ class JoinSide:
             value: (self.heavy.get(value, 1), right_heavy.get(value, 1))
             for value in {**self.heavy, **right_heavy}
         }
-        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        grids = {
-            value: _grid(left_rows, right_rows, partitions * CELLS_PER_PARTITION)
-            for value, (left_rows, right_rows) in sizes.items()
-            if left_rows * right_rows > CELL_ROWS
-        }
+        grids = _grids(self.rows, sizes)
         other_key = F.col("other_key")
         same_key = other_key.eqNullSafe(F.col(key)) if null_matches else other_key == F.col(key)
         other = JoinSide(right.rows.withColumnRenamed(key, "other_key"), right.identity)
         if grids:
-            # Two heavy sides make much of little, so their partitions must not be merged.
-            fixed_partitions = partitions if self.heavy.keys() & right_heavy.keys() else None
-            joined = _join_in_cells(self, other, key, same_key, how, grids, fixed_partitions)
+            fans_out = any(min(sizes[value]) > 1 for value in grids)
+            joined = _join_in_cells(self, other, key, same_key, how, grids, fans_out)
         else:
             joined = self.rows.join(other.rows, same_key, how)
         return JoinSide(
@@ -107,6 +104,29 @@ def lookup(
     return JoinSide(rows, (identity,), heavy).join(JoinSide(table), key, how).rows
 
 
+def with_salt(rows: DataFrame, key: str, identity: str) -> DataFrame:
+    """Add a ``salt`` that is 0 for an ordinary key and cuts a heavy one into even parts."""
+    (heavy,) = heavy_keys((rows, key))
+    grids = _grids(rows, {value: (size, 1) for value, size in heavy.items()})
+    if not grids:
+        return rows.withColumn("salt", F.lit(0))
+    salted = _with_grids(rows, key, grids).withColumn("salt", _one_of("lines", (identity,)))
+    return salted.drop("lines", "columns")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _grids(rows: DataFrame, sizes: Mapping[Hashable, tuple[int, int]]) -> _Grids:
+    max_cells = _partitions(rows) * CELLS_PER_PARTITION
+    return {
+        value: _grid(left_rows, right_rows, max_cells)
+        for value, (left_rows, right_rows) in sizes.items()
+        if left_rows * right_rows > CELL_ROWS
+    }
+
+
 def _grid(left_rows: int, right_rows: int, max_cells: int) -> tuple[int, int]:
     """Lines and columns in proportion to the two sides, which makes the fewest copies."""
     cells = min(math.ceil(left_rows * right_rows / CELL_ROWS), max_cells)
@@ -120,45 +140,54 @@ def _join_in_cells(
     key: str,
     same_key: Column,
     how: str,
-    grids: Mapping[Hashable, tuple[int, int]],
-    fixed_partitions: int | None,
+    grids: _Grids,
+    fans_out: bool,
 ) -> DataFrame:
-    lines = {value: grid[0] for value, grid in grids.items() if grid[0] > 1}
-    columns = {value: grid[1] for value, grid in grids.items() if grid[1] > 1}
-    left_rows, right_rows, same_cell = left.rows, right.rows, same_key
-    if lines:
-        left_rows = left_rows.withColumn("line", _one_of(lines, key, left.identity))
-        right_rows = right_rows.withColumn("other_line", _each_of(lines, "other_key"))
+    has_lines, has_columns = (max(places) > 1 for places in zip(*grids.values()))
+    left_rows = _with_grids(left.rows, key, grids)
+    right_rows = _with_grids(right.rows, "other_key", grids)
+    same_cell, cell = same_key, [key]
+    if has_lines:
+        left_rows = left_rows.withColumn("line", _one_of("lines", left.identity))
+        right_rows = right_rows.withColumn("other_line", _each_of("lines"))
         same_cell &= F.col("line") == F.col("other_line")
-    if columns:
-        left_rows = left_rows.withColumn("column", _each_of(columns, key))
-        picked = _one_of(columns, "other_key", right.identity)
+        cell.append("line")
+    if has_columns:
+        left_rows = left_rows.withColumn("column", _each_of("columns"))
+        picked = _one_of("columns", right.identity)
         # A broadcast join would leave all copies of a left row in the task that made them.
         right_rows = right_rows.withColumn("other_column", picked).hint("merge")
         same_cell &= F.col("column") == F.col("other_column")
-    if fixed_partitions:
-        cell = [name for name, used in (("line", lines), ("column", columns)) if used]
-        left_rows = left_rows.repartition(fixed_partitions, key, *cell)
-    joined = left_rows.join(right_rows, same_cell, how)
-    if columns and how == "left":
+        cell.append("column")
+    if fans_out:
+        # Such a join makes much of little, so its partitions must not be merged for being small.
+        left_rows = left_rows.repartition(_partitions(left_rows), *cell)
+    joined = left_rows.join(right_rows.drop("lines", "columns"), same_cell, how)
+    if has_columns and how == "left":
         # These keys do have right rows, so a copy that met an empty cell is not an unmatched row.
-        joined = joined.where(F.isnotnull("other_column") | (_places(columns, key) == 1))
-    return joined.drop("line", "other_line", "column", "other_column")
+        joined = joined.where(F.isnotnull("other_column") | (F.col("columns") == 1))
+    return joined.drop("lines", "line", "other_line", "columns", "column", "other_column")
 
 
-def _places(places: Mapping[Hashable, int], key: str) -> Column:
-    """The number of places that a row's key is spread over; 1 for an ordinary key."""
-    named = {value: count for value, count in places.items() if value is not None}
-    count = F.when(F.isnull(key), places.get(None, 1))
+def _with_grids(rows: DataFrame, key: str, grids: _Grids) -> DataFrame:
+    """Add the ``lines`` and ``columns`` of each row's key, both 1 for an ordinary key."""
+    named = {value: grid for value, grid in grids.items() if value is not None}
+    known = dict.fromkeys(("lines", "columns"), F.lit(1))
     if named:
-        by_key = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-        count = count.when(F.col(key).isin(*named), F.element_at(by_key, F.col(key)))
-    return count.otherwise(1)
+        columns = map(list, (named, *zip(*named.values())))
+        table = rows.sparkSession.createDataFrame(pa.table(list(columns), ["grid_key", *known]))
+        rows = rows.join(F.broadcast(table), F.col(key) == F.col("grid_key"), "left")
+        known = {name: F.coalesce(name, F.lit(1)).cast("int") for name in known}
+    places = {
+        name: F.when(F.isnull(key), for_null).otherwise(known[name])
+        for name, for_null in zip(known, grids.get(None, (1, 1)))
+    }
+    return rows.withColumns(places).drop("grid_key")
 
 
-def _one_of(places: Mapping[Hashable, int], key: str, identity: tuple[str, ...]) -> Column:
-    return F.pmod(F.hash(*identity), _places(places, key))
+def _one_of(places: str, identity: tuple[str, ...]) -> Column:
+    return F.pmod(F.hash(*identity), F.col(places))
 
 
-def _each_of(places: Mapping[Hashable, int], key: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), _places(places, key) - 1))
+def _each_of(places: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(places) - 1))

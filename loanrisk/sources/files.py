@@ -28,6 +28,12 @@ def depth(spark: SparkSession, path: str) -> int:
     return system.makeQualified(location).depth()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     system, location = _locate(spark, folder)
