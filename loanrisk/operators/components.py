@@ -1,89 +1,92 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every vertex moves into the neighbour with the lowest random draw. The graph shrinks by
-a constant factor whatever its shape, so even a single long chain needs only logarithmically many
-passes, each cheaper than the one before.
+In each pass the edges are dealt to tasks, and each task shrinks every component of its own edges to
+the vertex with the lowest random draw. A vertex that several tasks saw ties their roots together,
+and only those ties go on to the next pass. The graph shrinks by a constant factor whatever its
+shape, so even a single long chain needs only logarithmically many passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.draws import random_long
-from loanrisk.operators.skew import JoinSide, heavy_keys, lookup
+from loanrisk.operators.skew import lookup, with_salt
 from loanrisk.session import ship_with_tasks
 from loanrisk.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# Once this few edges are left, one task joins them up faster than further passes would.
-MAX_TASK_EDGES = 100_000
+MAX_TASK_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """``(vertex, component)`` for each vertex that an edge ``(a, b)`` ties to another vertex.
 
-    A component is named after one of its own vertices.
+    A component is named after one of its own vertices. A task gets about one core's share of the
+    graph, and at most about ``max_task_edges``. Edges that share ``b`` go to the same task, so
+    stars shrink fastest with their centre there.
     """
-    edges = _simplified(edges)
+    edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
+    count = edges.count()
+    share = math.ceil(count / edges.sparkSession.sparkContext.defaultParallelism)
     moves = []
-    while edges.count() > max_task_edges:
-        moves.append(materialize(_moves(edges, pass_no=len(moves)), "moves"))
-        edges = _simplified(_moved(edges, moves[-1]))
-
-    ends = edges.toDF("vertex", "component")
-    labels = materialize(ends.coalesce(1).mapInArrow(_union_find, ends.schema), "components")
+    while count:
+        tasks = math.ceil(count / min(share, max_task_edges))
+        offers = materialize(_offers(edges, tasks, pass_no=len(moves)), "offers")
+        moves.append(offers.where("is_best").select("vertex", "target"))
+        edges = offers.where("root != target").select("root", "target").toDF("a", "b")
+        count = edges.count()
+
+    labels = (moves.pop() if moves else edges).toDF("vertex", "component")
     for move in reversed(moves):
-        later = labels.withColumnRenamed("vertex", "target")
-        followed = lookup(move, later, "target", identity="vertex")
-        component = F.coalesce("component", "target").alias("component")
-        labels = materialize(followed.select("vertex", component), "components")
-    return labels
-
+        followed = lookup(move, labels.withColumnRenamed("vertex", "target"), "target", "vertex")
+        labels = followed.select("vertex", F.coalesce("component", "target").alias("component"))
+    return materialize(labels, "components") if moves else labels
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
 
-
-def _moves(edges: DataFrame, pass_no: int) -> DataFrame:
-    """For each vertex, the ``target`` with the lowest draw among itself and its neighbours."""
+def _offers(edges: DataFrame, tasks: int, pass_no: int) -> DataFrame:
+    """The ``root`` that each task found for a ``vertex``, and the lowest of them as ``target``."""
 
     def draw(vertex: str):
         return random_long(pass_no, "contraction", vertex)
 
-    lower_end = F.when(draw("a") <= draw("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("vertex"), lower_end.alias("target"))
-    return offers.groupBy("vertex").agg(F.min_by("target", draw("target")).alias("target"))
-
-
-def _moved(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    heavy_a, heavy_b = heavy_keys((edges, "a"), (edges, "b"))
-    half = JoinSide(edges, ("b",), heavy_a).join(JoinSide(moves.toDF("a", "new_a")), "a", "inner")
-    both = JoinSide(half.rows, ("a",), heavy_b).join(
-        JoinSide(moves.toDF("b", "new_b")), "b", "inner"
+    task = F.pmod(F.hash(draw("b"), "salt"), F.lit(tasks))
+    dealt = with_salt(edges, "b", identity="a").repartitionById(tasks, task)
+    drawn = dealt.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
+    roots = drawn.mapInArrow(_own_roots, edges.toDF("vertex", "root").schema)
+    lowest_first = Window.partitionBy("vertex").orderBy(draw("root"), "root")
+    return roots.withColumns(
+        {
+            "target": F.first("root").over(lowest_first),
+            "is_best": F.row_number().over(lowest_first) == 1,
+        }
     )
-    return both.rows.select("new_a", "new_b").toDF("a", "b")
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict = {}
 
-    def root(vertex):
-        while parent.setdefault(vertex, vertex) != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
 
-    schema = None
-    for batch in batches:
-        schema = batch.schema
-        for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch([list(parent), [root(vertex) for vertex in parent]], schema=schema)
+def _own_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hook each tree under its lowest neighbour and flatten, until no edge joins two trees."""
+    batches = [batch for batch in batches if len(batch)]
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+    draws = np.empty(len(ends.dictionary), np.int64)
+    draws[ends.indices] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in batches])
+    order = np.argsort(draws)
+    a, b = np.argsort(order)[ends.indices].reshape(2, -1)
+
+    parent = np.arange(len(order))
+    while len(a):
+        np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(grandparent := parent[parent], parent):
+            parent = grandparent
+        apart = parent[a] != parent[b]
+        a, b = parent[a[apart]], parent[b[apart]]
+    vertices = ends.dictionary.take(order)
+    yield pa.record_batch({"vertex": vertices, "root": vertices.take(parent)})

@@ -2,16 +2,17 @@
 
 The rule is sequential, but a pair that is the earliest for both of its keys is accepted whatever
 else happens, so all such pairs are settled at once. That usually clears most of a table in a pass
-or two. It crawls along long chains of displacements, though, and those are instead played through
-in order, in pieces of bounded size that no other pair can influence.
+or two. It crawls along long chains of displacements, though, so what remains is split once into
+connected groups, which cannot influence each other and are played through in order side by side.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.operators.components import connected_components
@@ -23,31 +24,42 @@ from loanrisk.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-# The most pairs that one task plays through in order.
+# A group advances by about this many pairs in one pass.
 MAX_TASK_PAIRS = 1_000_000
-# Once the open pairs would fill no more than this share of a task, they are finished in one.
-FINISHING_SHARE = 0.1
-# A pass that leaves more than this share of its pairs open has stalled.
+# Settling the earliest pairs goes on until this share of the table is left open,
+REMAINING_SHARE = 0.2
+# or until a pass leaves more than this share of its own pairs open.
 STALLED_SHARE = 0.75
 
-_MARKS = 1_000
+_MARKS = 500
 
 
 def first_come_link(relations: DataFrame, max_task_pairs: int = MAX_TASK_PAIRS) -> DataFrame:
     """The accepted ``(account_key, person_key, row_ord)``. Rows with a null key are ignored."""
+    return reduce(DataFrame.unionByName, accepted_by_pass(relations, max_task_pairs))
+
+
+def accepted_by_pass(relations: DataFrame, max_task_pairs: int) -> Iterator[DataFrame]:
+    """The pairs that each pass accepts. There is always at least one pass."""
     complete = relations.dropna(subset=[ACCOUNT_KEY, PERSON_KEY])
     pairs = complete.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD)
-    open_count, stalled = pairs.count(), False
-    accepted = []
+    total = open_count = pairs.count()
     while True:
-        step = _settle_chains(pairs, max_task_pairs) if stalled else _earliest_for_both(pairs)
-        accepted.append(materialize(step, "accepted"))
-        pairs = materialize(_still_free(pairs, accepted[-1]), "open-pairs")
+        yield (accepted := materialize(_earliest_for_both(pairs), "accepted"))
+        pairs = materialize(_still_free(pairs, accepted), "open-pairs")
         before, open_count = open_count, pairs.count()
-        if open_count <= FINISHING_SHARE * max_task_pairs:
-            rest = _play_in_order(pairs.withColumn("piece", F.lit(0)))
-            return reduce(DataFrame.unionByName, accepted, rest)
-        stalled = open_count > STALLED_SHARE * before
+        if not REMAINING_SHARE * total < open_count <= STALLED_SHARE * before:
+            break
+
+    if open_count:
+        pairs = materialize(_with_groups(pairs), "grouped-pairs")
+    while open_count:
+        earliest, is_everything = _earliest_of_each_group(pairs, max_task_pairs)
+        yield (accepted := materialize(_play_in_order(earliest), "accepted"))
+        if is_everything:
+            break
+        pairs = materialize(_still_free(pairs, accepted), "open-pairs")
+        open_count = pairs.count()
 
 
 def _earliest_for_both(pairs: DataFrame) -> DataFrame:
@@ -62,50 +74,47 @@ def _still_free(pairs: DataFrame, accepted: DataFrame) -> DataFrame:
     for key, heavy in zip(keys, heavy_keys(*((pairs, key) for key in keys))):
         taken = JoinSide(accepted.select(key))
         pairs = JoinSide(pairs, (ROW_ORD,), heavy).join(taken, key, "left_anti").rows
-    return pairs.groupBy(*keys).agg(F.min(ROW_ORD).alias(ROW_ORD))
+    others = (name for name in pairs.columns if name not in (*keys, ROW_ORD))
+    return pairs.groupBy(*keys, *others).agg(F.min(ROW_ORD).alias(ROW_ORD))
 
 
-def _settle_chains(pairs: DataFrame, max_task_pairs: int) -> DataFrame:
-    """Play through every connected group that fits a task, and the earliest pairs of the others.
-
-    Later pairs never influence earlier ones, so those decisions are final; the pairs after them
-    stay open for the next pass.
-    """
+def _with_groups(pairs: DataFrame) -> DataFrame:
     anchors = pairs.groupBy(PERSON_KEY).agg(F.min(ACCOUNT_KEY).alias("anchor"))
     ties = lookup(pairs, anchors, PERSON_KEY, ROW_ORD).select(ACCOUNT_KEY, "anchor")
-    groups = connected_components(ties.toDF("a", "b")).toDF(ACCOUNT_KEY, "piece")
+    groups = connected_components(ties.toDF("a", "b")).toDF(ACCOUNT_KEY, "group")
     grouped = lookup(pairs, groups, ACCOUNT_KEY, ROW_ORD)
-    grouped = materialize(grouped.withColumn("piece", F.coalesce("piece", ACCOUNT_KEY)), "pieces")
-    sized = lookup(grouped, grouped.groupBy("piece").count(), "piece", ROW_ORD)
-
-    fits = F.col("count") <= max_task_pairs
-    earliest = _earliest(sized.where(~fits), max_task_pairs).withColumn("piece", F.lit(0))
-    return _play_in_order(sized.where(fits)).unionByName(_play_in_order(earliest))
+    return grouped.withColumn("group", F.coalesce("group", ACCOUNT_KEY))
 
 
-def _earliest(pairs: DataFrame, most: int) -> DataFrame:
-    """An unbroken run of the earliest pairs, of about ``most`` pairs and never more.
+def _earliest_of_each_group(pairs: DataFrame, most: int) -> tuple[DataFrame, bool]:
+    """An unbroken run of about ``most`` of each group's earliest pairs, and whether that is all.
 
-    The end of the run is estimated first, or else every task would offer its own earliest pairs.
+    Later pairs never influence earlier ones, so decisions on such a run are final. Its end is
+    estimated from a sample, so that no task has to sort a whole group.
     """
-    marks = pairs.sample(min(_MARKS / most, 1.0), seed=0).orderBy(ROW_ORD).limit(_MARKS)
-    (end,) = marks.agg(F.max(ROW_ORD)).first()
-    candidates = pairs if end is None else pairs.where(F.col(ROW_ORD) <= end)
-    return candidates.orderBy(ROW_ORD).limit(most)
+    marks = min(_MARKS, most)
+    number = F.row_number().over(Window.partitionBy("group").orderBy(ROW_ORD))
+    last_marks = pairs.sample(marks / most, seed=0).withColumn("mark", number)
+    ends = last_marks.where(F.col("mark") == marks).select("group", F.col(ROW_ORD).alias("end"))
+    ends = materialize(ends, "run-ends")
+    if ends.isEmpty():
+        return pairs, True
+    bounded = lookup(pairs, ends, "group", ROW_ORD)
+    return bounded.where(F.isnull("end") | (F.col(ROW_ORD) <= F.col("end"))), False
 
 
-def _play_in_order(pieces: DataFrame) -> DataFrame:
-    schema = pieces.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD).schema
-    return pieces.groupBy("piece").applyInArrow(_accept_free_pairs, schema)
+def _play_in_order(groups: DataFrame) -> DataFrame:
+    schema = groups.select(ACCOUNT_KEY, PERSON_KEY, ROW_ORD).schema
+    return groups.groupBy("group").applyInArrow(_accept_free_pairs, schema)
 
 
-def _accept_free_pairs(piece: pa.Table) -> pa.Table:
-    piece = piece.select([ACCOUNT_KEY, PERSON_KEY, ROW_ORD]).sort_by(ROW_ORD)
+def _accept_free_pairs(group: pa.Table) -> pa.Table:
+    group = group.select([ACCOUNT_KEY, PERSON_KEY, ROW_ORD]).sort_by(ROW_ORD)
     accounts, persons, is_accepted = set(), set(), []
-    for account, person in zip(piece[ACCOUNT_KEY].to_pylist(), piece[PERSON_KEY].to_pylist()):
+    for account, person in zip(group[ACCOUNT_KEY].to_pylist(), group[PERSON_KEY].to_pylist()):
         free = account not in accounts and person not in persons
         is_accepted.append(free)
         if free:
             accounts.add(account)
             persons.add(person)
-    return piece.filter(is_accepted)
+    return group.filter(is_accepted)

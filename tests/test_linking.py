@@ -91,7 +91,7 @@ def test_greedy_link_matches_the_sequential_rule(spark, request, tables):
     assert tuples(greedy_link(spark, data_dir)) == sorted(expected, key=repr)
 
 
-@pytest.mark.parametrize("max_task_edges", [0, 300, 100_000])
+@pytest.mark.parametrize("max_task_edges", [100, 300, 100_000])
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_task_edges):
     path, star, ring = range(0, 1_000), range(2_000, 7_000), range(-40, -1)
     edges = [
