@@ -6,7 +6,8 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanrisk.llm.corpus import DOC_ID, TEXT, ids_and_texts, one_row_per_id
-from loanrisk.llm.words import as_binary, from_binary, offsets_of, slabs, spread
+from loanrisk.llm.words import as_binary, from_binary, offsets_of, slabs, spread, text_slabs
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
@@ -25,11 +26,13 @@ GROUP_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 128
 _SLAB_BYTES = 8 << 20
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 64
-_WORDS_PER_CALL = 64
-# Shows whether a tokenizer takes any notice of the white space between words.
-_SPACING_PROBE = " It's  a\ttest,\r\n\nof 12 3 . . é\v\fnew york ' s "
+_CALL_BYTES = 16 << 10
+_REMEMBERED_BYTES = 64 << 20
+# The letters of ASCII and Latin-1, and the marks that cannot start a contraction or a special token.
+_PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_MARKS = punctuation.translate(str.maketrans("", "", "'<[_"))
+# Made to show whether encoding word by word suits a tokenizer.
+_PROBE = f" It's  a\tTest,\r\n\nof 12 3 . É\v\fNew York. ' s {_PLAIN_LETTERS}{_PLAIN_MARKS} "
 
 
 @dataclass(frozen=True)
@@ -58,50 +61,55 @@ class Vocabulary:
 
 
 class _Encoder:
-    """Encodes texts. A tokenizer that drops white space is asked about each word only once."""
+    """Encodes texts, word by word if that gives the same ids, since most words have come before.
+
+    It does for a tokenizer that ignores case and white space and splits off punctuation.
+    """
 
     def __init__(self, definition: str, id_type: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._id_type = id_type
-        self._known: dict[str, bytes] = {}
-        by_word = b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._ignores_spacing = by_word == self._encode_text(_SPACING_PROBE)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        probe = pa.array([_PROBE])
+        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
-        if not self._ignores_spacing:
-            encoded = [self._encode_text(text) for text in texts.to_pylist()]
-            return from_binary(pa.array(encoded, pa.large_binary()), self._id_type)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        by_word = pa.array(self._look_up(words.dictionary), pa.large_binary())
-        ids, word_offsets = from_binary(by_word.take(words.indices), self._id_type)
+        return self._encode_words(texts) if self.by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [np.empty(0, self._id_type)], []
+        for slab in text_slabs(texts, _CALL_BYTES):
+            encoded = self._tokenizer.encode_batch_fast(slab.to_pylist(), add_special_tokens=False)
+            lists = [encoding.ids for encoding in encoded]
+            ids.append(np.fromiter(chain.from_iterable(lists), self._id_type))
+            lengths += map(len, lists)
+        return np.concatenate(ids), offsets_of(lengths)
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        coded = split.flatten().dictionary_encode()
+        # A plain word is looked up in lower case and apart from its punctuation, any other as it is.
+        letters = pc.ascii_rtrim(coded.dictionary, _PLAIN_MARKS)
+        is_plain = pc.match_substring_regex(letters, f"^[{_PLAIN_LETTERS}]+$")
+        heads = pc.if_else(is_plain, pc.utf8_lower(letters), coded.dictionary)
+        tails = pc.if_else(is_plain, pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS), "")
+        found = self._look_up(pa.concat_arrays([heads, tails]))
+        by_word = pc.binary_join_element_wise(found[: len(heads)], found[len(heads) :], b"")
+        ids, word_offsets = from_binary(by_word.take(coded.indices), self._id_type)
         return ids, word_offsets[split.offsets.to_numpy()]
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        if len(self._known) + len(new) > _REMEMBERED_WORDS:
-            self._known.clear()
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        encoded = (self._encode_words([words[index] for index in call]) for call in calls)
-        for index, ids in zip(new, chain.from_iterable(encoded)):
-            found[index] = ids
-            if len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                self._known[words[index]] = ids
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self._id_type)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(bounds.tolist())]
-
-    def _encode_text(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self._id_type).tobytes()
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        distinct = words.unique()
+        known = self._known.filter(pc.is_in(self._known["word"], distinct))
+        new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
+        learned = pa.table({"word": new, "ids": as_binary(*self._encode_whole(new))})
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, learned]).combine_chunks()
+        both = pa.concat_tables([known, learned])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
 
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
