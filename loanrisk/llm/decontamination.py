@@ -249,8 +249,11 @@ class _Passages:
                 diagonals -= index.places.take(entries)
                 cells = index.passages.take(entries) * strips + diagonals // self._strip
                 cells, hits = np.unique(cells, return_counts=True)
+                bounds = self._bounds.take(cells // strips)
+                # The band that ends in a strip counts even if its first strip has no hit at all.
+                retained.append(cells[hits >= bounds] - 1)
                 hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-                retained.append(cells[hits >= self._bounds.take(cells // strips)])
+                retained.append(cells[hits >= bounds])
         passages, strip = np.divmod(np.unique(np.concatenate(retained)), strips)
         return passages, strip * self._strip - self._reach
 
