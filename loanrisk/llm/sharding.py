@@ -56,7 +56,8 @@ def write_shards(sharded: DataFrame, output: str) -> str:
     A shard is written by many tasks. Its files, in order of name, hold its rows in order of slot.
     """
     with StoredOutput(sharded.sparkSession, output, SHARDS).publish() as folder:
-        sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
+        in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        in_order.write.partitionBy("shard").parquet(folder)
     return folder
 
 
