@@ -31,6 +31,8 @@ from loanrisk.llm.words import SPACE, Words, mix, offsets_of, slabs, text_slabs
 from loanrisk.sources.workspace import materialize
 
 TOXIC = "toxic"
+# Keeping a toxic document is taken to be three times as bad as losing a clean one.
+CUTOFF = 0.25
 
 # Everyday English words that mark each kind of abuse. They sort texts that are already labelled
 # toxic into kinds, and never decide that a text is toxic.
@@ -40,12 +42,12 @@ CATEGORY_SEEDS = {
     "dehumanising": ("filth", "garbage", "parasite", "scum", "subhuman", "trash", "vermin"),
 }
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
 _LETTERS_AND_DIGITS = bytes(b if b > 127 or chr(b).isalnum() else SPACE for b in range(256))
 _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 # A term is telling if this many toxic texts have it, at this many times its rate in the others.
 _MIN_TOXIC_TEXTS = 2
-_MIN_RATE_RATIO = 8.0
+_MIN_RATE_RATIO = 4.0
 _FILTER_BITS = 20
 _COUNTING_SLAB_BYTES = 2 << 20
 
@@ -100,7 +102,7 @@ def fit_toxicity_chain(
     max_training_rows: int = 30_000,
     max_terms: int = 4_096,
     folds: int = 3,
-    penalty: float = 0.05,
+    penalty: float = 0.01,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityChain:
     """Fit one logistic model for each 0/1 column of ``labels``, in order, the overall one last.
@@ -143,7 +145,7 @@ def fit_toxicity_chain(
     return ToxicityChain(tuple(categories), terms, weights)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = CUTOFF) -> DataFrame:
     """Add ``category_scores``, the last category's score as ``toxicity``, and ``toxic``.
 
     ``toxic`` says that ``toxicity`` reaches the threshold. Every row is scored on its whole text
@@ -159,7 +161,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     return scored.withColumn(TOXIC, F.col("toxicity") >= threshold)
 
 
-def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = CUTOFF) -> DataFrame:
     """The rows that ``score_toxicity`` does not call toxic, unchanged."""
     return docs.where(F.element_at(_probabilities(chain), -1) < threshold)
 
