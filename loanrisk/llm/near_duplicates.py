@@ -1,13 +1,13 @@
 """Groups of near-duplicate documents, by MinHash with tensored banding and exact confirmation.
 
 1. Documents with equal shingle sets are merged, and only the first goes on.
-2. Two documents are candidates if they share a table key, that is, a pair of half-keys. Only
-   half-keys that some other document has are paired, so most documents never make a table key.
+2. Two documents are candidates if they share a table key, that is, a pair of half-keys.
 3. Candidates gather in blocks of bounded size around the first document that they collide with,
    and are compared there. A crowd that fills several blocks is dealt out twice, in different ways,
    which ties its blocks together.
-4. Candidates that still differ in both block and group are the exact rest: the members of the
-   smaller group visit the block of the larger.
+4. Candidates that still differ in both block and group are the exact rest: at each table key, the
+   members of the smaller group visit the block of the larger. A key can have such members only if
+   both its halves do, so most keys never need to be formed.
 
 So every candidate pair is either compared or known to be in one group, yet pairs of documents are
 never listed, and nothing is capped.
@@ -35,6 +35,7 @@ MIN_PERCENT = 80
 BLOCK_DOCS = 1_000
 
 _SHINGLES_PER_DOC = 1_000
+_LINKS = "a long, b long"
 
 
 def group_near_duplicates(
@@ -80,21 +81,20 @@ def _groups(
     signed = lookup(signed, firsts, "digest", DOC_ID).drop("digest")
     signed = materialize(signed, "signatures")
 
-    seats = _table_keys(signed.where(F.col(DOC_ID) == F.col("first")))
-    placed = materialize(_placements(seats, signed, block_docs), "placements")
+    shared = materialize(_shared_halves(signed.where(F.col(DOC_ID) == F.col("first"))), "halves")
+    placed = materialize(_placements(shared, signed, block_docs), "placements")
     homes = placed.where("is_home").drop("is_home")
     wanted = texts.join(broadcast_if_small(homes.select(DOC_ID), "candidates"), DOC_ID, "left_semi")
     sets = materialize(_sets(wanted, shingle_words, banding), "shingle-sets")
 
     def compared(rows: DataFrame) -> DataFrame:
-        blocks = rows.select(DOC_ID, "block", "label", "hosts", "seeks").join(sets, DOC_ID)
-        return blocks.groupBy("block").applyInArrow(
-            lambda block: confirmed_links(block, min_percent), "a long, b long"
-        )
+        roles = broadcast_if_small(rows.select(DOC_ID, "block", "label", "hosts", "seeks"), "roles")
+        blocks = sets.join(roles, DOC_ID).groupBy("block")
+        return blocks.applyInArrow(lambda block: confirmed_links(block, min_percent), _LINKS)
 
     both_roles = {"label": F.col(DOC_ID), "hosts": F.lit(True), "seeks": F.lit(True)}
     components = connected_components(compared(placed.withColumns(both_roles)))
-    visits = _visits(seats, _with_strength(homes, components), block_docs)
+    visits = _visits(shared, _with_strength(homes, components), block_docs)
     further = materialize(compared(visits), "further-links")
     if not further.isEmpty():
         components = connected_components(components.toDF("a", "b").union(further))
@@ -144,36 +144,31 @@ def _sets(texts: DataFrame, shingle_words: int, banding: TensoredBanding) -> Dat
     return texts.mapInArrow(shingle, "doc_id long, halves binary, shingles binary")
 
 
-def _table_keys(signed: DataFrame) -> DataFrame:
-    """``(key, doc_id, low, high)`` for each shared table key, with its lowest and highest id."""
+def _shared_halves(signed: DataFrame) -> DataFrame:
+    """The half-keys that a document shares, if at least two, with each one's first and last id."""
     halves = signed.select(DOC_ID, F.explode("halves").alias("half"))
-    common = halves.groupBy("half").count().where("count > 1").select("half")
-    shared = (
-        lookup(halves, common, "half", DOC_ID, "left_semi")
+    ends = halves.groupBy("half").agg(F.min(DOC_ID).alias("low"), F.max(DOC_ID).alias("high"))
+    return (
+        lookup(halves, ends.where("low < high"), "half", DOC_ID, "inner")
         .groupBy(DOC_ID)
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
-        .where(F.size("halves") > 1)
-    )
-    later_halves = F.slice("halves", F.col("pos") + 2, F.size("halves"))
-    keys = (
-        materialize(shared, "shared-halves")
-        .repartition(DOC_ID)
-        .select("*", F.posexplode("halves").alias("pos", "half"))
-        .select(DOC_ID, "half", F.explode(later_halves).alias("other"))
-        .select(DOC_ID, F.xxhash64("half", "other").alias("key"))
+        .agg(F.collect_list(F.struct("half", "low", "high")).alias("shared"))
+        .where(F.size("shared") > 1)
     )
-    ends = keys.groupBy("key").agg(F.min(DOC_ID).alias("low"), F.max(DOC_ID).alias("high"))
-    return materialize(lookup(keys, ends.where("low < high"), "key", DOC_ID, "inner"), "table-keys")
 
 
-def _placements(seats: DataFrame, signed: DataFrame, block_docs: int) -> DataFrame:
+def _placements(shared: DataFrame, signed: DataFrame, block_docs: int) -> DataFrame:
     """``(doc_id, weight, block, is_home)``: each candidate's block, and a second one in a crowd."""
-    reach = seats.groupBy(DOC_ID).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+
+    def met_twice(ids: str) -> Column:
+        twice = F.filter(ids, lambda other, place: F.array_position(ids, other) <= place)
+        return F.array_append(twice, F.col(DOC_ID))
+
+    anchors = F.array(F.array_min(met_twice("shared.low")), F.array_max(met_twice("shared.high")))
     weights = signed.selectExpr(DOC_ID, f"1 + n_shingles div {_SHINGLES_PER_DOC} AS weight")
     choices = (
-        reach.join(weights, DOC_ID)
-        .select(DOC_ID, "weight", F.posexplode(F.array("low", "high")).alias("way", "anchor"))
+        shared.select(DOC_ID, F.posexplode(anchors).alias("way", "anchor"))
         .withColumn("crowd", F.xxhash64("way", "anchor"))
+        .join(weights, DOC_ID)
     )
     choices = materialize(choices, "crowds")
     crowds = choices.groupBy("crowd").agg(_parts_for(block_docs))
@@ -191,25 +186,47 @@ def _with_strength(homes: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(joined.select(*homes.columns, label, strength), "labels")
 
 
-def _visits(seats: DataFrame, homes: DataFrame, block_docs: int) -> DataFrame:
+def _contested(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key spans several blocks and several groups."""
+    spans = (F.min(name) < F.max(name) for name in ("block", "label"))
+    keys = rows.groupBy(key).agg(F.least(*spans).alias("spans")).where("spans").select(key)
+    return lookup(rows, keys, key, DOC_ID, "left_semi")
+
+
+def _table_keys(docs: DataFrame) -> DataFrame:
+    """One row for each pair of a document's sorted ``halves``, with the pair's ``key``."""
+    later_halves = F.slice("halves", F.col("place") + 2, F.size("halves"))
+    return (
+        docs.select("*", F.posexplode("halves").alias("place", "half"))
+        .withColumn("other", F.explode(later_halves))
+        .select(*docs.drop("halves").columns, F.xxhash64("half", "other").alias("key"))
+    )
+
+
+def _visits(shared: DataFrame, homes: DataFrame, block_docs: int) -> DataFrame:
     """Blocks that bring together all candidates that differ in both home block and group.
 
     Routes are found between blocks, not documents, and the largest group at a key never travels.
     A block with many visitors is copied, so that each copy receives a bounded number of them.
     """
-    parties = seats.join(homes, DOC_ID).select("key", "block", "strength").distinct()
+    halves = shared.join(homes, DOC_ID).withColumn("half", F.explode("shared.half"))
     contested = (
-        parties.groupBy("key")
-        .agg(F.max("strength").alias("strongest"), F.min("block"), F.max("block"))
-        .where(F.col("min(block)") < F.col("max(block)"))
+        _contested(halves.select(DOC_ID, "block", "label", "half"), "half")
+        .groupBy(DOC_ID)
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
+        .join(homes, DOC_ID)
     )
-    parties = parties.join(contested.select("key", "strongest"), "key")
+    keys = _table_keys(materialize(contested, "contested-halves"))
+    parties = _contested(keys, "key").select("key", "block", "strength").distinct()
     parties = materialize(parties, "contested-keys")
+
+    strongest = parties.groupBy("key").agg(F.max("strength").alias("strongest"))
     hosts = parties.groupBy("key", F.col("block").alias("host")).agg(
         F.max("strength").alias("host_strength")
     )
     routes = (
-        parties.where("strength < strongest")
+        lookup(parties, strongest, "key", "strength", "inner")
+        .where("strength < strongest")
         .join(hosts, "key")
         .where("block != host AND strength < host_strength")
         .select("block", "strength", "host")
