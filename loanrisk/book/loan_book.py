@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property, partial
+from math import prod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.numbers import Range, flag
 from loanrisk.operators.linking import two_pass_link
-from loanrisk.operators.skew import JoinSide, KeyRows, heavy_keys
+from loanrisk.operators.skew import CELL_ROWS, JoinSide, KeyRows, heavy_keys, outsized
 from loanrisk.schema import (
     ACCOUNT_KEY,
     ACCOUNTS,
     DELAY,
     DELAY_SCALE,
     EXPORTS,
+    JOINED_EXPORTS,
     PERSON_KEY,
     RELATIONS,
     ROW_ORD,
@@ -66,9 +68,11 @@ class LoanBook:
         return cls(dict(zip(exports, in_parallel(spark, *reads))))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, csv_dir: str, output: str) -> LoanBook:
+    def from_csv(
+        cls, spark: SparkSession, csv_dir: str, output: str, multiline: bool = False
+    ) -> LoanBook:
         """Load the CSV files below a folder. Rejected records go to a quarantine in ``output``."""
-        records = load_exports(spark, csv_dir, EXPORTS)
+        records = load_exports(spark, csv_dir, EXPORTS, multiline)
         store(records.rejected(), output, QUARANTINE)
         return cls({export: records.accepted(export) for export in EXPORTS})
 
@@ -101,13 +105,29 @@ class LoanBook:
         joined = [export for export in self._tables if export != RELATIONS]
         return dict(zip(joined, heavy_keys(*((self[export], export.key) for export in joined))))
 
-    def prepared(self) -> LoanBook:
-        """This book, after finding its delay range and its heavy keys side by side."""
-        in_parallel(self.spark, lambda: self.delay_range, lambda: self.heavy)
+    @cached_property
+    def fan_out(self) -> dict[Export, KeyRows]:
+        """The exact rows in each export of the loans whose rows multiply to many.
+
+        Such a loan need not be heavy in any one export, so only counting every key finds it.
+        """
+        joined = [export for export in JOINED_EXPORTS if export in self._tables]
+        loans = self.link
+        for export in sorted(joined, key=lambda export: export.key):
+            counts = self[export].groupBy(export.key).agg(F.count("*").alias(export.name))
+            loans = loans.join(counts.where(F.col(export.name) > 1), export.key, "left")
+        combinations = prod(F.coalesce(export.name, F.lit(1.0)) for export in joined)
+        large = outsized(loans.withColumn("combinations", combinations), "combinations", CELL_ROWS)
+        return {e: {loan[e.key]: loan[e.name] for loan in large if loan[e.name]} for e in joined}
+
+    def prepared(self, for_wide_rows: bool = False) -> LoanBook:
+        """This book, after finding its delay range and the sizes of its keys side by side."""
+        in_parallel(self.spark, lambda: self.link, lambda: self.heavy)
+        in_parallel(self.spark, lambda: self.delay_range, lambda: for_wide_rows and self.fan_out)
         return self
 
     def side(self, export: Export) -> JoinSide:
-        return export_side(export, self[export], self.heavy[export])
+        return export_side(export, self[export], {**self.heavy[export], **self.fan_out[export]})
 
     def linked(self, export: Export, how: str = "inner") -> DataFrame:
         """An export's linked rows with the link's other key; with ``left``, the other rows too."""

@@ -7,6 +7,7 @@ and shuffled once.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +37,14 @@ WIDE_TABLE_COLUMNS = (ROW_ID, ACCOUNT_KEY, *WIDE_VALUES)
 
 def wide_rows(book: LoanBook) -> DataFrame:
     """The wide rows without gaps, with ``row_id``, both keys, the rescaled delay and the label."""
-    joined = loan_side(book.prepared()).join(book.side(PAYMENTS), ACCOUNT_KEY, "left")
+    joined = loan_side(book).join(book.side(PAYMENTS), ACCOUNT_KEY, "left")
     return finish_rows(joined.rows, book.delay_range)
 
 
 def loan_side(book: LoanBook) -> JoinSide:
     """The combinations of everything but payments, keyed by account."""
     holders = (
-        JoinSide(book.link)
+        JoinSide(book.prepared(for_wide_rows=True).link)
         .join(book.side(PERSONS), PERSON_KEY, "left")
         .join(book.side(DEPOSITS), PERSON_KEY, "left")
     )
@@ -56,7 +57,8 @@ def _their_accounts(book: LoanBook, heavy_persons: KeyRows) -> KeyRows:
     persons = [person for person in heavy_persons if person is not None]
     if not persons:
         return {}
-    pairs = book.link.where(F.col(PERSON_KEY).isin(persons)).collect()
+    wanted = F.broadcast(book.spark.createDataFrame(pa.table({PERSON_KEY: persons})))
+    pairs = book.link.join(wanted, PERSON_KEY, "left_semi").collect()
     return {pair[ACCOUNT_KEY]: heavy_persons[pair[PERSON_KEY]] for pair in pairs}
 
 

@@ -75,9 +75,13 @@ def _own_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = [batch for batch in batches if len(batch)]
     if not batches:
         return
-    ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches]).dictionary_encode()
+
+    def stacked(*names: str) -> pa.Array:
+        return pa.concat_arrays([batch[name] for name in names for batch in batches])
+
+    ends = stacked("a", "b").dictionary_encode()
     draws = np.empty(len(ends.dictionary), np.int64)
-    draws[ends.indices] = np.concatenate([batch[f"draw_{end}"] for end in "ab" for batch in batches])
+    draws[ends.indices] = stacked("draw_a", "draw_b")
     order = np.argsort(draws)
     a, b = np.argsort(order)[ends.indices].reshape(2, -1)
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanrisk.session import in_parallel
+from loanrisk.session import in_parallel, shuffle_partitions
 
 # Key sizes are estimated from this share of the rows.
 ESTIMATE_SHARE = 0.01
@@ -114,12 +114,8 @@ def with_salt(rows: DataFrame, key: str, identity: str) -> DataFrame:
     return salted.drop("lines", "columns")
 
 
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _grids(rows: DataFrame, sizes: Mapping[Hashable, tuple[int, int]]) -> _Grids:
-    max_cells = _partitions(rows) * CELLS_PER_PARTITION
+    max_cells = shuffle_partitions(rows.sparkSession) * CELLS_PER_PARTITION
     return {
         value: _grid(left_rows, right_rows, max_cells)
         for value, (left_rows, right_rows) in sizes.items()
@@ -161,7 +157,7 @@ def _join_in_cells(
         cell.append("column")
     if fans_out:
         # Such a join makes much of little, so its partitions must not be merged for being small.
-        left_rows = left_rows.repartition(_partitions(left_rows), *cell)
+        left_rows = left_rows.repartition(shuffle_partitions(left_rows.sparkSession), *cell)
     joined = left_rows.join(right_rows.drop("lines", "columns"), same_cell, how)
     if has_columns and how == "left":
         # These keys do have right rows, so a copy that met an empty cell is not an unmatched row.

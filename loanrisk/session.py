@@ -40,6 +40,10 @@ def in_parallel(
         return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a block. They keep their lineage, in case a part is lost."""

@@ -1,6 +1,7 @@
 """Deduplication, both links and the borrower groups, against sequential versions."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,7 +9,7 @@ from loanrisk.book.sql import WIDE_CTES
 from loanrisk.operators.components import connected_components
 from loanrisk.operators.dedup import keep_first, keep_last
 from loanrisk.operators.linking import link_fates, two_pass_link
-from loanrisk.operators.matching import first_come_link
+from loanrisk.operators.matching import accepted_by_pass, first_come_link
 from loanrisk.plans.linking import greedy_link, link_rule_comparison
 from loanrisk.plans.linking_sql import ONE_TO_ONE_LINK
 from tests.helpers import run_sql, tuples
@@ -81,6 +82,18 @@ def test_first_come_link_is_exact_when_the_pairs_exceed_one_task(spark, pairs):
     assert tuples(accepted) == first_come_one_by_one(rows.collect())
 
 
+def test_several_oversize_chains_need_no_more_passes_than_one(spark, monkeypatch):
+    searches = Mock(wraps=connected_components)
+    monkeypatch.setattr("loanrisk.operators.matching.connected_components", searches)
+
+    def passes(chains):
+        pairs = [pair for number in range(chains) for pair in chain(250, 1_000 * number)]
+        return len(list(accepted_by_pass(relations(spark, pairs), max_task_pairs=100)))
+
+    assert passes(6) == passes(1) == 4
+    assert searches.call_count == 2
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
 def test_greedy_link_matches_the_sequential_rule(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
-from loanrisk.operators.skew import JoinSide, heavy_keys
+from loanrisk.operators.skew import JoinSide, heavy_keys, outsized
 from loanrisk.plans import linking, linking_sql, preparation, preparation_sql, profiling
 from loanrisk.streaming import link, wide_table
 from tests.books import awkward_tables, empty_tables, write_tables
@@ -55,6 +55,32 @@ def test_heavy_keys_are_found_in_each_table_whatever_their_type(spark):
     assert in_texts == pytest.approx({"busy": 30_000}, rel=0.3)
 
 
+def test_many_heavy_keys_in_one_table_do_not_crowd_out_those_of_another(spark, like_a_cluster):
+    crowded = spark.range(6_000_000).selectExpr("id AS l", "id % 1500 AS k")
+    other = spark.range(4_500).selectExpr("id AS r", "if(id < 3000, 0, id - 3000) AS k")
+    in_crowded, in_other = heavy_keys((crowded, "k"), (other, "k"))
+    assert (len(in_crowded), list(in_other)) == (1_500, [0])
+    left, right = JoinSide(crowded, ("l",), in_crowded), JoinSide(other, ("r",), in_other)
+    joined = left.join(right, "k", "left")
+    sizes = dict(joined.rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 18_000_000 and max(sizes) < 0.2 * sum(sizes)
+
+
+def test_only_keys_with_a_negligible_share_are_ever_left_unspread(spark, monkeypatch):
+    monkeypatch.setattr("loanrisk.operators.skew.NEGLIGIBLE_PARTS", 10)
+    keys = spark.range(50).selectExpr("id", "if(id < 3, 1000, 20) AS size")
+    assert sorted(row.id for row in outsized(keys, "size", 10)) == [0, 1, 2]
+
+
+def test_the_stream_shares_out_a_loan_that_is_heavy_in_no_table(spark, tmp_path, like_a_cluster):
+    counts = {"relations": 1, "accounts": 1, "payments": 500, "deposits": 500}
+    tables = {name: many(count, account_key=1, person_key=2) for name, count in counts.items()}
+    wide = wide_table.stream_wide_table(spark, write_tables(tmp_path, empty_tables() | tables))
+    sizes = dict(wide.groupBy("_metadata.file_path").count().collect()).values()
+    assert sum(sizes) == wide.select("row_id").distinct().count() == 250_000
+    assert max(sizes) < 0.1 * sum(sizes)
+
+
 @pytest.mark.parametrize("null_matches", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_wrong_estimates_do_not_change_a_join(spark, how, null_matches):
@@ -92,6 +118,7 @@ def test_jobs_stay_exact_with_heavy_keys(spark, skewed_dir, like_a_cluster, job,
         {"persons": 100_000},
         {"accounts": 100_000},
         {"payments": 3_000, "deposits": 3_000},
+        {"payments": 500, "deposits": 500, "accounts": 4, "persons": 4},
     ],
     ids=lambda rows: " and ".join(rows),
 )
