@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.models.forest_pair import ForestPair
-from loanrisk.operators.features import Featurizer, OneHotEncoder, Scaler
+from loanrisk.models.plain_forest import PlainForest, PlainForestModel
+from loanrisk.operators.features import Featurizer, OneHotEncoder, Scaler, TrainingSummary
+from loanrisk.operators.moments import by_feature, moments_of
 from loanrisk.operators.splitting import split_by_class
 from loanrisk.schema import (
     ACCOUNT_KEY,
@@ -57,10 +60,11 @@ def with_vectors(transformed: DataFrame, featurizer: Featurizer) -> DataFrame:
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """Rows with their identity, ``split``, label and one column per feature."""
+    """Rows with their identity, ``split``, label, scaled numbers and categories."""
 
     rows: DataFrame
     featurizer: Featurizer
+    summary: TrainingSummary | None = None
 
     @classmethod
     def split_rows(cls, wide: DataFrame, seed: int, test_share: float = TEST_SHARE) -> ModelInputs:
@@ -74,23 +78,37 @@ class ModelInputs:
 
     @classmethod
     def from_split(cls, split: DataFrame, encoder: OneHotEncoder) -> ModelInputs:
-        """Encode wide rows that have a ``split``, and scale them by the training rows alone."""
-        scaler = Scaler.fit(split.where(F.col(SPLIT) == TRAIN), NUMERIC_FEATURES)
-        featurizer = Featurizer(NUMERIC_FEATURES, encoder, scaler)
-        return cls(featurizer.transform(split.drop(DELAY)), featurizer)
+        """Scale wide rows that have a ``split`` by the training rows alone, found in one pass."""
+        training = split.where(F.col(SPLIT) == TRAIN)
+        statistics = training.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col(LABEL) == 1).alias("positives"),
+            *(moments_of(name).alias(name) for name in NUMERIC_FEATURES),
+            *(F.collect_set(name).alias(name) for name in encoder.levels),
+        ).toArrow()
+        moments = by_feature(split.sparkSession.createDataFrame(statistics), NUMERIC_FEATURES)
+        featurizer = Featurizer(NUMERIC_FEATURES, encoder, Scaler.from_moments(moments))
+        summary = _summary(statistics.to_pylist()[0], featurizer)
+        return cls(featurizer.transform(split.drop(DELAY)), featurizer, summary)
 
     def vectors(self, side: str | None = None) -> DataFrame:
         """All rows, or those of one side, with their ``features`` array."""
         rows = self.rows if side is None else self.rows.where(F.col(SPLIT) == side)
         return with_vectors(rows, self.featurizer)
 
-    def fit_forests(self, seed: int) -> ForestPair:
-        return ForestPair.fit(self.vectors(TRAIN), self.featurizer, seed)
+    def fit_plain_forest(self, seed: int, max_training_rows: int | None) -> PlainForestModel:
+        forest = PlainForest(max_training_rows=max_training_rows, seed=seed)
+        return forest.fit(self.vectors(TRAIN), self.summary)
+
+    def fit_forests(self, seed: int, max_training_rows: int | None) -> ForestPair:
+        training = self.vectors(TRAIN)
+        return ForestPair.fit(training, self.featurizer, seed, max_training_rows, self.summary)
 
     def save(self, folder: str, on_written: Callable[[str], None] = lambda side: None) -> None:
-        """Write the training set, the test set and the fitted levels and scaling."""
+        """Write both sets with one column per feature, and the fitted levels and scaling."""
+        encoded = self.featurizer.encoder.with_indicators(self.rows)
         for side in (TRAIN, TEST):
-            self.rows.where(F.col(SPLIT) == side).write.parquet(files.join(folder, side))
+            encoded.where(F.col(SPLIT) == side).write.parquet(files.join(folder, side))
             on_written(side)
         self.featurizer.save(self.rows.sparkSession, folder)
 
@@ -98,3 +116,19 @@ class ModelInputs:
     def load(cls, spark: SparkSession, folder: str) -> ModelInputs:
         rows = spark.read.parquet(files.join(folder, TRAIN), files.join(folder, TEST))
         return cls(rows, Featurizer.load(spark, folder))
+
+
+def _summary(statistics: dict, featurizer: Featurizer) -> TrainingSummary:
+    """The extremes come out exactly as they stand in the single-precision vectors."""
+    sizes = {0: statistics["row_count"] - statistics["positives"], 1: statistics["positives"]}
+    if not statistics["row_count"]:
+        return TrainingSummary({}, {})
+    scaler, ranges = featurizer.scaler, {}
+    for name in featurizer.numbers:
+        extremes = np.array([statistics[name]["min_value"], statistics[name]["max_value"]])
+        scaled = (extremes - scaler.means[name]) / scaler.divisors[name]
+        ranges[name] = tuple(scaled.astype(np.float32).tolist())
+    for category, level, name, _ in featurizer.encoder.indicators:
+        present = statistics[category]
+        ranges[name] = (float(present == [level]), float(level in present))
+    return TrainingSummary({label: size for label, size in sizes.items() if size}, ranges)

@@ -32,6 +32,7 @@ from loanrisk.functions.draws import (
 )
 from loanrisk.functions.numbers import flag
 from loanrisk.models.trees import MAX_NODES, Trees, check_node_count, leaf_class_rows, leaf_sums
+from loanrisk.operators.features import TrainingSummary
 from loanrisk.schema import FEATURES, LABEL, ROW_ID
 
 # The standard settings of the private forest.
@@ -59,7 +60,7 @@ class PrivateForest:
 
     ``ranges`` gives each feature's public (low, high) and ``classes`` the public negative and
     positive label; rows with any other label are ignored. Whatever is left out is taken from the
-    training rows, with a warning.
+    training rows, with a warning. ``split_features`` may name the only features to split on.
     """
 
     tree_count: int = TREE_COUNT
@@ -67,31 +68,43 @@ class PrivateForest:
     epsilon: float = EPSILON
     ranges: FeatureRanges | None = None
     classes: tuple[object, object] | None = None
+    split_features: Sequence[str] | None = None
     seed: int = field(default_factory=secret_seed, repr=False)
 
     def __post_init__(self):
         _check_size(self.tree_count, self.depth)
         _check_budget(self.epsilon)
 
-    def fit(self, rows: DataFrame, feature_names: Sequence[str]) -> PrivateForestModel:
+    def fit(
+        self, rows: DataFrame, feature_names: Sequence[str], summary: TrainingSummary | None = None
+    ) -> PrivateForestModel:
         """Learn from ``features`` and the label, in one pass that counts rows per leaf."""
-        ranges, classes = self.domain(rows, feature_names)
-        trees = draw_trees(ranges, self.tree_count, self.depth, self.seed)
+        ranges, classes = self.domain(rows, feature_names, summary)
+        usable = [list(feature_names).index(name) for name in self.split_features or ()]
+        trees = draw_trees(ranges, self.tree_count, self.depth, self.seed, usable)
         counts = count_in_one_tree([trees], rows, self.seed, classes)
         (labels,) = collect_by_node(counts, noisy_label(self.epsilon, self.seed, "leaf"))
         return PrivateForestModel(trees, labels, tuple(feature_names))
 
-    def domain(self, rows: DataFrame, feature_names: Sequence[str]) -> tuple[np.ndarray, tuple]:
-        """The (low, high) of each feature, in order, and the two classes."""
+    def domain(
+        self, rows: DataFrame, feature_names: Sequence[str], summary: TrainingSummary | None = None
+    ) -> tuple[np.ndarray, tuple]:
+        """The (low, high) of each feature, in order, and the two classes.
+
+        What is not public comes from the ``summary`` of the rows, or else from a pass over them.
+        """
         ranges, classes = dict(self.ranges or {}), self.classes
         unknown = [name for name in feature_names if name not in ranges]
         taken = ["feature ranges"] * bool(unknown) + ["classes"] * (classes is None)
         if taken:
             warn_taken_from_data(" and ".join(taken))
-            values = [F.get(FEATURES, list(feature_names).index(name)) for name in unknown]
-            extremes = (F.array(F.min(value), F.max(value)) for value in (*values, F.col(LABEL)))
-            *found, labels = rows.agg(*extremes).first()
-            if None in labels:
+            if summary:
+                found, labels = map(summary.ranges.get, unknown), sorted(summary.class_sizes)
+            else:
+                values = [F.get(FEATURES, list(feature_names).index(name)) for name in unknown]
+                extremes = (F.array(F.min(value), F.max(value)) for value in (*values, LABEL))
+                *found, labels = rows.agg(*extremes).first()
+            if not labels or None in labels:
                 raise ValueError("there are no rows to learn from")
             ranges.update(zip(unknown, found))
             classes = classes or (BINARY_CLASSES if set(labels) <= {0, 1} else tuple(labels))
@@ -109,16 +122,19 @@ def _check_budget(epsilon: float) -> None:
         raise ValueError(f"epsilon must be positive and finite, not {epsilon}")
 
 
-def draw_trees(ranges: np.ndarray, tree_count: int, depth: int, seed: int) -> Trees:
+def draw_trees(
+    ranges: np.ndarray, tree_count: int, depth: int, seed: int, usable: Sequence[int] = ()
+) -> Trees:
     """Complete trees in which node k has the children 2k+1 and 2k+2.
 
-    Each split takes a random feature, and a uniform threshold within what its ancestors leave of
-    that feature's range.
+    Each split takes a random feature, among the ``usable`` ones if any are named, and a uniform
+    threshold within what its ancestors leave of that feature's range.
     """
     _check_size(tree_count, depth)
     random = np.random.default_rng(derive_seed(seed, "splits", tree_count, depth))
     splits, size = 2**depth - 1, 2 ** (depth + 1) - 1
-    feature = random.integers(len(ranges), size=(tree_count, size))
+    choices = np.array(usable or range(len(ranges)))
+    feature = choices[random.integers(len(choices), size=(tree_count, size))]
     threshold = np.zeros((tree_count, size))
     for node in range(splits):
         low, high = ranges[feature[:, node]].T

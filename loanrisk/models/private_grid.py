@@ -26,6 +26,7 @@ from loanrisk.models.private_forest import (
     vote_outcome,
 )
 from loanrisk.models.trees import Trees, leaf_sums
+from loanrisk.operators.features import TrainingSummary
 from loanrisk.schema import FEATURES
 
 
@@ -54,8 +55,9 @@ class PrivateForestGrid:
         tree_counts: Sequence[int] = (TREE_COUNT,),
         depths: Sequence[int] = (DEPTH,),
         epsilons: Sequence[float] = (EPSILON,),
+        summary: TrainingSummary | None = None,
     ) -> PrivateForestGrid:
-        ranges, classes = PrivateForest().domain(rows, feature_names)
+        ranges, classes = PrivateForest().domain(rows, feature_names, summary)
         forests = [draw_trees(ranges, n, depth, seed) for n in tree_counts for depth in depths]
         is_empty, *labels = collect_by_node(
             count_in_one_tree(forests, rows, seed, classes),

@@ -73,16 +73,33 @@ class OneHotEncoder:
         return indicators
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the categories by their indicators. An unseen value sets none of them.
+        """Replace the categories by their indicators."""
+        return self.with_indicators(rows).drop(*self.levels)
+
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add one column per indicator. An unseen value sets none of them.
 
         Each column's metadata names its exact level, and is kept when the rows are stored.
         """
-        others = (column_named(name) for name in rows.columns if name not in self.levels)
         flags = (
             flag(F.col(category) == level).alias(column, metadata={"level": level})
             for category, level, _, column in self.indicators
         )
-        return rows.select(*others, *flags)
+        return rows.select("*", *flags)
+
+    def arrays(self, element_type: str) -> list[Column]:
+        """Each category's indicators as an array, built around the position of the row's level.
+
+        The expression stays the same size however many levels there are.
+        """
+        zero, one = F.lit(0).cast(element_type), F.lit(1).cast(element_type)
+        arrays = []
+        for category in (name for name, levels in self.levels.items() if len(levels) > 1):
+            kept = list(self.levels[category][1:])
+            position = F.array_position(F.lit(kept), F.col(category)).cast("int")
+            with_one = F.array_insert(F.array_repeat(zero, len(kept) - 1), position, one)
+            arrays.append(F.when(position > 0, with_one).otherwise(F.array_repeat(zero, len(kept))))
+        return arrays
 
     def digits(self, *categories: str) -> Column:
         """The indicators of some categories in transformed rows, as a string of digits."""
@@ -124,6 +141,13 @@ class Scaler:
         )
 
 
+class TrainingSummary(NamedTuple):
+    """The rows per class and each feature's (low, high), which the models would else scan for."""
+
+    class_sizes: Mapping[int, int]
+    ranges: Mapping[str, tuple[float, float]]
+
+
 @dataclass(frozen=True)
 class Featurizer:
     """Everything that turns filled rows into model inputs: the numbers, then the indicators."""
@@ -138,19 +162,14 @@ class Featurizer:
     def names(self) -> list[str]:
         return [*self.numbers, *(indicator.name for indicator in self.encoder.indicators)]
 
-    @property
-    def columns(self) -> list[Column]:
-        """The features of transformed rows, in the order of ``names``."""
-        indicators = (indicator.column for indicator in self.encoder.indicators)
-        return [column_named(name) for name in (*self.numbers, *indicators)]
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """The rows with one column per feature; other columns pass through."""
-        return self.encoder.transform(self.scaler.transform(rows) if self.scaler else rows)
+        """The rows with their numbers scaled. The categories and other columns pass through."""
+        return self.scaler.transform(rows) if self.scaler else rows
 
     def vector(self, element_type: str = "double") -> Column:
-        """The features of transformed rows as one array."""
-        return F.array(*(column.cast(element_type) for column in self.columns))
+        """The features of transformed rows as one array, in the order of ``names``."""
+        numbers = F.array(*(column_named(name).cast(element_type) for name in self.numbers))
+        return F.concat(numbers, *self.encoder.arrays(element_type))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         state = {

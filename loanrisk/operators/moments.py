@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanrisk.functions.numbers import Range, double
+from loanrisk.functions.numbers import Range, double, finite
 from loanrisk.functions.reshape import constant_rows, structs_as_rows
 
 _STATISTICS = {
@@ -23,8 +23,8 @@ _STATISTICS = {
 
 
 def column_ranges(rows: DataFrame, *columns: str) -> list[Range]:
-    """The extremes of each column, ignoring nulls."""
-    extremes = rows.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    """The extremes of each column, ignoring what is null or not finite."""
+    extremes = rows.agg(*(F.array(F.min(x), F.max(x)) for x in map(finite, columns))).first()
     return [Range(low, high) for low, high in extremes]
 
 

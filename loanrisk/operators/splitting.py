@@ -14,7 +14,7 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.draws import DEFAULT_SEED, random_long
@@ -69,6 +69,28 @@ def split_by_class(
     return rows.withColumn(SPLIT, F.when(is_test, TEST).otherwise(TRAIN))
 
 
+def draw_per_class(
+    rows: DataFrame, class_sizes: Mapping[Hashable, int], most: int, seed: int
+) -> DataFrame:
+    """A random draw of at most ``most`` rows in the classes' proportions, one of each at least.
+
+    Rows that cannot be among the lowest draws are dropped where they are read, with ten deviations
+    to spare, so only about ``most`` rows are shuffled and ranked.
+    """
+    total, spare = sum(class_sizes.values()), most - len(class_sizes)
+    if spare < 0:
+        raise ValueError(f"{most} rows cannot hold {len(class_sizes)} classes")
+    draw = F.shiftrightunsigned(random_long(seed, "training rows", ROW_ID), 64 - _DRAW_BITS)
+    is_candidate = is_drawn = F.lit(False)
+    for label, size in class_sizes.items():
+        quota = 1 + size * spare // total
+        share = min((quota + 10 * math.sqrt(quota) + 100) / size, 1)
+        is_candidate |= (F.col(LABEL) == label) & (draw < int(share * 2**_DRAW_BITS))
+        is_drawn |= (F.col(LABEL) == label) & (F.col("rank") <= quota)
+    rank = F.row_number().over(Window.partitionBy(LABEL).orderBy(draw, ROW_ID))
+    return rows.where(is_candidate).withColumn("rank", rank).where(is_drawn).drop("rank")
+
+
 def _last_test_rows(drawn: DataFrame, test_share: float, max_candidates: int) -> dict:
     """The (draw, identity) of the last test row, for each class that has test rows."""
     shift = _DRAW_BITS - _BITS_PER_HISTOGRAM

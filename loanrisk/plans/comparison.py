@@ -14,6 +14,7 @@ from loanrisk.book.model_inputs import ModelInputs, written_wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED
 from loanrisk.functions.numbers import rounded_share
 from loanrisk.models.forest_pair import ForestPair
+from loanrisk.models.plain_forest import MAX_TRAINING_ROWS
 from loanrisk.operators.metrics import confusion
 from loanrisk.schema import PLAIN, PRIVATE, TEST, TRAIN
 from loanrisk.sources import files
@@ -31,16 +32,23 @@ _REPORT_TABLE = "accuracy"
 
 
 def model_comparison(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Link, widen, encode, split and standardise, fit both forests, and report their accuracies."""
-    return compare_models(LoanBook.from_tables(spark, data_dir), output_folder(spark, output), seed)
+    book = LoanBook.from_tables(spark, data_dir)
+    return compare_models(book, output_folder(spark, output), seed, max_training_rows)
 
 
-def compare_models(book: LoanBook, output: str, seed: int) -> DataFrame:
+def compare_models(
+    book: LoanBook, output: str, seed: int, max_training_rows: int | None
+) -> DataFrame:
     """Run the comparison on a loan book and store the report under ``<output>/report``."""
     inputs = ModelInputs.split_rows(written_wide_rows(book), seed)
-    forests = inputs.fit_forests(seed)
+    forests = inputs.fit_forests(seed, max_training_rows)
     with StoredOutput(book.spark, output, "report").publish() as folder:
         write_report(forests, inputs, folder)
     return read_report(book.spark, folder)
@@ -49,10 +57,11 @@ def compare_models(book: LoanBook, output: str, seed: int) -> DataFrame:
 def write_report(forests: ForestPair, inputs: ModelInputs, folder: str) -> None:
     """Write the accuracies on the test rows, as a table and as two lines of text."""
     spark = inputs.rows.sparkSession
-    train_rows = inputs.vectors(TRAIN).groupBy().count().scalar()
+    summary = inputs.summary
+    train_rows = sum(summary.class_sizes.values()) if summary else inputs.vectors(TRAIN).count()
     confusion(forests.transform(inputs.vectors(TEST)), ["model"]).select(
         "model",
-        train_rows.alias("train_rows"),
+        F.lit(train_rows).cast("long").alias("train_rows"),
         F.col("all_rows").alias("test_rows"),
         F.col("positive_rows").alias("test_positives"),
         "correct_rows",

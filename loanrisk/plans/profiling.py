@@ -14,6 +14,7 @@ from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
 from loanrisk.book.summaries import ROWS_IN, delinquency_counts, loan_summaries, wide_moments
 from loanrisk.functions.numbers import flag, total
 from loanrisk.functions.reshape import rows_of, structs_as_rows
+from loanrisk.operators.features import MAX_LEVELS
 from loanrisk.operators.moments import with_deviation
 from loanrisk.operators.splitting import training_quotas
 from loanrisk.schema import (
@@ -65,14 +66,20 @@ def _joint_extent(extent: str) -> Column:
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sorted levels of gender and marital status, and the indicator that each one gets."""
+    """The sorted levels of gender and marital status, and the indicator that each one gets.
+
+    More levels than an encoder accepts are refused before any task has to rank them all.
+    """
     segments = loan_summaries(LoanBook.from_tables(spark, data_dir), by=CATEGORIES)
     levels = (
         segments.unpivot("wide_rows", list(CATEGORIES), "column_name", "level")
         .groupBy("column_name", "level")
         .agg(F.sum("wide_rows").alias("wide_rows"))
     )
-    level_no = F.row_number().over(Window.partitionBy("column_name").orderBy("level")) - 1
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("level"))
+    levels = levels.withColumn("rank", rank).where(F.col("rank") <= MAX_LEVELS + 1)
+    refusal = F.raise_error(f"more than {MAX_LEVELS:,} levels in a category")
+    level_no = F.when(F.col("rank") <= MAX_LEVELS, F.col("rank") - 1).otherwise(refusal)
     name = F.when(F.col("level_no") > 0, F.concat_ws("_", "column_name", "level"))
     return levels.withColumn("level_no", level_no).select(
         "column_name", "level", "level_no", "wide_rows", name.alias("indicator_name")

@@ -14,10 +14,10 @@ from loanrisk.book.model_inputs import ModelInputs
 from loanrisk.book.wide_rows import WIDE_TABLE_COLUMNS, wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, derive_seed
 from loanrisk.models.forest_pair import ForestPair
+from loanrisk.models.plain_forest import MAX_TRAINING_ROWS
 from loanrisk.operators.linking import two_pass_link
 from loanrisk.plans.comparison import read_report, write_report
 from loanrisk.schema import DELAY, LABEL, RELATIONS, TRAIN
-from loanrisk.sources.files import OwnFolder
 from loanrisk.sources.stored import StoredOutput
 from loanrisk.sources.workspace import output_folder
 
@@ -32,9 +32,9 @@ class StagedComparison:
     """A run of the comparison that skips the stages which an earlier run completed.
 
     A stage is complete only once its commit is recorded, so half-written output is never used. The
-    commit notes what the stage was built from: the input folder and the seed, or the very output of
-    the stage before. If that differs now, the stage and all later ones are built anew. The tables
-    in the input folder must not change between runs.
+    commit notes what the stage was built from: the input folder and the settings, or the very
+    output of the stage before. If that differs now, the stage and all later ones are built anew.
+    The tables in the input folder must not change between runs.
 
     ``should_stop(stage, step)`` is asked before each stage and between the writes within one.
     """
@@ -46,9 +46,10 @@ class StagedComparison:
         output: str,
         seed: int,
         should_stop: Callable[[str, str], bool] = lambda stage, step: False,
+        max_training_rows: int | None = MAX_TRAINING_ROWS,
     ):
         self._spark, self._data_dir, self._seed = spark, data_dir, seed
-        self._should_stop = should_stop
+        self._should_stop, self._max_training_rows = should_stop, max_training_rows
         self._runs = StoredOutput(spark, output, "runs")
         self._stages = {stage: StoredOutput(spark, output, stage) for stage in STAGES}
 
@@ -57,7 +58,8 @@ class StagedComparison:
         self._runs.commit([])
         run_no = self._runs.current().number
         builders = (self._link, self._wide, self._inputs, self._models, self._report)
-        basis = f"{derive_seed(self._seed, 'staged run', self._data_dir):x}"
+        settings = (self._data_dir, self._max_training_rows)
+        basis = f"{derive_seed(self._seed, 'staged run', *settings):x}"
         for (stage, saved), build in zip(self._stages.items(), builders):
             commit = saved.latest()
             if commit is None or commit.notes.get("basis") != basis:
@@ -116,27 +118,41 @@ class StagedComparison:
 
     def _models(self, folder: str) -> None:
         inputs = ModelInputs.load(self._spark, self.folder("inputs"))
-        inputs.fit_forests(self._seed).save(self._spark, folder)
+        inputs.fit_forests(self._seed, self._max_training_rows).save(self._spark, folder)
 
     def _report(self, folder: str) -> None:
         forests = ForestPair.load(self._spark, self.folder("models"))
         write_report(forests, ModelInputs.load(self._spark, self.folder("inputs")), folder)
 
 
-def staged_comparison(spark: SparkSession, data_dir: str, output: str, seed: int) -> DataFrame:
+def staged_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    seed: int,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+) -> DataFrame:
     """Run the comparison in saved stages, resuming a stopped run of the same output and seed."""
-    return StagedComparison(spark, data_dir, output, seed).run()
+    run = StagedComparison(spark, data_dir, output, seed, max_training_rows=max_training_rows)
+    return run.run()
 
 
 def resume_stopped_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
-    """A recovery drill: stop a staged run between its training and test set, then finish it."""
-    drill = OwnFolder(spark, output_folder(spark, output), "drill").path
+    """A recovery drill: stop a staged run between its training and test set, then finish it.
+
+    Each drill starts afresh. Its stages are the stored output ``drill``.
+    """
 
     def halfway(stage: str, step: str) -> bool:
         return (stage, step) == ("inputs", TRAIN)
 
-    with suppress(RunStopped):
-        StagedComparison(spark, data_dir, drill, seed, should_stop=halfway).run()
-    return staged_comparison(spark, data_dir, drill, seed)
+    with StoredOutput(spark, output_folder(spark, output), "drill").publish() as drill:
+        with suppress(RunStopped):
+            StagedComparison(spark, data_dir, drill, seed, halfway, max_training_rows).run()
+        return staged_comparison(spark, data_dir, drill, seed, max_training_rows)

@@ -12,6 +12,7 @@ from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.model_inputs import ModelInputs, read_wide_rows, split_accounts
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED, derive_seed
+from loanrisk.models.plain_forest import MAX_TRAINING_ROWS
 from loanrisk.models.private_forest import EPSILON
 from loanrisk.models.private_grid import PrivateForestGrid
 from loanrisk.operators.metrics import confusion, evaluate, roc_area, tally
@@ -76,7 +77,8 @@ def split_exposure(
 def _score_grid(spark: SparkSession, data_dir: str, seed: int, **settings: Sequence) -> DataFrame:
     """The test rows of one split, scored by a grid of forests that learned from its other rows."""
     inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
-    grid = PrivateForestGrid.fit(inputs.vectors(TRAIN), inputs.featurizer.names, seed, **settings)
+    training, names = inputs.vectors(TRAIN), inputs.featurizer.names
+    grid = PrivateForestGrid.fit(training, names, seed, summary=inputs.summary, **settings)
     return grid.transform(inputs.vectors(TEST))
 
 
@@ -115,7 +117,11 @@ def private_forest_grid(
 
 
 def repeated_holdout(
-    spark: SparkSession, data_dir: str, holdouts: int = HOLDOUTS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    holdouts: int = HOLDOUTS,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """The comparison on several independent splits, to tell the cost of privacy from chance."""
     wide = read_wide_rows(spark, data_dir)
@@ -123,7 +129,7 @@ def repeated_holdout(
     def holdout(number: int) -> DataFrame:
         own_seed = derive_seed(seed, "holdout", number)
         inputs = ModelInputs.split_rows(wide, own_seed)
-        scored = inputs.fit_forests(own_seed).transform(inputs.vectors(TEST))
+        scored = inputs.fit_forests(own_seed, max_training_rows).transform(inputs.vectors(TEST))
         result = confusion(scored, ["model"]).withColumn("round_no", F.lit(number))
         return materialize(result, "holdout")
 
@@ -139,7 +145,10 @@ def repeated_holdout(
 
 
 def account_split_comparison(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """How much splitting by row inflates accuracy, against a split that holds whole loans out."""
     wide = read_wide_rows(spark, data_dir)
@@ -152,7 +161,7 @@ def account_split_comparison(
 
     def assess(unit: str, inputs: ModelInputs) -> DataFrame:
         shared = _rows_per_side(inputs.rows, ACCOUNT_KEY).where("on_both_sides").count()
-        scored = inputs.fit_forests(seed).transform(inputs.vectors(TEST))
+        scored = inputs.fit_forests(seed, max_training_rows).transform(inputs.vectors(TEST))
         return evaluate(scored, ["model"]).select(
             F.lit(unit).alias("split_unit"),
             "model",
@@ -167,16 +176,20 @@ def account_split_comparison(
 
 
 def membership_leak_audit(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """How well each forest's confidence in a row's true label reveals that it learned from the row.
 
     ``attack_area`` is the chance that a training row gets more confidence than a test row; 0.5
-    means that nothing leaks.
+    means that nothing leaks. Training rows beyond ``max_training_rows`` are unseen by the plain
+    forest and so pull its area towards 0.5.
     """
     inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
-    counts = tally(inputs.fit_forests(seed).transform(inputs.vectors()), ["model", SPLIT])
-    counts = materialize(counts, "tally")
+    scored = inputs.fit_forests(seed, max_training_rows).transform(inputs.vectors())
+    counts = materialize(tally(scored, ["model", SPLIT]), "tally")
 
     # Without the rounding, a score of 0.9 on label 0 would not tie with 0.1 on label 1.
     score = F.col("score")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanrisk.book.loan_book import delinquency_label, scaled_delay
 from loanrisk.functions.numbers import Range, rounded_share
 from loanrisk.operators.features import Featurizer, OneHotEncoder, Scaler, fill_gaps
-from loanrisk.operators.moments import by_feature, moments_of, pool_moments
+from loanrisk.operators.moments import by_feature, column_ranges, moments_of, pool_moments
 from loanrisk.plans.preparation import clean_tables, one_hot_rows
 from loanrisk.schema import JOINED_EXPORTS
 from loanrisk.sources.stored import read_stored
@@ -59,6 +59,22 @@ def test_levels_that_differ_only_in_case_get_columns_of_their_own():
     assert [indicator.column for indicator in encoder.indicators] == ["g_M", "g_m__3", "g_m__2"]
 
 
+def test_vectors_with_a_thousand_levels_stay_in_generated_code(spark, session_settings):
+    session_settings("spark.sql.codegen.fallback", "false")
+    session_settings("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    encoder = OneHotEncoder({"g": [f"{n:04d}" for n in range(1_000)], "h": ["only"]})
+    rows = spark.range(1_002).selectExpr(
+        "double(id) AS x", "if(id < 1001, lpad(id, 4, '0'), null) AS g", "'only' AS h"
+    )
+    vectors = [vector for (vector,) in rows.select(Featurizer(("x",), encoder).vector()).collect()]
+    assert np.array_equal(vectors, np.c_[np.arange(1_002), np.eye(1_002, 999, -1)])
+
+
+def test_ranges_ignore_what_is_not_finite(spark):
+    values = column_of(spark, [math.nan, math.inf, -math.inf, None, 2.0, 1.0])
+    assert column_ranges(values, "x") == [Range(1.0, 2.0)]
+
+
 def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr("loanrisk.operators.features.MAX_LEVELS", 2)
     with pytest.raises(ValueError, match="more than 2 levels"):

@@ -7,12 +7,19 @@ import numpy as np
 import pytest
 
 from loanrisk.book.loan_book import LoanBook
-from loanrisk.book.model_inputs import written_wide_rows
+from loanrisk.book.model_inputs import ModelInputs, written_wide_rows
 from loanrisk.models.forest_pair import ForestPair
-from loanrisk.models.plain_forest import PlainForest, PlainForestModel, saved_nodes
-from loanrisk.models.private_forest import PrivacyLeakWarning
+from loanrisk.models.plain_forest import (
+    MAX_TRAINING_ROWS,
+    PlainForest,
+    PlainForestModel,
+    saved_nodes,
+)
+from loanrisk.models.private_forest import PrivacyLeakWarning, PrivateForest
 from loanrisk.models.stored_forests import StoredForests, tree_leaves, tree_nodes
+from loanrisk.models.trees import MAX_NODES
 from loanrisk.operators.features import Featurizer, OneHotEncoder
+from loanrisk.operators.splitting import draw_per_class
 from loanrisk.plans import training
 from loanrisk.plans.comparison import model_comparison
 from loanrisk.plans.csv_ingest import csv_model_comparison
@@ -82,8 +89,42 @@ def test_a_saved_plain_forest_and_its_nodes_score_like_the_fitted_one(spark, noi
     assert walked == pytest.approx([row.score for row in rows])
 
 
-def test_the_leaf_limit_bounds_the_size_of_the_plain_forest(noisy_rows):
-    assert PlainForest(max_leaves=8).fit(noisy_rows).model.totalNumNodes <= 10 * 15
+def test_without_a_bound_four_separable_positives_among_two_million_rows_are_found(spark):
+    rows = spark.range(2_000_000).selectExpr(
+        "string(id) AS row_id",
+        "array(double(id < 4 OR id % 3 = 1), double(id < 4 OR id % 3 = 2)) AS features",
+        "int(id < 4) AS target_variable",
+    )
+    scored = PlainForest(max_training_rows=None).fit(rows).transform(rows.limit(100))
+    outcomes = scored.groupBy("target_variable", "prediction").count()
+    assert tuples(outcomes) == [(0, 0, 96), (1, 1, 4)]
+
+
+def test_the_bound_draws_each_class_in_proportion_however_the_rows_are_stored(noisy_rows):
+    sizes = dict(noisy_rows.groupBy("target_variable").count().collect())
+
+    def drawn(rows, seed):
+        return tuples(draw_per_class(rows, sizes, 102, seed))
+
+    assert drawn(noisy_rows, 1) == drawn(noisy_rows.repartition(5), 1) != drawn(noisy_rows, 2)
+    labels = [label for _, _, label in drawn(noisy_rows, 1)]
+    assert {label: labels.count(label) for label in sizes} == {
+        label: 1 + size // 15 for label, size in sizes.items()
+    }
+    bounded = PlainForest(max_training_rows=20).fit(noisy_rows)
+    assert bounded.model.totalNumNodes <= 10 * 39 and bounded.transform(noisy_rows).count() == 1_500
+
+
+def test_forests_at_the_default_bound_always_fit_a_stored_table():
+    assert 10 * (2 * MAX_TRAINING_ROWS - 1) + 100 * 63 <= MAX_NODES
+
+
+def test_the_scalers_pass_tells_the_forests_what_their_own_passes_would(spark, awkward_dir):
+    inputs = ModelInputs.split_rows(written_wide_rows(LoanBook.from_tables(spark, awkward_dir)), 1)
+    rows, names = inputs.vectors("train"), inputs.featurizer.names
+    assert inputs.summary.class_sizes == dict(rows.groupBy("target_variable").count().collect())
+    told, scanned = (PrivateForest().domain(rows, names, known) for known in (inputs.summary, None))
+    assert told[0].tolist() == scanned[0].tolist() and told[1] == scanned[1]
 
 
 def test_plain_forest_copes_with_a_single_class_but_not_with_no_rows(noisy_rows):
@@ -249,7 +290,7 @@ def test_refreshed_trees_score_exactly_like_the_fitted_forests(spark, request, t
     featurizer = Featurizer(NUMERIC_FEATURES, OneHotEncoder.fit(wide, CATEGORIES))
     vectors = featurizer.transform(wide).withColumn("features", featurizer.vector())
     fitted = ForestPair.fit(vectors, featurizer, seed=3).transform(vectors)
-    stored = StoredForests.load(read_forest_trees(spark, str(tmp_path))).transform(wide)
+    stored = StoredForests.load(read_forest_trees(spark, data_dir, str(tmp_path))).transform(wide)
     columns = ("row_id", "model", "score")
     assert_same_rows(
         stored.withColumnRenamed("model_name", "model").select(*columns), fitted.select(*columns)
