@@ -23,6 +23,8 @@ from loanrisk.session import collect_at_most
 
 MAX_RELEASED_CELLS = 100_000
 
+_BINS = 16
+
 
 @dataclass(frozen=True)
 class Budget:
@@ -35,6 +37,11 @@ class Budget:
         if not (self.epsilon > 0 and 0 <= self.delta < 1):
             raise ValueError("epsilon must be positive, and delta at least 0 and below 1")
 
+    def per_row_of_two(self) -> Budget:
+        """What a release may spend on each row, if it is to spend this budget on any two."""
+        half = self.epsilon / 2
+        return Budget(half, self.delta / (1 + math.exp(half)))
+
 
 def common_cells(
     rows: DataFrame, histograms: Mapping[str, tuple[Column, Budget]], seed: int
@@ -113,6 +120,29 @@ def noisy_scaler(rows: DataFrame, ranges: Mapping[str, Range], epsilon: float, s
     return Scaler(means, divisors)
 
 
+def noisy_ranking(
+    rows: DataFrame, ranges: Mapping[str, Range], epsilon: float, seed: int
+) -> list[str]:
+    """Columns with ranges of some width, from the one that tells the label best to the worst.
+
+    A column's merit is the number of rows that have the commoner label of their bin. One row moves
+    each merit by at most 1.
+    """
+    if not ranges:
+        return []
+
+    def bin_of(name: str) -> Column:
+        scaled = ranges[name].rescale(name, _BINS)
+        return F.floor(F.least(F.greatest(scaled, F.lit(0)), F.lit(_BINS)))
+
+    cells = rows.select(LABEL, rows_of({"name": name, "bin": bin_of(name)} for name in ranges))
+    commoner = F.greatest(*(F.count_if(F.col(LABEL) == label) for label in (0, 1)))
+    per_bin = cells.groupBy("name", "bin").agg(commoner.alias("rows"))
+    terms = {f"merit of {name}": F.when(F.col("name") == name, F.col("rows")) for name in ranges}
+    merits = noisy_sums(per_bin, terms, len(ranges), epsilon, seed)
+    return sorted(ranges, key=lambda name: -merits[f"merit of {name}"])
+
+
 def noisy_accuracy(scored: DataFrame, epsilon: float, seed: int) -> tuple[float, float]:
     """The accuracy of 0/1 predictions, and the larger class's share of the rows.
 

@@ -2,11 +2,13 @@
 
 The ordinary comparison adds noise only to the leaves, and only for one joined row. Here each person
 contributes a single row, and the delay range, the levels, the feature ranges, the scaling, the
-leaves and the reported accuracy each spend a share of the same budget.
+choice of features, the leaves and the reported accuracy each spend a share of the same budget.
 
-The protected unit is a linked person together with their loan, its payments and their deposits.
-Which person is linked to which loan is taken as given. Ranges and levels that fewer than some
-hundred people share stay hidden, so the job needs several thousand people to be of use.
+The protected unit is a person with all their relations, deposits and attributes. The ordinary link
+lets one busy guarantor shift hundreds of pairs. Here each person claims only their first loan, so
+removing one takes away their row and lets in at most the next claimant's. All noise is calibrated
+to those two rows. Ranges and levels that fewer than some hundred people share stay hidden, so the
+job needs some twenty thousand people to be of use.
 """
 
 from __future__ import annotations
@@ -19,20 +21,23 @@ from pyspark.sql import functions as F
 
 from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
 from loanrisk.book.model_inputs import with_vectors
-from loanrisk.functions.draws import DEFAULT_SEED, random_long, random_uniform
+from loanrisk.functions.draws import random_long, random_uniform, secret_seed
 from loanrisk.functions.numbers import Range, double
 from loanrisk.functions.reshape import constant_rows
 from loanrisk.models.private_forest import BINARY_CLASSES, PrivateForest, PrivateForestModel
 from loanrisk.operators.dedup import keep_first
 from loanrisk.operators.features import Featurizer, OneHotEncoder, fill_gaps
+from loanrisk.operators.linking import two_pass_link
 from loanrisk.operators.private_statistics import (
     Budget,
     MagnitudeBins,
     common_cells,
     noisy_accuracy,
+    noisy_ranking,
     noisy_scaler,
 )
 from loanrisk.schema import (
+    ACCOUNT_KEY,
     ACCOUNTS,
     CATEGORIES,
     CATEGORY_DEFAULTS,
@@ -44,6 +49,7 @@ from loanrisk.schema import (
     PERSON_KEY,
     PERSONS,
     PRIVATE,
+    RELATIONS,
     ROW_ID,
     ROW_ORD,
     TEST_SHARE,
@@ -58,14 +64,20 @@ TOTAL_DELTA = 1e-7
 
 # How epsilon is shared among the steps. Delta is shared equally among the histograms.
 EPSILON_SHARES = {
-    "delay_range": 0.15,
-    "levels": 0.10,
-    "feature_range": 0.30,
-    "scaling": 0.10,
-    "leaves": 0.30,
+    "delay_range": 0.20,
+    "levels": 0.05,
+    "feature_range": 0.35,
+    "scaling": 0.05,
+    "feature_choice": 0.10,
+    "leaves": 0.20,
     "accuracy": 0.05,
 }
 
+# Random splits on all features would hardly ever single out the rare class, and every further tree
+# thins out the others' rows. So a few trees split on the few most telling features.
+TREE_COUNT = 15
+SPLIT_FEATURES = 2
+
 # The columns that each histogram step looks at.
 _HISTOGRAMS = {"delay_range": (DELAY,), "levels": CATEGORIES, "feature_range": NUMERIC_FEATURES}
 
@@ -76,6 +88,12 @@ _FEATURE_BINS = MagnitudeBins(per_doubling=1)
 _UNKNOWN_RANGE = Range(0.0, 1.0)
 
 
+def claimed_link(relations: DataFrame) -> DataFrame:
+    """Each person's first complete relation, and of those each account's first."""
+    complete = relations.dropna(subset=[PERSON_KEY, ACCOUNT_KEY])
+    return two_pass_link(complete, first=PERSON_KEY, second=ACCOUNT_KEY)
+
+
 def one_row_per_person(book: LoanBook, seed: int) -> DataFrame:
     """One of each linked person's wide rows, with equal chances, and with the delay still in days.
 
@@ -117,7 +135,8 @@ class PrivateRelease:
 
     @classmethod
     def fit(cls, persons: DataFrame, whole: Budget, seed: int) -> PrivateRelease:
-        budgets = share_budget(whole)
+        per_person = share_budget(whole)
+        budgets = {release: budget.per_row_of_two() for release, budget in per_person.items()}
         # Each person's side is drawn on its own. Exact quotas would tie it to other people's data.
         is_test = random_uniform(seed, "side", ROW_ID) < TEST_SHARE
         train, test = persons.where(~is_test), persons.where(is_test)
@@ -127,25 +146,32 @@ class PrivateRelease:
         scaler = noisy_scaler(train, feature_ranges, budgets["scaling", "all"].epsilon, seed)
         featurizer = Featurizer(NUMERIC_FEATURES, encoder, scaler)
 
+        label = delinquency_label(scaled_delay(ranges[DELAY]))
+        train, test = train.withColumn(LABEL, label), test.withColumn(LABEL, label)
+
         def vectors(rows: DataFrame) -> DataFrame:
-            labelled = rows.withColumn(LABEL, delinquency_label(scaled_delay(ranges[DELAY])))
-            return with_vectors(featurizer.transform(labelled), featurizer)
+            return with_vectors(featurizer.transform(rows), featurizer)
 
         scaled_ranges = dict.fromkeys(featurizer.names, (0.0, 1.0))
         for name, found in feature_ranges.items():
             mean, divisor = scaler.means[name], scaler.divisors[name]
             scaled_ranges[name] = ((found.low - mean) / divisor, (found.high - mean) / divisor)
+        with_width = {name: r for name, r in feature_ranges.items() if r.low < r.high}
+        choice_epsilon = budgets["feature_choice", "all"].epsilon
+        ranking = noisy_ranking(train, with_width, choice_epsilon, seed)
         model = PrivateForest(
+            tree_count=TREE_COUNT,
             epsilon=budgets["leaves", "all"].epsilon,
             ranges=scaled_ranges,
             classes=BINARY_CLASSES,
+            split_features=ranking[:SPLIT_FEATURES],
             seed=seed,
         ).fit(vectors(train), featurizer.names)
 
         quality = noisy_accuracy(
             model.transform(vectors(test)), budgets["accuracy", "all"].epsilon, seed
         )
-        return cls(budgets, ranges, featurizer, model, *quality)
+        return cls(per_person, ranges, featurizer, model, *quality)
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         """One row per release: its cost and, where it fits a row, what was released."""
@@ -194,14 +220,16 @@ def fully_private_training(
     output: str | None = None,
     epsilon: float = TOTAL_EPSILON,
     delta: float = TOTAL_DELTA,
-    seed: int = DEFAULT_SEED,
+    seed: int | None = None,
 ) -> DataFrame:
     """Fit and save a forest and its preprocessing under one (epsilon, delta) per person.
 
-    Returns the ledger of releases, whose ``epsilon`` and ``delta`` add up to that budget. The
-    guarantee needs a secret seed.
+    Returns the ledger of releases, whose ``epsilon`` and ``delta`` add up to that budget. The noise
+    comes from a fresh secret seed. Passing a ``seed`` that others may know voids the guarantee.
     """
+    seed = secret_seed() if seed is None else seed
     book = LoanBook.from_tables(spark, data_dir)
+    book = book.with_link(claimed_link(book[RELATIONS]))
     persons = materialize(one_row_per_person(book, seed), "persons")
     release = PrivateRelease.fit(persons, Budget(epsilon, delta), seed)
     with StoredOutput(spark, output_folder(spark, output), "private_release").publish() as folder:

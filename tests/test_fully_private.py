@@ -20,11 +20,16 @@ from loanrisk.operators.private_statistics import (
     noisy_scaler,
     noisy_sums,
 )
-from loanrisk.plans.fully_private import PrivateRelease, fully_private_training, one_row_per_person
+from loanrisk.plans.fully_private import (
+    PrivateRelease,
+    claimed_link,
+    fully_private_training,
+    one_row_per_person,
+)
 from loanrisk.plans.preparation_sql import WIDE_TABLE
-from loanrisk.schema import CATEGORIES, NUMERIC_FEATURES
+from loanrisk.schema import CATEGORIES, NUMERIC_FEATURES, RELATIONS
 from loanrisk.sources.stored import StoredOutput
-from tests.helpers import run_sql, within_five_deviations
+from tests.helpers import run_sql, tuples, within_five_deviations
 
 
 def test_laplace_noise_has_the_right_tails(spark):
@@ -96,6 +101,45 @@ def test_it_learns_from_many_people_and_shows_no_trace_of_unusual_ones(spark):
     assert release.accuracy > 0.95 > 0.55 > release.majority_share
 
 
+def test_removing_a_busy_person_changes_at_most_two_rows(spark, medium_dir):
+    book = LoanBook.from_tables(spark, medium_dir)
+    relations = book[RELATIONS].dropna()
+
+    def rows_from(some):
+        return set(one_row_per_person(book.with_link(claimed_link(some)), seed=1).collect())
+
+    everyone = rows_from(relations)
+    for person, _ in relations.groupBy("person_key").count().sort(F.desc("count")).take(2):
+        assert len(everyone ^ rows_from(relations.where(F.col("person_key") != person))) <= 2
+
+
+def test_only_the_next_claimant_gains_when_a_person_goes(spark):
+    rows = [(1, 10, 1), (1, 11, 2), (2, 10, 3), (2, 11, 4), (3, 10, 5), (4, 11, 6)]
+    relations = spark.createDataFrame(rows, "person_key int, account_key int, row_ord int")
+    assert tuples(claimed_link(relations)) == [(1, 10, 1), (4, 11, 6)]
+    assert tuples(claimed_link(relations.where("person_key != 1"))) == [(2, 10, 3), (4, 11, 6)]
+
+
+def test_two_rows_together_spend_the_persons_budget():
+    row = Budget(2.0, 1e-6).per_row_of_two()
+    assert (2 * row.epsilon, row.delta * (1 + math.exp(row.epsilon))) == pytest.approx((2.0, 1e-6))
+
+
+def test_default_runs_differ_because_their_seed_is_secret(spark, medium_dir):
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", PrivacyLeakWarning)
+        first, second = (tuples(fully_private_training(spark, medium_dir)) for _ in range(2))
+    assert first != second
+
+
+def test_it_beats_the_majority_and_splits_only_ranges_with_width(spark, large_dir, tmp_path):
+    ledger = fully_private_training(spark, large_dir, str(tmp_path), seed=1).toPandas()
+    assert ledger.accuracy.max() > ledger.majority_share.max() + 0.02
+    folder = StoredOutput(spark, str(tmp_path), "private_release").folder()
+    used = set(spark.read.parquet(f"{folder}/private").toPandas().feature.dropna())
+    assert used <= set(ledger.subject[ledger.min_value < ledger.max_value])
+
+
 def test_too_few_people_for_a_delay_range_is_pointed_out(spark, awkward_dir):
     with pytest.warns(UserWarning, match="too few people"):
         fully_private_training(spark, awkward_dir, seed=1)
@@ -109,8 +153,8 @@ def test_the_ledger_spends_exactly_the_budget_and_nothing_leaks(spark, request,
         warnings.simplefilter("error", PrivacyLeakWarning)
         ledger = fully_private_training(spark, data_dir, str(tmp_path), 2.0, 1e-6, 1).toPandas()
     assert (ledger.epsilon.sum(), ledger.delta.sum()) == pytest.approx((2.0, 1e-6))
-    steps = {"delay_range", "levels", "feature_range", "scaling", "leaves", "accuracy"}
-    assert set(ledger.step) == steps
+    preparation = {"delay_range", "levels", "feature_range", "scaling", "feature_choice"}
+    assert set(ledger.step) == {*preparation, "leaves", "accuracy"}
     assert ledger.accuracy.dropna().between(0, 1).tolist() == [True]
     saved = Featurizer.load(spark, StoredOutput(spark, str(tmp_path), "private_release").folder())
     assert all(divisor > 0 for divisor in saved.scaler.divisors.values())
