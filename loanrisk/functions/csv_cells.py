@@ -42,6 +42,12 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def has_open_quote(text: Column) -> Column:
+    """Whether the text has an odd number of quotes, so that it opens or closes a quoted cell."""
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return quotes % 2 == 1
+
+
 def unquote(cell: Column) -> Column:
     """The text of a cell, without enclosing quotes and with doubled inner quotes undone."""
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -3,11 +3,14 @@
 Those that take ``csv_dir`` read a folder of CSV files: the five exports themselves, or one
 subfolder of them per delivery. Those that take ``data_dir`` do the same for deliveries archived in
 the table ``csv_lines``, which they first restore to files.
+
+Every line is a record, and one with unbalanced quotes is rejected, unless ``multiline`` is set.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.book.wide_rows import wide_rows
 from loanrisk.functions.draws import DEFAULT_SEED
+from loanrisk.models.plain_forest import MAX_TRAINING_ROWS
 from loanrisk.plans.comparison import compare_models
 from loanrisk.schema import (
     ACCOUNT_KEY,
@@ -44,6 +48,25 @@ from loanrisk.sources.stored import store
 from loanrisk.sources.tables import read_csv_lines
 from loanrisk.sources.workspace import materialize, output_folder, scratch_folder
 
+# The columns of free text that an export may have beyond the needed ones.
+FREE_TEXTS = ("remark", "memo")
+
+
+def load_csv_folder(
+    spark: SparkSession, csv_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
+    """Store the five exports as typed tables, with their free texts, and a quarantine.
+
+    Returns every record: its values if it was accepted, and else only the ``reason``.
+    """
+    output = output_folder(spark, output)
+    exports = [replace(export, optional_texts=FREE_TEXTS) for export in EXPORTS]
+    typed = load_exports(spark, csv_dir, exports, multiline)
+    tables = {QUARANTINE: typed.rejected(), **{e.name: typed.accepted(e) for e in exports}}
+    stored = in_parallel(spark, *(partial(store, tables[name], output, name) for name in tables))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
+    return stacked.select(*RECORD, "reason", PERSON_KEY, ACCOUNT_KEY, *WIDE_VALUES, *FREE_TEXTS)
+
 
 def check_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
     """Store every record that cannot be loaded in a quarantine, with the reason."""
@@ -58,13 +81,15 @@ def describe_csv_folder(spark: SparkSession, csv_dir: str) -> DataFrame:
         return materialize(infer_column_types(csv_files), "column-types")
 
 
-def link_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
+def link_csv_folder(
+    spark: SparkSession, csv_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Store typed accounts, deposits, payments and persons, cut down to linked records.
 
     Returns where each stored record came from, and both of its keys.
     """
     output = output_folder(spark, output)
-    book = LoanBook.from_csv(spark, csv_dir, output)
+    book = LoanBook.from_csv(spark, csv_dir, output, multiline)
     identity = (*RECORD, PERSON_KEY, ACCOUNT_KEY)
     writes = (
         partial(store, book.linked(e).select(*identity, *e.values), output, f"linked_{e.name}")
@@ -74,19 +99,27 @@ def link_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None
     return reduce(DataFrame.unionByName, (table.select(*identity) for table in tables))
 
 
-def widen_csv_folder(spark: SparkSession, csv_dir: str, output: str | None = None) -> DataFrame:
+def widen_csv_folder(
+    spark: SparkSession, csv_dir: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Turn the five exports into one stored wide table without gaps."""
     output = output_folder(spark, output)
-    wide = wide_rows(LoanBook.from_csv(spark, csv_dir, output))
+    wide = wide_rows(LoanBook.from_csv(spark, csv_dir, output, multiline))
     return store(wide.select(ACCOUNT_KEY, *WIDE_VALUES), output, "wide_table")
 
 
 def compare_csv_folder(
-    spark: SparkSession, csv_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    csv_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
+    multiline: bool = False,
 ) -> DataFrame:
     """The whole job, from the five exports to the accuracies of the plain and private forest."""
     output = output_folder(spark, output)
-    return compare_models(LoanBook.from_csv(spark, csv_dir, output), output, seed)
+    book = LoanBook.from_csv(spark, csv_dir, output, multiline)
+    return compare_models(book, output, seed, max_training_rows)
 
 
 def _restored(
@@ -133,7 +166,11 @@ def csv_wide_table(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def csv_model_comparison(
-    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    seed: int = DEFAULT_SEED,
+    max_training_rows: int | None = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Compare the plain and the private forest on the archived exports."""
-    return compare_csv_folder(spark, _restored(spark, data_dir), output, seed)
+    return compare_csv_folder(spark, _restored(spark, data_dir), output, seed, max_training_rows)

@@ -32,6 +32,7 @@ records AS (
 ),
 checked AS MATERIALIZED (
     SELECT *, CASE WHEN NOT list_has_all(header, needed) THEN 'missing_column'
+                   WHEN len(string_split(line_text, '"')) % 2 = 0 THEN 'unbalanced_quotes'
                    WHEN len(cells) > len(header) THEN 'too_many_cells'
                    WHEN list_bool_or([
                        text IS NOT NULL AND NOT {_IS_DECIMAL.format("text")}

@@ -11,10 +11,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.functions.csv_cells import decimal_value, integer_value, present, split_cells, unquote
+from loanrisk.functions.csv_cells import (
+    decimal_value,
+    has_open_quote,
+    integer_value,
+    present,
+    split_cells,
+    unquote,
+)
 from loanrisk.schema import ROW_ORD, Export, file_names
 from loanrisk.session import collect_at_most
 from loanrisk.sources.csv_files import CsvFiles, open_csv_files
+from loanrisk.sources.csv_multiline import MultilineFiles, open_multiline_files
 from loanrisk.sources.workspace import materialize
 
 RECORD = ("folder", "file_name", "record_no")
@@ -34,30 +42,36 @@ class TypedRecords:
     records: DataFrame
 
     def accepted(self, export: Export) -> DataFrame:
-        wanted = (F.col("file_name") == export.file_name) & F.col("reason").isNull()
+        wanted = (F.col("file_name") == export.file_name) & ~F.col("is_rejected")
         return self.records.where(wanted).select(*RECORD, ROW_ORD, *export.columns)
 
     def rejected(self) -> DataFrame:
-        return self.records.where(F.isnotnull("reason")).select(*RECORD, "reason", "line_text")
+        return self.records.where("is_rejected").select(*RECORD, "reason", "line_text")
 
 
-def load_exports(spark: SparkSession, csv_dir: str, exports: Sequence[Export]) -> TypedRecords:
+def load_exports(
+    spark: SparkSession, csv_dir: str, exports: Sequence[Export], multiline: bool = False
+) -> TypedRecords:
     """Parse the exports' files below a folder, once, into a table that later steps can reread.
 
-    An export that no delivery contains counts as empty, with a warning.
+    The table is partitioned, so a step scans only its own export's accepted or rejected records.
+    ``multiline`` lets quoted cells span lines, at the price of a shuffle of the text. An export
+    that no delivery contains counts as empty, with a warning.
     """
-    with open_csv_files(spark, csv_dir, file_names(exports)) as csv_files:
+    open_files = open_multiline_files if multiline else open_csv_files
+    with open_files(spark, csv_dir, file_names(exports)) as csv_files:
         for name in csv_files.lacking(file_names(exports)):
             warnings.warn(f"found no {name} with a header in {csv_dir}", stacklevel=2)
-        return TypedRecords(materialize(type_records(csv_files, exports), "csv-records"))
+        typed = type_records(csv_files, exports)
+        return TypedRecords(materialize(typed, "csv-records", ("file_name", "is_rejected")))
 
 
-def type_records(csv_files: CsvFiles, exports: Sequence[Export]) -> DataFrame:
+def type_records(csv_files: CsvFiles | MultilineFiles, exports: Sequence[Export]) -> DataFrame:
     """One row per record of the exports' files, with a typed column for each declared column.
 
     ``reason`` is the first that applies of ``missing_column`` (the header lacks a needed name),
-    ``too_many_cells`` and ``bad_number``. Only rejected records keep their ``line_text``. Absent
-    trailing cells and missing tokens are null and reject nothing.
+    ``unbalanced_quotes``, ``too_many_cells`` and ``bad_number``. Only rejected records keep their
+    ``line_text``. Absent trailing cells and missing tokens are null and reject nothing.
     """
     per_file = {
         "needed_at": _positions(exports, lambda export: export.needed),
@@ -74,6 +88,7 @@ def type_records(csv_files: CsvFiles, exports: Sequence[Export]) -> DataFrame:
     )
     reason = (
         F.when(F.array_min("needed_at") < 0, "missing_column")
+        .when(has_open_quote(F.col("line_text")), "unbalanced_quotes")
         .when(F.size("cells") > F.col("header_cells"), "too_many_cells")
         .when(F.array_contains("numbers", _GARBLED), "bad_number")
     )
@@ -81,6 +96,7 @@ def type_records(csv_files: CsvFiles, exports: Sequence[Export]) -> DataFrame:
         *RECORD,
         ROW_ORD,
         "reason",
+        F.isnotnull("reason").alias("is_rejected"),
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
         *_named("texts", exports, _text_columns),
         *_named("numbers", exports, lambda export: export.numbers),

@@ -7,19 +7,19 @@ each block its header and its first record number. A second pass numbers the lin
 file has to fit one task, and the lines themselves are not shuffled.
 
 A file is either a plain ``<folder>/<name>.csv``, or a folder of that name whose ``part-*.txt``
-files hold its lines in order. A quoted cell cannot span lines.
+files hold its lines in order. Here every line is a record; ``csv_multiline`` lets cells span lines.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -30,41 +30,58 @@ from loanrisk.session import cached, default_setting
 from loanrisk.sources import files
 from loanrisk.sources.line_archive import original_names, percent_decode
 
-# The block index has one row per block of up to 128 MB. Beyond this size it is joined by a shuffle.
+# Beyond this size a part of the index is joined by a shuffle. At some 80 bytes for each block of
+# 128 MB, that takes 400 TB of text.
 MAX_BROADCAST_INDEX_BYTES = 256 * 2**20
+BLOCK = ["path", "block_start"]
 
 _FILE_PATTERN = "{*.csv,part-*.txt}"
-_BLOCK = ["path", "block_start"]
+_INDEX_ROW_BYTES = 64
 
 
-def text_lines(
+def raw_lines(
     reader: DataFrameReader | DataStreamReader, root: str, wanted: Sequence[str] = ()
 ) -> DataFrame:
-    """The lines below a folder that are not blank, each with the block it was read from.
+    """All that lies between the line feeds of the files below a folder, with its block.
 
     If some file names are ``wanted``, files whose path holds none of them are not even opened.
     """
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     text = reader.text(root, lineSep="\n", pathGlobFilter=_FILE_PATTERN, recursiveFileLookup=True)
     lines = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        line.alias("line_text"),
+        F.col("value").alias("line_text"),
     )
     # Paths are escaped, so a name can be looked for in them only if it needs no escaping.
     if wanted and all(re.fullmatch(r"[\w.-]+", name, re.ASCII) for name in wanted):
         lines = lines.where(reduce(or_, (F.col("path").contains(name) for name in wanted)))
+    return lines
+
+
+def text_lines(
+    reader: DataFrameReader | DataStreamReader, root: str, wanted: Sequence[str] = ()
+) -> DataFrame:
+    """The ``raw_lines`` that are not blank, without their line ends."""
+    lines = raw_lines(reader, root, wanted).withColumn("line_text", unended(F.col("line_text")))
     return lines.where(F.ltrim("line_text") != "")
 
 
+def unended(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(rows) if size <= MAX_BROADCAST_INDEX_BYTES else rows
+
+
 @dataclass(frozen=True)
 class CsvFiles:
-    """Open CSV files: their lines, and an index with one row per block."""
+    """Open CSV files: their lines, an index with one row per block, and the sizes of its parts."""
 
     lines: DataFrame
     blocks: DataFrame
-    small_index: bool
+    offset_bytes: int
+    layout_bytes: int
 
     def lacking(self, file_names: Sequence[str]) -> list[str]:
         """Those of the names under which there is no file, or none that has a header."""
@@ -77,16 +94,24 @@ class CsvFiles:
 
         ``record_no`` is 0 for a header and counts its file's records from 1. ``row_ord`` orders
         the lines of all files of one name, folder by folder. ``per_file`` adds columns computed
-        from ``file_name`` and ``header``; they are evaluated once per block, not once per line.
+        from ``file_name`` and ``header``; they are evaluated once per layout, not once per line.
+
+        A block's entry only names its layout, which is a file name and a header. Those are far
+        longer than the entry and far fewer than the blocks, and are joined separately.
         """
-        blocks = self.blocks.withColumns(dict(per_file or {}))
-        index = F.broadcast(blocks) if self.small_index else blocks
+        key = F.xxhash64(*BLOCK).alias("block_key")
+        counts = ("line_count", "first_position", "lines_before_in_file", "lines_before_in_export")
+        offsets = self.blocks.select(key, "folder", "layout", *counts)
+        layouts = self.blocks.select("layout", "file_name", "header").distinct()
+        layouts = layouts.withColumns(dict(per_file or {}))
         in_block = F.col("position") - F.col("first_position")
         checked = F.when(in_block.between(0, F.col("line_count") - 1), in_block).otherwise(
             F.raise_error(F.concat(F.col("path"), F.lit(" changed while it was being read")))
         )
         return (
-            self.lines.join(index, _BLOCK, "left")
+            self.lines.select("*", key)
+            .join(broadcast_if_within(offsets, self.offset_bytes), "block_key", "left")
+            .join(broadcast_if_within(layouts, self.layout_bytes), "layout", "left")
             .withColumn("in_block", checked)
             .select(
                 "folder",
@@ -105,12 +130,14 @@ def open_csv_files(
     spark: SparkSession, root: str, wanted: Sequence[str] = ()
 ) -> Iterator[CsvFiles]:
     """Open the files below a folder. Whatever is derived must be computed inside the block."""
-    # Spark sizes blocks by the number of live cores. Pinning it makes both passes cut the files
-    # alike even if executors come or go between them.
+    with steady_blocks(spark), index_lines(text_lines(spark.read, root, wanted), root) as opened:
+        yield opened
+
+
+def steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Make several passes cut files alike, although Spark sizes blocks by the live cores."""
     cores = str(spark.sparkContext.defaultParallelism)
-    with default_setting(spark, "spark.sql.files.minPartitionNum", cores):
-        with index_lines(text_lines(spark.read, root, wanted), root) as opened:
-            yield opened
+    return default_setting(spark, "spark.sql.files.minPartitionNum", cores)
 
 
 @contextmanager
@@ -118,22 +145,31 @@ def index_lines(lines: DataFrame, root: str) -> Iterator[CsvFiles]:
     """Index the ``text_lines`` of whole files, such as one batch of a stream."""
     lines = lines.withColumn("position", F.monotonically_increasing_id())
     with cached(_block_index(lines, files.depth(lines.sparkSession, root))) as blocks:
-        size = blocks.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        yield CsvFiles(lines, blocks, small_index=size <= MAX_BROADCAST_INDEX_BYTES)
+        # What is computed from a header has no more entries than the header.
+        header_bytes = F.octet_length(F.to_json("header")) + _INDEX_ROW_BYTES * F.size("header")
+        per_layout = blocks.groupBy("layout").agg(
+            F.sum(F.octet_length("folder") + _INDEX_ROW_BYTES).alias("offset_bytes"),
+            F.max(header_bytes).alias("layout_bytes"),
+        )
+        sizes = per_layout.agg(total("offset_bytes"), total("layout_bytes")).first()
+        yield CsvFiles(lines, blocks, *sizes)
+
+
+def in_file_order() -> WindowSpec:
+    """The blocks of one file. Part numbers outgrow their padding, so a longer name is later."""
+    return Window.partitionBy("file_name", "folder").orderBy(F.length("path"), *BLOCK)
 
 
 def _block_index(lines: DataFrame, root_depth: int) -> DataFrame:
-    blocks = lines.groupBy(_BLOCK).agg(
+    blocks = lines.groupBy(BLOCK).agg(
         F.count("*").alias("line_count"),
         F.min("position").alias("first_position"),
         F.min_by("line_text", "position").alias("first_line"),
     )
-    # Part numbers outgrow their zero padding, so a longer name is a later part.
-    in_export = Window.partitionBy("file_name").orderBy("folder", F.length("path"), *_BLOCK)
-    in_file = Window.partitionBy("file_name", "folder").orderBy(F.length("path"), *_BLOCK)
-    count = F.col("line_count")
-    return _with_file_names(blocks, root_depth).select(
-        *_BLOCK,
+    in_export = Window.partitionBy("file_name").orderBy("folder", F.length("path"), *BLOCK)
+    in_file, count = in_file_order(), F.col("line_count")
+    return with_file_names(blocks, root_depth).select(
+        *BLOCK,
         "folder",
         "file_name",
         "line_count",
@@ -141,10 +177,16 @@ def _block_index(lines: DataFrame, root_depth: int) -> DataFrame:
         (F.sum(count).over(in_file) - count).alias("lines_before_in_file"),
         (F.sum(count).over(in_export) - count).alias("lines_before_in_export"),
         F.first("first_line").over(in_file).alias("header"),
-    ).withColumn("header", F.transform(split_cells(F.col("header")), unquote))
+    ).withColumns(
+        {"layout": F.xxhash64("file_name", "header"), "header": header_names(F.col("header"))}
+    )
+
+
+def header_names(line: Column) -> Column:
+    return F.transform(split_cells(line), unquote)
 
 
-def _with_file_names(blocks: DataFrame, root_depth: int) -> DataFrame:
+def with_file_names(blocks: DataFrame, root_depth: int) -> DataFrame:
     """Derive ``folder``, relative to the root, and ``file_name`` from each block's URI."""
     absolute = F.split(F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?/", ""), "/")
     names = F.col("names")

@@ -6,8 +6,10 @@ loss of executors, and each reader scans only the columns that it needs.
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +18,7 @@ from loanrisk.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _setup = threading.Lock()
 
 
@@ -42,7 +45,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job stores its results: the caller's folder, or a new one in the shared folder."""
-    return output or OwnFolder(spark, shared_folder(spark), "loanrisk-output").path
+    if not output:
+        output = OwnFolder(spark, shared_folder(spark), "loanrisk-output").path
+        _log.warning("no output folder was given, so the results go to %s", output)
+    return output
 
 
 @cache
@@ -65,9 +71,9 @@ def release_scratch(spark: SparkSession) -> None:
     _scratch_root(spark, shared_folder(spark)).remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage, by writing them and reading them back."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -15,11 +16,17 @@ from loanrisk.functions.csv_cells import (
     split_cells,
     unquote,
 )
-from loanrisk.plans.csv_ingest import check_csv_folder, csv_inferred_persons, describe_csv_folder
-from loanrisk.schema import DEPOSITS, RELATIONS
+from loanrisk.plans.csv_ingest import (
+    check_csv_folder,
+    csv_inferred_persons,
+    describe_csv_folder,
+    load_csv_folder,
+)
+from loanrisk.schema import DEPOSITS, PERSONS, RELATIONS
 from loanrisk.sources.csv_exports import load_exports, read_inferred
 from loanrisk.sources.csv_files import open_csv_files
 from loanrisk.sources.line_archive import restore_files
+from loanrisk.sources.stored import read_stored
 from tests.helpers import run_sql, tuples
 
 HEADER = "person_key,accounting_balance,available_balance"
@@ -96,6 +103,46 @@ def test_a_record_is_rejected_for_the_first_reason_that_applies(spark, tmp_path)
     ]
 
 
+def test_a_cell_that_spans_lines_invents_no_person(spark, tmp_path):
+    lines = ("person_key,remark,marital_status,gender", 'P1,"line one', 'line two",married,F', "P2")
+    write(tmp_path, PERSONS.file_name, *lines)
+    by_line, whole = (load_exports(spark, str(tmp_path), [PERSONS], m) for m in (False, True))
+    assert tuples(by_line.accepted(PERSONS).select("person_key")) == [("P2",)]
+    assert tuples(by_line.rejected().select("reason")) == [("unbalanced_quotes",)] * 2
+    assert tuples(whole.accepted(PERSONS).select("record_no", *PERSONS.needed)) == [
+        (1, "P1", "married", "F"),
+        (2, "P2", None, None),
+    ]
+
+
+def test_multiline_records_survive_however_their_file_is_cut(spark, tmp_path, session_settings):
+    rng, text = random.Random(1), io.StringIO()
+    remarks = ["x" + "".join(rng.choices('a,"\n\n\r ', k=rng.randrange(40))) for _ in range(2_000)]
+    remarks[700] = 'P9,"looks like",a,record\n' * 1_000
+    header = ("person_key", "remark", "marital_status", "gender")
+    records = [(n, remark, "", "F") for n, remark in enumerate(remarks, 1)]
+    csv.writer(text).writerows([header, *records])
+    write(tmp_path, f"in/a/{PERSONS.file_name}", "", text.getvalue(), " ", 'P0,"never closed', "P0")
+    write(tmp_path, f"in/b/{PERSONS.file_name}", "gender,person_key,marital_status", 'M,"B\n1",')
+    session_settings("spark.sql.files.maxPartitionBytes", 5_000)
+
+    loaded = load_csv_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"), multiline=True)
+    found = loaded.sort("folder", "record_no").select("record_no", "reason", "person_key", "remark")
+    assert found.collect() == [
+        *((n, None, str(n), remark) for n, remark in enumerate(remarks, 1)),
+        (2_001, "unbalanced_quotes", None, None),
+        (1, None, "B\n1", None),
+    ]
+    assert read_stored(spark, str(tmp_path / "out"), "persons").count() == 2_001
+
+
+def test_a_stray_quote_that_would_swallow_a_long_file_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loanrisk.sources.csv_multiline.MAX_RECORD_BYTES", 100)
+    write(tmp_path, DEPOSITS.file_name, HEADER, 'p,"1,2', *["q,1,2"] * 50)
+    with pytest.raises(ValueError, match="record 1 of .* opens a quote"):
+        load_exports(spark, str(tmp_path), [DEPOSITS], multiline=True)
+
+
 def test_one_odd_cell_decides_a_columns_type(spark, tmp_path):
     write(tmp_path, "a/t.csv", "whole,gap,point,word", "1,1,1,1", "x,x,x,x,x")
     write(tmp_path, "b/t.csv", "word,point,whole,gap", 'one,1.5," -2"')
