@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.operators.dedup import keep_last
-from loanrisk.sources.stored import StoredTable
+from loanrisk.sources.stored import BucketedTable
 
-# After this many merges the changes are folded into a new base.
+# After this many merges into a bucket, its changes are folded into a new base.
 MAX_CHANGE_PARTS = 8
 
 
 class KeyedTable:
-    """A base with one row per key, followed by batches of changes. The highest ``order`` wins.
+    """Per bucket, a base with one row per key and then batches of changes. The highest order wins.
 
     A merge writes only its own batch, so its cost does not depend on the size of the table. Because
     the order is in the rows, a late or replayed batch cannot overwrite newer state. For the same
-    reason a removal has to be a row too. Null is a key like any other.
+    reason a removal has to be a row too. Null is a key like any other. All rows of a key must fall
+    into one bucket.
     """
 
-    def __init__(self, stored: StoredTable, key: str, order: Column):
+    def __init__(self, stored: BucketedTable, key: str, order: Column):
         self.stored = stored
         self._key = key
         self._order = order
@@ -33,31 +34,34 @@ class KeyedTable:
         self.stored.write(rows, **notes)
 
     def merge(self, changes: DataFrame, **notes: Any) -> None:
-        latest = self.stored.latest()
-        if latest is not None and len(latest.parts) > MAX_CHANGE_PARTS:
-            self.replace(self.read(pending=changes), **notes)
-        else:
-            self.stored.append(self._winners(changes), **notes)
+        by_bucket = self.stored.parts_by_bucket()
+        full = {bucket for bucket, parts in by_bucket.items() if len(parts) > MAX_CHANGE_PARTS}
+        if full:
+            changes = self.stored.read_buckets(full).unionByName(changes)
+        self.stored.write(self._winners(changes), keep=self.stored.parts_outside(full), **notes)
 
-    def read(self, pending: DataFrame | None = None) -> DataFrame:
-        """The current rows, or what they would be after merging ``pending``.
+    def read(
+        self, buckets: Collection[int] | None = None, pending: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of some or all buckets, or what they would be after merging ``pending``.
 
         Only the keys that changed are compared; the rest of the base passes straight through.
         """
-        commit = self.stored.current()
-        base = self.stored.read_parts(commit, commit.parts[:1])
-        changes = [self.stored.read_parts(commit, commit.parts[1:])] if commit.parts[1:] else []
-        if pending is not None:
-            changes.append(self._winners(pending))
-        if not changes:
+        by_bucket = self.stored.parts_by_bucket(buckets).values()
+        base = self.stored.read_parts([parts[0] for parts in by_bucket])
+        later = [part for parts in by_bucket for part in parts[1:]]
+        if not later and pending is None:
             return base
-        changed = reduce(DataFrame.unionByName, changes)
+        changed = self.stored.read_parts(later)
+        if pending is not None:
+            changed = changed.unionByName(self._winners(pending))
         contested = self._by_keys_of(base, changed, "left_semi").unionByName(changed)
         return self._by_keys_of(base, changed, "left_anti").unionByName(self._winners(contested))
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The current rows of a batch's keys. For a small batch the table is not shuffled."""
-        return self._winners(self._by_keys_of(self.stored.read(), batch, "left_semi"))
+        """The current rows of a batch's keys. Only the batch's buckets are read."""
+        nearby = self.stored.read_buckets(self.stored.buckets_of(batch))
+        return self._winners(self._by_keys_of(nearby, batch, "left_semi"))
 
     def _by_keys_of(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
         keys = other.select(F.col(self._key).alias("wanted_key"))

@@ -12,8 +12,9 @@ from loanrisk.operators.linking import two_pass_link
 from loanrisk.operators.moments import column_ranges
 from loanrisk.operators.upsert import KeyedTable
 from loanrisk.schema import ACCOUNT_KEY, ACCOUNTS, DELAY, RELATIONS
+from loanrisk.session import shuffle_partitions
 from loanrisk.sources.deliveries import stage_deliveries
-from loanrisk.sources.stored import StoredTable
+from loanrisk.sources.stored import BucketedTable
 from loanrisk.sources.tables import read_account_updates, read_export
 from loanrisk.sources.workspace import materialize, output_folder
 
@@ -24,7 +25,8 @@ def account_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     Returns the open loans of the stored table, each with the update that last changed it.
     """
     updates = read_account_updates(spark, data_dir).where(F.isnotnull(ACCOUNT_KEY))
-    stored = StoredTable(spark, output_folder(spark, output), "account_states")
+    output = output_folder(spark, output)
+    stored = BucketedTable(spark, output, "account_states", ACCOUNT_KEY, shuffle_partitions(spark))
     accounts = KeyedTable(stored, ACCOUNT_KEY, recency())
     accounts.replace(exported_states(read_export(spark, data_dir, ACCOUNTS)))
     for delivery in stage_deliveries(updates, "update_id"):

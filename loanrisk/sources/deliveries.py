@@ -16,9 +16,13 @@ DELIVERIES = 3
 
 
 def stage_deliveries(rows: DataFrame, identity: str, count: int = DELIVERIES) -> list[str]:
-    """Write all rows into Parquet folders of about equal size, in no particular order."""
+    """Write the rows of a scanned table into Parquet folders of about equal size, in no order.
+
+    A row's place in the scan goes into the draw, so copies of a row often arrive apart.
+    """
     staging = scratch_folder(rows.sparkSession, "deliveries")
-    assigned = rows.withColumn(DELIVERY, F.pmod(F.xxhash64(identity), F.lit(count)))
+    draw = F.xxhash64(identity, F.monotonically_increasing_id())
+    assigned = rows.withColumn(DELIVERY, F.pmod(draw, F.lit(count)))
     assigned.write.partitionBy(DELIVERY).parquet(staging)
     return _staged(rows.sparkSession, staging) or _empty_delivery(rows.write.parquet, staging)
 

@@ -9,18 +9,24 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanrisk.sources import files
 
 # How long a superseded part stays, so that queries which are still reading it can finish.
 READER_GRACE_SECONDS = 3_600
+# This many appended parts of one generation are merged into one part of the next.
+PARTS_PER_MERGE = 8
+
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -81,7 +87,7 @@ class StoredOutput:
     def _remove_own_leftovers(self, commit: Commit) -> None:
         """Keeps a long-running stream from piling up parts. Those of other runs are left alone."""
         now = time.monotonic()
-        for name in self._own_parts.keys() - set(commit.parts):
+        for name in self._own_parts.keys() - {part.partition("/")[0] for part in commit.parts}:
             if now - self._superseded_at.setdefault(name, now) >= READER_GRACE_SECONDS:
                 self._own_parts.pop(name).remove()
                 del self._superseded_at[name]
@@ -103,35 +109,96 @@ class StoredTable(StoredOutput):
     """
 
     def read(self) -> DataFrame:
-        commit = self.current()
-        return self.read_parts(commit, commit.parts)
-
-    def read_last_part(self) -> DataFrame:
-        commit = self.current()
-        return self.read_parts(commit, commit.parts[-1:])
-
-    def read_parts(self, commit: Commit, parts: Sequence[str]) -> DataFrame:
-        """The rows in some of a commit's parts."""
-        paths = [files.join(self.path, part) for part in parts]
-        return self.spark.read.schema(StructType.fromJson(commit.notes["schema"])).parquet(*paths)
-
-    def write(self, *rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> None:
-        """Commit a version made of the kept parts followed by one new part per DataFrame."""
-        added = [self._new_part() for _ in rows]
-        for frame, part in zip(rows, added):
-            frame.write.parquet(part.path)
-        parts = [*keep, *(part.name for part in added)]
-        self.commit(parts, schema=rows[0].schema.jsonValue(), **notes)
+        return self.read_parts(self.current().parts)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of the current parts."""
+        schema = StructType.fromJson(self.current().notes["schema"])
+        if not parts:
+            nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0, numPartitions=1).select(*nothing)
+        return self.spark.read.schema(schema).parquet(*(files.join(self.path, p) for p in parts))
+
+    def new_parts(self, rows: DataFrame) -> list[str]:
+        """Write rows without committing them."""
+        part = self._new_part()
+        rows.write.parquet(part.path)
+        return [part.name]
+
+    def write(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> None:
+        """Commit a version made of the kept parts followed by these rows."""
+        self.commit([*keep, *self.new_parts(rows)], schema=rows.schema.jsonValue(), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         latest = self.latest()
-        self.write(rows, keep=latest.parts if latest else (), **notes)
+        parts, appends = self.grown(latest.parts if latest else (), rows)
+        self.commit(parts, schema=rows.schema.jsonValue(), appends=appends, **notes)
+
+    def grown(self, parts: Sequence[str], rows: DataFrame) -> tuple[list[str], int]:
+        """Appended parts with these rows written after them, and the ``appends`` to note for that.
+
+        Parts are merged like the digits of a counter carry. So n appends leave about log n parts,
+        and write each row about log n times.
+        """
+        latest = self.latest()
+        appends = carry = 1 + (latest.notes.get("appends", 0) if latest else 0)
+        kept = len(parts)
+        while carry % PARTS_PER_MERGE == 0:
+            carry, kept = carry // PARTS_PER_MERGE, kept - (PARTS_PER_MERGE - 1)
+        if parts[kept:]:
+            rows = self.read_parts(parts[kept:]).unionByName(rows)
+        return [*parts[:kept], *StoredTable.new_parts(self, rows)], appends
 
     def has_batch(self, batch_id: int) -> bool:
         latest = self.latest()
         return latest is not None and latest.notes.get("batch_id", -1) >= batch_id
 
 
+class BucketedTable(StoredTable):
+    """A stored table whose rows lie in buckets by a key, so that a few keys cost a few buckets.
+
+    Whoever writes to a table again must give the same key and number of buckets, or replace it all.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, key: str, buckets: int):
+        super().__init__(spark, folder, name)
+        # Hashing the key as text gives it the same bucket in every integer type.
+        self.bucket: Column = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(buckets))
+
+    def buckets_of(self, rows: DataFrame) -> set[int]:
+        return set(rows.agg(F.collect_set(self.bucket)).first()[0])
+
+    def parts_by_bucket(self, buckets: Collection[int] | None = None) -> dict[int, list[str]]:
+        """The current parts of some or all of the buckets that have any, oldest first."""
+        latest, found = self.latest(), {}
+        for part in latest.parts if latest else ():
+            _, is_bucket, number = part.partition(f"/{_BUCKET}=")
+            if is_bucket and (buckets is None or int(number) in buckets):
+                found.setdefault(int(number), []).append(part)
+        return found
+
+    def parts_outside(self, buckets: Collection[int] | None) -> list[str]:
+        latest = self.latest()
+        inside = set(chain(*self.parts_by_bucket(buckets).values()))
+        return [part for part in latest.parts if part not in inside] if latest else []
+
+    def read_buckets(self, buckets: Collection[int]) -> DataFrame:
+        return self.read_parts(list(chain(*self.parts_by_bucket(buckets).values())))
+
+    def read_last_written(self) -> DataFrame:
+        """The rows of the last write that had any."""
+        parts = self.current().parts
+        return self.read_parts([p for p in parts if p.startswith(parts[-1].partition("/")[0])])
+
+    def new_parts(self, rows: DataFrame) -> list[str]:
+        """Write rows without committing them, as one part for each bucket that gets any."""
+        part = self._new_part()
+        dealt = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(part.path)
+        names = files.list_names(self.spark, part.path)
+        return [f"{part.name}/{name}" for name in names if name.startswith(_BUCKET)]
+
+
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write the table ``name``, replacing an earlier one, and return what was written."""
     table = StoredTable(rows.sparkSession, folder, name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanrisk.functions.numbers import finite
 from loanrisk.schema import ACCOUNT_KEY, ACCOUNTS, CATEGORIES, NUMERIC_FEATURES, ROW_ORD, Export
 from loanrisk.sources import files
-from loanrisk.sources.stored import StoredTable
+from loanrisk.sources.stored import read_stored
 
 REQUEST_ID = "request_id"
 FOREST_TREES = "forest_trees"
@@ -59,11 +59,10 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_columns(spark, data_dir, "score_requests", columns, NUMERIC_FEATURES)
 
 
-def read_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forests fitted earlier, one row per tree. Those that a job stored here take precedence."""
-    stored = StoredTable(spark, data_dir, FOREST_TREES)
-    if stored.latest() is not None:
-        return stored.read()
+def read_forest_trees(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
+    """Forests fitted earlier, one row per tree: the input table, or those stored in ``models``."""
+    if models is not None:
+        return read_stored(spark, models, FOREST_TREES)
     return read_table(spark, data_dir, FOREST_TREES, ("tree_id", "model_name", "nodes"))
 
 

@@ -2,45 +2,43 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanrisk.book.account_states import exported_states, recency
 from loanrisk.book.loan_book import LoanBook, delinquency_label, scaled_delay
-from loanrisk.functions.numbers import Range
+from loanrisk.functions.numbers import Range, finite
 from loanrisk.operators.dedup import keep_last
-from loanrisk.operators.moments import column_ranges
 from loanrisk.operators.upsert import KeyedTable
 from loanrisk.schema import ACCOUNT_KEY, ACCOUNTS, DELAY, LABEL, RELATIONS
 from loanrisk.session import cached
-from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_account_updates
-from loanrisk.streaming.job import StreamJob, replay, replay_folder
+from loanrisk.streaming.job import StreamJob, replay, replayed
 
 _STATE = (ACCOUNT_KEY, "changed_at", "update_id", "is_closed", DELAY)
 
+# For each bucket that has an open loan with a delay: its number, its least delay and its greatest.
+_Extremes = list[list]
+
 
 class AccountLabelStream(StreamJob):
     """Merges each batch of updates into the stored labels of the linked loans.
 
-    A label is relative to the range of all open loans' delays. While a batch leaves that range as
-    it is, only its own loans are written. When the range moves, every loan is labelled anew.
+    A label is relative to the range of all open loans' delays, which follows from the extremes that
+    are noted for each bucket. While a batch leaves that range as it is, only its own buckets are
+    read and only its own loans written. When the range moves, every loan is labelled anew.
     """
 
     def __init__(self, spark: SparkSession, output: str, book: LoanBook):
         super().__init__(spark, output)
         self._accounts = self.linked_accounts(book)
-        self._labels = KeyedTable(StoredTable(spark, output, "labels"), ACCOUNT_KEY, recency())
+        self._labels = KeyedTable(self.bucketed("labels", ACCOUNT_KEY), ACCOUNT_KEY, recency())
         if self._labels.stored.latest() is None:
-            states = self._linked(exported_states(book[ACCOUNTS]))
-            delay_range = _open_range(states)
-            self._labels.replace(_labelled(states, delay_range), delay_range=asdict(delay_range))
-
-    def _linked(self, states: DataFrame) -> DataFrame:
-        return states.select(*_STATE).join(self._accounts, ACCOUNT_KEY)
+            exported = exported_states(book[ACCOUNTS]).select(*_STATE)
+            states = exported.join(self._accounts.read(), ACCOUNT_KEY)
+            extremes = self._extremes(states)
+            self._labels.replace(_labelled(states, extremes), extremes=extremes)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*_STATE).writeStream.foreachBatch(self.apply)
@@ -48,34 +46,38 @@ class AccountLabelStream(StreamJob):
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         if self._labels.stored.has_batch(batch_id):
             return
-        before = Range(**self._labels.stored.current().notes["delay_range"])
-        last_updates = self._linked(keep_last(updates, ACCOUNT_KEY, recency()))
-        with cached(_labelled(last_updates, before)) as changes:
+        before = self._labels.stored.current().notes["extremes"]
+        buckets = self._accounts.buckets_of(updates)
+        last_updates = keep_last(updates.withColumn(DELAY, finite(DELAY)), ACCOUNT_KEY, recency())
+        linked = last_updates.join(self._accounts.read_buckets(buckets), ACCOUNT_KEY)
+        with cached(_labelled(linked, before)) as changes:
             # Counting tells Spark the true size, so that it need not shuffle the stored labels.
             changes.count()
-            self._merge(changes, before, batch_id)
-
-    def _merge(self, changes: DataFrame, before: Range, batch_id: int) -> None:
-        merged = self._labels.read(pending=changes)
-        after = _open_range(merged)
-        notes = {"batch_id": batch_id, "delay_range": asdict(after)}
-        if after == before:
-            self._labels.merge(changes, **notes)
-        else:
-            self._labels.replace(_labelled(merged, after), **notes)
+            after = [entry for entry in before if entry[0] not in buckets]
+            after += self._extremes(self._labels.read(buckets, pending=changes))
+            if _range_of(after) == _range_of(before):
+                self._labels.merge(changes, batch_id=batch_id, extremes=after)
+            else:
+                relabelled = _labelled(self._labels.read(pending=changes), after)
+                self._labels.replace(relabelled, batch_id=batch_id, extremes=after)
+
+    def _extremes(self, states: DataFrame) -> _Extremes:
+        with_delay = states.where(~F.col("is_closed") & F.isnotnull(DELAY))
+        per_bucket = with_delay.groupBy(self._accounts.bucket).agg(F.min(DELAY), F.max(DELAY))
+        return list(map(list, per_bucket.collect()))
 
     def read(self) -> DataFrame:
         open_loans = self._labels.read().where(~F.col("is_closed"))
         return open_loans.select(ACCOUNT_KEY, DELAY, "scaled_delay", LABEL)
 
 
-def _open_range(states: DataFrame) -> Range:
-    (delay_range,) = column_ranges(states.where(~F.col("is_closed")), DELAY)
-    return delay_range
+def _range_of(extremes: _Extremes) -> Range:
+    delays = [delay for _, *ends in extremes for delay in ends]
+    return Range(min(delays, default=None), max(delays, default=None))
 
 
-def _labelled(states: DataFrame, delay_range: Range) -> DataFrame:
-    scaled = scaled_delay(delay_range)
+def _labelled(states: DataFrame, extremes: _Extremes) -> DataFrame:
+    scaled = scaled_delay(_range_of(extremes))
     return states.withColumns({"scaled_delay": scaled, LABEL: delinquency_label(scaled)})
 
 
@@ -84,5 +86,9 @@ def stream_account_labels(
 ) -> DataFrame:
     """Replay the change feed, and return the stored delay and label of each open linked loan."""
     book = LoanBook.from_tables(spark, data_dir, (RELATIONS, ACCOUNTS))
-    job = AccountLabelStream(spark, replay_folder(spark, output), book)
-    return replay(job, read_account_updates(spark, data_dir), "update_id")
+    updates = read_account_updates(spark, data_dir)
+
+    def run(folder: str) -> DataFrame:
+        return replay(AccountLabelStream(spark, folder, book), updates, "update_id")
+
+    return replayed(spark, output, "labels", run)

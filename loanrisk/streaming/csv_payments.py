@@ -15,7 +15,7 @@ from loanrisk.sources.csv_files import index_lines, text_lines
 from loanrisk.sources.deliveries import stage_csv_deliveries
 from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_csv_lines
-from loanrisk.streaming.job import StreamJob, deliver, new_inbox, replay_folder
+from loanrisk.streaming.job import StreamJob, deliver, new_inbox, replayed
 
 PAYMENTS_WITH_MEMO = replace(PAYMENTS, optional_texts=("memo",))
 
@@ -61,5 +61,9 @@ def stream_csv_payments(spark: SparkSession, data_dir: str, output: str | None =
     """Replay the archived payment files, delivery by delivery, into a typed table."""
     lines = read_csv_lines(spark, data_dir).where(F.col("file_name") == PAYMENTS.file_name)
     inbox = new_inbox(spark)
-    job = CsvIngest(spark, replay_folder(spark, output), inbox, PAYMENTS_WITH_MEMO)
-    return deliver(job, job.arriving_lines(), inbox, stage_csv_deliveries(lines))
+
+    def run(folder: str) -> DataFrame:
+        job = CsvIngest(spark, folder, inbox, PAYMENTS_WITH_MEMO)
+        return deliver(job, job.arriving_lines(), inbox, stage_csv_deliveries(lines))
+
+    return replayed(spark, output, PAYMENTS.name, run)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,10 +12,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loanrisk.book.loan_book import LoanBook
 from loanrisk.operators.linking import two_pass_link
 from loanrisk.schema import ACCOUNT_KEY, RELATIONS
-from loanrisk.session import default_setting
+from loanrisk.session import default_setting, shuffle_partitions
 from loanrisk.sources import files
 from loanrisk.sources.deliveries import stage_deliveries
-from loanrisk.sources.stored import StoredTable
+from loanrisk.sources.stored import BucketedTable, StoredOutput, store
 from loanrisk.sources.workspace import output_folder, scratch_folder
 
 # State that grows with the stream belongs on disk, not on the executors' heaps.
@@ -50,21 +50,39 @@ class StreamJob(ABC):
         with default_setting(self.spark, _STATE_STORE_SETTING, _DISK_STATE_STORE):
             return writer.start()
 
-    def linked_accounts(self, book: LoanBook) -> DataFrame:
+    def bucketed(self, name: str, key: str) -> BucketedTable:
+        """A table of this job's state, of which a batch touches only the buckets of its keys.
+
+        Like Spark's own state, it has one bucket per shuffle partition of the job's first run.
+        """
+        layout = StoredOutput(self.spark, self.output, "layout")
+        if layout.latest() is None:
+            layout.commit([], buckets=shuffle_partitions(self.spark))
+        return BucketedTable(self.spark, self.output, name, key, layout.current().notes["buckets"])
+
+    def linked_accounts(self, book: LoanBook) -> BucketedTable:
         """The accounts that were linked when the job first ran; restarts keep to the same ones.
 
         An inner join with them filters a batch. Unlike a semi join, it lets Spark broadcast a small
         batch rather than shuffle the accounts.
         """
-        accounts = StoredTable(self.spark, self.output, "linked_account_keys")
+        accounts = self.bucketed("linked_account_keys", ACCOUNT_KEY)
         if accounts.latest() is None:
             accounts.write(two_pass_link(book[RELATIONS]).select(ACCOUNT_KEY))
-        return accounts.read()
+        return accounts
 
 
-def replay_folder(spark: SparkSession, output: str | None) -> str:
-    """A folder of its own for each replay, which must not carry on from an earlier checkpoint."""
-    return files.OwnFolder(spark, output_folder(spark, output), "replay").path
+def replayed(
+    spark: SparkSession, output: str | None, name: str, run: Callable[[str], DataFrame]
+) -> DataFrame:
+    """Run a replay in a new folder, since it must not carry on from an earlier checkpoint.
+
+    That folder is the stored output ``replay``. A caller who gives an ``output`` also finds the
+    final result there, as the table ``name``.
+    """
+    with StoredOutput(spark, output_folder(spark, output), "replay").publish() as folder:
+        result = run(folder)
+    return store(result, output, name) if output else result
 
 
 def new_inbox(spark: SparkSession) -> str:

@@ -2,71 +2,80 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanrisk.operators.dedup import keep_first
-from loanrisk.operators.skew import lookup
 from loanrisk.operators.upsert import KeyedTable
 from loanrisk.schema import ACCOUNT_KEY, PERSON_KEY, RELATIONS, ROW_ORD
-from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_export
-from loanrisk.streaming.job import StreamJob, replay, replay_folder
+from loanrisk.streaming.job import StreamJob, replay, replayed
 
 _RELATION = (ACCOUNT_KEY, PERSON_KEY, ROW_ORD)
 
 
 class LinkStream(StreamJob):
-    """Keeps one table per pass of the link: each account's first relation, and each person's.
+    """Keeps each account's first relation, those relations again by person, and the link.
 
     A late relation can take an account from a person, whose next account then enters the link. So
     for every person that a batch gives an account or takes one from, the second pass is redone.
-    Only those persons' rows are written.
+    Only the buckets of the batch's accounts and of those persons are read.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        by_account, by_person = (StoredTable(spark, output, name) for name in ("firsts", "link"))
-        self._accounts = KeyedTable(by_account, ACCOUNT_KEY, order=F.col("batch_id"))
-        self._persons = KeyedTable(by_person, PERSON_KEY, order=F.col("batch_id"))
+        newest = F.col("batch_id")
+        self._accounts = KeyedTable(self.bucketed("firsts", ACCOUNT_KEY), ACCOUNT_KEY, newest)
+        self._holdings = KeyedTable(self.bucketed("holdings", PERSON_KEY), ROW_ORD, newest)
+        self._persons = KeyedTable(self.bucketed("link", PERSON_KEY), PERSON_KEY, newest)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select(*_RELATION).writeStream.foreachBatch(self.apply)
 
     def apply(self, relations: DataFrame, batch_id: int) -> None:
-        if not self._accounts.stored.has_batch(batch_id):
-            taken = self._taken_accounts(relations).withColumn("batch_id", F.lit(batch_id))
-            self._accounts.merge(taken, batch_id=batch_id)
-        if not self._persons.stored.has_batch(batch_id):
-            relinked = self._relinked_persons(batch_id).withColumn("batch_id", F.lit(batch_id))
-            self._persons.merge(relinked, batch_id=batch_id)
+        """Each step starts from what the one before committed, so a restart resumes at any."""
+
+        def step(table: KeyedTable, changes: Callable[[], DataFrame]) -> DataFrame:
+            if not table.stored.has_batch(batch_id):
+                table.merge(changes().withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+            return table.stored.read_last_written().where(F.col("batch_id") == batch_id)
+
+        taken = step(self._accounts, lambda: self._taken_accounts(relations))
+        moved = step(self._holdings, lambda: _gains_and_losses(taken))
+        step(self._persons, lambda: self._relinked(moved.select(PERSON_KEY).distinct()))
 
     def _taken_accounts(self, relations: DataFrame) -> DataFrame:
-        """The relations that are now their account's first, each with the person it displaces."""
+        """The relations that are now their account's first, each with the one it displaces."""
         arrivals = keep_first(relations, ACCOUNT_KEY)
         has_begun = self._accounts.stored.latest() is not None
         held = self._accounts.rows_for(arrivals) if has_begun else arrivals.where(F.lit(False))
-        held = held.select(*_RELATION).toDF("held_key", "displaced", "held_ord")
+        held = held.select(*_RELATION).toDF("held_key", "held_by", "held_ord")
         compared = arrivals.join(held, F.equal_null(ACCOUNT_KEY, "held_key"), "left")
         is_earlier = F.isnull("held_ord") | (F.col(ROW_ORD) < F.col("held_ord"))
-        return compared.where(is_earlier).drop("held_key", "held_ord")
-
-    def _relinked_persons(self, batch_id: int) -> DataFrame:
-        """The first account of each person whom the batch affected; null if they have none left."""
-        firsts = self._accounts.read()
-        taken = self._accounts.stored.read_last_part().where(F.col("batch_id") == batch_id)
-        affected = taken.select(F.explode(F.array(PERSON_KEY, "displaced")).alias(PERSON_KEY))
-        affected = affected.dropna().distinct()
-        theirs = lookup(firsts, affected, PERSON_KEY, ROW_ORD, "left_semi")
-        best = keep_first(theirs.select(*_RELATION), PERSON_KEY)
-        return affected.join(best, PERSON_KEY, "left")
+        return compared.where(is_earlier).drop("held_key")
+
+    def _relinked(self, persons: DataFrame) -> DataFrame:
+        """The first account of each of these persons; null if they have none left."""
+        holdings = self._holdings.read(self._holdings.stored.buckets_of(persons)).where("is_held")
+        best = keep_first(holdings.select(*_RELATION), PERSON_KEY)
+        return persons.join(best, PERSON_KEY, "left")
 
     def read(self) -> DataFrame:
         return self._persons.read().where(F.isnotnull(ACCOUNT_KEY)).select(*_RELATION)
 
 
+def _gains_and_losses(taken: DataFrame) -> DataFrame:
+    gains = taken.select(*_RELATION, F.lit(True).alias("is_held"))
+    losses = taken.select(ACCOUNT_KEY, "held_by", "held_ord", F.lit(False))
+    return gains.union(losses).where(F.isnotnull(PERSON_KEY))
+
+
 def stream_link(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the relations out of order. The stored link ends up equal to the batch link."""
-    job = LinkStream(spark, replay_folder(spark, output))
-    return replay(job, read_export(spark, data_dir, RELATIONS), ROW_ORD)
+    relations = read_export(spark, data_dir, RELATIONS)
+    return replayed(
+        spark, output, "link", lambda folder: replay(LinkStream(spark, folder), relations, ROW_ORD)
+    )

@@ -18,7 +18,7 @@ from loanrisk.operators.moments import (
 from loanrisk.schema import ACCOUNT_KEY, PAYMENTS, RELATIONS, ROW_ORD
 from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import read_export
-from loanrisk.streaming.job import StreamJob, replay, replay_folder
+from loanrisk.streaming.job import StreamJob, replay, replayed
 
 
 class PaymentMomentStream(StreamJob):
@@ -50,7 +50,8 @@ class PaymentMomentStream(StreamJob):
                 for name in PAYMENTS.numbers
             ),
         )
-        linked = per_account.join(self._accounts, ACCOUNT_KEY)
+        accounts = self._accounts.read_buckets(self._accounts.buckets_of(payments))
+        linked = per_account.join(accounts, ACCOUNT_KEY)
         parts = self._moments.read().unionByName(by_feature(linked, PAYMENTS.numbers))
         pooled = pool_moments(parts, sums=["filled_rows"])
         self._moments.write(pooled, batch_id=batch_id)
@@ -72,5 +73,9 @@ def stream_payment_moments(
 ) -> DataFrame:
     """Replay the payments, and return the stored range, mean and deviation of each amount."""
     book = LoanBook.from_tables(spark, data_dir, (RELATIONS,))
-    job = PaymentMomentStream(spark, replay_folder(spark, output), book)
-    return replay(job, read_export(spark, data_dir, PAYMENTS), ROW_ORD)
+    payments = read_export(spark, data_dir, PAYMENTS)
+
+    def run(folder: str) -> DataFrame:
+        return replay(PaymentMomentStream(spark, folder, book), payments, ROW_ORD)
+
+    return replayed(spark, output, "payment_moments", run)

@@ -16,7 +16,7 @@ from loanrisk.schema import ACCOUNT_KEY, PLAIN, PRIVATE
 from loanrisk.sources import files
 from loanrisk.sources.stored import StoredTable
 from loanrisk.sources.tables import REQUEST_ID, read_forest_trees, read_requests
-from loanrisk.streaming.job import StreamJob, replay, replay_folder
+from loanrisk.streaming.job import StreamJob, replay, replayed
 
 
 class RequestScoreStream(StreamJob):
@@ -68,18 +68,26 @@ class DailyFlagRateStream(StreamJob):
 
 
 def stream_request_scores(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Replay the requests, and return the stored score of each under each stored forest."""
-    forests = StoredForests.load(read_forest_trees(spark, data_dir))
-    job = RequestScoreStream(spark, replay_folder(spark, output), forests)
-    return replay(job, read_requests(spark, data_dir), REQUEST_ID)
+    forests = StoredForests.load(read_forest_trees(spark, data_dir, models))
+    requests = read_requests(spark, data_dir)
+
+    def run(folder: str) -> DataFrame:
+        return replay(RequestScoreStream(spark, folder, forests), requests, REQUEST_ID)
+
+    return replayed(spark, output, "request_scores", run)
 
 
 def stream_daily_flag_rate(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, models: str | None = None
 ) -> DataFrame:
     """Replay the requests, and return per day how often each forest flags and the two disagree."""
-    forests = StoredForests.load(read_forest_trees(spark, data_dir))
-    job = DailyFlagRateStream(spark, replay_folder(spark, output), forests)
-    return replay(job, read_requests(spark, data_dir), REQUEST_ID)
+    forests = StoredForests.load(read_forest_trees(spark, data_dir, models))
+    requests = read_requests(spark, data_dir)
+
+    def run(folder: str) -> DataFrame:
+        return replay(DailyFlagRateStream(spark, folder, forests), requests, REQUEST_ID)
+
+    return replayed(spark, output, "daily_flag_rate", run)

@@ -6,12 +6,13 @@ from dataclasses import asdict
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from loanrisk.book.loan_book import LoanBook, export_side
 from loanrisk.book.wide_rows import WIDE_TABLE_COLUMNS, finish_rows, loan_side
 from loanrisk.functions.numbers import Range, double
-from loanrisk.operators.skew import JoinSide, heavy_keys
+from loanrisk.operators.skew import CELL_ROWS, JoinSide, outsized
 from loanrisk.schema import (
     ACCOUNT_KEY,
     ACCOUNTS,
@@ -22,31 +23,27 @@ from loanrisk.schema import (
     ROW_ID,
     ROW_ORD,
 )
-from loanrisk.sources.stored import StoredTable
+from loanrisk.session import in_parallel
 from loanrisk.sources.tables import read_export
-from loanrisk.streaming.job import StreamJob, replay, replay_folder
+from loanrisk.streaming.job import StreamJob, replay, replayed
 
 
 class WideTableStream(StreamJob):
     """Merges each batch of payments into the wide table, while the other exports stand still.
 
-    Rows that have a payment never change, so each batch's are simply added. The rows of loans that
-    have none yet make up the table's last part; only that part is rewritten, as it shrinks. Both
+    Rows that have a payment never change, so each batch's are simply appended. The rows of loans
+    that have none yet lie in buckets, and a batch rewrites only those of its own loans. Both
     changes go into one commit.
     """
 
     def __init__(self, spark: SparkSession, output: str, book: LoanBook):
         super().__init__(spark, output)
-        self._loans = StoredTable(spark, output, "loan_rows")
-        self._wide = StoredTable(spark, output, "wide_table")
+        self._loans = self.bucketed("loan_rows", ACCOUNT_KEY)
+        self._wide = self.bucketed("wide_table", ACCOUNT_KEY)
         if self._loans.latest() is None:
-            loans = loan_side(book.prepared())
-            self._loans.write(
-                loans.rows,
-                identity=loans.identity,
-                heavy=list(loans.heavy.items()),
-                delay_range=asdict(book.delay_range),
-            )
+            loans = loan_side(book)
+            notes = {"identity": loans.identity, "delay_range": asdict(book.delay_range)}
+            self._loans.write(loans.rows, **notes)
         if self._wide.latest() is None:
             no_payment = dict.fromkeys((PAYMENTS.position, *PAYMENTS.numbers), double(None))
             self._wide.write(self._finished(self._loans.read().withColumns(no_payment)))
@@ -64,23 +61,49 @@ class WideTableStream(StreamJob):
     def apply(self, payments: DataFrame, batch_id: int) -> None:
         if self._wide.has_batch(batch_id):
             return
-        heavy_loans = dict(self._notes["heavy"])
-        loans = JoinSide(self._loans.read(), tuple(self._notes["identity"]), heavy_loans)
-        arrivals = export_side(PAYMENTS, payments, *heavy_keys((payments, ACCOUNT_KEY)))
+        buckets = self._loans.buckets_of(payments)
+        loan_rows = self._loans.read_buckets(buckets)
+        loan_sizes, payment_sizes = _large_loans(loan_rows, payments)
+        loans = JoinSide(loan_rows, tuple(self._notes["identity"]), loan_sizes)
+        arrivals = export_side(PAYMENTS, payments, payment_sizes)
         paid = self._finished(loans.join(arrivals, ACCOUNT_KEY, "inner").rows)
 
-        unpaid = JoinSide(self._wide.read_last_part(), (ROW_ID,), heavy_loans)
+        unpaid = JoinSide(self._wide.read_buckets(buckets), (ROW_ID,), loan_sizes)
         payers = JoinSide(payments.select(ACCOUNT_KEY).distinct())
         still_unpaid = unpaid.join(payers, ACCOUNT_KEY, "left_anti").rows
-        paid_earlier = self._wide.current().parts[:-1]
-        self._wide.write(paid, still_unpaid, keep=paid_earlier, batch_id=batch_id)
+
+        paid_earlier = self._wide.parts_outside(None)
+        untouched = [part for part in self._wide.parts_outside(buckets) if part not in paid_earlier]
+        (paid_parts, appends), unpaid_parts = in_parallel(
+            self.spark,
+            lambda: self._wide.grown(paid_earlier, paid),
+            lambda: self._wide.new_parts(still_unpaid),
+        )
+        notes = {**self._wide.current().notes, "appends": appends, "batch_id": batch_id}
+        self._wide.commit([*paid_parts, *untouched, *unpaid_parts], **notes)
 
     def read(self) -> DataFrame:
         return self._wide.read()
 
 
+def _large_loans(loan_rows: DataFrame, payments: DataFrame) -> tuple[dict, dict]:
+    """The stored rows and the new payments of each loan for which they multiply to many."""
+    both = loan_rows.select(ACCOUNT_KEY, F.lit(False).alias("is_new")).union(
+        payments.select(ACCOUNT_KEY, F.lit(True))
+    )
+    stored, new = F.count_if(~F.col("is_new")), F.count_if("is_new")
+    product = F.greatest(stored, F.lit(1.0)) * F.greatest(new, F.lit(1.0))
+    sizes = both.groupBy(ACCOUNT_KEY).agg(stored, new, product.alias("product"))
+    large = outsized(sizes, "product", CELL_ROWS)
+    return tuple({loan[0]: loan[side] for loan in large if loan[side]} for side in (1, 2))
+
+
 def stream_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay the payments into a stored wide table, which ends up equal to the batch one."""
     book = LoanBook.from_tables(spark, data_dir, (RELATIONS, ACCOUNTS, DEPOSITS, PERSONS))
-    job = WideTableStream(spark, replay_folder(spark, output), book)
-    return replay(job, read_export(spark, data_dir, PAYMENTS), ROW_ORD)
+    payments = read_export(spark, data_dir, PAYMENTS)
+
+    def run(folder: str) -> DataFrame:
+        return replay(WideTableStream(spark, folder, book), payments, ROW_ORD)
+
+    return replayed(spark, output, "wide_table", run)

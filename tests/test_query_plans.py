@@ -10,8 +10,9 @@ from loanrisk.book.wide_rows import wide_rows
 from loanrisk.operators.upsert import KeyedTable
 from loanrisk.plans import estimates, linking, preparation, profiling, requests, stored_models
 from loanrisk.schema import DEPOSITS, PERSONS
+from loanrisk.sources.csv_exports import load_exports
 from loanrisk.sources.csv_files import open_csv_files
-from loanrisk.sources.stored import StoredTable
+from loanrisk.sources.stored import BucketedTable
 
 
 @pytest.fixture
@@ -81,12 +82,20 @@ def test_csv_lines_are_not_shuffled_and_unwanted_files_not_read(spark, tmp_path,
         (tmp_path / name).write_text("person_key\n1\n")
     with open_csv_files(spark, str(tmp_path), [PERSONS.file_name]) as opened:
         assert [block.file_name for block in opened.blocks.collect()] == [PERSONS.file_name]
-        assert re.findall(r"\w+Join", plan_of(opened.numbered_lines())) == ["BroadcastHashJoin"]
+        assert re.findall(r"\w+Join", plan_of(opened.numbered_lines())) == ["BroadcastHashJoin"] * 2
+
+
+def test_a_step_scans_only_its_own_partition_of_the_parsed_records(spark, tmp_path, plan_of):
+    (tmp_path / PERSONS.file_name).write_text("person_key,gender,marital_status\n1,F,single\n")
+    records = load_exports(spark, str(tmp_path), [PERSONS, DEPOSITS])
+    pruned = rf"PartitionFilters: \[.*{PERSONS.file_name}.*NOT is_rejected"
+    assert re.search(pruned, plan_of(records.accepted(PERSONS)))
+    assert re.search(r"PartitionFilters: \[[^]]*is_rejected", plan_of(records.rejected()))
 
 
 def test_a_few_changes_do_not_shuffle_a_large_table(spark, tmp_path, plan_of, session_settings):
     session_settings("spark.sql.autoBroadcastJoinThreshold", "20k")
-    table = KeyedTable(StoredTable(spark, str(tmp_path), "t"), "id", F.col("version"))
+    table = KeyedTable(BucketedTable(spark, str(tmp_path), "t", "id", 4), "id", F.col("version"))
     table.replace(spark.range(200_000).withColumn("version", F.lit(0)))
     table.merge(spark.range(5).withColumn("version", F.lit(1)))
     for rows in (table.read(), table.rows_for(spark.range(3))):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.operators.upsert import MAX_CHANGE_PARTS, KeyedTable
 from loanrisk.sources import files
-from loanrisk.sources.stored import StoredOutput, StoredTable, read_stored, store
+from loanrisk.sources.stored import BucketedTable, StoredOutput, StoredTable, read_stored, store
 from loanrisk.sources.workspace import materialize, output_folder, release_scratch, shared_folder
 from tests.helpers import tuples
 
@@ -58,14 +58,28 @@ def test_a_keyed_table_keeps_the_newest_rows_through_replays_and_folding(spark,
         rows = [(key, version) for key in (None, version % 4, version % 4)]
         return spark.createDataFrame(rows, "key int, version int")
 
-    table = KeyedTable(StoredTable(spark, str(tmp_path), "t"), "key", F.col("version"))
+    table = KeyedTable(BucketedTable(spark, str(tmp_path), "t", "key", 2), "key", F.col("version"))
     newest = {}
     for version in [5, 1, 7, 2, 7, 11, 3, 0, 9, 4, 1, 6, 10]:
         table.merge(changes(version))
         for key in (None, version % 4):
             newest[key] = max(newest.get(key, 0), version)
         assert tuples(table.read()) == sorted(newest.items(), key=repr)
-        assert len(table.stored.current().parts) <= MAX_CHANGE_PARTS + 1
+        assert max(map(len, table.stored.parts_by_bucket().values())) <= MAX_CHANGE_PARTS + 1
+
+
+def test_appended_parts_are_merged_like_the_digits_of_a_counter(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("loanrisk.sources.stored.PARTS_PER_MERGE", 3)
+    table, part_counts = StoredTable(spark, str(tmp_path), "t"), []
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        part_counts.append(len(table.current().parts))
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples(table.read()) == [(number,) for number in range(10)]
+
+
+def test_a_default_output_folder_is_reported(spark, caplog):
+    assert output_folder(spark, None) in caplog.text
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

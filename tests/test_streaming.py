@@ -1,5 +1,9 @@
 """Stream jobs are current after every batch, and survive being killed in the middle of one."""
 
+import math
+from datetime import datetime
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -10,19 +14,24 @@ from loanrisk.models.stored_forests import StoredForests
 from loanrisk.operators.dedup import drop_copies
 from loanrisk.plans.linking_sql import ONE_TO_ONE_LINK
 from loanrisk.plans.preparation_sql import WIDE_TABLE
-from loanrisk.sources.deliveries import stage_csv_deliveries
-from loanrisk.sources.stored import StoredOutput
-from loanrisk.sources.tables import read_csv_lines, read_forest_trees
+from loanrisk.sources.deliveries import stage_csv_deliveries, stage_deliveries
+from loanrisk.sources.stored import StoredOutput, StoredTable, read_stored
+from loanrisk.sources.tables import read_csv_lines, read_forest_trees, read_requests
 from loanrisk.streaming import sql
 from loanrisk.streaming.account_labels import AccountLabelStream
 from loanrisk.streaming.csv_payments import PAYMENTS_WITH_MEMO, CsvIngest
-from loanrisk.streaming.link import LinkStream
+from loanrisk.streaming.link import LinkStream, stream_link
 from loanrisk.streaming.payment_moments import PaymentMomentStream
 from loanrisk.streaming.request_scores import DailyFlagRateStream, RequestScoreStream
 from loanrisk.streaming.wide_table import WideTableStream
-from tests.books import SCHEMAS, awkward_tables, write_tables
+from tests.books import SCHEMAS, awkward_tables, empty_tables, write_tables
 from tests.helpers import assert_matches_sql, tuples
 
+UPDATE_COLUMNS = (
+    "account_key long, changed_at timestamp_ntz, update_id long,"
+    " is_closed boolean, delay_days double"
+)
+
 
 def nothing(spark, data_dir):
     return ()
@@ -36,8 +45,17 @@ def forests(spark, data_dir):
     return (StoredForests.load(read_forest_trees(spark, data_dir)),)
 
 
+def numbered_loans(folder, count: int) -> str:
+    """A book in which loan n belongs to person n and is n days late."""
+    columns = ("row_ord", "account_key", "person_key", "delay_days")
+    loans = [dict.fromkeys(columns, number) for number in range(count)]
+    return write_tables(folder, empty_tables() | {"relations": loans, "accounts": loans})
+
+
 def run_until_killed(job, stream, monkeypatch, after_commit: bool) -> None:
     """Kill the job at its next commit: with the data written but not listed, or just after."""
+    if isinstance(job, RequestScoreStream):
+        return kill_file_sink(job, stream, after_commit)
     commit = StoredOutput.commit
 
     def dying_commit(*arguments, **notes):
@@ -51,6 +69,20 @@ def run_until_killed(job, stream, monkeypatch, after_commit: bool) -> None:
             job.start(stream).awaitTermination()
 
 
+def kill_file_sink(job, stream, after_commit: bool) -> None:
+    """Kill a job whose commits are Spark's own: inside a task, or before the checkpoint hears."""
+    if after_commit:
+        job.start(stream).awaitTermination()
+        commits = Path(job.output, "checkpoints", type(job).__name__, "commits")
+        last = max(int(path.name) for path in commits.glob("[0-9]*"))
+        for name in (f"{last}", f".{last}.crc"):
+            (commits / name).unlink()
+    else:
+        failing = stream.where("if(isnull(request_id), true, raise_error('made-up failure'))")
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            job.start(failing).awaitTermination()
+
+
 @pytest.mark.parametrize(
     "job_class, standing, table, statement",
     [
@@ -79,8 +111,7 @@ def test_each_batch_leaves_the_result_of_all_rows_so_far(
     for number, (start, end) in enumerate(zip([0, *ends], ends)):
         batch = pa.Table.from_pylist(rows[start:end], pa.schema(SCHEMAS[table]))
         pq.write_table(batch, inbox / f"{number}.parquet")
-        # Request scores go through Spark's own file sink, which has no commit here to interrupt.
-        if number != 1 and job_class is not RequestScoreStream:
+        if number != 1:
             run_until_killed(new_job(), stream, monkeypatch, after_commit=number == 2)
         new_job().start(stream).awaitTermination()
         write_tables(so_far, {table: rows[:end]})
@@ -101,6 +132,67 @@ def test_a_late_relation_takes_an_account_and_lets_the_next_one_in(spark, tmp_pa
     assert link_after(3, (None, 30, 1)) == [(1, 20, 4)]
 
 
+def test_delays_that_are_not_finite_neither_count_nor_move_the_range(spark, tmp_path):
+    data_dir = numbered_loans(tmp_path, 5)
+    job = AccountLabelStream(spark, str(tmp_path / "output"), *book(spark, data_dir))
+    delays = {1: math.nan, 2: math.inf, 3: -math.inf}
+    updates = [(n, datetime(2025, 1, 1), n, False, delay) for n, delay in delays.items()]
+    job.apply(spark.createDataFrame(updates, UPDATE_COLUMNS), 0)
+    assert tuples(job.read()) == [
+        (0, 0.0, 0.0, 0),
+        *((n, None, None, 0) for n in delays),
+        (4, 4.0, 210.0, 1),
+    ]
+
+
+def test_the_raw_feed_gives_the_labels_of_the_batch_statement(spark, medium_dir, tmp_path):
+    schema = spark.read.parquet(f"{medium_dir}/account_updates.parquet").schema
+    raw = spark.readStream.schema(schema).parquet(medium_dir, pathGlobFilter="account_updates.*")
+    job = AccountLabelStream(spark, str(tmp_path), *book(spark, medium_dir))
+    job.start(raw).awaitTermination()
+    assert_matches_sql(job.read(), medium_dir, sql.ACCOUNT_LABELS)
+
+
+@pytest.mark.parametrize(
+    "job_class, standing, row, columns",
+    [
+        (LinkStream, nothing, (7, 7, -1), "account_key long, person_key long, row_ord long"),
+        (AccountLabelStream, book, (7, datetime(2025, 1, 1), 1, False, 8.0), UPDATE_COLUMNS),
+        (WideTableStream, book, (1, 7, 1.0, 1.0, 1.0), list(SCHEMAS["payments"])),
+    ],
+    ids=["link", "labels", "wide table"],
+)
+def test_a_batch_of_one_account_reads_and_writes_only_its_own_bucket(
+    spark, tmp_path, monkeypatch, job_class, standing, row, columns
+):
+    data_dir = numbered_loans(tmp_path, 200)
+    job = job_class(spark, str(tmp_path / "output"), *standing(spark, data_dir))
+    if job_class is LinkStream:
+        job.apply(spark.read.parquet(f"{data_dir}/relations.parquet"), 0)
+    before, read, read_parts = set(tmp_path.rglob("bucket=*")), [], StoredTable.read_parts
+    assert len({path.name for path in before}) == 8
+
+    def noted(table, parts):
+        read.extend(map(Path, parts))
+        return read_parts(table, parts)
+
+    monkeypatch.setattr(StoredTable, "read_parts", noted)
+    job.apply(spark.createDataFrame([row], columns), 1)
+    written = set(tmp_path.rglob("bucket=*")) - before
+    assert read and written and len({path.name for path in (*read, *written)}) == 1
+
+
+def test_replays_deliver_some_retries_in_another_batch(spark, small_dir):
+    deliveries = stage_deliveries(read_requests(spark, small_dir), "request_id")
+    first, *later = (set(pq.read_table(folder)["request_id"].to_pylist()) for folder in deliveries)
+    assert first & set.union(*later)
+
+
+def test_a_replays_result_is_found_in_the_given_output(spark, awkward_dir, tmp_path):
+    stream_link(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(read_stored(spark, str(tmp_path), "link"), awkward_dir, ONE_TO_ONE_LINK)
+
+
 def test_csv_deliveries_are_ingested_and_quarantined_once(spark, tmp_path, monkeypatch):
     inbox = tmp_path / "inbox"
     # Made-up deliveries, each with one deliberately garbled amount.
