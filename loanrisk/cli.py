@@ -17,6 +17,7 @@ from loanrisk.plans import (
     linking,
     preparation,
     profiling,
+    request_review,
     requests,
     staged,
     stored_models,
@@ -49,6 +50,7 @@ _JOB_MODULES = (
     studies,
     stored_models,
     requests,
+    request_review,
     updates,
     csv_payments,
     link,
@@ -65,6 +67,9 @@ _OPTIONS = {
     "test_share": (float, "share held out for testing"),
     "epsilon": (float, "privacy budget"),
     "delta": (float, "chance that the privacy guarantee fails"),
+    "max_training_rows": (int, "most rows that the plain forest learns from; 0 for all"),
+    "models": (str, "output folder of refresh_stored_forests, to use instead of forest_trees"),
+    "multiline": (bool, "let quoted CSV cells span lines"),
     "holdouts": (int, "number of independent splits"),
 }
 _INPUTS = {"data_dir": "folder of Parquet tables", "csv_dir": "folder of CSV exports"}
@@ -96,8 +101,9 @@ def _parser() -> argparse.ArgumentParser:
             elif parameter.name in _OPTIONS:
                 kind, text = _OPTIONS[parameter.name]
                 option = "--" + parameter.name.replace("_", "-")
-                required = parameter.default is parameter.empty
-                command.add_argument(option, type=kind, required=required, help=text)
+                required = parameter.default is parameter.empty or parameter.name == "output"
+                reading = {"action": "store_true"} if kind is bool else {"type": kind}
+                command.add_argument(option, required=required, help=text, **reading)
         command.add_argument("--save-to", help="also store the returned table in this folder")
         command.add_argument("--show", type=int, default=20, help="number of rows to print")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")

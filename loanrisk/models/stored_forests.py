@@ -19,11 +19,19 @@ from pyspark.sql import functions as F
 
 from loanrisk.functions.numbers import flag
 from loanrisk.functions.reshape import column_named
-from loanrisk.models.trees import MAX_NODES, Trees, check_node_count, leaf_class_rows, leaf_sums
+from loanrisk.models.trees import (
+    MAX_NODES,
+    Trees,
+    check_node_count,
+    credit_means,
+    leaf_class_rows,
+    leaf_sums,
+)
 from loanrisk.operators.features import OneHotEncoder
 
 # What a node tests: a feature, and for text the category that it is compared with.
 TreeInput = tuple[str, str | None]
+_TESTED = ["feature", "category"]
 
 
 def tree_nodes(forest_trees: DataFrame) -> DataFrame:
@@ -108,10 +116,12 @@ class StoredForests:
         if not len(nodes):
             return cls([], {}, None)
         nodes = nodes.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-        tested = list(zip(nodes["feature"].to_pylist(), nodes["category"].to_pylist()))
-        inputs = [pair for pair in dict.fromkeys(tested) if pair[0] is not None]
-        position = {pair: number for number, pair in enumerate(inputs)}
-        nodes = nodes.append_column("input", pa.array([position.get(pair, 0) for pair in tested]))
+        codes = [pc.rank(nodes[name], tiebreaker="dense").to_numpy() for name in _TESTED]
+        _, firsts, kind = np.unique(codes[0] * (len(nodes) + 1) + codes[1], True, True)
+        # Leaves test nothing and rank last, so leaving them out shifts no other position.
+        tested = nodes.select(_TESTED).take(firsts).to_pylist()
+        inputs = [tuple(pair.values()) for pair in tested if pair["feature"] is not None]
+        nodes = nodes.append_column("input", [np.where(kind < len(inputs), kind, 0)])
         models = {
             name: StoredForest.from_nodes(nodes.filter(pc.equal(nodes["model_name"], name)))
             for name in sorted(nodes["model_name"].unique().to_pylist())
@@ -155,6 +165,37 @@ class StoredForests:
         counted = leaves.join(reached.drop("node"), ["tree_id", "node_no"], "left")
         return counted.fillna(0, ["negative_rows", "positive_rows"])
 
+    def explain(self, rows: DataFrame, background: DataFrame, features: Sequence[str]) -> DataFrame:
+        """One row per row and model, with the struct ``reasons``.
+
+        It holds ``model_name``, ``score``, ``base_score`` and each feature's part of the difference
+        between the two. The ``background`` rows say what an undecided node is worth.
+        """
+        fields = ["score", "base_score", *features]
+        owners = [[feature == name for name in features] for feature, _ in self.inputs]
+        accounts = np.array(owners, np.float64).reshape(-1, len(features))
+        reasons = []
+        for name, worths in self._worths(background).items():
+            trees = self.models[name].trees
+            means = credit_means(trees, worths, accounts, self._vector())
+            base = F.lit(float(worths[trees.roots].mean()))
+            credits = (means[place + 1] for place in range(len(features)))
+            reasons.append(F.struct(F.lit(name), means[0], base, *credits))
+        kind = f"array<struct<model_name string, {', '.join(f'{name} double' for name in fields)}>>"
+        return rows.withColumn("reasons", F.explode(F.array(*reasons).cast(kind)))
+
+    def _worths(self, rows: DataFrame) -> dict[str, np.ndarray]:
+        if self.all_trees is None:
+            return {}
+        counted = leaf_class_rows(self.all_trees, rows, self._vector(), F.lit(0)).toArrow()
+        leaf_rows = np.zeros(self.all_trees.node_count)
+        leaf_rows[counted["node"].to_numpy()] = counted["negative_rows"].to_numpy()
+        tree_ids, _ = self.all_trees.locate(np.arange(len(leaf_rows)))
+        return {
+            name: m.trees.worths(m.leaf_values, leaf_rows[np.isin(tree_ids, m.trees.tree_ids)])
+            for name, m in self.models.items()
+        }
+
     def _leaf_sum(self, model: StoredForest) -> Column:
         return leaf_sums(model.trees, [model.leaf_values], self._vector())[0]
 

@@ -19,7 +19,7 @@ from loanrisk.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The most nodes that are sent to the tasks, some 240 MB. No forest fitted here can have more.
+# The most nodes that are sent to the tasks, some 240 MB.
 MAX_NODES = 6_000_000
 
 
@@ -119,6 +119,25 @@ class Trees:
                 node = self.children.take(2 * node + goes_right)
             yield np.broadcast_to(node, len(values))
 
+    def worths(self, leaf_values: np.ndarray, leaf_rows: np.ndarray) -> np.ndarray:
+        """For each node, the mean value of the leaves that the rows passing through it reach.
+
+        A leaf keeps its own value. Any other node without rows gets its parent's, and a root 0.
+        """
+        levels, level, is_inner = [], self.roots, ~self.is_leaf
+        while len(inner := level[is_inner[level]]):
+            levels.append(inner)
+            level = self.children[inner].ravel()
+        rows, sums = leaf_rows.astype(np.float64), leaf_rows * leaf_values
+        for inner in reversed(levels):
+            rows[inner], sums[inner] = (x[self.children[inner]].sum(axis=1) for x in (rows, sums))
+        worths = np.where(is_inner, sums / np.maximum(rows, 1), leaf_values)
+        for inner in levels:
+            below = self.children[inner]
+            is_known = ~is_inner[below] | (rows[below] > 0)
+            worths[below] = np.where(is_known, worths[below], worths[inner, None])
+        return worths
+
 
 def _matrix(arrays: pa.Array) -> np.ndarray:
     """A column of equally long arrays, as one matrix row each."""
@@ -141,6 +160,34 @@ def leaf_sums(trees: Trees, leaf_values: Sequence[np.ndarray], features: Column
     return sum_leaves(features)
 
 
+def credit_means(
+    trees: Trees, worths: np.ndarray, owners: np.ndarray, features: Column
+) -> Column:
+    """An array with the mean worth of the leaves a row reaches, and then each owner's credit.
+
+    Every step credits the change in worth to the owner of the tested input. ``owners`` has one row
+    per input, with a 1 in its owner's column.
+    """
+
+    @F.arrow_udf("array<double>")
+    def credit(vectors: pa.Array) -> pa.Array:
+        values = _matrix(vectors)
+        cells, row_starts = values.ravel(), np.arange(len(values)) * values.shape[1]
+        credits, reached = np.zeros(len(cells)), np.zeros(len(values))
+        for node, depth in zip(trees.roots, trees.depths):
+            for _ in range(depth):
+                tested = row_starts + trees.feature.take(node)
+                goes_right = cells.take(tested) > trees.threshold.take(node)
+                parent, node = node, trees.children.take(2 * node + goes_right)
+                credits[tested] += worths.take(node) - worths.take(parent)
+            reached += worths.take(node)
+        means = np.c_[reached, credits.reshape(values.shape) @ owners] / trees.tree_count
+        offsets = np.arange(len(means) + 1, dtype=np.int32) * means.shape[1]
+        return pa.ListArray.from_arrays(offsets, means.ravel())
+
+    return credit(features)
+
+
 def leaf_class_rows(
     trees: Trees, rows: DataFrame, features: Column, label: Column, chosen: Column | None = None
 ) -> DataFrame:

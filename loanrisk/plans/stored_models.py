@@ -1,4 +1,8 @@
-"""Applying forests that were fitted earlier to the current wide rows, and measuring them."""
+"""Applying forests that were fitted earlier to the current wide rows, and measuring them.
+
+The forests are the input table ``forest_trees``, unless ``models`` names the output folder of
+``training.refresh_stored_forests``.
+"""
 
 from __future__ import annotations
 
@@ -19,8 +23,8 @@ from loanrisk.sources.tables import read_forest_trees
 from loanrisk.sources.workspace import materialize, output_folder
 
 
-def _trees_of(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    return read_forest_trees(spark, data_dir).where(F.col("model_name") == model_name)
+def _trees_of(spark: SparkSession, data_dir: str, models: str | None, name: str) -> DataFrame:
+    return read_forest_trees(spark, data_dir, models).where(F.col("model_name") == name)
 
 
 def _load(data_dir: str, forest_trees: DataFrame) -> tuple[DataFrame, StoredForests]:
@@ -38,22 +42,28 @@ def _scored(data_dir: str, forest_trees: DataFrame) -> DataFrame:
     return forests.transform(wide)
 
 
-def stored_forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_forest_scores(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
     """Each wide row's probability of severe delinquency under the stored plain forest."""
-    scored = _scored(data_dir, _trees_of(spark, data_dir, PLAIN))
+    scored = _scored(data_dir, _trees_of(spark, data_dir, models, PLAIN))
     return scored.select(ROW_ID, ACCOUNT_KEY, F.col("score").alias("probability"), "prediction")
 
 
-def stored_private_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_private_votes(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
     """Each wide row's votes and majority prediction under the stored private forest."""
-    scored = _scored(data_dir, _trees_of(spark, data_dir, PRIVATE))
+    scored = _scored(data_dir, _trees_of(spark, data_dir, models, PRIVATE))
     votes = F.col("leaf_sum").cast("int")
     return scored.select(ROW_ID, ACCOUNT_KEY, votes.alias("votes"), "prediction")
 
 
-def stored_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_accuracy(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
     """Confusion counts and accuracy of each stored forest, beside the majority-class baseline."""
-    scored = _scored(data_dir, read_forest_trees(spark, data_dir))
+    scored = _scored(data_dir, read_forest_trees(spark, data_dir, models))
     return confusion(scored, ["model_name"]).select(
         "model_name",
         "true_positives",
@@ -65,9 +75,11 @@ def stored_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_accuracy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_accuracy_by_group(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
     """Each stored forest's accuracy by gender and by marital status: who pays for privacy."""
-    scored = _scored(data_dir, read_forest_trees(spark, data_dir))
+    scored = _scored(data_dir, read_forest_trees(spark, data_dir, models))
     outcome = ["model_name", LABEL, "prediction"]
     counts = scored.groupBy(*outcome, *CATEGORIES).count()
     by_level = counts.unpivot([*outcome, "count"], list(CATEGORIES), "column_name", "level")
@@ -82,9 +94,11 @@ def stored_accuracy_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_account_verdicts(
+    spark: SparkSession, data_dir: str, models: str | None = None
+) -> DataFrame:
     """One verdict per loan and stored forest, by a majority of its rows, and whether they agree."""
-    wide, forests = _load(data_dir, read_forest_trees(spark, data_dir))
+    wide, forests = _load(data_dir, read_forest_trees(spark, data_dir, models))
     flags = wide.withColumns({name: forests.flags(name) for name in (PLAIN, PRIVATE)})
     loans = flags.groupBy(ACCOUNT_KEY).agg(
         F.count("*").alias("wide_rows"),
@@ -104,9 +118,9 @@ def stored_account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stored_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_roc(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Recall, false alarms and accuracy of each stored forest at every cutoff from 0 to 100%."""
-    trees = read_forest_trees(spark, data_dir)
+    trees = read_forest_trees(spark, data_dir, models)
     counts = tally(_scored(data_dir, trees), ["model_name"])
     # An empty entry per tree gives every model its cutoffs even when there are no rows.
     models = trees.select("model_name", F.lit(0).alias("row_count"))
@@ -124,9 +138,9 @@ def stored_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def leaf_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaf_class_counts(spark: SparkSession, data_dir: str, models: str | None = None) -> DataFrame:
     """Wide rows per class in every stored leaf, to find leaves that are empty or no longer fit."""
-    trees = read_forest_trees(spark, data_dir)
+    trees = read_forest_trees(spark, data_dir, models)
     wide, forests = _load(data_dir, trees)
     return forests.count_leaves(tree_leaves(trees), wide, F.col(LABEL))
 
@@ -137,13 +151,14 @@ def private_leaf_refit(
     output: str | None = None,
     epsilon: float = EPSILON,
     seed: int = DEFAULT_SEED,
+    models: str | None = None,
 ) -> DataFrame:
     """Relabel the stored private forest's leaves from the current rows, and store the new forest.
 
     The stored forest holds no counts. The returned table does, so that the noise can be audited; it
     is as confidential as the data.
     """
-    trees = _trees_of(spark, data_dir, PRIVATE)
+    trees = _trees_of(spark, data_dir, models, PRIVATE)
     wide, forests = _load(data_dir, trees)
     own_tree = F.array(random_choice(seed, "tree", ROW_ID, forests.tree_count))
     counts = forests.count_leaves(tree_leaves(trees), wide, F.col(LABEL), own_tree)

@@ -3,7 +3,7 @@ import pytest
 
 from loanrisk import cli
 from loanrisk.plans.linking import one_to_one_link
-from loanrisk.sources.stored import read_stored
+from loanrisk.sources.stored import StoredOutput, read_stored
 from tests.books import awkward_tables, write_tables
 from tests.helpers import assert_same_rows, tuples
 
@@ -16,6 +16,18 @@ def test_help_lists_every_job(capsys):
     assert all(name in printed for name in cli.jobs())
 
 
+def test_a_job_that_writes_needs_to_be_told_where(awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["wide_table", awkward_dir])
+    assert "required: --output" in capsys.readouterr().err
+
+
+def test_the_bound_on_training_rows_reaches_the_forest(spark, awkward_dir, tmp_path):
+    cli.main(["forest_fit", awkward_dir, "--output", str(tmp_path), "--max-training-rows", "4"])
+    folder = StoredOutput(spark, str(tmp_path), "plain_forest").folder()
+    assert spark.read.parquet(f"{folder}/nodes").count() <= 10 * 7
+
+
 def test_a_returned_table_can_be_stored(spark, awkward_dir, tmp_path):
     cli.main(["one_to_one_link", awkward_dir, "--save-to", str(tmp_path)])
     stored = read_stored(spark, str(tmp_path), "one_to_one_link_result")
@@ -36,7 +48,7 @@ def test_a_missing_column_stops_the_job_with_a_clear_message(spark, tmp_path, ca
     payments = tmp_path / "payments.parquet"
     pq.write_table(pq.read_table(payments).drop_columns("payinterest"), payments)
     with pytest.raises(SystemExit) as stop:
-        cli.main(["model_comparison", str(tmp_path)])
+        cli.main(["model_comparison", str(tmp_path), "--output", str(tmp_path / "results")])
     assert stop.value.code == 1
     message = capsys.readouterr().err
     assert "table 'payments'" in message and "lacks payinterest" in message

@@ -11,6 +11,8 @@ from loanrisk.plans import (
     preparation_sql,
     profiling,
     profiling_sql,
+    request_review,
+    request_review_sql,
     requests,
     requests_sql,
     stored_models,
@@ -65,6 +67,8 @@ WIDE_ROW_JOBS = {
     requests.request_feature_vectors: requests_sql.REQUEST_FEATURE_VECTORS,
     requests.request_drift: requests_sql.REQUEST_DRIFT,
     requests.request_unseen_levels: requests_sql.REQUEST_UNSEEN_LEVELS,
+    request_review.request_backtest: request_review_sql.REQUEST_BACKTEST,
+    request_review.request_score_reasons: request_review_sql.REQUEST_SCORE_REASONS,
     stored_models.stored_forest_scores: stored_models_sql.STORED_FOREST_SCORES,
     stored_models.stored_private_votes: stored_models_sql.STORED_PRIVATE_VOTES,
     stored_models.stored_model_accuracy: stored_models_sql.STORED_MODEL_ACCURACY,
