@@ -1,4 +1,4 @@
-"""What the corpus operators share: how documents are identified, sampled and joined with results."""
+"""How all corpus operators identify documents, sample them and join results to them."""
 
 from __future__ import annotations
 

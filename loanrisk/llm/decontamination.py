@@ -284,6 +284,6 @@ def _folding_table() -> np.ndarray:
 
     No letter with case and no white space lies beyond the first two planes of Unicode.
     """
-    codes = np.arange(0x20000, dtype=np.uint32)
-    folded = [SPACE if char.isspace() else ord(char.lower()[0]) for char in map(chr, codes.tolist())]
-    return np.array(folded, np.uint32) - codes
+    characters = map(chr, range(0x20000))
+    folded = [SPACE if char.isspace() else ord(char.lower()[0]) for char in characters]
+    return np.array(folded, np.uint32) - np.arange(len(folded), dtype=np.uint32)

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.llm.corpus import one_row_per_id
-from loanrisk.llm.words import spread
 from loanrisk.sources.workspace import materialize
 
 VEC_ID = "vec_id"
@@ -70,7 +69,8 @@ def top_k_inner_products(
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(vectors.count() / shard_rows), cores)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
-    queries = queries.withColumns({"home": _dealt("home", shards), "block": _dealt("block", blocks)})
+    queries = queries.withColumn("home", _dealt("home", shards))
+    queries = queries.withColumn("block", _dealt("block", blocks))
     vectors = vectors.withColumn("shard", _dealt("shard", shards))
 
     def search(some_queries: pa.Table, shard: pa.Table) -> pa.Table:
@@ -120,13 +120,13 @@ def _search_shard(
     if len(queries) and len(shard):
         asking, points = _exact_matrices(queries[VECTOR], shard[VECTOR])
         tree = KdTree(points, shard[VEC_ID].to_numpy(), leaf_rows)
-        query_ids, floors, floor_ids = (queries[c].to_numpy() for c in (VEC_ID, "floor", "floor_id"))
+        ids, floors, floor_ids = (queries[c].to_numpy() for c in (VEC_ID, "floor", "floor_id"))
         # Queries that lie close together want the same nodes, so they walk the tree together.
         for near in KdTree(asking, np.arange(len(asking)), _QUERIES_PER_WALK).leaves():
-            best = BestHits(k, floors[near], floor_ids[near], query_ids[near] if skip_own_id else None)
+            best = BestHits(k, floors[near], floor_ids[near], ids[near] if skip_own_id else None)
             tree.search(asking[near], best)
             row, place = np.nonzero(best.found)
-            hits.append([query_ids[near][row], best.ids[row, place], best.scores[row, place]])
+            hits.append([ids[near][row], best.ids[row, place], best.scores[row, place]])
     return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", VEC_ID, "score"])
 
 
@@ -136,7 +136,7 @@ def _exact_matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
     width = max(1, *(int(sizes.max()) for sizes in lengths))
     matrices = [np.zeros((len(sizes), width), np.int64) for sizes in lengths]
     for matrix, column, sizes in zip(matrices, columns, lengths):
-        matrix.flat[spread(np.arange(len(sizes)) * width, sizes)] = pc.list_flatten(column).to_numpy()
+        matrix[np.arange(width) < sizes[:, None]] = pc.list_flatten(column).to_numpy()
     largest = max(max(int(matrix.max()), -int(matrix.min())) for matrix in matrices)
     kind = np.float64 if 4 * width * largest**2 < 2**53 else object
     return [matrix.astype(kind) for matrix in matrices]

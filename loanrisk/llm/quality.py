@@ -130,7 +130,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's ``FEATURES``, which are shares of its bytes or words, and whether it has words."""
+    """Each text's ``FEATURES``, all shares of its bytes or words, and whether it has words."""
     rows, has_words = [np.empty((0, len(FEATURES)))], [np.empty(0, bool)]
     for slab in text_slabs(texts):
         words = Words.of(slab)

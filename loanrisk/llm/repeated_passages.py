@@ -40,8 +40,8 @@ MAX_CHUNK_WORDS = 8
 _GEAR_WORDS = 7
 # A shorter chunk is digested with the words before it, so that it does not repeat by chance.
 _MIN_DIGEST_WORDS = 5
-_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_CUT_TEXT = pa.struct([(TEXT, pa.string()), ("removed_words", pa.int64()), ("removed_spans", _SPANS)])
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CUT_TEXT = pa.struct({TEXT: pa.string(), "removed_words": pa.int64(), "removed_spans": _SPANS})
 
 
 def remove_repeated_passages(
@@ -51,8 +51,9 @@ def remove_repeated_passages(
 
     A passage stays in the document with the smallest id. One of ``passage_words`` or more always
     goes from all others, apart from a few words at its ends that share a chunk with other text.
-    Somewhat shorter ones may go too, but never one under ``shortest_run`` words. White space between
-    words does not matter, and case does. Spans are character offsets into the original, from 0.
+    Somewhat shorter ones may go too, but never one under ``shortest_run`` words. White space
+    between words does not matter, and case does. Spans are character offsets into the original,
+    from 0.
 
     Null, empty and short texts, and repeats inside a single text, stay as they are. A long copy of
     an earlier text becomes empty. Rows without an id are left out and a repeated id counts once.
@@ -73,7 +74,7 @@ def drop_repeated_passages(
 
 
 def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tuple[DataFrame, str]:
-    """Add a column with the first word and the stop of each long repeated run, and give its name."""
+    """Add a column with the bounds in words of each long repeated run, and give its name."""
     least, mark = shortest_run(passage_words, max_chunk_words), unused_name()
     docs = one_row_per_id(docs)
     runs = _runs(_repeated_chunks(docs, max_chunk_words)).where(F.expr("stop - first") >= least)

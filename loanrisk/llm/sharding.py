@@ -66,7 +66,7 @@ def _uniform(seed: int, purpose: str, identity: str) -> Column:
 
 
 def _ranked(rows: DataFrame, value: Column, within: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` from 0 by a value that is even over 0 to 1, and its group's ``total``.
+    """Add each row's ``rank`` from 0 by a value spread over 0 to 1, and its group's ``total``.
 
     Rows are numbered inside narrow ranges of the value. Only the sizes of a group's ranges meet in
     one task, to be summed into the rank at which each range starts.

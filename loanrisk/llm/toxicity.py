@@ -8,6 +8,7 @@ trusted.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -80,7 +81,7 @@ def seeded_categories(
     Returns ``doc_id``, one 0/1 column per category and ``toxic``.
     """
     labelled = labels.groupBy(DOC_ID).agg(F.max(F.col(TOXIC).cast("int")).alias(TOXIC)).dropna()
-    patterns = [rf"\b(?:{'|'.join(rf'\Q{word}\E' for word in words)})\b" for words in seeds.values()]
+    patterns = [rf"\b(?:{'|'.join(map(re.escape, words))})\b" for words in seeds.values()]
 
     @F.arrow_udf("array<boolean>")
     def has_seeds(texts: pa.Array) -> pa.Array:
@@ -115,7 +116,7 @@ def fit_toxicity_chain(
     fold. Without any toxic example the chain rejects nothing.
     """
     names = [f"label_{index}" for index in range(len(categories))]
-    given = labels.select(DOC_ID, *(F.col(c).cast("int").alias(n) for c, n in zip(categories, names)))
+    given = labels.select(DOC_ID, *(F.col(c).cast("int") for c in categories)).toDF(DOC_ID, *names)
     merged = given.dropna().groupBy(DOC_ID).agg(F.array(*map(F.max, names)).alias("labels"))
     chosen = bounded_sample(merged, DOC_ID, max_training_rows, seed, "toxicity sample")
     sample = ids_and_texts(one_row_per_id(docs)).join(F.broadcast(chosen), DOC_ID)
@@ -189,7 +190,7 @@ def _terms_of(texts: pa.Array) -> tuple[Words, list[np.ndarray]]:
     words = Words.of(plain, _LETTERS_AND_DIGITS)
     whole, lengths = words.hashes(), words.ends - words.starts
     heads = words.leading_bytes(words.starts, 8)
-    stems = (np.where(lengths >= size, mix(heads << (64 - 8 * size)), whole) for size in _STEM_BYTES)
+    stems = (np.where(lengths >= n, mix(heads << (64 - 8 * n)), whole) for n in _STEM_BYTES)
     return words, [whole, *stems]
 
 

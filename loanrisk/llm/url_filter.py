@@ -114,10 +114,10 @@ def fit_url_model(
 ) -> UrlModel:
     """Learn from rows of ``url`` and ``verdict``.
 
-    The suffix statistics cover all labelled URLs. The trees are fitted on a seeded sample of at most
-    ``max_training_rows`` of them. Rows with a null are ignored, and a repeated URL counts once, as
-    blocked if any of its rows says so. If only one verdict occurs, the model gives it to every URL;
-    without any example it allows them all.
+    The suffix statistics cover all labelled URLs. The trees are fitted on a seeded sample of at
+    most ``max_training_rows`` of them. Rows with a null are ignored, and a repeated URL counts
+    once, as blocked if any of its rows says so. If only one verdict occurs, the model gives it to
+    every URL; without any example it allows them all.
     """
     examples = (
         labelled.where(F.isnotnull(URL) & F.col("verdict").isin(ALLOW, BLOCK))

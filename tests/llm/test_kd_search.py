@@ -56,7 +56,8 @@ def test_boxes_and_a_propagated_floor_spare_most_of_the_scoring():
 
 
 def test_odd_vectors(spark):
-    usable = {0: [1, 2], 1: [1, 2], 2: [], 3: [-5], 4: [0, 0, 7], 5: [2**40, 1], 6: [-(2**40), 2**30]}
+    usable = {0: [1, 2], 1: [1, 2], 2: [], 3: [-5], 4: [0, 0, 7]}
+    usable |= {5: [2**40, 1], 6: [-(2**40), 2**30]}
     rows = [*usable.items(), (1, [1, 2]), (7, None), (8, [1, None]), (None, [9, 9])]
     vectors = with_clashing_columns(table(spark, rows))
     found = top_k_inner_products(vectors, vectors, k=10)

@@ -20,7 +20,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def brute_force(texts: dict, size: int) -> list[tuple]:
     def shingles(text):
         words = words_of((text or "").translate(LOWER))
-        return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+        count = max(len(words) - size + 1, bool(words))
+        return {tuple(words[at : at + size]) for at in range(count)}
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     group = {doc_id: doc_id for doc_id in sets}

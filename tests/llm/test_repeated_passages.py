@@ -52,11 +52,11 @@ def test_passages_of_fifty_words_are_always_cut_and_short_ones_never(
     passages = [prose(rng, 50) for _ in range(150)]
     passages += [rng.choices("abcdefghijklmnopqrstuvwxyz", k=50) for _ in range(150)]
     passages += [prose(rng, least - 1) for _ in range(50)]
-    texts = [
-        " ".join([*prose(rng, rng.randrange(30)), space.join(passage), *prose(rng, rng.randrange(30))])
-        for space in (" ", "\n ", " ")
-        for passage in passages
-    ]
+
+    def amid_other_words(text):
+        return " ".join([*prose(rng, rng.randrange(30)), text, *prose(rng, rng.randrange(30))])
+
+    texts = [amid_other_words(space.join(p)) for space in (" ", "\n ", " ") for p in passages]
     for row in remove_repeated_passages(documents(spark, texts).repartition(3)).collect():
         passage, original = passages[row.doc_id % len(passages)], texts[row.doc_id]
         assert row.text == without(original, row.removed_spans)

@@ -38,7 +38,8 @@ def test_every_shard_and_every_run_of_slots_has_the_mixture(mixed):
 
 def test_the_seed_alone_decides_the_shuffle(mixed, session_settings):
     def order(rows, seed):
-        return [row.doc_id for row in assign_shards(rows, 4, seed=seed).sort("shard", "slot").collect()]
+        placed = assign_shards(rows, 4, seed=seed)
+        return [row.doc_id for row in placed.sort("shard", "slot").collect()]
 
     first = order(mixed, 1)
     hot = [doc_id for doc_id in first if doc_id < 3_000]

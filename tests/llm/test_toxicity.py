@@ -104,7 +104,8 @@ def test_without_toxic_examples_nothing_is_rejected(spark, odd_docs, labels):
 
 
 def test_held_out_accuracy_on_the_supplied_documents(spark, large_dir):
-    docs, labels = jobs.read_texts(spark, large_dir), spark.read.parquet(f"{large_dir}/labels.parquet")
+    docs = jobs.read_texts(spark, large_dir)
+    labels = spark.read.parquet(f"{large_dir}/labels.parquet")
     is_held_out = F.col("doc_id") % 4 == 0
     training = seeded_categories(docs, labels.where(~is_held_out))
     chain = fit_toxicity_chain(docs, training, [*CATEGORY_SEEDS, "toxic"])

@@ -26,7 +26,7 @@ def urls(spark, values):
 
 
 def labelled_urls(spark, seed, count):
-    """Bad URLs give themselves away by digits in the host, by parameters or only by their suffix."""
+    """Bad URLs stand out by digits in the host, by parameters or only by their suffix."""
     rng, rows = random.Random(seed), []
     for _ in range(count):
         name, page = prose(rng, 2)

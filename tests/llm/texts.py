@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import struct
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -17,10 +18,10 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "
 
 # Names that the operators use for their results or their work.
 CLASHING_NAMES = """
-    block block_score cell component_id contaminated count digest features first fraction group halves
-    host ids kept key label labels length matches offset path piece prediction probability range
-    rank removed_spans removed_words role row rows rule Score shard slot start total TOXIC toxicity
-    value verdict words
+    block block_score cell component_id contaminated count digest features first fraction group
+    halves host ids kept key label labels length matches offset path piece prediction probability
+    range rank removed_spans removed_words role row rows rule Score shard slot start total TOXIC
+    toxicity value verdict words
 """.split()
 
 
@@ -36,6 +37,10 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def unpacked(ids: bytes) -> list[int]:
+    return [value for (value,) in struct.iter_unpack("<I", ids)]
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts with the ids 0, 1, 2 and so on."""
     texts = list(texts)
