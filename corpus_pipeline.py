@@ -53,7 +53,7 @@ def reject_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's pieces of token ids, placed in sequences. A null text counts as empty."""
-    return pack_documents(docs, Vocabulary.load())
+    return pack_documents(docs, Vocabulary.load()).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
