@@ -6,11 +6,7 @@ The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality,
 
 from __future__ import annotations
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.corpus import DOC_ID, TEXT
@@ -32,7 +28,6 @@ from loanrisk.llm.toxicity import (
     seeded_categories,
 )
 from loanrisk.llm.url_filter import ALLOW, BLOCK, URL, Rule, apply_rules, fit_url_model, judge_urls
-from loanrisk.llm.words import offsets_of
 from loanrisk.sources.tables import read_table
 from loanrisk.sources.workspace import output_folder
 
@@ -140,20 +135,6 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return with_id_checksums(pack_documents(read_texts(spark, data_dir), Vocabulary.load()))
-
-
-def with_id_checksums(packed: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, as little-endian 32-bit numbers, for the ids."""
-    checksum = _ids_crc32(F.col("ids")).alias("ids_crc32")
+    packed = pack_documents(read_texts(spark, data_dir), Vocabulary.load())
+    checksum = F.crc32("ids").alias("ids_crc32")
     return packed.select(DOC_ID, "piece", "start", "length", checksum, "sequence_id", "offset")
-
-
-def _ids_crc32(ids: Column) -> Column:
-    @F.arrow_udf("long")
-    def checksums(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()).tolist())
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in bounds], pa.int64())
-
-    return checksums(ids)

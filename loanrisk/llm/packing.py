@@ -21,12 +21,12 @@ from loanrisk.llm.tokens import (
     longest_first,
     piece_groups,
 )
-from loanrisk.llm.words import from_binary
+from loanrisk.llm.words import as_binary, from_binary
 
 _PACKED_PIECES = (
-    "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids array<int>"
+    "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 )
-_ROWS_PER_BATCH = 1_024
+_ROWS_PER_BATCH = 256
 
 
 def pack_documents(
@@ -37,10 +37,11 @@ def pack_documents(
 ) -> DataFrame:
     """Place every document in few sequences of at most ``capacity`` tokens.
 
-    Returns ``(doc_id, piece, start, length, sequence_id, offset, ids)`` for each piece. Only a
-    document that is longer than a sequence is cut. Offsets in a sequence are gapless from 0;
-    sequence ids are unique but not consecutive. The ids are shuffled once, into groups of about
-    ``group_bytes`` of text that are packed independently.
+    Returns ``(doc_id, piece, start, length, sequence_id, offset, ids)`` for each piece, with
+    ``ids`` as the bytes of little-endian unsigned 32-bit numbers. Only a document that is longer
+    than a sequence is cut. Offsets in a sequence are gapless from 0; sequence ids are unique but
+    not consecutive. The ids are shuffled once, into groups of about ``group_bytes`` of text that
+    are packed independently.
 
     A null or empty text is one piece holding only the end id. Equal texts are packed separately,
     and pieces of equal length are taken in order of ``doc_id``. Rows without an id are left out and
@@ -63,8 +64,8 @@ def pack_documents(
         placed = pieces.append_column("sequence_id", [sequence_ids])
         for batch in placed.append_column("offset", [offsets]).to_batches(_ROWS_PER_BATCH):
             ids, bounds = from_binary(batch["ids"], id_type)
-            lists = pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
-            yield batch.drop_columns(["group", "ids"]).append_column("ids", lists)
+            widened = as_binary(ids.astype("<u4"), bounds)
+            yield batch.drop_columns(["group", "ids"]).append_column("ids", widened)
 
     return piece_groups(docs, vocabulary, capacity, group_bytes).mapInArrow(pack, _PACKED_PIECES)
 

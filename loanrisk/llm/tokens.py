@@ -28,7 +28,7 @@ _ROW_OVERHEAD_BYTES = 128
 _SLAB_BYTES = 8 << 20
 _CALL_BYTES = 16 << 10
 _REMEMBERED_BYTES = 64 << 20
-# The letters of ASCII and Latin-1, and the marks that cannot start a contraction or a special token.
+# The letters of ASCII and Latin-1, and the marks that start no contraction or special token.
 _PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_MARKS = punctuation.translate(str.maketrans("", "", "'<[_"))
 # Made to show whether encoding word by word suits a tokenizer.
@@ -91,7 +91,7 @@ class _Encoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
-        # A plain word is looked up in lower case and apart from its punctuation, any other as it is.
+        # A plain word is looked up in lower case and apart from its marks, any other as it is.
         letters = pc.ascii_rtrim(coded.dictionary, _PLAIN_MARKS)
         is_plain = pc.match_substring_regex(letters, f"^[{_PLAIN_LETTERS}]+$")
         heads = pc.if_else(is_plain, pc.utf8_lower(letters), coded.dictionary)
@@ -142,6 +142,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
                     "ids": as_binary(ids, offsets_of(lengths)),
                 }
             )
+            pa.default_memory_pool().release_unused()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return ids_and_texts(docs).mapInArrow(cut, schema)

@@ -25,10 +25,10 @@ from loanrisk.llm.token_files import (
 )
 from loanrisk.llm.tokens import Vocabulary, _Encoder
 from loanrisk.sources.stored import StoredOutput
-from tests.llm.texts import ODD_TEXTS, documents, read_rows
+from tests.llm.texts import ODD_TEXTS, documents, read_rows, unpacked
 
 LENGTHS = st.lists(st.integers(1, 40), max_size=40).map(lambda some: sorted(some, reverse=True))
-# Made up to trip a shortcut: contractions, special tokens, accents that combine, odd case and space.
+# Made up to trip a shortcut: contractions, special tokens, combining accents, odd case and space.
 FRAGMENTS = [
     *"aZÉßÿİΣJ1.,!'<>|_- \t\n\x1c\x85\u00a0\u0301\u030c\0😀",
     *("'s", "'LL", "The", "<|endoftext|>", "<|ENDOFTEXT|>"),
@@ -51,12 +51,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, ids_of, tex
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "Two  Words.\n"
     (piece,) = pack_documents(documents(spark, [text]), Vocabulary.load(path, 70_000)).collect()
-    assert piece.ids == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
+    assert unpacked(piece.ids) == [*Tokenizer.from_file(path).encode(text).ids, 70_000]
 
 
 def test_trading_one_piece_for_two_saves_a_sequence():
     lengths = [5, 4, 4, 3, 2, 2]
-    assert [[lengths[i] for i in own] for own in best_two_fit(lengths, 10)] == [[5, 3, 2], [4, 4, 2]]
+    sequences = [[lengths[member] for member in own] for own in best_two_fit(lengths, 10)]
+    assert sequences == [[5, 3, 2], [4, 4, 2]]
     assert best_fit(lengths, 10)[0].max() + 1 == 3
 
 
@@ -94,7 +95,7 @@ def test_packed_pieces_give_back_every_odd_document(odd_docs, no_docs, vocabular
     rebuilt, sequences = defaultdict(list), defaultdict(list)
     for piece in sorted(pieces):
         assert piece.start == 100 * piece.piece == len(rebuilt[piece.doc_id])
-        rebuilt[piece.doc_id] += piece.ids
+        rebuilt[piece.doc_id] += unpacked(piece.ids)
         sequences[piece.sequence_id].append((piece.offset, piece.length))
     assert rebuilt == {doc_id: ids_of(text) for doc_id, text in ODD_TEXTS.items()}
     for members in sequences.values():

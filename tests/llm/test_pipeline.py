@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from loanrisk.sources.workspace import materialize
-from tests.llm.texts import ODD_TEXTS, text_of
+from tests.llm.texts import ODD_TEXTS, text_of, unpacked
 
 CLEAN = {doc_id: text_of(doc_id, 200) for doc_id in range(100, 200)}
 # Made-up abuse. The last of these documents has no label.
@@ -58,7 +58,7 @@ def test_each_stage_makes_its_own_decisions_among_odd_rows(spark, corpus_dir, od
     assert changed == {303: "substring_dedup"} and len(rows) == len(texts)
     packed = {doc_id: [] for doc_id in texts}
     for piece in sorted(pack(spark, docs, corpus_dir).collect()):
-        packed[piece.doc_id] += piece.ids
+        packed[piece.doc_id] += unpacked(piece.ids)
     assert packed == {doc_id: ids_of(text) for doc_id, text in texts.items()}
 
 
@@ -68,6 +68,6 @@ def test_a_run_packs_what_all_stages_kept(spark, corpus_dir):
 
 
 def test_empty_tables_give_no_sequences(spark, corpus_dir, tmp_path):
-    for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_table(f"{corpus_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
+        pq.write_table(pq.read_table(f"{corpus_dir}/{name}")[:0], tmp_path / name)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
