@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -75,11 +76,11 @@ _OPTIONS = {
 _INPUTS = {"data_dir": "folder of Parquet tables", "csv_dir": "folder of CSV exports"}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and an input folder, by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -88,10 +89,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="loanrisk", description="Run one loan-delinquency job.")
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="loanrisk", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -110,8 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    offered = jobs(modules)
+    parser = _parser(offered)
     arguments = parser.parse_args(argv)
     given = vars(arguments)
     options = {name: given[name] for name in _OPTIONS if given.get(name) is not None}
@@ -119,7 +121,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         options.setdefault("seed", secret_seed())
 
     try:
-        result = jobs()[arguments.job](build_session(arguments.master), arguments.input, **options)
+        result = offered[arguments.job](build_session(arguments.master), arguments.input, **options)
     except MissingColumnError as error:
         parser.exit(1, f"loanrisk: {error}\n")
     if arguments.save_to:

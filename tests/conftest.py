@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -71,6 +72,12 @@ def unlinked_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("unlinked"), tables)
 
 
+@pytest.fixture(scope="session")
+def result_of(spark):
+    """A job's result on a folder. Its forests are fitted once, however many tests read it."""
+    return cache(lambda job, data_dir: job(spark, data_dir))
+
+
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for the length of one test."""

@@ -14,8 +14,8 @@ def private(spark, learnable_dir):
 
 
 @pytest.fixture(scope="module")
-def plain(spark, learnable_dir):
-    frame = training.forest_predictions(spark, learnable_dir).toPandas()
+def plain(result_of, learnable_dir):
+    frame = result_of(training.forest_predictions, learnable_dir).toPandas()
     return frame.assign(score=frame.probability, right=frame.prediction == frame.target_variable)
 
 

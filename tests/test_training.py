@@ -135,10 +135,12 @@ def test_plain_forest_copes_with_a_single_class_but_not_with_no_rows(noisy_rows)
         PlainForest().fit(noisy_rows.limit(0))
 
 
-def test_comparison_reports_what_the_two_forests_predict_on_held_out_rows(spark, learnable_dir):
+def test_comparison_reports_what_the_two_forests_predict_on_held_out_rows(
+    spark, result_of, learnable_dir
+):
     report = {row.model: row for row in model_comparison(spark, learnable_dir).collect()}
 
-    test, accuracy, majority = held_out(training.forest_predictions(spark, learnable_dir))
+    test, accuracy, majority = held_out(result_of(training.forest_predictions, learnable_dir))
     assert accuracy > majority
     assert pairwise_area(test.probability, test.target_variable) > 0.9
     assert (test.prediction == (test.probability > 0.5)).all()
