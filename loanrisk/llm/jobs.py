@@ -1,8 +1,4 @@
-"""The corpus operators applied to a folder of Parquet tables, with their production settings.
-
-The tables are ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)``, ``pages (page_id, url)`` and ``embeddings (vec_id, embedding)``.
-"""
+"""The corpus operators applied to a folder of Parquet tables, with their production settings."""
 
 from __future__ import annotations
 
@@ -10,25 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.llm.corpus import DOC_ID, TEXT
-from loanrisk.llm.decontamination import ITEM_ID, flag_contaminated
+from loanrisk.llm.decontamination import flag_contaminated
 from loanrisk.llm.kd_search import VEC_ID, quantized, top_k_inner_products
 from loanrisk.llm.near_duplicates import group_near_duplicates
 from loanrisk.llm.packing import pack_documents
 from loanrisk.llm.quality import fit_quality_model, score_quality
 from loanrisk.llm.repeated_passages import remove_repeated_passages
 from loanrisk.llm.sharding import assign_shards
+from loanrisk.llm.tables import read_benchmark, read_columns, read_texts, trained_toxicity_chain
 from loanrisk.llm.token_files import read_token_files, write_token_files
 from loanrisk.llm.tokens import Vocabulary
-from loanrisk.llm.toxicity import (
-    CATEGORY_SEEDS,
-    TOXIC,
-    ToxicityChain,
-    fit_toxicity_chain,
-    score_toxicity,
-    seeded_categories,
-)
+from loanrisk.llm.toxicity import CATEGORY_SEEDS, TOXIC, score_toxicity
 from loanrisk.llm.url_filter import ALLOW, BLOCK, URL, Rule, apply_rules, fit_url_model, judge_urls
-from loanrisk.sources.tables import read_table
 from loanrisk.sources.workspace import output_folder
 
 URL_RULES = (
@@ -42,25 +31,6 @@ URL_RULES = (
 QUALITY_CUTOFF = 0.3
 
 
-def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, table, columns).select(*columns)
-
-
-def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_columns(spark, data_dir, "documents", DOC_ID, TEXT)
-
-
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_columns(spark, data_dir, "benchmark", ITEM_ID, TEXT)
-
-
-def trained_toxicity_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
-    """The chain for the folder's labelled documents: the kinds of abuse, then toxic or not."""
-    docs = read_texts(spark, data_dir)
-    labels = seeded_categories(docs, read_columns(spark, data_dir, "labels", DOC_ID, TOXIC))
-    return fit_toxicity_chain(docs, labels, [*CATEGORY_SEEDS, TOXIC])
-
-
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest integer inner product."""
     vectors = quantized(read_columns(spark, data_dir, "embeddings", VEC_ID, "embedding"))

@@ -34,6 +34,7 @@ from loanrisk.sources.workspace import materialize
 TOXIC = "toxic"
 # Keeping a toxic document is taken to be three times as bad as losing a clean one.
 CUTOFF = 0.25
+MAX_TRAINING_ROWS = 30_000
 
 # Everyday English words that mark each kind of abuse. They sort texts that are already labelled
 # toxic into kinds, and never decide that a text is toxic.
@@ -72,6 +73,15 @@ class ToxicityChain:
         return design.dense[:, -len(self.weights) :]
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_ROWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A seeded sample of at most ``most`` complete label rows, each with its document's text."""
+    chosen = bounded_sample(labels.dropna(), DOC_ID, most, seed, "toxicity sample")
+    sample = ids_and_texts(one_row_per_id(docs)).join(F.broadcast(chosen), DOC_ID)
+    return materialize(sample, "toxicity-sample")
+
+
 def seeded_categories(
     docs: DataFrame, labels: DataFrame, seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS
 ) -> DataFrame:
@@ -100,7 +110,7 @@ def fit_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str],
-    max_training_rows: int = 30_000,
+    max_training_rows: int = MAX_TRAINING_ROWS,
     max_terms: int = 4_096,
     folds: int = 3,
     penalty: float = 0.01,
@@ -118,10 +128,7 @@ def fit_toxicity_chain(
     names = [f"label_{index}" for index in range(len(categories))]
     given = labels.select(DOC_ID, *(F.col(c).cast("int") for c in categories)).toDF(DOC_ID, *names)
     merged = given.dropna().groupBy(DOC_ID).agg(F.array(*map(F.max, names)).alias("labels"))
-    chosen = bounded_sample(merged, DOC_ID, max_training_rows, seed, "toxicity sample")
-    sample = ids_and_texts(one_row_per_id(docs)).join(F.broadcast(chosen), DOC_ID)
-    sample = materialize(sample, "toxicity-sample")
-
+    sample = labelled_sample(docs, merged, max_training_rows, seed)
     terms, scales = _telling_terms(sample, max_terms)
 
     @F.arrow_udf("terms array<int>, words long")
