@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.corpus import TEXT
 from loanrisk.llm.decontamination import drop_contaminated
-from loanrisk.llm.jobs import read_benchmark, trained_toxicity_chain
 from loanrisk.llm.near_duplicates import drop_near_duplicates
 from loanrisk.llm.packing import pack_documents
 from loanrisk.llm.repeated_passages import drop_repeated_passages
+from loanrisk.llm.tables import read_benchmark, trained_toxicity_chain
 from loanrisk.llm.tokens import Vocabulary
 from loanrisk.llm.toxicity import drop_toxic
 from loanrisk.sources.tables import read_table
