@@ -6,20 +6,25 @@ insertion moves the cuts next to it and no others. A chunk is repeated if a docu
 id has its digest, and long runs of repeated chunks are cut out.
 
 Cutting at local minima rather than at a fixed bit pattern bounds a chunk's length without any cut
-that depends on where the text began. That is what guarantees that every long passage is caught.
+that depends on where the text began. So every long passage holds a run of whole chunks that
+ends only a few words short of its own ends. Those last words are settled exactly: the passage-long
+windows at the ends of a run are digested too, in its document and where its chunks came from.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate, batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from loanrisk.functions.reshape import rows_of
 from loanrisk.llm.corpus import (
     DOC_ID,
     TEXT,
@@ -31,7 +36,8 @@ from loanrisk.llm.corpus import (
     unused_name,
     with_fields,
 )
-from loanrisk.llm.words import SPACE, Words, mix, offsets_of, sequence_hashes, slabs
+from loanrisk.llm.words import SPACE, Words, mix, offsets_of, sequence_hashes, slabs, spread
+from loanrisk.sources.workspace import materialize
 
 PASSAGE_WORDS = 50
 MAX_CHUNK_WORDS = 8
@@ -40,20 +46,25 @@ MAX_CHUNK_WORDS = 8
 _GEAR_WORDS = 7
 # A shorter chunk is digested with the words before it, so that it does not repeat by chance.
 _MIN_DIGEST_WORDS = 5
+_PIECES = "doc_id long, first int, words int, digest long, source_id long, source_first int"
+_SLAB_BYTES = 4 << 20
+_COMMON_IN_SLAB = 8
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT_TEXT = pa.struct({TEXT: pa.string(), "removed_words": pa.int64(), "removed_spans": _SPANS})
 
+# The first word, the number of words and the digest of each piece of some texts.
+_Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def remove_repeated_passages(
     docs: DataFrame, passage_words: int = PASSAGE_WORDS, max_chunk_words: int = MAX_CHUNK_WORDS
 ) -> DataFrame:
     """Cut repeated passages out of ``text``, and add ``removed_words`` and ``removed_spans``.
 
-    A passage stays in the document with the smallest id. One of ``passage_words`` or more always
-    goes from all others, apart from a few words at its ends that share a chunk with other text.
-    Somewhat shorter ones may go too, but never one under ``shortest_run`` words. White space
-    between words does not matter, and case does. Spans are character offsets into the original,
-    from 0.
+    A passage of ``passage_words`` or more stays in the document with the smallest id and goes from
+    all others. Shorter ones stay everywhere, unless together they make a run of that length. White
+    space between words does not matter, and case does. Spans are character offsets into the
+    original, from 0. Where a passage ends in a stutter of one word, a few of those may remain.
 
     Null, empty and short texts, and repeats inside a single text, stay as they are. A long copy of
     an earlier text becomes empty. Rows without an id are left out and a repeated id counts once.
@@ -74,13 +85,23 @@ def drop_repeated_passages(
 
 
 def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tuple[DataFrame, str]:
-    """Add a column with the bounds in words of each long repeated run, and give its name."""
-    least, mark = shortest_run(passage_words, max_chunk_words), unused_name()
+    """Add a column with the bounds in words of each repeated stretch, and give its name."""
+    least, reach = shortest_run(passage_words, max_chunk_words), _GEAR_WORDS + max_chunk_words
     docs = one_row_per_id(docs)
-    runs = _runs(_repeated_chunks(docs, max_chunk_words)).where(F.expr("stop - first") >= least)
-    bounds = F.flatten(F.sort_array(F.collect_list(F.array("first", "stop"))))
-    by_doc = runs.groupBy(DOC_ID).agg(bounds.alias(mark))
-    return attach(docs, broadcast_if_small(by_doc, "repeated-runs", F.size(mark))), mark
+    texts = ids_and_texts(docs)
+    chunks = _repeated(texts, lambda words, slab: chunks_of(words, max_chunk_words))
+    runs = materialize(_runs(chunks).where(F.expr("stop - first") >= least), "repeated-runs")
+
+    zones = broadcast_if_small(_edge_zones(runs, passage_words, reach), "zones", F.size("zones"))
+    windows = _repeated(
+        texts.join(zones, DOC_ID),
+        lambda words, slab: _windows_of(words, slab["zones"], passage_words, reach),
+    )
+    long_runs = runs.where(F.expr("stop - first") >= passage_words).select(DOC_ID, "first", "stop")
+    stretches, mark = long_runs.union(windows.select(long_runs.columns)), unused_name()
+    bounds = F.flatten(F.sort_array(F.collect_set(F.array("first", "stop"))))
+    by_doc = stretches.groupBy(DOC_ID).agg(bounds.alias(mark))
+    return attach(docs, broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)), mark
 
 
 def _without_runs(bounds: Column) -> Column:
@@ -101,7 +122,7 @@ def shortest_run(passage_words: int, max_chunk_words: int) -> int:
     return least
 
 
-def chunks_of(words: Words, max_chunk_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def chunks_of(words: Words, max_chunk_words: int) -> _Pieces:
     """The first word, the number of words and the 64-bit digest of every chunk of some texts."""
     owners = words.owners()
     is_last = np.diff(owners, append=-1) != 0
@@ -131,68 +152,98 @@ def gear_hashes(words: Words) -> np.ndarray:
     return hashes[offsets_of(words.ends - words.starts + 1)[1:] - 2]
 
 
-def _repeated_chunks(docs: DataFrame, max_chunk_words: int) -> DataFrame:
-    """``(doc_id, first, words)`` of each chunk that a document with a smaller id has too.
+def _windows_of(words: Words, zones: pa.Array, passage_words: int, reach: int) -> _Pieces:
+    """The passage-long windows that start at one of a text's zones or up to ``reach`` later."""
+    zone_starts = zones.flatten().to_numpy()
+    owners = np.repeat(np.arange(len(zones)), zones.value_lengths().to_numpy() * (reach + 1))
+    firsts = spread(zone_starts, np.full(len(zone_starts), reach + 1))
+    fits = (firsts >= 0) & (firsts + passage_words <= words.counts()[owners])
+    starts = np.unique((words.word_offsets[owners] + firsts)[fits])
+    lengths = np.full(len(starts), passage_words)
+    return starts, lengths, sequence_hashes(words.hashes(), starts, lengths)
+
+
+def _repeated(texts: DataFrame, pieces_of: Callable[[Words, pa.RecordBatch], _Pieces]) -> DataFrame:
+    """``(doc_id, first, stop)`` of each piece that an earlier document has, ``shift`` words later.
 
-    A chunk that is already known to repeat within its slab loses its digest and skips the contest.
-    However common a passage is, one document per slab thus competes for it.
+    A piece that is common within its own slab takes its source from there and travels without its
+    digest. However common a passage is, only a few documents per slab thus compete for it.
     """
 
-    def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, 4 << 20):
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, _SLAB_BYTES):
             words = Words.of(slab[TEXT])
-            starts, lengths, digests = chunks_of(words, max_chunk_words)
+            starts, lengths, digests = pieces_of(words, slab)
             owners = words.owners()[starts]
             doc_ids = slab[DOC_ID].to_numpy()[owners]
-            coded = pa.array(digests).dictionary_encode()
-            earliest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, coded.indices.to_numpy(), doc_ids)
-            beaten = earliest[coded.indices.to_numpy()] < doc_ids
+            firsts = (starts - words.word_offsets[owners]).astype(np.int32)
+            order = np.argsort(doc_ids, kind="stable")
+            sources = order[pc.index_in(digests, pa.array(digests[order])).to_numpy()]
+            is_common = np.bincount(sources)[sources] > _COMMON_IN_SLAB
+            competes = ~is_common | (doc_ids[sources] == doc_ids)
             yield pa.record_batch(
                 {
                     DOC_ID: doc_ids,
-                    "first": (starts - words.word_offsets[owners]).astype(np.int32),
+                    "first": firsts,
                     "words": lengths.astype(np.int32),
-                    "digest": pa.array(digests.view(np.int64), mask=beaten),
+                    "digest": np.where(competes, digests.view(np.int64), doc_ids),
+                    "source_id": pa.array(doc_ids[sources], mask=competes),
+                    "source_first": pa.array(firsts[sources], mask=competes),
                 }
             )
 
-    chunks = ids_and_texts(docs).mapInArrow(chunk, "doc_id long, first int, words int, digest long")
-    # Beaten chunks travel under their document's id, and are told apart by a negative length.
-    beaten = F.isnull("digest")
-    entered = chunks.withColumns(
-        {
-            "words": F.when(beaten, -F.col("words")).otherwise(F.col("words")),
-            "digest": F.coalesce("digest", DOC_ID),
-        }
+    earliest = Window.partitionBy("digest").orderBy(DOC_ID, "first")
+    earliest = earliest.rowsBetween(Window.unboundedPreceding, 0)
+    source_id = F.coalesce("source_id", F.first(DOC_ID).over(earliest))
+    source_first = F.coalesce("source_first", F.first("first").over(earliest))
+    pieces = texts.mapInArrow(digest, _PIECES).select(
+        DOC_ID,
+        "first",
+        (F.col("first") + F.col("words")).alias("stop"),
+        source_id.alias("source_id"),
+        (source_first - F.col("first")).alias("shift"),
     )
-    judged = entered.withColumn("earliest", F.min(DOC_ID).over(Window.partitionBy("digest")))
-    repeated = judged.where((F.col("words") < 0) | (F.col("earliest") < F.col(DOC_ID)))
-    return repeated.select(DOC_ID, "first", F.abs("words").alias("words"))
+    return pieces.where(F.col("source_id") < F.col(DOC_ID))
 
 
 def _runs(chunks: DataFrame) -> DataFrame:
-    """Merge adjoining chunks, which have equally many unrepeated words before them."""
+    """Each run of adjoining chunks, once per source, with the part that comes from that source.
+
+    Chunks adjoin if they have equally many unrepeated words before them.
+    """
     so_far = Window.partitionBy(DOC_ID).orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
-    stop = F.col("first") + F.col("words")
+    run = Window.partitionBy(DOC_ID, "run")
     return (
-        chunks.withColumn("run", stop - F.sum("words").over(so_far))
-        .groupBy(DOC_ID, "run")
-        .agg(F.min("first").alias("first"), F.max(stop).alias("stop"))
+        chunks.withColumn("run", F.col("stop") - F.sum(F.expr("stop - first")).over(so_far))
+        .groupBy(DOC_ID, "run", "source_id", "shift")
+        .agg(F.min("first").alias("part_first"), F.max("stop").alias("part_stop"))
+        .withColumns({"first": F.min("part_first").over(run), "stop": F.max("part_stop").over(run)})
     )
 
 
+def _edge_zones(runs: DataFrame, passage_words: int, reach: int) -> DataFrame:
+    """Per document, where windows start that overhang a run of its own or a run copied from it."""
+    head, tail, shift = F.col("first") - reach, F.col("stop") - passage_words, F.col("shift")
+    zones = [
+        (DOC_ID, head),
+        (DOC_ID, tail),
+        ("source_id", F.when(F.col("part_first") < F.col("first") + passage_words, head + shift)),
+        ("source_id", F.when(F.col("part_stop") > tail, tail + shift)),
+    ]
+    listed = runs.select(rows_of({DOC_ID: F.col(doc), "zone": zone} for doc, zone in zones))
+    return listed.dropna().distinct().groupBy(DOC_ID).agg(F.collect_list("zone").alias("zones"))
+
+
 def _cut_out(text: str | None, word_bounds: list[int] | None) -> tuple[str | None, int, list]:
-    """The text without some runs of words and the white space after them; their size and spans."""
+    """The text without some stretches and the white space after them; their words and spans."""
     if text is None:
         return None, 0, []
     raw, words = text.encode(), Words.of(pa.array([text]))
-    starts = np.append(words.starts, len(raw))
-    kept, spans, done, done_chars = [], [], 0, 0
-    for first, stop in zip(word_bounds[::2], word_bounds[1::2]):
-        kept.append(raw[done : starts[first]].decode())
-        start = done_chars + len(kept[-1])
-        done, done_chars = starts[stop], start + len(raw[starts[first] : starts[stop]].decode())
-        spans.append((start, done_chars))
-    removed = sum(word_bounds[1::2]) - sum(word_bounds[::2])
-    return "".join([*kept, raw[done:].decode()]), removed, spans
+    is_cut = np.zeros(len(words.starts), bool)
+    for first, stop in batched(word_bounds, 2):
+        is_cut[first:stop] = True
+    edges = np.flatnonzero(np.diff(is_cut, prepend=False, append=False))
+    cuts = [0, *np.append(words.starts, len(raw))[edges], len(raw)]
+    parts = [raw[start:stop].decode() for start, stop in pairwise(cuts)]
+    spans = batched(accumulate(map(len, parts[:-1])), 2)
+    return "".join(parts[::2]), int(is_cut.sum()), list(spans)

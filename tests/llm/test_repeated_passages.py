@@ -13,7 +13,6 @@ from loanrisk.llm.repeated_passages import (
     drop_repeated_passages,
     gear_hashes,
     remove_repeated_passages,
-    shortest_run,
 )
 from loanrisk.llm.words import Words, mix
 from tests.llm.texts import ODD_TEXTS, documents, prose, read_rows, text_of, words_of
@@ -44,17 +43,18 @@ def test_an_insertion_changes_only_the_chunks_next_to_it():
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 10**6], ids=["shuffled", "broadcast"])
-def test_passages_of_fifty_words_are_always_cut_and_short_ones_never(
+def test_passages_of_fifty_words_are_cut_to_the_word_and_shorter_ones_never(
     spark, monkeypatch, broadcast_rows
 ):
     monkeypatch.setattr("loanrisk.llm.corpus.BROADCAST_ROWS", broadcast_rows)
-    rng, least = random.Random(3), shortest_run(50, 8)
-    passages = [prose(rng, 50) for _ in range(150)]
+    rng = random.Random(3)
+    passages = [prose(rng, size) for size in (50, 51, 64, 200) * 40]
     passages += [rng.choices("abcdefghijklmnopqrstuvwxyz", k=50) for _ in range(150)]
-    passages += [prose(rng, least - 1) for _ in range(50)]
+    passages += [prose(rng, 49) for _ in range(50)]
 
     def amid_other_words(text):
-        return " ".join([*prose(rng, rng.randrange(30)), text, *prose(rng, rng.randrange(30))])
+        before, after = ([f"{rng.getrandbits(40):x}"] * rng.randrange(20) for _ in range(2))
+        return " ".join([*before, text, *after])
 
     texts = [amid_other_words(space.join(p)) for space in (" ", "\n ", " ") for p in passages]
     for row in remove_repeated_passages(documents(spark, texts).repartition(3)).collect():
@@ -64,9 +64,7 @@ def test_passages_of_fifty_words_are_always_cut_and_short_ones_never(
             assert (row.removed_words, row.removed_spans) == (0, [])
         else:
             ((start, end),) = row.removed_spans
-            removed = words_of(original[start:end])
-            assert least <= len(removed) == row.removed_words
-            assert " ".join(removed) in " ".join(passage)
+            assert words_of(original[start:end]) == passage and row.removed_words == len(passage)
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -79,20 +77,22 @@ def test_odd_rows(odd_docs, no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
 
 
-def test_the_job_leaves_no_long_repeat_and_cuts_only_repeats(spark, medium_dir):
-    def windows(text, size):
-        words = words_of(text)
-        return {hash(tuple(words[at : at + size])) for at in range(len(words) - size + 1)}
-
-    originals = {row["doc_id"]: row["text"] for row in read_rows(medium_dir, "documents")}
-    rows = sorted(jobs.texts_without_repeats(spark, medium_dir).collect())
-    assert len(rows) == len(originals) and any(row.removed_words for row in rows)
-    long_ones, short_ones = set(), set()
+def test_the_job_cuts_what_comparing_all_windows_of_fifty_words_does(spark, large_dir):
+    originals = {row["doc_id"]: row["text"] for row in read_rows(large_dir, "documents")}
+    rows = sorted(jobs.texts_without_repeats(spark, large_dir).collect())
+    assert len(rows) == len(originals)
+    seen, expected_words, further_words = set(), 0, 0
     for row in rows:
-        original = originals[row.doc_id]
-        assert not windows(row.text, 50) & windows(original, 50) & long_ones
+        text, words = originals[row.doc_id], words_of(originals[row.doc_id])
+        windows = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
+        expected, cut = np.zeros((2, len(words)), bool)
+        for at in (at for at, window in enumerate(windows) if window in seen):
+            expected[at : at + 50] = True
         for start, end in row.removed_spans:
-            cut = windows(original[start:end], 3)
-            assert len(cut & short_ones) >= 0.8 * len(cut)
-        long_ones |= windows(original, 50)
-        short_ones |= windows(original, 3)
+            cut[len(words_of(text[:start])) : len(words_of(text[:end]))] = True
+        for at in np.flatnonzero(expected & ~cut):
+            assert words[max(at - 15, 0) : at + 15].count(words[at]) > 5
+        expected_words += expected.sum()
+        further_words += cut[~expected].sum()
+        seen.update(windows)
+    assert further_words < 0.02 * expected_words
