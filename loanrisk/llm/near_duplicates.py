@@ -5,9 +5,9 @@
 3. Candidates gather in blocks of bounded size around the first document that they collide with,
    and are compared there. A crowd that fills several blocks is dealt out twice, in different ways,
    which ties its blocks together.
-4. Candidates that still differ in both block and group are the exact rest: at each table key, the
-   members of the smaller group visit the block of the larger. A key can have such members only if
-   both its halves do, so most keys never need to be formed.
+4. Candidates that still differ in both block and group are the exact rest. They are dealt into
+   blocks anew, and where two blocks share a table key, the members of smaller groups visit the
+   larger. A key has such members only if both its halves do, so most keys are never formed.
 
 So every candidate pair is either compared or known to be in one group, yet pairs of documents are
 never listed, and nothing is capped.
@@ -23,7 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.llm.corpus import DOC_ID, TEXT, broadcast_if_small, ids_and_texts, one_row_per_id
-from loanrisk.llm.shingles import TensoredBanding, confirmed_links, set_digest, shingle_sets
+from loanrisk.llm.shingles import (
+    TensoredBanding,
+    confirmed_links,
+    set_digest,
+    shingle_sets,
+    table_keys,
+)
 from loanrisk.llm.words import as_binary, offsets_of, slabs
 from loanrisk.operators.components import connected_components
 from loanrisk.operators.skew import lookup
@@ -36,6 +42,8 @@ BLOCK_DOCS = 1_000
 
 _SHINGLES_PER_DOC = 1_000
 _LINKS = "a long, b long"
+_STRENGTH = "struct<size: long, label: long>"
+_TABLE_KEYS = f"key long, block long, weakest {_STRENGTH}, strongest {_STRENGTH}"
 
 
 def group_near_duplicates(
@@ -74,7 +82,11 @@ def drop_near_duplicates(
 
 
 def _groups(
-    texts: DataFrame, shingle_words: int, min_percent: int, banding: TensoredBanding, block_docs: int
+    texts: DataFrame,
+    shingle_words: int,
+    min_percent: int,
+    banding: TensoredBanding,
+    block_docs: int,
 ) -> DataFrame:
     signed = materialize(_signatures(texts, shingle_words, banding), "signatures")
     firsts = signed.dropna(subset="digest").groupBy("digest").agg(F.min(DOC_ID).alias("first"))
@@ -83,19 +95,18 @@ def _groups(
 
     shared = materialize(_shared_halves(signed.where(F.col(DOC_ID) == F.col("first"))), "halves")
     placed = materialize(_placements(shared, signed, block_docs), "placements")
-    homes = placed.where("is_home").drop("is_home")
+    homes = placed.where("way = 0").select(DOC_ID, "weight", "block")
     wanted = texts.join(broadcast_if_small(homes.select(DOC_ID), "candidates"), DOC_ID, "left_semi")
     sets = materialize(_sets(wanted, shingle_words, banding), "shingle-sets")
 
-    def compared(rows: DataFrame) -> DataFrame:
-        roles = broadcast_if_small(rows.select(DOC_ID, "block", "label", "hosts", "seeks"), "roles")
-        blocks = sets.join(roles, DOC_ID).groupBy("block")
+    def compared(roles: DataFrame) -> DataFrame:
+        blocks = sets.join(broadcast_if_small(roles, "roles"), DOC_ID).groupBy("block")
         return blocks.applyInArrow(lambda block: confirmed_links(block, min_percent), _LINKS)
 
-    both_roles = {"label": F.col(DOC_ID), "hosts": F.lit(True), "seeks": F.lit(True)}
-    components = connected_components(compared(placed.withColumns(both_roles)))
-    visits = _visits(shared, _with_strength(homes, components), block_docs)
-    further = materialize(compared(visits), "further-links")
+    everyone = _in_role(placed.withColumn("label", F.col(DOC_ID)), hosts=True, seeks=True)
+    components = connected_components(compared(everyone))
+    rest = _unsettled(shared, _with_strength(homes, components), block_docs)
+    further = materialize(compared(_visits(rest, block_docs)), "further-links")
     if not further.isEmpty():
         components = connected_components(components.toDF("a", "b").union(further))
 
@@ -157,7 +168,7 @@ def _shared_halves(signed: DataFrame) -> DataFrame:
 
 
 def _placements(shared: DataFrame, signed: DataFrame, block_docs: int) -> DataFrame:
-    """``(doc_id, weight, block, is_home)``: each candidate's block, and a second one in a crowd."""
+    """Each candidate's ``block`` (``way`` 0), and a second one (``way`` 1) in a large crowd."""
 
     def met_twice(ids: str) -> Column:
         twice = F.filter(ids, lambda other, place: F.array_position(ids, other) <= place)
@@ -170,15 +181,19 @@ def _placements(shared: DataFrame, signed: DataFrame, block_docs: int) -> DataFr
         .withColumn("crowd", F.xxhash64("way", "anchor"))
         .join(weights, DOC_ID)
     )
-    choices = materialize(choices, "crowds")
-    crowds = choices.groupBy("crowd").agg(_parts_for(block_docs))
-    placed = lookup(choices, crowds, "crowd", DOC_ID, "inner").where("way = 0 OR parts > 1")
-    block = F.xxhash64("crowd", _part_of("crowd")).alias("block")
-    return placed.select(DOC_ID, "weight", block, (F.col("way") == 0).alias("is_home"))
+    return _in_blocks(choices, block_docs).where("way = 0 OR parts > 1")
+
+
+def _in_blocks(rows: DataFrame, block_docs: int) -> DataFrame:
+    """Cut each ``crowd`` by its total ``weight`` into ``parts``, and add each row's ``block``."""
+    rows = materialize(rows, "crowds")
+    crowds = rows.groupBy("crowd").agg(F.ceil(F.sum("weight") / block_docs).alias("parts"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("crowd", DOC_ID), F.col("parts")))
+    return lookup(rows, crowds, "crowd", DOC_ID, "inner").withColumn("block", block)
 
 
 def _with_strength(homes: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each candidate's group as its ``label``, and a ``strength`` that orders groups by size."""
+    """Add each candidate's group as ``label``, and a ``strength`` that orders groups by size."""
     sized = lookup(components, components.groupBy("component").count(), "component", "vertex")
     label = F.coalesce("component", DOC_ID).alias("label")
     strength = F.struct(F.coalesce("count", F.lit(1)).alias("size"), label).alias("strength")
@@ -186,69 +201,50 @@ def _with_strength(homes: DataFrame, components: DataFrame) -> DataFrame:
     return materialize(joined.select(*homes.columns, label, strength), "labels")
 
 
-def _contested(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key spans several blocks and several groups."""
-    spans = (F.min(name) < F.max(name) for name in ("block", "label"))
-    keys = rows.groupBy(key).agg(F.least(*spans).alias("spans")).where("spans").select(key)
-    return lookup(rows, keys, key, DOC_ID, "left_semi")
-
-
-def _table_keys(docs: DataFrame) -> DataFrame:
-    """One row for each pair of a document's sorted ``halves``, with the pair's ``key``."""
-    later_halves = F.slice("halves", F.col("place") + 2, F.size("halves"))
-    return (
-        docs.select("*", F.posexplode("halves").alias("place", "half"))
-        .withColumn("other", F.explode(later_halves))
-        .select(*docs.drop("halves").columns, F.xxhash64("half", "other").alias("key"))
+def _unsettled(shared: DataFrame, homes: DataFrame, block_docs: int) -> DataFrame:
+    """The documents with two or more ``halves`` that span both blocks and groups, in new blocks."""
+    halves = shared.join(homes, DOC_ID).select(DOC_ID, "block", "label", F.inline("shared"))
+    spans = F.least(*(F.min(name) < F.max(name) for name in ("block", "label")))
+    contested = halves.groupBy("half").agg(spans.alias("spans")).where("spans").select("half")
+    docs = (
+        lookup(halves, contested, "half", DOC_ID, "left_semi")
+        .groupBy(DOC_ID)
+        .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.min("low").alias("crowd"))
+        .where(F.size("halves") > 1)
     )
+    return materialize(_in_blocks(docs.join(homes, DOC_ID), block_docs), "unsettled")
 
 
-def _visits(shared: DataFrame, homes: DataFrame, block_docs: int) -> DataFrame:
-    """Blocks that bring together all candidates that differ in both home block and group.
+def _visits(rest: DataFrame, block_docs: int) -> DataFrame:
+    """The blocks of the unsettled documents, and copies of them that receive visitors.
 
-    Routes are found between blocks, not documents, and the largest group at a key never travels.
-    A block with many visitors is copied, so that each copy receives a bounded number of them.
+    Routes are found between blocks, not documents, and the largest group never travels. A block
+    with many visitors is copied as often as it takes to give each copy a bounded number of them.
     """
-    halves = shared.join(homes, DOC_ID).withColumn("half", F.explode("shared.half"))
-    contested = (
-        _contested(halves.select(DOC_ID, "block", "label", "half"), "half")
-        .groupBy(DOC_ID)
-        .agg(F.sort_array(F.collect_list("half")).alias("halves"))
-        .join(homes, DOC_ID)
-    )
-    keys = _table_keys(materialize(contested, "contested-halves"))
-    parties = _contested(keys, "key").select("key", "block", "strength").distinct()
-    parties = materialize(parties, "contested-keys")
-
-    strongest = parties.groupBy("key").agg(F.max("strength").alias("strongest"))
-    hosts = parties.groupBy("key", F.col("block").alias("host")).agg(
-        F.max("strength").alias("host_strength")
-    )
+    keys = materialize(rest.groupBy("block").applyInArrow(table_keys, _TABLE_KEYS), "table-keys")
+    leaders = keys.groupBy("key").agg(F.max("strongest").alias("leader"))
+    senders = lookup(keys, leaders, "key", "block", "inner").where("weakest < leader")
+    hosts = keys.select("key", F.col("block").alias("crowd"), F.col("strongest").alias("host"))
     routes = (
-        lookup(parties, strongest, "key", "strength", "inner")
-        .where("strength < strongest")
-        .join(hosts, "key")
-        .where("block != host AND strength < host_strength")
-        .select("block", "strength", "host")
-        .distinct()
+        senders.join(hosts, "key")
+        .where("block != crowd AND weakest < host")
+        .groupBy("block", "crowd")
+        .agg(F.max("host").alias("host"))
     )
-    visitors = homes.join(routes, ["block", "strength"]).select(DOC_ID, "weight", "label", "host")
-    visitors = materialize(visitors, "visitors")
-    copies = visitors.groupBy("host").agg(_parts_for(block_docs))
-    arriving = lookup(visitors, copies, "host", DOC_ID, "inner").withColumns(
-        {"part": _part_of("host"), "hosts": F.lit(False)}
+    members = rest.select(DOC_ID, "weight", "block", "label", "strength")
+    visitors = _in_blocks(members.join(routes, "block").where("strength < host"), block_docs)
+    copies = (
+        members.join(visitors.select("crowd", "parts").distinct(), F.expr("block = crowd"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("block", F.xxhash64("crowd", "part"))
     )
-    receiving = homes.join(copies, F.col("block") == F.col("host")).withColumns(
-        {"part": F.explode(F.sequence(F.lit(0), F.col("parts") - 1)), "hosts": F.lit(True)}
+    return (
+        _in_role(members, hosts=True, seeks=True)
+        .union(_in_role(copies, hosts=True, seeks=False))
+        .union(_in_role(visitors, hosts=False, seeks=True))
     )
-    columns = [DOC_ID, "label", "hosts", F.xxhash64("host", "part").alias("block")]
-    met = arriving.select(columns).union(receiving.select(columns))
-    return met.withColumn("seeks", ~F.col("hosts"))
-
-
-def _parts_for(block_docs: int) -> Column:
-    return F.ceil(F.sum("weight") / block_docs).alias("parts")
 
 
-def _part_of(whole: str) -> Column:
-    return F.pmod(F.xxhash64(whole, DOC_ID), F.col("parts"))
+def _in_role(rows: DataFrame, hosts: bool, seeks: bool) -> DataFrame:
+    roles = {"hosts": F.lit(hosts), "seeks": F.lit(seeks)}
+    return rows.select(DOC_ID, "block", "label").withColumns(roles)

@@ -1,4 +1,4 @@
-"""Shingle sets, their MinHash half-keys, and comparing the sets of one block inside a task."""
+"""Shingle sets, their MinHash half-keys and table keys, and comparing the sets of one block."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from loanrisk.llm.words import (
     LOWER_CASED,
@@ -80,6 +81,29 @@ def set_digest(shingles: np.ndarray) -> str | None:
     return hashlib.sha256(shingles).hexdigest()[:32] if len(shingles) else None
 
 
+def table_keys(block: pa.Table) -> pa.Table:
+    """Each ``key`` that some document of a block makes from two of its sorted ``halves``, once.
+
+    ``weakest`` and ``strongest`` are the extremes of ``strength`` among the documents with the key.
+    """
+    block = block.take(np.lexsort(block["strength"].flatten()[::-1]))
+    halves = pc.list_flatten(block["halves"]).to_numpy().view(np.uint64)
+    owners = pc.list_parent_indices(block["halves"].combine_chunks()).to_numpy()
+    places = np.arange(len(halves))
+    later = np.searchsorted(owners, owners, "right") - places - 1
+    keys = mix(np.repeat(mix(halves), later) + halves[spread(places + 1, later)]).view(np.int64)
+    pairs = pa.table({"key": keys, "owner": np.repeat(owners, later)})
+    ends = pairs.group_by("key", use_threads=False).aggregate([("owner", "min"), ("owner", "max")])
+    return pa.table(
+        {
+            "key": ends["key"],
+            "block": block["block"].take(ends["owner_min"]),
+            "weakest": block["strength"].take(ends["owner_min"]),
+            "strongest": block["strength"].take(ends["owner_max"]),
+        }
+    )
+
+
 def confirmed_links(block: pa.Table, min_percent: int) -> pa.Table:
     """Pairs ``(a, b)`` of labels that confirmed links join, ``b`` being the lowest of its group.
 
