@@ -109,7 +109,8 @@ def confirmed_links(block: pa.Table, min_percent: int) -> pa.Table:
 
     Each row that ``seeks`` is compared with the rows that ``hosts``, on full sets, if they share a
     table. A pair whose labels are joined already is skipped, so a dense group costs about one
-    comparison per document.
+    comparison per document. So is a pair that would fail even if it shared every shingle of the row
+    that any host has, which spares most outliers from being compared with a whole group.
     """
     block = block.sort_by([("hosts", "descending"), ("doc_id", "ascending")])
     hashes, offsets = from_binary(block["shingles"], "u8")
@@ -119,18 +120,24 @@ def confirmed_links(block: pa.Table, min_percent: int) -> pa.Table:
     hosts = np.count_nonzero(block["hosts"])
     given = block["label"].to_numpy()
     labels, is_own = given.copy(), np.zeros(len(coded.dictionary), bool)
+    holders = np.bincount(shingles[: offsets[hosts]], minlength=len(is_own))
+
+    def suffices(shared: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        return 100 * shared >= min_percent * (sizes[others] + sizes[row] - shared)
 
     for row in np.flatnonzero(block["seeks"]).tolist():
+        own, at_once = shingles[offsets[row] : offsets[row + 1]], 2
+        at_most = np.count_nonzero(holders[own] > (row < hosts))
         others = np.flatnonzero(labels[: min(row, hosts)] != labels[row])
+        others = others[suffices(np.minimum(sizes[others], at_most), row, others)]
         agreeing = (halves[others] == halves[row]).sum(axis=1)
         waiting = others[np.argsort(-agreeing)[: np.count_nonzero(agreeing >= 2)]]
-        own, at_once = shingles[offsets[row] : offsets[row + 1]], 2
         is_own[own] = True
         while len(waiting):
             some, waiting, at_once = waiting[:at_once], waiting[at_once:], at_once * 8
             found = is_own.take(shingles.take(spread(offsets[some], sizes[some])))
             shared = np.add.reduceat(found, offsets_of(sizes[some])[:-1], dtype=np.int64)
-            linked = some[100 * shared >= min_percent * (sizes[some] + sizes[row] - shared)]
+            linked = some[suffices(shared, row, some)]
             if len(linked):
                 joined = labels[np.append(linked, row)]
                 labels[np.isin(labels, joined)] = joined.min()
