@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -34,7 +34,6 @@ from loanrisk.llm.corpus import (
     one_row_per_id,
     plain_text,
     unused_name,
-    with_fields,
 )
 from loanrisk.llm.words import SPACE, Words, mix, offsets_of, sequence_hashes, slabs, spread
 from loanrisk.sources.workspace import materialize
@@ -47,8 +46,8 @@ _GEAR_WORDS = 7
 # A shorter chunk is digested with the words before it, so that it does not repeat by chance.
 _MIN_DIGEST_WORDS = 5
 _PIECES = "doc_id long, first int, words int, digest long, source_id long, source_first int"
-_SLAB_BYTES = 4 << 20
-_COMMON_IN_SLAB = 8
+_SLAB_BYTES = 2 << 20
+_COMMON_IN_SLAB = 4
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT_TEXT = pa.struct({TEXT: pa.string(), "removed_words": pa.int64(), "removed_spans": _SPANS})
 
@@ -70,18 +69,17 @@ def remove_repeated_passages(
     an earlier text becomes empty. Rows without an id are left out and a repeated id counts once.
     Columns named like the results are replaced. No documents give no rows.
     """
-    marked, mark = _with_runs(docs, passage_words, max_chunk_words)
-    fields = [TEXT, "removed_words", "removed_spans"]
-    return with_fields(marked, _without_runs(F.col(mark)), fields).drop(mark)
+    cut, mark = _cut(*_with_runs(docs, passage_words, max_chunk_words))
+    added = {name: F.col(mark)[name] for name in ("removed_words", "removed_spans")}
+    return cut.withColumns(added).drop(mark)
 
 
 def drop_repeated_passages(
     docs: DataFrame, passage_words: int = PASSAGE_WORDS, max_chunk_words: int = MAX_CHUNK_WORDS
 ) -> DataFrame:
     """Like ``remove_repeated_passages``, but adds no columns and drops the documents it empties."""
-    marked, mark = _with_runs(docs, passage_words, max_chunk_words)
-    cut = marked.withColumn(TEXT, _without_runs(F.col(mark))[TEXT])
-    return cut.where(F.isnull(mark) | F.col(TEXT).rlike(r"\S")).drop(mark)
+    cut, mark = _cut(*_with_runs(docs, passage_words, max_chunk_words))
+    return cut.where((F.col(mark)["removed_words"] == 0) | F.col(TEXT).rlike(r"\S")).drop(mark)
 
 
 def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tuple[DataFrame, str]:
@@ -104,14 +102,18 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     return attach(docs, broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)), mark
 
 
-def _without_runs(bounds: Column) -> Column:
+def _cut(docs: DataFrame, mark: str) -> tuple[DataFrame, str]:
+    """Cut the marked stretches out of the texts. The mark then says what was removed."""
+
     @F.arrow_udf(from_arrow_type(_CUT_TEXT))
     def cut(texts: pa.Array, bounds: pa.Array) -> pa.Array:
-        return pa.array(map(_cut_out, texts.to_pylist(), bounds.to_pylist()), _CUT_TEXT)
+        results = (_cut_out(text.as_py(), own.as_py()) for text, own in zip(texts, bounds))
+        return pa.array(results, _CUT_TEXT, size=len(texts))
 
-    # Only the texts that change are sent to Python.
-    changed = cut(F.when(bounds.isNotNull(), plain_text()), bounds)
-    return changed.withField(TEXT, F.coalesce(changed[TEXT], F.col(TEXT)))
+    # Only the texts that change are sent to Python, and a later filter must not send them again.
+    result = cut.asNondeterministic()(F.when(F.isnotnull(mark), plain_text()), mark)
+    new_text = F.coalesce(F.col(mark)[TEXT], F.col(TEXT))
+    return docs.withColumn(mark, result).withColumn(TEXT, new_text), mark
 
 
 def shortest_run(passage_words: int, max_chunk_words: int) -> int:

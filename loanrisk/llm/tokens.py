@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from loanrisk.llm.corpus import DOC_ID, TEXT, ids_and_texts, one_row_per_id
-from loanrisk.llm.words import as_binary, from_binary, offsets_of, slabs, spread, text_slabs
+from loanrisk.llm.words import (
+    as_binary,
+    from_binary,
+    offsets_of,
+    release_memory,
+    slabs,
+    spread,
+    text_slabs,
+)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
@@ -142,7 +150,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
                     "ids": as_binary(ids, offsets_of(lengths)),
                 }
             )
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return ids_and_texts(docs).mapInArrow(cut, schema)

@@ -53,10 +53,18 @@ def runs_of_weight(weights: np.ndarray, limit: int) -> list[tuple[int, int]]:
     return list(pairwise([*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(weights)]))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would else keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[pa.Array]:
     """The texts in order, cut into slabs. A text is never cut."""
     for start, stop in runs_of_weight(pc.binary_length(texts).to_numpy() + 1, size):
         yield texts[start:stop]
+    if texts.nbytes > SLAB_BYTES:
+        release_memory()
 
 
 def slabs(batches: Iterable[pa.RecordBatch], size: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
