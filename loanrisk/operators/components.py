@@ -62,12 +62,14 @@ def _offers(edges: DataFrame, tasks: int, pass_no: int) -> DataFrame:
     drawn = dealt.select("a", "b", draw("a").alias("draw_a"), draw("b").alias("draw_b"))
     roots = drawn.mapInArrow(_own_roots, edges.toDF("vertex", "root").schema)
     lowest_first = Window.partitionBy("vertex").orderBy(draw("root"), "root")
-    return roots.withColumns(
+    offers = roots.withColumns(
         {
             "target": F.first("root").over(lowest_first),
             "is_best": F.row_number().over(lowest_first) == 1,
         }
     )
+    # The graph shrinks while the shuffle partitions do not, which would leave many tiny files.
+    return offers.repartitionById(tasks, F.pmod(F.hash("vertex"), F.lit(tasks)))
 
 
 def _own_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
