@@ -18,6 +18,8 @@ TEXT = "text"
 # A result of up to this many short rows is sent to the texts, which then need no shuffle.
 BROADCAST_ROWS = 1_000_000
 
+_DOCS_PER_FILE = 250_000
+
 
 def one_row_per_id(rows: DataFrame, key: str = DOC_ID) -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the first in order of content.
@@ -69,6 +71,17 @@ def broadcast_if_small(rows: DataFrame, purpose: str, weight: Column | None = No
     return F.broadcast(rows) if total <= BROADCAST_ROWS else rows
 
 
+def file_count(docs: DataFrame) -> int:
+    """The number of files that suits a working table with a few short rows per document."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(docs.count() / _DOCS_PER_FILE), cores)
+
+
+def compacted(rows: DataFrame, files: int) -> DataFrame:
+    """Gather short rows by their first column, or every task would write a tiny file of them."""
+    return rows.repartitionById(files, F.pmod(F.hash(rows.columns[0]), F.lit(files)))
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int, seed: int, purpose: str) -> DataFrame:
     """The ``most`` rows whose keys draw lowest. Partitioning has no effect on the choice."""
     draw = random_long(seed, purpose, key)

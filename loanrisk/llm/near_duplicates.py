@@ -16,13 +16,22 @@ never listed, and nothing is capped.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.llm.corpus import DOC_ID, TEXT, broadcast_if_small, ids_and_texts, one_row_per_id
+from loanrisk.llm.corpus import (
+    DOC_ID,
+    TEXT,
+    broadcast_if_small,
+    compacted,
+    file_count,
+    ids_and_texts,
+    one_row_per_id,
+)
 from loanrisk.llm.shingles import (
     TensoredBanding,
     confirmed_links,
@@ -81,6 +90,25 @@ def drop_near_duplicates(
     return docs.join(copies, DOC_ID, "left_anti")
 
 
+@dataclass(frozen=True)
+class _Sizing:
+    """How many documents a task compares, and in how many files a working table lies."""
+
+    block_docs: int
+    files: int
+
+    def stored(self, rows: DataFrame, purpose: str) -> DataFrame:
+        return materialize(compacted(rows, self.files), purpose)
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Cut each ``crowd`` by its ``weight`` into ``parts``, and add each row's ``block``."""
+        rows = self.stored(rows, "crowds")
+        parts = F.ceil(F.sum("weight") / self.block_docs).alias("parts")
+        sized = lookup(rows, rows.groupBy("crowd").agg(parts), "crowd", DOC_ID, "inner")
+        part = F.pmod(F.xxhash64("crowd", DOC_ID), F.col("parts"))
+        return sized.withColumn("block", F.xxhash64("crowd", part))
+
+
 def _groups(
     texts: DataFrame,
     shingle_words: int,
@@ -91,22 +119,24 @@ def _groups(
     signed = materialize(_signatures(texts, shingle_words, banding), "signatures")
     firsts = signed.dropna(subset="digest").groupBy("digest").agg(F.min(DOC_ID).alias("first"))
     signed = lookup(signed, firsts, "digest", DOC_ID).drop("digest")
-    signed = materialize(signed, "signatures")
+    sizing = _Sizing(block_docs, file_count(texts))
+    signed = sizing.stored(signed, "signatures")
 
-    shared = materialize(_shared_halves(signed.where(F.col(DOC_ID) == F.col("first"))), "halves")
-    placed = materialize(_placements(shared, signed, block_docs), "placements")
+    shared = sizing.stored(_shared_halves(signed.where(F.col(DOC_ID) == F.col("first"))), "halves")
+    placed = materialize(_placements(shared, signed, sizing), "placements")
     homes = placed.where("way = 0").select(DOC_ID, "weight", "block")
     wanted = texts.join(broadcast_if_small(homes.select(DOC_ID), "candidates"), DOC_ID, "left_semi")
     sets = materialize(_sets(wanted, shingle_words, banding), "shingle-sets")
 
     def compared(roles: DataFrame) -> DataFrame:
         blocks = sets.join(broadcast_if_small(roles, "roles"), DOC_ID).groupBy("block")
-        return blocks.applyInArrow(lambda block: confirmed_links(block, min_percent), _LINKS)
+        links = blocks.applyInArrow(lambda block: confirmed_links(block, min_percent), _LINKS)
+        return compacted(links, sizing.files)
 
     everyone = _in_role(placed.withColumn("label", F.col(DOC_ID)), hosts=True, seeks=True)
     components = connected_components(compared(everyone))
-    rest = _unsettled(shared, _with_strength(homes, components), block_docs)
-    further = materialize(compared(_visits(rest, block_docs)), "further-links")
+    rest = _unsettled(shared, sizing.stored(_with_strength(homes, components), "labels"), sizing)
+    further = materialize(compared(_visits(rest, sizing)), "further-links")
     if not further.isEmpty():
         components = connected_components(components.toDF("a", "b").union(further))
 
@@ -167,7 +197,7 @@ def _shared_halves(signed: DataFrame) -> DataFrame:
     )
 
 
-def _placements(shared: DataFrame, signed: DataFrame, block_docs: int) -> DataFrame:
+def _placements(shared: DataFrame, signed: DataFrame, sizing: _Sizing) -> DataFrame:
     """Each candidate's ``block`` (``way`` 0), and a second one (``way`` 1) in a large crowd."""
 
     def met_twice(ids: str) -> Column:
@@ -181,15 +211,7 @@ def _placements(shared: DataFrame, signed: DataFrame, block_docs: int) -> DataFr
         .withColumn("crowd", F.xxhash64("way", "anchor"))
         .join(weights, DOC_ID)
     )
-    return _in_blocks(choices, block_docs).where("way = 0 OR parts > 1")
-
-
-def _in_blocks(rows: DataFrame, block_docs: int) -> DataFrame:
-    """Cut each ``crowd`` by its total ``weight`` into ``parts``, and add each row's ``block``."""
-    rows = materialize(rows, "crowds")
-    crowds = rows.groupBy("crowd").agg(F.ceil(F.sum("weight") / block_docs).alias("parts"))
-    block = F.xxhash64("crowd", F.pmod(F.xxhash64("crowd", DOC_ID), F.col("parts")))
-    return lookup(rows, crowds, "crowd", DOC_ID, "inner").withColumn("block", block)
+    return sizing.in_blocks(choices).where("way = 0 OR parts > 1")
 
 
 def _with_strength(homes: DataFrame, components: DataFrame) -> DataFrame:
@@ -198,10 +220,10 @@ def _with_strength(homes: DataFrame, components: DataFrame) -> DataFrame:
     label = F.coalesce("component", DOC_ID).alias("label")
     strength = F.struct(F.coalesce("count", F.lit(1)).alias("size"), label).alias("strength")
     joined = homes.join(sized.withColumnRenamed("vertex", DOC_ID), DOC_ID, "left")
-    return materialize(joined.select(*homes.columns, label, strength), "labels")
+    return joined.select(*homes.columns, label, strength)
 
 
-def _unsettled(shared: DataFrame, homes: DataFrame, block_docs: int) -> DataFrame:
+def _unsettled(shared: DataFrame, homes: DataFrame, sizing: _Sizing) -> DataFrame:
     """The documents with two or more ``halves`` that span both blocks and groups, in new blocks."""
     halves = shared.join(homes, DOC_ID).select(DOC_ID, "block", "label", F.inline("shared"))
     spans = F.least(*(F.min(name) < F.max(name) for name in ("block", "label")))
@@ -212,16 +234,16 @@ def _unsettled(shared: DataFrame, homes: DataFrame, block_docs: int) -> DataFram
         .agg(F.sort_array(F.collect_list("half")).alias("halves"), F.min("low").alias("crowd"))
         .where(F.size("halves") > 1)
     )
-    return materialize(_in_blocks(docs.join(homes, DOC_ID), block_docs), "unsettled")
+    return materialize(sizing.in_blocks(docs.join(homes, DOC_ID)), "unsettled")
 
 
-def _visits(rest: DataFrame, block_docs: int) -> DataFrame:
+def _visits(rest: DataFrame, sizing: _Sizing) -> DataFrame:
     """The blocks of the unsettled documents, and copies of them that receive visitors.
 
     Routes are found between blocks, not documents, and the largest group never travels. A block
     with many visitors is copied as often as it takes to give each copy a bounded number of them.
     """
-    keys = materialize(rest.groupBy("block").applyInArrow(table_keys, _TABLE_KEYS), "table-keys")
+    keys = sizing.stored(rest.groupBy("block").applyInArrow(table_keys, _TABLE_KEYS), "table-keys")
     leaders = keys.groupBy("key").agg(F.max("strongest").alias("leader"))
     senders = lookup(keys, leaders, "key", "block", "inner").where("weakest < leader")
     hosts = keys.select("key", F.col("block").alias("crowd"), F.col("strongest").alias("host"))
@@ -232,7 +254,8 @@ def _visits(rest: DataFrame, block_docs: int) -> DataFrame:
         .agg(F.max("host").alias("host"))
     )
     members = rest.select(DOC_ID, "weight", "block", "label", "strength")
-    visitors = _in_blocks(members.join(routes, "block").where("strength < host"), block_docs)
+    weaker = members.join(routes, "block").where("strength < host")
+    visitors = sizing.in_blocks(weaker.select(DOC_ID, "weight", "label", "crowd"))
     copies = (
         members.join(visitors.select("crowd", "parts").distinct(), F.expr("block = crowd"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

@@ -30,6 +30,8 @@ from loanrisk.llm.corpus import (
     TEXT,
     attach,
     broadcast_if_small,
+    compacted,
+    file_count,
     ids_and_texts,
     one_row_per_id,
     plain_text,
@@ -86,19 +88,20 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     """Add a column with the bounds in words of each repeated stretch, and give its name."""
     least, reach = shortest_run(passage_words, max_chunk_words), _GEAR_WORDS + max_chunk_words
     docs = one_row_per_id(docs)
-    texts = ids_and_texts(docs)
+    texts, files = ids_and_texts(docs), file_count(docs)
     chunks = _repeated(texts, lambda words, slab: chunks_of(words, max_chunk_words))
-    runs = materialize(_runs(chunks).where(F.expr("stop - first") >= least), "repeated-runs")
+    runs = _runs(chunks).where(F.expr("stop - first") >= least)
+    runs = materialize(compacted(runs, files), "repeated-runs")
 
-    zones = broadcast_if_small(_edge_zones(runs, passage_words, reach), "zones", F.size("zones"))
+    zones = compacted(_edge_zones(runs, passage_words, reach), files)
     windows = _repeated(
-        texts.join(zones, DOC_ID),
+        texts.join(broadcast_if_small(zones, "zones", F.size("zones")), DOC_ID),
         lambda words, slab: _windows_of(words, slab["zones"], passage_words, reach),
     )
     long_runs = runs.where(F.expr("stop - first") >= passage_words).select(DOC_ID, "first", "stop")
     stretches, mark = long_runs.union(windows.select(long_runs.columns)), unused_name()
     bounds = F.flatten(F.sort_array(F.collect_set(F.array("first", "stop"))))
-    by_doc = stretches.groupBy(DOC_ID).agg(bounds.alias(mark))
+    by_doc = compacted(stretches.groupBy(DOC_ID).agg(bounds.alias(mark)), files)
     return attach(docs, broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)), mark
 
 
