@@ -6,8 +6,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loanrisk import cli
+from loanrisk.llm import jobs
 from loanrisk.llm.corpus import bounded_sample, broadcast_if_small, one_row_per_id, plain_text
 from loanrisk.llm.words import LOWER_CASED, Words, text_slabs
+from loanrisk.sources.stored import read_stored
 from tests.llm.texts import ODD_TEXTS, words_of
 
 TEXTS = st.lists(st.text("aAbé\0 \t\n\x1c\u00a0", max_size=60), max_size=8)
@@ -59,3 +62,9 @@ def test_only_a_result_of_proven_size_is_broadcast(spark, session_settings, monk
     for rows in (10, 11):
         spark.range(50).join(broadcast_if_small(spark.range(rows), "test"), "id").explain()
         assert ("Broadcast" in capsys.readouterr().out) == (rows == 10)
+
+
+def test_the_command_line_offers_the_ten_corpus_jobs(spark, small_dir, tmp_path):
+    assert len(cli.jobs([jobs])) == 10
+    cli.main(["interleaved_shards", small_dir, "--save-to", str(tmp_path)], modules=[jobs])
+    assert not read_stored(spark, str(tmp_path), "interleaved_shards_result").isEmpty()
