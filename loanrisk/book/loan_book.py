@@ -73,8 +73,10 @@ class LoanBook:
     ) -> LoanBook:
         """Load the CSV files below a folder. Rejected records go to a quarantine in ``output``."""
         records = load_exports(spark, csv_dir, EXPORTS, multiline)
-        store(records.rejected(), output, QUARANTINE)
-        return cls({export: records.accepted(export) for export in EXPORTS})
+        book = cls({export: records.accepted(export) for export in EXPORTS})
+        quarantine = partial(store, records.rejected(), output, QUARANTINE)
+        in_parallel(spark, quarantine, lambda: book.link, lambda: book.heavy)
+        return book
 
     def __getitem__(self, export: Export) -> DataFrame:
         return self._tables[export]

@@ -60,7 +60,7 @@ def load_exports(
     """
     open_files = open_multiline_files if multiline else open_csv_files
     with open_files(spark, csv_dir, file_names(exports)) as csv_files:
-        for name in csv_files.lacking(file_names(exports)):
+        for name in sorted(set(file_names(exports)) - set(csv_files.found_names)):
             warnings.warn(f"found no {name} with a header in {csv_dir}", stacklevel=2)
         typed = type_records(csv_files, exports)
         return TypedRecords(materialize(typed, "csv-records", ("file_name", "is_rejected")))

@@ -76,18 +76,16 @@ def broadcast_if_within(rows: DataFrame, size: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """Open CSV files: their lines, an index with one row per block, and the sizes of its parts."""
+    """Open CSV files: their lines, an index with one row per block, and the sizes of its parts.
+
+    ``found_names`` are those of the wanted names under which there is a file with a header.
+    """
 
     lines: DataFrame
     blocks: DataFrame
     offset_bytes: int
     layout_bytes: int
-
-    def lacking(self, file_names: Sequence[str]) -> list[str]:
-        """Those of the names under which there is no file, or none that has a header."""
-        own = self.blocks.where(F.col("file_name").isin(*file_names))
-        (found,) = own.agg(F.collect_set("file_name")).first()
-        return [name for name in file_names if name not in found]
+    found_names: Sequence[str]
 
     def numbered_lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         """Every line with its ``folder``, ``file_name``, ``header`` and two positions.
@@ -130,8 +128,9 @@ def open_csv_files(
     spark: SparkSession, root: str, wanted: Sequence[str] = ()
 ) -> Iterator[CsvFiles]:
     """Open the files below a folder. Whatever is derived must be computed inside the block."""
-    with steady_blocks(spark), index_lines(text_lines(spark.read, root, wanted), root) as opened:
-        yield opened
+    with steady_blocks(spark):
+        with index_lines(text_lines(spark.read, root, wanted), root, wanted) as opened:
+            yield opened
 
 
 def steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
@@ -141,18 +140,23 @@ def steady_blocks(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 @contextmanager
-def index_lines(lines: DataFrame, root: str) -> Iterator[CsvFiles]:
+def index_lines(lines: DataFrame, root: str, wanted: Sequence[str] = ()) -> Iterator[CsvFiles]:
     """Index the ``text_lines`` of whole files, such as one batch of a stream."""
     lines = lines.withColumn("position", F.monotonically_increasing_id())
     with cached(_block_index(lines, files.depth(lines.sparkSession, root))) as blocks:
         # What is computed from a header has no more entries than the header.
         header_bytes = F.octet_length(F.to_json("header")) + _INDEX_ROW_BYTES * F.size("header")
-        per_layout = blocks.groupBy("layout").agg(
+        per_layout = blocks.groupBy("layout", "file_name").agg(
             F.sum(F.octet_length("folder") + _INDEX_ROW_BYTES).alias("offset_bytes"),
             F.max(header_bytes).alias("layout_bytes"),
         )
-        sizes = per_layout.agg(total("offset_bytes"), total("layout_bytes")).first()
-        yield CsvFiles(lines, blocks, *sizes)
+        facts = per_layout.agg(total("offset_bytes"), total("layout_bytes"), names_among(wanted))
+        yield CsvFiles(lines, blocks, *facts.first())
+
+
+def names_among(wanted: Sequence[str]) -> Column:
+    """An aggregate that gives those of the wanted file names that occur."""
+    return F.collect_set(F.when(F.col("file_name").isin(*wanted), F.col("file_name")))
 
 
 def in_file_order() -> WindowSpec:

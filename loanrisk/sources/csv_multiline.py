@@ -23,6 +23,7 @@ from loanrisk.sources.csv_files import (
     broadcast_if_within,
     header_names,
     in_file_order,
+    names_among,
     raw_lines,
     steady_blocks,
     unended,
@@ -39,16 +40,11 @@ _RECORD = [*_FILE, "record_no"]
 
 @dataclass(frozen=True)
 class MultilineFiles:
-    """The whole records of some files, and one row per file with its header."""
+    """The whole records of some files, a header for each file, and the wanted names found."""
 
     records: DataFrame
     headers: DataFrame
-
-    def lacking(self, file_names: Sequence[str]) -> list[str]:
-        """Those of the names under which there is no file, or none that has a header."""
-        own = self.headers.where(F.col("file_name").isin(*file_names))
-        (found,) = own.agg(F.collect_set("file_name")).first()
-        return [name for name in file_names if name not in found]
+    found_names: Sequence[str]
 
     def numbered_lines(self, per_file: Mapping[str, Column] | None = None) -> DataFrame:
         """What ``CsvFiles.numbered_lines`` gives, with a whole record as each ``line_text``."""
@@ -76,7 +72,8 @@ def open_multiline_files(
         header_names(F.col("header")).alias("header"),
         (F.sum("records").over(in_export) - F.col("records")).alias("records_before"),
     )
-    yield MultilineFiles(records, materialize(headers, "csv-headers"))
+    headers = materialize(headers, "csv-headers")
+    yield MultilineFiles(records, headers, *headers.agg(names_among(wanted)).first())
 
 
 def _small_side(rows: DataFrame, purpose: str) -> DataFrame:
