@@ -50,6 +50,8 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7f\pL\pM\pN]"
 # A term is telling if this many toxic texts have it, at this many times its rate in the others.
 _MIN_TOXIC_TEXTS = 2
 _MIN_RATE_RATIO = 4.0
+# To the models all texts beyond this length are equally long, so padding cannot hide abuse.
+_LONG_TEXT_WORDS = 1_000
 _FILTER_BITS = 20
 
 
@@ -274,7 +276,8 @@ class _Design:
 
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, words: np.ndarray, terms: int) -> _Design:
-        return cls(rows, columns, terms, np.column_stack([np.ones(len(words)), np.log1p(words)]))
+        length = np.log1p(np.minimum(words, _LONG_TEXT_WORDS))
+        return cls(rows, columns, terms, np.column_stack([np.ones(len(words)), length]))
 
     def with_column(self, values: np.ndarray) -> _Design:
         dense = np.column_stack([self.dense, values])
