@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns that they were given.
+All but the last return documents with the columns that they were given, whatever their names and
+whatever nulls they hold.
+
+Every stage reads long texts whole, and treats a null text like an empty one, which passes through
+and is packed as a lone end id. Between equal documents the smaller id wins. The first stage judges
+each row alone; all others leave out rows without an id and count a repeated id once. No documents
+give no rows.
 """
 
 from __future__ import annotations
@@ -9,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanrisk.llm.corpus import TEXT
+from loanrisk.llm.corpus import TEXT, unused_name
 from loanrisk.llm.decontamination import drop_contaminated
 from loanrisk.llm.near_duplicates import drop_near_duplicates
 from loanrisk.llm.packing import pack_documents
@@ -29,21 +35,22 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that share 80% of their five-word shingles, keep the one with the smallest id.
 
-    Texts without words are no copies of each other. From here on, ids are present and unique.
+    Texts without words are no copies of each other.
     """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that an earlier document has, and bring ``n_chars`` up to date.
+    """Cut out long passages that an earlier document has, and recount ``n_chars`` there.
 
     A document of which nothing remains is dropped. One that was null or empty before stays.
     """
-    cut = drop_repeated_passages(docs)
     if "n_chars" not in docs.columns:
-        return cut
-    length = F.length(TEXT).cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", F.coalesce(length, "n_chars"))
+        return drop_repeated_passages(docs)
+    before, length = unused_name(), F.length(TEXT).cast(docs.schema["n_chars"].dataType)
+    cut = drop_repeated_passages(docs.withColumn(before, length))
+    n_chars = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).drop(before)
 
 
 def reject_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
