@@ -6,9 +6,9 @@ insertion moves the cuts next to it and no others. A chunk is repeated if a docu
 id has its digest, and long runs of repeated chunks are cut out.
 
 Cutting at local minima rather than at a fixed bit pattern bounds a chunk's length without any cut
-that depends on where the text began. So every long passage holds a run of whole chunks that
-ends only a few words short of its own ends. Those last words are settled exactly: the passage-long
-windows at the ends of a run are digested too, in its document and where its chunks came from.
+that depends on where the text began. So every long passage holds a run of whole chunks that stops
+only a few words short of its ends. Those last words are settled exactly: the passage-long windows
+at the ends of a run are digested too, in its document and where its chunks came from.
 """
 
 from __future__ import annotations
