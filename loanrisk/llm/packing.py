@@ -51,8 +51,6 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = longest_first(batches)
-        if pieces is None:
-            return
         lengths = pieces["length"].to_pylist()
         sequence_ids, offsets = np.zeros((2, len(lengths)), np.int64)
         first_id = pieces["group"][0].as_py() << 32
@@ -67,7 +65,7 @@ def pack_documents(
             widened = as_binary(ids.astype("<u4"), bounds)
             yield batch.drop_columns(["group", "ids"]).append_column("ids", widened)
 
-    return piece_groups(docs, vocabulary, capacity, group_bytes).mapInArrow(pack, _PACKED_PIECES)
+    return piece_groups(docs, vocabulary, capacity, group_bytes).applyInArrow(pack, _PACKED_PIECES)
 
 
 def best_two_fit(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:

@@ -31,6 +31,7 @@ from loanrisk.llm.tokens import (
     GROUP_BYTES,
     SEQUENCE_TOKENS,
     Vocabulary,
+    dealt_to_tasks,
     longest_first,
     piece_groups,
 )
@@ -76,8 +77,6 @@ def write_token_files(
 
         def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pieces = longest_first(batches)
-            if pieces is None:
-                return
             shard = pieces["group"][0].as_py()
             arrays = _packed_arrays(pieces, capacity, pad_id, id_type)
             _save_shard(uri, shard, arrays)
@@ -91,7 +90,7 @@ def write_token_files(
             )
 
         groups = piece_groups(docs, vocabulary, capacity, group_bytes)
-        groups.mapInArrow(write_shard, _MANIFEST).write.parquet(files.join(folder, "manifest"))
+        groups.applyInArrow(write_shard, _MANIFEST).write.parquet(files.join(folder, "manifest"))
     return _manifest(spark, folder)
 
 
@@ -110,8 +109,7 @@ def read_token_files(spark: SparkSession, output: str) -> DataFrame:
                 yield from _sequence_rows(shard, load_shard(uri, shard)).to_batches(_ROWS_PER_BATCH)
 
     shards = _manifest(spark, folder).select("shard")
-    one_each = shards.repartitionById(max(shards.count(), 1), "shard")
-    return one_each.mapInArrow(read_shards, _SEQUENCES)
+    return dealt_to_tasks(shards, "shard", shards.count()).mapInArrow(read_shards, _SEQUENCES)
 
 
 def load_shard(folder_uri: str, shard: int) -> dict[str, np.ndarray]:

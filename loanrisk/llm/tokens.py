@@ -12,7 +12,7 @@ from string import ascii_letters, punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -31,6 +31,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2_048
 # The text that goes into one packing group. A larger group wastes less and needs more memory.
 GROUP_BYTES = 32 << 20
+# The partitions that groups are shuffled into. A task with several groups takes them in turn.
+MAX_TASKS = 32_768
 
 _ROW_OVERHEAD_BYTES = 128
 _SLAB_BYTES = 8 << 20
@@ -158,8 +160,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
 
 def piece_groups(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int, group_bytes: int
-) -> DataFrame:
-    """The documents' pieces with a ``group``, one group to a partition.
+) -> GroupedData:
+    """The documents' pieces, grouped by a new column ``group``.
 
     Pieces are dealt by a hash, so every group has the same size and the same mix of lengths,
     whatever the order of the input and however long a document is.
@@ -169,11 +171,15 @@ def piece_groups(
     groups = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / group_bytes)
     group = F.pmod(F.xxhash64(DOC_ID, "piece"), F.lit(groups)).cast("int")
     pieces = token_pieces(docs, vocabulary, capacity).withColumn("group", group)
-    return pieces.repartitionById(groups, "group")
+    return dealt_to_tasks(pieces, "group", groups).groupBy("group")
 
 
-def longest_first(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    """One group of pieces in an order that a repeated task finds again; None if it is empty."""
-    batches = [batch for batch in batches if len(batch)]
+def dealt_to_tasks(rows: DataFrame, group: str, groups: int) -> DataFrame:
+    """Deal groups numbered from 0 to tasks in turn. A hash would give some tasks more of them."""
+    return rows.repartitionById(min(max(groups, 1), MAX_TASKS), group)
+
+
+def longest_first(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+    """One group of pieces in an order that a repeated task finds again."""
     order = [("length", "descending"), (DOC_ID, "ascending"), ("piece", "ascending")]
-    return pa.Table.from_batches(batches).sort_by(order) if batches else None
+    return pa.Table.from_batches(batches).sort_by(order)

@@ -25,7 +25,7 @@ from loanrisk.llm.token_files import (
 )
 from loanrisk.llm.tokens import Vocabulary, _Encoder
 from loanrisk.sources.stored import StoredOutput
-from tests.llm.texts import ODD_TEXTS, documents, read_rows, unpacked
+from tests.llm.texts import ODD_TEXTS, documents, read_rows, text_of, unpacked
 
 LENGTHS = st.lists(st.integers(1, 40), max_size=40).map(lambda some: sorted(some, reverse=True))
 # Made up to trip a shortcut: contractions, special tokens, combining accents, odd case and space.
@@ -125,6 +125,26 @@ def test_token_files_give_back_every_odd_document(
     assert read_token_files(spark, output).collect() == []
 
 
+def test_groups_that_share_a_task_are_packed_alike_after_one_shuffle(
+    spark, vocabulary, monkeypatch, tmp_path
+):
+    docs = documents(spark, (text_of(seed, 5 + seed) for seed in range(60)))
+    sizes = {"capacity": 100, "group_bytes": 3_000}
+
+    def pieces_and_matrix_rows():
+        assert write_token_files(docs, vocabulary, str(tmp_path), **sizes).count() > 4
+        results = pack_documents(docs, vocabulary, **sizes), read_token_files(spark, str(tmp_path))
+        return [sorted(rows.collect()) for rows in results]
+
+    in_tasks_of_their_own = pieces_and_matrix_rows()
+    monkeypatch.setattr("loanrisk.llm.tokens.MAX_TASKS", 2)
+    assert pieces_and_matrix_rows() == in_tasks_of_their_own
+
+    packed = pack_documents(docs, vocabulary, **sizes)
+    assert packed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert packed.selectExpr("spark_partition_id()").distinct().count() == 2
+
+
 def test_a_trainer_can_map_the_files_without_spark(spark, vocabulary, ids_of, tmp_path):
     write_token_files(documents(spark, ["a", "b c d", "e f g h i"]), vocabulary, str(tmp_path), 7)
     folder = StoredOutput(spark, str(tmp_path), TOKEN_FILES).folder()
