@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -41,6 +42,7 @@ _REMEMBERED_BYTES = 64 << 20
 # The letters of ASCII and Latin-1, and the marks that start no contraction or special token.
 _PLAIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_MARKS = punctuation.translate(str.maketrans("", "", "'<[_"))
+_PLAIN_WORD = f"^[{_PLAIN_LETTERS}]+$"
 # Made to show whether encoding word by word suits a tokenizer.
 _PROBE = f" It's  a\tTest,\r\n\nof 12 3 . É\v\fNew York. ' s {_PLAIN_LETTERS}{_PLAIN_MARKS} "
 
@@ -73,7 +75,8 @@ class Vocabulary:
 class _Encoder:
     """Encodes texts, word by word if that gives the same ids, since most words have come before.
 
-    It does for a tokenizer that ignores case and white space and splits off punctuation.
+    It does for a tokenizer that ignores case and white space, splits off punctuation, and has no
+    added token that spans words or fits into a plain one.
     """
 
     def __init__(self, definition: str, id_type: str):
@@ -82,8 +85,11 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._id_type = id_type
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _PLAIN_LETTERS}
         probe = pa.array([_PROBE])
-        self.by_word = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        agrees = np.array_equal(self._encode_words(probe)[0], self._encode_whole(probe)[0])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self.by_word = agrees and all(map(_is_kept_whole, added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
@@ -98,12 +104,27 @@ class _Encoder:
             lengths += map(len, lists)
         return np.concatenate(ids), offsets_of(lengths)
 
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Hand plain words straight to the model, which is a third of the tokenizer's work."""
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, array("L"), array("q", [0])
+        for word in words.to_numpy(zero_copy_only=False):
+            ids.fromlist([token.id for token in tokenize(word.translate(self._spelling))])
+            offsets.append(len(ids))
+        return np.array(ids, self._id_type), np.array(offsets)
+
+    def _as_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = letter if normalizer is None else normalizer.normalize_str(letter)
+        if splitter is None:
+            return text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = split.flatten().dictionary_encode()
         # A plain word is looked up in lower case and apart from its marks, any other as it is.
         letters = pc.ascii_rtrim(coded.dictionary, _PLAIN_MARKS)
-        is_plain = pc.match_substring_regex(letters, f"^[{_PLAIN_LETTERS}]+$")
+        is_plain = pc.match_substring_regex(letters, _PLAIN_WORD)
         heads = pc.if_else(is_plain, pc.utf8_lower(letters), coded.dictionary)
         tails = pc.if_else(is_plain, pc.utf8_ltrim(coded.dictionary, _PLAIN_LETTERS), "")
         found = self._look_up(pa.concat_arrays([heads, tails]))
@@ -115,13 +136,25 @@ class _Encoder:
         distinct = words.unique()
         known = self._known.filter(pc.is_in(self._known["word"], distinct))
         new = distinct.filter(pc.invert(pc.is_in(distinct, known["word"])))
-        learned = pa.table({"word": new, "ids": as_binary(*self._encode_whole(new))})
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD)
+        plain, others = new.filter(is_plain), new.filter(pc.invert(is_plain))
+        learned = pa.concat_tables(
+            [
+                pa.table({"word": plain, "ids": as_binary(*self._encode_plain(plain))}),
+                pa.table({"word": others, "ids": as_binary(*self._encode_whole(others))}),
+            ]
+        )
         if self._known.nbytes < _REMEMBERED_BYTES:
             self._known = pa.concat_tables([self._known, learned]).combine_chunks()
         both = pa.concat_tables([known, learned])
         return both["ids"].combine_chunks().take(pc.index_in(words, both["word"]))
 
 
+def _is_kept_whole(token: str) -> bool:
+    """Whether a token always lies inside one word that reaches the tokenizer as it is written."""
+    return token.split() == [token] and bool(token.strip(_PLAIN_LETTERS + _PLAIN_MARKS))
+
+
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each document's ids and end id, cut at ``capacity``.
 

@@ -48,6 +48,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(encoder, ids_of, tex
     assert [[*ids[a:b], 0] for a, b in pairwise(offsets)] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("token", ["Loan", "ban", "C++", "due <date>"])
+def test_added_tokens_are_found_inside_and_across_words(vocabulary, token):
+    tokenizer, text = Tokenizer.from_str(vocabulary.definition), "Loans of a bank, C++ due <date>"
+    tokenizer.add_special_tokens([token])
+    ids, _ = _Encoder(tokenizer.to_str(), vocabulary.id_type).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_that_keeps_white_space_is_given_whole_texts(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "Two  Words.\n"
     (piece,) = pack_documents(documents(spark, [text]), Vocabulary.load(path, 70_000)).collect()
