@@ -62,11 +62,20 @@ def test_each_stage_makes_its_own_decisions_among_odd_rows(spark, corpus_dir, od
     assert packed == {doc_id: ids_of(text) for doc_id, text in texts.items()}
 
 
-def test_a_run_packs_what_all_stages_kept(spark, corpus_dir):
-    pieces = corpus_pipeline.run(spark, corpus_dir).collect()
+def test_a_run_packs_what_all_stages_kept(corpus_dir, result_of):
+    pieces = result_of(corpus_pipeline.run, corpus_dir).collect()
     assert sorted(piece.doc_id for piece in pieces) == [*CLEAN, 303]
 
 
+def test_decisions_too_many_to_broadcast_take_the_same_effect(
+    spark, corpus_dir, result_of, monkeypatch, session_settings
+):
+    expected = sorted(result_of(corpus_pipeline.run, corpus_dir).collect())
+    monkeypatch.setattr("loanrisk.llm.corpus.BROADCAST_ROWS", -1)
+    session_settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert sorted(corpus_pipeline.run(spark, corpus_dir).collect()) == expected
+
+
 def test_empty_tables_give_no_sequences(spark, corpus_dir, tmp_path):
     for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{corpus_dir}/{name}")[:0], tmp_path / name)
