@@ -25,6 +25,10 @@ def build_session(
             "spark.sql.codegen.cache.maxEntries": "2000",
             # Joins multiply rows and scoring follows, so even a small shuffle is worth sharing.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+            # A class loader per session slows down every compilation of generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Recording where each column was written costs several calls into the JVM for each.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )

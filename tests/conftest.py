@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
