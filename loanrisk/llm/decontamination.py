@@ -51,22 +51,28 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class MatchRule:
     """What counts as benchmark text. Case and the amount of white space never matter.
 
-    An item is cut into equal passages of at most ``passage_chars``, so that a long excerpt counts
-    too. A passage may differ by ``edit_percent`` edits per 100 characters; where a whole item is
-    within that budget, so is one of its passages. Items under ``min_chars`` would match by chance
-    and are not looked for. ``max_q`` affects only the speed.
+    An item's passages are its equal parts of at most ``passage_chars`` and, numbered after them,
+    its windows of ``window_chars``, at most ``window_stride`` apart. A passage may differ by
+    ``edit_percent`` edits per 100 characters. Where a whole item is within that budget, so is one
+    of its parts. A verbatim excerpt of ``window_chars + window_stride - 1`` characters holds a
+    window wherever it starts, and so is always found. Items under ``min_chars`` would match by
+    chance and are not looked for. ``max_q`` affects only the speed.
     """
 
     edit_percent: int = 10
     passage_chars: int = 256
     min_chars: int = 30
     max_q: int = 8
+    window_chars: int = 48
+    window_stride: int = 12
 
     def __post_init__(self):
         if not 0 <= self.edit_percent < 50:
             raise ValueError("edit_percent must be from 0 to 49")
         if min(self.passage_chars, self.min_chars, self.max_q) < 1:
             raise ValueError("passage_chars, min_chars and max_q must be positive")
+        if not 1 <= self.window_stride <= self.window_chars:
+            raise ValueError("window_stride must be from 1 to window_chars")
 
 
 def benchmark_matches(
@@ -79,6 +85,7 @@ def benchmark_matches(
 
     ``start`` and ``end`` are character offsets into the document, from 0, of the passage's closest
     occurrence; of equally close ones the first is given. Whole texts are scanned where they lie.
+    A window is not listed where the document holds all the parts that it overlaps.
 
     Null and empty texts match nothing, on either side. Repeated items count once, and an item
     without an id is still looked for. Documents without an id are left out and a repeated id
@@ -151,6 +158,7 @@ class _GramIndex:
         self._shift = 32 - bits
         order = np.argsort(hashes, kind="stable")
         self.passages, self.places = passages[order], places[order].astype(np.int32)
+        self.most_grams = int(places.max()) + 1
         sizes = np.bincount(hashes >> self._shift, minlength=1 << bits)
         self._used, self._offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
 
@@ -164,32 +172,51 @@ class _GramIndex:
 
 
 class _Passages:
-    """The passages of one block of benchmark items, with an index for each q that they need."""
+    """The passages of one block of benchmark items, with indexes for each q that they need."""
 
     def __init__(self, item_ids: list[int | None], texts: list[str], rule: MatchRule):
         self._folding = _folding_table()
         items = [self._folded(" ".join(text.split()))[0] for text in texts]
         sizes = np.array([len(item) for item in items], np.int64)
         parts = np.where(sizes < rule.min_chars, 0, -(-sizes // rule.passage_chars))
-        item, self._numbers = np.repeat(np.arange(len(items)), parts), spread(0, parts)
-        begin, end = (sizes[item] * (self._numbers + step) // parts[item] for step in (0, 1))
+        slack = sizes - rule.window_chars
+        windows = np.where((parts > 0) & (slack > 0), -(-slack // rule.window_stride) + 1, 0)
+        item = np.repeat(np.arange(len(items)), parts + windows)
+        self._numbers = spread(0, parts + windows)
+        size, count = sizes[item], parts[item]
+        self._is_window = self._numbers >= count
+        begin, end = (size * (self._numbers + step) // count for step in (0, 1))
+        window = np.minimum((self._numbers - count) * rule.window_stride, slack[item])
+        begin = np.where(self._is_window, window, begin)
+        end = np.where(self._is_window, window + rule.window_chars, end)
+        # The parts that hold each passage's first and last character.
+        self._first_parts, self._last_parts = (
+            np.arange(len(item)) - self._numbers + (stop * count - 1) // size
+            for stop in (begin + 1, end)
+        )
 
         self._item_ids = pa.array(item_ids, pa.int64()).take(item)
         self._codes = np.concatenate([np.empty(0, np.uint32), *items])
         self._starts, self._lengths = offsets_of(sizes)[item] + begin, end - begin
         self._budgets = self._lengths * rule.edit_percent // 100
-        # A band is two neighbouring strips of diagonals, so any budget + 1 diagonals lie in one.
-        self._strip = int(self._budgets.max(initial=1))
-        self._reach = rule.passage_chars + 2 * self._strip
+        self._gap = int(self._budgets.max(initial=1)) + 1
         # Short passages get a smaller q, to keep the bound above a sixteenth of their length.
         qs = np.minimum((self._lengths - self._lengths // 16) // (self._budgets + 1), rule.max_q)
         self._bounds = self._lengths + 1 - (self._budgets + 1) * qs
-        self._indexes = {q: self._index(np.flatnonzero(qs == q), q) for q in set(qs.tolist())}
-
-    def _index(self, passages: np.ndarray, q: int) -> _GramIndex:
+        # Windows are indexed apart from the parts, whose larger budgets need wider bands.
+        self._indexes = [
+            self._index(np.flatnonzero(kind & (qs == q)), q)
+            for kind in (~self._is_window, self._is_window)
+            for q in set(qs[kind].tolist())
+        ]
+
+    def _index(self, passages: np.ndarray, q: int) -> tuple[_GramIndex, int, int]:
+        """The index of some passages, its q, and the number of diagonals in one of their strips."""
         grams = self._lengths[passages] - q + 1
         hashes = _gram_hashes(self._codes, q)[spread(self._starts[passages], grams)]
-        return _GramIndex(hashes, np.repeat(passages, grams), spread(0, grams))
+        # A band is two neighbouring strips of diagonals, so any budget + 1 diagonals lie in one.
+        strip = int(self._budgets[passages].max(initial=1))
+        return _GramIndex(hashes, np.repeat(passages, grams), spread(0, grams)), q, strip
 
     def _folded(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The text's characters in lower case, and which of them are not a repeated space."""
@@ -201,21 +228,23 @@ class _Passages:
 
     def find_in(self, slab: pa.RecordBatch) -> pa.RecordBatch:
         """Search several documents as one text, with more filler between them than any budget."""
-        texts, gap = slab[TEXT].to_pylist(), self._strip + 1
+        texts, gap = slab[TEXT].to_pylist(), self._gap
         sizes = np.array([len(text) for text in texts], np.int64)
         gaps = offsets_of(sizes + gap)
         codes, kept = self._folded(("\0" * gap).join(["", *texts, ""]))
         codes[spread(gaps, np.full(len(gaps), gap))] = _FILLER
         codes = codes[kept]
 
-        passages, diagonals = self._bands(codes)
-        aligned = [np.empty((3, 0), np.int64)]
-        for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-            some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-            aligned.append(self._align(codes, passages[some], diagonals[some]))
-        edits, starts, ends = np.concatenate(aligned, axis=1)
-        close = edits <= self._budgets[passages]
-        passages, edits, starts, ends = (a[close] for a in (passages, edits, starts, ends))
+        aligned = [np.empty((4, 0), np.int64)]
+        hashes = {q: _gram_hashes(codes, q) for q in {q for _, q, _ in self._indexes}}
+        for index, q, strip in self._indexes:
+            passages, diagonals = self._bands(hashes[q], index, strip)
+            for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
+                some = slice(at, at + _ALIGNMENTS_AT_ONCE)
+                found = self._align(codes, passages[some], diagonals[some], strip)
+                close = found[0] <= self._budgets[passages[some]]
+                aligned.append(np.vstack([passages[some], found])[:, close])
+        passages, edits, starts, ends = np.concatenate(aligned, axis=1)
 
         origins = np.flatnonzero(kept)
         middles = origins.take((starts + ends) // 2, mode="clip")
@@ -224,6 +253,7 @@ class _Passages:
         ends = np.minimum(origins.take(ends - 1, mode="clip") + 1 - gaps[docs] - gap, sizes[docs])
         order = np.lexsort((ends, starts, edits))
         best = order[np.unique((docs * len(self._starts) + passages)[order], return_index=True)[1]]
+        best = best[~self._within_found_parts(docs[best], passages[best])]
         return pa.record_batch(
             {
                 DOC_ID: slab[DOC_ID].take(docs[best]),
@@ -235,34 +265,45 @@ class _Passages:
             }
         )
 
-    def _bands(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _within_found_parts(self, docs: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """Of matches in order of document and passage, the windows whose parts all match too."""
+        base = docs * len(self._starts)
+        first, last = base + self._first_parts[passages], base + self._last_parts[passages]
+        before, through = np.searchsorted(base + passages, [first, last + 1])
+        return self._is_window[passages] & (through - before == last + 1 - first)
+
+    def _bands(
+        self, hashes: np.ndarray, index: _GramIndex, strip: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The passage and the first diagonal of each band whose count reaches the lemma's bound."""
-        strips = (len(codes) + self._reach) // self._strip + 2
+        reach = index.most_grams + 2 * strip
+        strips = (len(hashes) + reach) // strip + 2
         retained = [np.empty(0, np.int64)]
-        for q, index in self._indexes.items():
-            positions, first, counts = index.look_up(_gram_hashes(codes, q))
-            for start, stop in runs_of_weight(counts, _HITS_AT_ONCE):
-                # Stretches overlap by the longest match, so that each match lies whole in one.
-                stop = np.searchsorted(positions, positions[stop - 1] + self._reach)
-                entries = spread(first[start:stop], counts[start:stop])
-                diagonals = np.repeat(positions[start:stop] + self._reach, counts[start:stop])
-                diagonals -= index.places.take(entries)
-                cells = index.passages.take(entries) * strips + diagonals // self._strip
-                cells, hits = np.unique(cells, return_counts=True)
-                bounds = self._bounds.take(cells // strips)
-                # The band that ends in a strip counts even if its first strip has no hit at all.
-                retained.append(cells[hits >= bounds] - 1)
-                hits[:-1] += hits[1:] * (np.diff(cells) == 1)
-                retained.append(cells[hits >= bounds])
-        passages, strip = np.divmod(np.unique(np.concatenate(retained)), strips)
-        return passages, strip * self._strip - self._reach
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        positions, first, counts = index.look_up(hashes)
+        for start, stop in runs_of_weight(counts, _HITS_AT_ONCE):
+            # Stretches overlap by the longest match, so that each match lies whole in one.
+            stop = np.searchsorted(positions, positions[stop - 1] + reach)
+            entries = spread(first[start:stop], counts[start:stop])
+            diagonals = np.repeat(positions[start:stop] + reach, counts[start:stop])
+            diagonals -= index.places.take(entries)
+            cells = index.passages.take(entries) * strips + diagonals // strip
+            cells, hits = np.unique(cells, return_counts=True)
+            bounds = self._bounds.take(cells // strips)
+            # The band that ends in a strip counts even if its first strip has no hit at all.
+            retained.append(cells[hits >= bounds] - 1)
+            hits[:-1] += hits[1:] * (np.diff(cells) == 1)
+            retained.append(cells[hits >= bounds])
+        passages, band = np.divmod(np.unique(np.concatenate(retained)), strips)
+        return passages, band * strip - reach
+
+    def _align(
+        self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray, strip: int
+    ) -> np.ndarray:
         """The edits, start and end of each whole passage's best alignment inside its band.
 
         A cell holds ``edits * width + starting column``, so one minimum keeps track of both.
         """
-        width, lengths = 2 * self._strip, self._lengths[passages]
+        width, lengths = 2 * strip, self._lengths[passages]
         rows, columns = np.arange(lengths.max()), np.arange(width)
         text = codes.take(diagonals[:, None] + np.arange(len(rows) + width), mode="clip")
         wanted = self._codes.take(self._starts[passages, None] + rows, mode="clip")

@@ -38,6 +38,12 @@ def edited(rng: random.Random, text: str, edits: int, kinds: list[tuple[int, int
     return text
 
 
+def windows_of(item: str) -> list[str]:
+    """Every twelfth stretch of 48 characters of a longer item, and the last one."""
+    windows = [item[at : at + 48] for at in range(0, len(item) - 48, 12)]
+    return [*windows, item[-48:]] if windows else []
+
+
 def items(spark, rows):
     return spark.createDataFrame(list(rows), "item_id long, text string")
 
@@ -64,17 +70,21 @@ def test_matches_equal_those_of_full_alignment(spark, monkeypatch, edit_percent,
         MatchRule(edit_percent),
         block_chars=200,
     ).collect()
-    expected = [
-        (doc_id, item_id, edits)
+    sought = [[item, *windows_of(item)] for item in passages]
+    close = [
+        (doc_id, item_id, number, edits)
         for doc_id, text in enumerate(texts)
-        for item_id, passage in enumerate(passages)
+        for item_id, own in enumerate(sought)
+        for number, passage in enumerate(own)
         if (edits := fewest_edits(passage, text)) <= len(passage) * edit_percent // 100
     ]
-    assert sorted((row.doc_id, row.item_id, row.edits) for row in found) == expected
-    assert len(expected) > 30
+    whole = {match[:2] for match in close if match[2] == 0}
+    expected = [match for match in close if match[2] == 0 or match[:2] not in whole]
+    assert sorted((row.doc_id, row.item_id, row.passage, row.edits) for row in found) == expected
+    assert len(expected) > len(whole) > 30
     for row in found:
         span = texts[row.doc_id][row.start : row.end]
-        assert fewest_edits(passages[row.item_id], span) == row.edits
+        assert fewest_edits(sought[row.item_id][row.passage], span) == row.edits
 
 
 def test_case_and_spacing_hide_nothing_and_spans_point_into_the_original(spark):
@@ -82,8 +92,15 @@ def test_case_and_spacing_hide_nothing_and_spans_point_into_the_original(spark):
     disguised = item.upper().replace(" ", " \n\t")
     halves = [item[: len(item) // 2], item[len(item) // 2 :]]
     docs = documents(spark, ["😀   é " + disguised + " end", *halves])
-    (match,) = benchmark_matches(docs, items(spark, [(7, item)])).collect()
+    match, *excerpts = sorted(benchmark_matches(docs, items(spark, [(7, item)])).collect())
     assert match == (0, 7, 0, 6, 6 + len(disguised), 0)
+    # Neighbouring documents are not read as one: each half holds only its own windows.
+    assert [(row.doc_id, row.passage, row.edits) for row in excerpts] == [
+        (doc_id, number, edits)
+        for doc_id, half in enumerate(halves, 1)
+        for number, window in enumerate(windows_of(item), 1)
+        if (edits := fewest_edits(window, half)) <= 4
+    ]
 
 
 def test_a_long_excerpt_of_a_long_item_is_found(spark):
@@ -92,6 +109,15 @@ def test_a_long_excerpt_of_a_long_item_is_found(spark):
     assert found.count() >= 1
 
 
+def test_an_excerpt_of_59_characters_is_found_wherever_it_starts(spark):
+    benchmark = {size: text_of(size, 100)[: size - 1] + "." for size in (81, 150, 256, 257, 394)}
+    excerpts = [(i, item[at : at + 59]) for i, item in benchmark.items() for at in range(i - 58)]
+    texts = [f"{text_of(1, 20)} {excerpt} {text_of(2, 20)}" for _, excerpt in excerpts]
+    docs = documents(spark, [*texts, *(item[20:50] for item in benchmark.values())])
+    found = benchmark_matches(docs, items(spark, benchmark.items())).collect()
+    assert {(row.doc_id, row.item_id) for row in found} == set(enumerate(i for i, _ in excerpts))
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     at_the_very_end = ODD_TEXTS[8][-100:]
     rows = [(1, at_the_very_end)] * 2 + [(None, ODD_TEXTS[6][:90]), (2, None), (3, ""), (4, "one")]
