@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import sys
+import unicodedata
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -55,8 +57,11 @@ class MatchRule:
     its windows of ``window_chars``, at most ``window_stride`` apart. A passage may differ by
     ``edit_percent`` edits per 100 characters. Where a whole item is within that budget, so is one
     of its parts. A verbatim excerpt of ``window_chars + window_stride - 1`` characters holds a
-    window wherever it starts, and so is always found. Items under ``min_chars`` would match by
-    chance and are not looked for. ``max_q`` affects only the speed.
+    window wherever it starts, and so is always found. ``max_q`` affects only the speed.
+
+    With edits, an item under ``min_chars`` would match by chance, so it must occur exactly and as
+    whole words. If it has fewer than ``min_words`` even that says nothing, and it is skipped. In
+    Chinese, Japanese and Korean each character counts as a word.
     """
 
     edit_percent: int = 10
@@ -65,12 +70,13 @@ class MatchRule:
     max_q: int = 8
     window_chars: int = 48
     window_stride: int = 12
+    min_words: int = 3
 
     def __post_init__(self):
         if not 0 <= self.edit_percent < 50:
             raise ValueError("edit_percent must be from 0 to 49")
-        if min(self.passage_chars, self.min_chars, self.max_q) < 1:
-            raise ValueError("passage_chars, min_chars and max_q must be positive")
+        if min(self.passage_chars, self.min_chars, self.min_words, self.max_q) < 1:
+            raise ValueError("passage_chars, min_chars, min_words and max_q must be positive")
         if not 1 <= self.window_stride <= self.window_chars:
             raise ValueError("window_stride must be from 1 to window_chars")
 
@@ -89,7 +95,8 @@ def benchmark_matches(
 
     Null and empty texts match nothing, on either side. Repeated items count once, and an item
     without an id is still looked for. Documents without an id are left out and a repeated id
-    counts once. Other columns are ignored. An empty table on either side gives no rows.
+    counts once. Other columns are ignored. An empty table on either side gives no rows. A warning
+    gives the number of items that the rule skips as too short.
     """
     return _matches(one_row_per_id(docs), benchmark, rule, block_chars)
 
@@ -123,10 +130,11 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars: int) -> DataFrame:
     items = benchmark.select(F.col(ITEM_ID).cast("long").alias(ITEM_ID), plain_text()).distinct()
     blocks = math.ceil((items.agg(F.sum(F.length(TEXT) + 1)).first()[0] or 1) / block_chars)
-    found = []
+    found, skipped = [], 0
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64(ITEM_ID, TEXT), F.lit(blocks)) == block).collect()
         passages = _Passages([row[0] for row in own], [row[1] for row in own], rule)
+        skipped += passages.skipped_items
         # A broadcast pickles classes by name, which executors without this package cannot load.
         shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(passages))
 
@@ -135,9 +143,29 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule, block_chars
 
         found.append(materialize(ids_and_texts(docs).mapInArrow(scan, _MATCHES), "matches"))
         shared.unpersist()
+    if skipped:
+        limits = f"under {rule.min_chars} characters and under {rule.min_words} words"
+        warnings.warn(f"skipped {skipped} benchmark item(s) of {limits}", stacklevel=3)
     return reduce(DataFrame.union, found)
 
 
+def _is_own_word(char: str) -> bool:
+    return char.isalpha() and unicodedata.east_asian_width(char) == "W"
+
+
+def _word_count(text: str) -> int:
+    spaced = "".join(f" {char} " if _is_own_word(char) else char for char in text)
+    return len(spaced.split())
+
+
+def _splits_word(codes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the character at each place belongs to the same word as the one before it."""
+    distinct, pairs = np.unique(codes[np.stack([places - 1, places])], return_inverse=True)
+    chars = (" " if code == _FILLER else chr(code) for code in distinct.tolist())
+    joins = [unicodedata.category(char)[0] in "LMN" and not _is_own_word(char) for char in chars]
+    return np.array(joins, bool)[pairs].reshape(2, len(places)).all(axis=0)
+
+
 def _gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     count = max(len(codes) - q + 1, 0)
     hashes = np.zeros(count, np.uint32)
@@ -176,11 +204,15 @@ class _Passages:
 
     def __init__(self, item_ids: list[int | None], texts: list[str], rule: MatchRule):
         self._folding = _folding_table()
-        items = [self._folded(" ".join(text.split()))[0] for text in texts]
+        texts = [" ".join(text.split()) for text in texts]
+        items = [self._folded(text)[0] for text in texts]
         sizes = np.array([len(item) for item in items], np.int64)
-        parts = np.where(sizes < rule.min_chars, 0, -(-sizes // rule.passage_chars))
+        short = sizes < rule.min_chars
+        parts = -(-sizes // rule.passage_chars)
+        parts[short] = [_word_count(texts[at]) >= rule.min_words for at in np.flatnonzero(short)]
+        self.skipped_items = int(np.count_nonzero(sizes[parts == 0]))
         slack = sizes - rule.window_chars
-        windows = np.where((parts > 0) & (slack > 0), -(-slack // rule.window_stride) + 1, 0)
+        windows = np.where(~short & (slack > 0), -(-slack // rule.window_stride) + 1, 0)
         item = np.repeat(np.arange(len(items)), parts + windows)
         self._numbers = spread(0, parts + windows)
         size, count = sizes[item], parts[item]
@@ -198,15 +230,17 @@ class _Passages:
         self._item_ids = pa.array(item_ids, pa.int64()).take(item)
         self._codes = np.concatenate([np.empty(0, np.uint32), *items])
         self._starts, self._lengths = offsets_of(sizes)[item] + begin, end - begin
-        self._budgets = self._lengths * rule.edit_percent // 100
+        self._is_short = short[item]
+        self._budgets = np.where(self._is_short, 0, self._lengths * rule.edit_percent // 100)
         self._gap = int(self._budgets.max(initial=1)) + 1
         # Short passages get a smaller q, to keep the bound above a sixteenth of their length.
         qs = np.minimum((self._lengths - self._lengths // 16) // (self._budgets + 1), rule.max_q)
         self._bounds = self._lengths + 1 - (self._budgets + 1) * qs
-        # Windows are indexed apart from the parts, whose larger budgets need wider bands.
+        # Windows are indexed apart from the parts, whose larger budgets need wider bands. So are
+        # short items: in a wide band, a copy inside a word could hide one that stands free.
         self._indexes = [
             self._index(np.flatnonzero(kind & (qs == q)), q)
-            for kind in (~self._is_window, self._is_window)
+            for kind in (~(self._is_window | self._is_short), self._is_window, self._is_short)
             for q in set(qs[kind].tolist())
         ]
 
@@ -243,6 +277,9 @@ class _Passages:
                 some = slice(at, at + _ALIGNMENTS_AT_ONCE)
                 found = self._align(codes, passages[some], diagonals[some], strip)
                 close = found[0] <= self._budgets[passages[some]]
+                short = np.flatnonzero(close & self._is_short[passages[some]])
+                for edge in found[1:, short]:
+                    close[short] &= ~_splits_word(codes, edge)
                 aligned.append(np.vstack([passages[some], found])[:, close])
         passages, edits, starts, ends = np.concatenate(aligned, axis=1)
 

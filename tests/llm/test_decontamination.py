@@ -118,6 +118,26 @@ def test_an_excerpt_of_59_characters_is_found_wherever_it_starts(spark):
     assert {(row.doc_id, row.item_id) for row in found} == set(enumerate(i for i, _ in excerpts))
 
 
+def test_short_items_match_exactly_as_whole_words_and_skipped_ones_are_counted(spark):
+    # The questions and the documents are made up for this test.
+    questions = ["Who wrote Emma", "What is 2+2?", "谁写了这本书", "Yes", "Not sure", " ", text_of(7, 40)]
+    expected = {
+        "who wrote emma": [(0, 0, 14)],
+        '"WHO  wrote\nEmma?"': [(0, 1, 16)],
+        "who wrote emmas who wrote emma": [(0, 16, 30)],
+        "who wrote Emmanuel": [],
+        "who wrote Emmy": [],
+        "somewhat is 2+2?": [],
+        "Q:What is 2+2?4": [(1, 2, 14)],
+        "请问谁写了这本书呢": [(2, 2, 8)],
+        "Yes , not sure": [],
+    }
+    with pytest.warns(UserWarning, match="skipped 2 benchmark item"):
+        found = flag_contaminated(documents(spark, expected), items(spark, enumerate(questions)))
+    spans = {r.text: [(m.item_id, m.start, m.end) for m in r.matches] for r in found.collect()}
+    assert spans == expected
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     at_the_very_end = ODD_TEXTS[8][-100:]
     rows = [(1, at_the_very_end)] * 2 + [(None, ODD_TEXTS[6][:90]), (2, None), (3, ""), (4, "one")]
