@@ -41,7 +41,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out long passages that an earlier document has, and recount ``n_chars`` there.
+    """Cut out all but the first copy of each long passage, and recount ``n_chars`` there.
 
     A document of which nothing remains is dropped. One that was null or empty before stays.
     """

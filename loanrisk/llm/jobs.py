@@ -92,7 +92,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the long passages that an earlier document has."""
+    """Every document's text without the long passages that it or an earlier one already had."""
     return remove_repeated_passages(read_texts(spark, data_dir))
 
 

@@ -1,9 +1,10 @@
-"""Removing passages that an earlier document already has, by content-defined chunking.
+"""Removing passages that have occurred earlier in a corpus, by content-defined chunking.
 
 A gear hash (Xia et al., 2014) rolls over each text. A chunk ends after every word whose hash is the
 lowest in some window of neighbouring words, so cuts depend only on the text around them: an
 insertion moves the cuts next to it and no others. A chunk is repeated if a document with a smaller
-id has its digest, and long runs of repeated chunks are cut out.
+id has its digest, or if its own document has it at least a passage's length before, so that no
+passage counts as a copy of one that it overlaps. Long runs of repeated chunks are cut out.
 
 Cutting at local minima rather than at a fixed bit pattern bounds a chunk's length without any cut
 that depends on where the text began. So every long passage holds a run of whole chunks that stops
@@ -62,14 +63,15 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut repeated passages out of ``text``, and add ``removed_words`` and ``removed_spans``.
 
-    A passage of ``passage_words`` or more stays in the document with the smallest id and goes from
-    all others. Shorter ones stay everywhere, unless together they make a run of that length. White
-    space between words does not matter, and case does. Spans are character offsets into the
-    original, from 0. Where a passage ends in a stutter of one word, a few of those may remain.
+    A passage of ``passage_words`` or more stays at its first place in the document with the
+    smallest id. It goes from all other documents and from later places in that one. Shorter ones
+    stay everywhere, unless together they make a run of that length. White space between words does
+    not matter, and case does. Spans are character offsets into the original, from 0. Where a
+    passage ends in a stutter of one word, a few of those may remain.
 
-    Null, empty and short texts, and repeats inside a single text, stay as they are. A long copy of
-    an earlier text becomes empty. Rows without an id are left out and a repeated id counts once.
-    Columns named like the results are replaced. No documents give no rows.
+    Null, empty and short texts stay as they are. A long copy of an earlier text becomes empty. Rows
+    without an id are left out and a repeated id counts once. Columns named like the results are
+    replaced. No documents give no rows.
     """
     cut, mark = _cut(*_with_runs(docs, passage_words, max_chunk_words))
     added = {name: F.col(mark)[name] for name in ("removed_words", "removed_spans")}
@@ -89,7 +91,7 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     least, reach = shortest_run(passage_words, max_chunk_words), _GEAR_WORDS + max_chunk_words
     docs = one_row_per_id(docs)
     texts, files = ids_and_texts(docs), file_count(docs)
-    chunks = _repeated(texts, lambda words, slab: chunks_of(words, max_chunk_words))
+    chunks = _repeated(texts, lambda words, slab: chunks_of(words, max_chunk_words), passage_words)
     runs = _runs(chunks).where(F.expr("stop - first") >= least)
     runs = materialize(compacted(runs, files), "repeated-runs")
 
@@ -97,6 +99,7 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     windows = _repeated(
         texts.join(broadcast_if_small(zones, "zones", F.size("zones")), DOC_ID),
         lambda words, slab: _windows_of(words, slab["zones"], passage_words, reach),
+        passage_words,
     )
     long_runs = runs.where(F.expr("stop - first") >= passage_words).select(DOC_ID, "first", "stop")
     stretches, mark = long_runs.union(windows.select(long_runs.columns)), unused_name()
@@ -168,8 +171,12 @@ def _windows_of(words: Words, zones: pa.Array, passage_words: int, reach: int) -
     return starts, lengths, sequence_hashes(words.hashes(), starts, lengths)
 
 
-def _repeated(texts: DataFrame, pieces_of: Callable[[Words, pa.RecordBatch], _Pieces]) -> DataFrame:
-    """``(doc_id, first, stop)`` of each piece that an earlier document has, ``shift`` words later.
+def _repeated(
+    texts: DataFrame, pieces_of: Callable[[Words, pa.RecordBatch], _Pieces], passage_words: int
+) -> DataFrame:
+    """``(doc_id, first, stop)`` of each piece that ``source_id`` has first, ``shift`` words later.
+
+    The source is an earlier document, or the piece's own at least ``passage_words`` before it.
 
     A piece that is common within its own slab takes its source from there and travels without its
     digest. However common a passage is, only a few documents per slab thus compete for it.
@@ -208,7 +215,7 @@ def _repeated(texts: DataFrame, pieces_of: Callable[[Words, pa.RecordBatch], _Pi
         source_id.alias("source_id"),
         (source_first - F.col("first")).alias("shift"),
     )
-    return pieces.where(F.col("source_id") < F.col(DOC_ID))
+    return pieces.where((F.col("source_id") < F.col(DOC_ID)) | (F.col("shift") <= -passage_words))
 
 
 def _runs(chunks: DataFrame) -> DataFrame:

@@ -67,6 +67,22 @@ def test_passages_of_fifty_words_are_cut_to_the_word_and_shorter_ones_never(
             assert words_of(original[start:end]) == passage and row.removed_words == len(passage)
 
 
+def test_a_passage_repeated_inside_one_text_stays_only_at_its_first_place(spark):
+    rng, expected = random.Random(4), {}
+    for size in (49, 50, 51, 64, 200) * 10:
+        passage = prose(rng, size)
+        a, b, c, d = ([f"{rng.getrandbits(40):x}"] * rng.randint(1, 20) for _ in range(4))
+        words = [*a, *passage, *b, *passage, *c, *passage, *d]
+        expected[" ".join(words)] = words if size < 50 else [*a, *passage, *b, *c, *d]
+    # Made-up junk: copies back to back, and stutters with and without room for a second copy.
+    passage = prose(rng, 50)
+    expected[" ".join(passage * 9)] = passage
+    expected["again " * 500] = ["again"] * 50
+    expected["once " * 99] = ["once"] * 99
+    rows = sorted(remove_repeated_passages(documents(spark, expected)).collect())
+    assert [words_of(row.text) for row in rows] == list(expected.values())
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = remove_repeated_passages(odd_docs).collect()
     assert sorted((row.doc_id, row.text) for row in rows) == sorted((ODD_TEXTS | {7: ""}).items())
@@ -86,8 +102,10 @@ def test_the_job_cuts_what_comparing_all_windows_of_fifty_words_does(spark, larg
         text, words = originals[row.doc_id], words_of(originals[row.doc_id])
         windows = [hash(tuple(words[at : at + 50])) for at in range(len(words) - 49)]
         expected, cut = np.zeros((2, len(words)), bool)
-        for at in (at for at, window in enumerate(windows) if window in seen):
-            expected[at : at + 50] = True
+        firsts = {}
+        for at, window in enumerate(windows):
+            if window in seen or firsts.setdefault(window, at) <= at - 50:
+                expected[at : at + 50] = True
         for start, end in row.removed_spans:
             cut[len(words_of(text[:start])) : len(words_of(text[:end]))] = True
         for at in np.flatnonzero(expected & ~cut):
