@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -79,7 +80,7 @@ def fit_quality_model(
 
     The fit uses the whole texts of two seeded samples, each of at most ``max_training_rows``: one
     of the trusted documents and one of all. Only their features are collected. ``prior`` is the
-    share of good text in ``docs``, and is estimated unless given.
+    share of good text in ``docs``. Unless given, it is estimated in one pass over all of them.
 
     Texts without words, rows without an id and trusted ids without a document are left out, and a
     repeated id counts once. With nothing to learn from, every text that has words scores 0.5.
@@ -105,10 +106,14 @@ def fit_quality_model(
         return QualityModel(np.zeros(len(FEATURES)), 0.0, 0.5 if prior is None else prior)
 
     mean, spread = features.mean(axis=0), features.std(axis=0) + 0.01
-    inputs = np.column_stack([(features - mean) / spread, np.ones(len(features))])
-    positive, mixture = inputs[is_trusted], inputs[~is_trusted]
+
+    def inputs_of(features: np.ndarray) -> np.ndarray:
+        return np.column_stack([(features - mean) / spread, np.ones(len(features))])
+
+    positive, mixture = inputs_of(features[is_trusted]), inputs_of(features[~is_trusted])
     if prior is None:
-        prior = estimate_prior(positive, mixture, np.random.default_rng(long_seed(seed, "prior")))
+        rng = np.random.default_rng(long_seed(seed, "prior"))
+        prior = estimate_prior(positive, mixture, rng, partial(_documents_per_bin, docs, inputs_of))
     weights = minimise_non_negative_risk(positive, mixture, prior, penalty)
     scaled = weights[:-1] / spread
     return QualityModel(scaled, float(weights[-1] - scaled @ mean), prior)
@@ -167,12 +172,20 @@ def _word_shares(words: Words) -> np.ndarray:
     return tallies / np.maximum(counts, 1)[:, None]
 
 
-def estimate_prior(positive: np.ndarray, mixture: np.ndarray, rng: np.random.Generator) -> float:
+def estimate_prior(
+    positive: np.ndarray,
+    mixture: np.ndarray,
+    rng: np.random.Generator,
+    count_all: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> float:
     """The share of the mixture that is like the positive rows.
 
     Half of the rows train a model to tell the two sets apart. Among the other half, those that it
     scores highest are nearly all positive, so the mixture's share above a cut-off, over the
     positives' share above it, is the prior. The cut-off with the lowest upper bound is used.
+
+    Where ``mixture`` is only a sample, ``count_all(weights, cuts)`` says how many rows of the whole
+    reach none of the cut-offs, just one, just two and so on. Its share is then taken from those.
     """
     (fit_positive, positive), (fit_mixture, mixture) = (
         np.array_split(rng.permutation(rows), 2) for rows in (positive, mixture)
@@ -183,14 +196,45 @@ def estimate_prior(positive: np.ndarray, mixture: np.ndarray, rng: np.random.Gen
         return _sigmoid(fit_mixture @ weights) @ fit_mixture / len(fit_mixture) - up + weights / 100
 
     weights = _descend(gradient, positive.shape[1])
-    cuts, others = np.sort(positive @ weights), np.sort(mixture @ weights)
+    cuts = np.sort(_weighted_sums(positive, weights))
+    if count_all is None:
+        counts = np.bincount(_bins(mixture, weights, cuts), minlength=len(cuts) + 1)
+    else:
+        counts = count_all(weights, cuts)
     positive_share = 1 - np.searchsorted(cuts, cuts) / len(cuts)
-    mixture_share = 1 - np.searchsorted(others, cuts) / len(others)
-    margin = sum(np.sqrt(np.log(4 / _BIN_DELTA) / (2 * len(scores))) for scores in (cuts, others))
+    mixture_share = 1 - np.cumsum(counts)[:-1] / counts.sum()
+    margin = sum(np.sqrt(np.log(4 / _BIN_DELTA) / (2 * rows)) for rows in (len(cuts), counts.sum()))
     best = np.argmin((mixture_share + margin) / positive_share)
     return float(np.clip(mixture_share[best] / positive_share[best], 0.01, 0.99))
 
 
+def _weighted_sums(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this gives equal rows the very same sum in batches of any size."""
+    return sum(column * weight for column, weight in zip(inputs.T, weights))
+
+
+def _bins(inputs: np.ndarray, weights: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many of the sorted cut-offs each row reaches."""
+    return np.searchsorted(cuts, _weighted_sums(inputs, weights), "right")
+
+
+def _documents_per_bin(
+    docs: DataFrame,
+    inputs_of: Callable[[np.ndarray], np.ndarray],
+    weights: np.ndarray,
+    cuts: np.ndarray,
+) -> np.ndarray:
+    """Count all documents that have words by the number of cut-offs that they reach."""
+
+    @F.arrow_udf("long")
+    def bin_of(texts: pa.Array) -> pa.Array:
+        features, has_words = text_features(texts)
+        return pa.array(_bins(inputs_of(features), weights, cuts), mask=~has_words)
+
+    counts = dict(docs.select(bin_of(TEXT).alias("bin")).groupBy("bin").count().collect())
+    return np.array([counts.get(reached, 0) for reached in range(len(cuts) + 1)])
+
+
 def minimise_non_negative_risk(
     positive: np.ndarray, mixture: np.ndarray, prior: float, penalty: float
 ) -> np.ndarray:

@@ -53,6 +53,14 @@ def test_junk_is_told_from_prose_on_held_out_documents(corpus, model):
     assert np.mean([(row.score >= 0.3) == (row.doc_id % 4 != 0) for row in scored]) >= 0.99
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_the_prior_is_counted_on_all_documents_whatever_the_sample(spark, seed):
+    words = prose(random.Random(2), 30)
+    docs = documents(spark, [" ".join(words)] * 703 + [JUNK[0](words)] * 297 + [" ", None] * 20)
+    model = fit_quality_model(docs, docs.where("doc_id < 100"), max_training_rows=60, seed=seed)
+    assert model.prior == pytest.approx(0.703)
+
+
 @pytest.mark.parametrize("good_share", [0.2, 0.5, 0.9])
 def test_the_prior_is_recovered_and_gives_a_nearly_ideal_boundary(good_share):
     rng = np.random.default_rng(1)
