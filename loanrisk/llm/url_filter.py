@@ -7,7 +7,7 @@ here runs inside the JVM.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions.draws import DEFAULT_SEED, long_seed
-from loanrisk.llm.corpus import bounded_sample, unused_name
+from loanrisk.llm.corpus import BROADCAST_ROWS, bounded_sample, unused_name
+from loanrisk.operators.skew import lookup
 from loanrisk.sources.workspace import materialize
 
 URL = "url"
@@ -24,10 +25,9 @@ ALLOW, BLOCK = "allow", "block"
 
 # A suffix's block rate is pulled towards the overall rate as if by this many further URLs.
 _SMOOTHING_URLS = 20
-# A suffix needs this many labelled URLs, and this share of them, to have statistics of its own.
-# The count keeps a URL's own label out of its features, and the share bounds the suffix tables.
+# A suffix needs this many labelled URLs to have statistics of its own, which keeps a URL's own
+# label out of its features.
 _MIN_SUFFIX_URLS = 10
-_MIN_SUFFIX_SHARE = 1e-5
 _TRAINING_PARTITIONS = 4
 
 
@@ -58,6 +58,7 @@ class UrlModel:
     block_rate: float
     suffixes: tuple[DataFrame, ...]
     trees: GBTClassificationModel | None
+    suffix_counts: tuple[int, ...] = ()
 
 
 def host_of(url: Column) -> Column:
@@ -133,20 +134,24 @@ def fit_url_model(
     suffixes = tuple(
         materialize(
             examples.groupBy(suffix.alias("suffix"))
-            .agg(rate.alias("rate"), (F.count("*") / count).alias("share"))
-            .where(F.col("share") >= max(_MIN_SUFFIX_SHARE, _MIN_SUFFIX_URLS / count)),
+            .agg(rate.alias("rate"), F.count("*").alias("urls"))
+            .where(F.col("urls") >= _MIN_SUFFIX_URLS)
+            .select("suffix", "rate", (F.col("urls") / count).alias("share")),
             "url-suffixes",
         )
         for suffix in _suffixes(F.col(URL))
     )
+    model = UrlModel(block_rate, suffixes, None, tuple(table.count() for table in suffixes))
     sample = bounded_sample(examples, URL, max_training_rows, seed, "url sample")
+    # The joins may shuffle, so they come before the layout that makes the fit repeatable.
+    sample, joined = _with_statistics(sample, model)
     place = F.pmod(F.hash(URL), F.lit(_TRAINING_PARTITIONS))
     sample = sample.repartitionById(_TRAINING_PARTITIONS, place).sortWithinPartitions(URL)
     booster = GBTClassifier(
         maxIter=trees, maxDepth=depth, stepSize=0.2, seed=long_seed(seed, "url trees")
     )
-    training = _with_features(sample, UrlModel(block_rate, suffixes, None), "features")
-    return UrlModel(block_rate, suffixes, booster.fit(training))
+    training = sample.withColumn("features", _features(joined, block_rate))
+    return replace(model, trees=booster.fit(training))
 
 
 def judge_urls(
@@ -155,9 +160,9 @@ def judge_urls(
     """Add ``host``, ``path``, ``rule``, the model's ``block_score`` and the ``verdict``.
 
     The verdict is the rule's. Where none fits, it is to block if the score reaches the threshold.
-    Every row is judged alone, where it lies, so repeated rows get equal results. A null URL counts
-    as an empty one, and a long one is read whole. Columns named like the results are replaced. No
-    pages give no rows.
+    Every row is judged alone, so repeated rows get equal results. Rows are shuffled only to meet a
+    suffix table that is too large to broadcast. A null URL counts as an empty one, and a long one
+    is read whole. Columns named like the results are replaced. No pages give no rows.
     """
     if model.trees is None:
         scored = pages.withColumn("block_score", F.lit(model.block_rate))
@@ -165,9 +170,10 @@ def judge_urls(
         features, chances = unused_name(), unused_name()
         trees = model.trees.copy().setFeaturesCol(features).setProbabilityCol(chances)
         trees = trees.setRawPredictionCol("").setPredictionCol("")
-        scored = trees.transform(_with_features(pages, model, features))
+        pages, joined = _with_statistics(pages, model)
+        scored = trees.transform(pages.withColumn(features, _features(joined, model.block_rate)))
         scored = scored.withColumn("block_score", vector_to_array(F.col(chances))[1])
-        scored = scored.drop(features, chances)
+        scored = scored.drop(features, chances, *joined)
     learned = F.when(F.col("block_score") >= threshold, BLOCK).otherwise(ALLOW)
     return apply_rules(scored, rules).withColumn("verdict", F.coalesce("verdict", learned))
 
@@ -208,13 +214,26 @@ def _suffixes(url: Column) -> tuple[Column, Column, Column]:
     return F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), F.lower(extension)
 
 
-def _with_features(rows: DataFrame, model: UrlModel, name: str) -> DataFrame:
-    values, joined = list(lexical_features(F.col(URL)).values()), []
-    for suffix, statistics in zip(_suffixes(F.col(URL)), model.suffixes):
-        joined.append(unused_name())
-        known = F.col(joined[-1])
-        packed = F.broadcast(statistics.select(F.struct("*").alias(joined[-1])))
-        rows = rows.join(packed, suffix == known["suffix"], "left")
-        values += [F.nvl(known["rate"], F.lit(model.block_rate)), F.nvl(known["share"], F.lit(0))]
-    vector = array_to_vector(F.array(*(value.cast("double") for value in values)))
-    return rows.withColumn(name, vector).drop(*joined)
+def _with_statistics(rows: DataFrame, model: UrlModel) -> tuple[DataFrame, list[str]]:
+    """Add a column for each suffix's statistics, null where it has none, and give their names."""
+    joined, tables = [], zip(_suffixes(F.col(URL)), model.suffixes, model.suffix_counts)
+    for suffix, statistics, count in tables:
+        name = unused_name()
+        known = statistics.select("suffix", F.struct("*").alias(name))
+        if count <= BROADCAST_ROWS:
+            fits = suffix == F.col(name)["suffix"]
+            rows = rows.join(F.broadcast(known.select(name)), fits, "left")
+        else:
+            # Packed, the caller's columns cannot clash with those that the lookup works with.
+            packed = rows.select(suffix.alias("suffix"), F.struct("*").alias("row"))
+            packed = packed.withColumn("identity", F.xxhash64(F.to_json("row")))
+            rows = lookup(packed, known, "suffix", "identity").select("row.*", name)
+        joined.append(name)
+    return rows, joined
+
+
+def _features(statistics: Sequence[str], block_rate: float) -> Column:
+    values = list(lexical_features(F.col(URL)).values())
+    for known in map(F.col, statistics):
+        values += [F.nvl(known["rate"], F.lit(block_rate)), F.nvl(known["share"], F.lit(0))]
+    return array_to_vector(F.array(*(value.cast("double") for value in values)))

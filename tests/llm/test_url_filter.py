@@ -54,6 +54,28 @@ def test_held_out_urls_are_judged_rightly_unless_a_rule_says_otherwise(spark, mo
     assert all((row.verdict == BLOCK) == (row.block_score >= 0.5) for row in judged if not row.rule)
 
 
+def test_ten_urls_give_a_suffix_statistics_however_many_others_there_are(spark):
+    labelled = spark.range(1_050_000).selectExpr(
+        "concat('x://', if(id < 10, 'ten', if(id < 19, 'nine', 'big')), '.test/', id) AS url",
+        f"if(id < 19, '{BLOCK}', '{ALLOW}') AS verdict",
+    )
+    _, domains, _ = fit_url_model(labelled, max_training_rows=100, trees=1, depth=1).suffixes
+    rates = {row.suffix: row.rate for row in domains.collect()}
+    assert rates == pytest.approx({"ten.test": 1 / 3, "big.test": 0}, abs=1e-4)
+
+
+def test_suffix_tables_too_large_to_broadcast_give_the_same_verdicts(
+    spark, model, monkeypatch, session_settings
+):
+    crowd = spark.range(5_000).selectExpr("if(id > 0, concat('x://a.example.zzz/', id), null)")
+    pages = labelled_urls(spark, 2, 200).select("url").union(crowd)
+    pages = pages.withColumns(dict.fromkeys(["suffix", "row", "line", "a.b"], F.lit("own")))
+    expected = Counter(judge_urls(pages, model).collect())
+    monkeypatch.setattr("loanrisk.llm.url_filter.BROADCAST_ROWS", 0)
+    session_settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert Counter(judge_urls(pages, model).collect()) == expected
+
+
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
         "https://A.Example.ORG/es/x?y": ("a.example.org", "/es/x", "example.org/es/", BLOCK),
