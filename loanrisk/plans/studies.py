@@ -17,7 +17,7 @@ from loanrisk.models.private_forest import EPSILON
 from loanrisk.models.private_grid import PrivateForestGrid
 from loanrisk.operators.metrics import confusion, evaluate, roc_area, tally
 from loanrisk.operators.skew import lookup
-from loanrisk.operators.splitting import split_by_class
+from loanrisk.operators.splitting import draw_per_class, split_by_class
 from loanrisk.schema import (
     ACCOUNT_KEY,
     LABEL,
@@ -184,17 +184,24 @@ def membership_leak_audit(
     """How well each forest's confidence in a row's true label reveals that it learned from the row.
 
     ``attack_area`` is the chance that a training row gets more confidence than a test row; 0.5
-    means that nothing leaks. Training rows beyond ``max_training_rows`` are unseen by the plain
-    forest and so pull its area towards 0.5.
+    means that nothing leaks. Where ``max_training_rows`` makes the plain forest learn from a draw,
+    its area holds only the drawn rows against the test rows, since it never saw the others. Row
+    counts and accuracies always cover both sides of the split in full.
     """
     inputs = ModelInputs.split_rows(read_wide_rows(spark, data_dir), seed)
-    scored = inputs.fit_forests(seed, max_training_rows).transform(inputs.vectors())
-    counts = materialize(tally(scored, ["model", SPLIT]), "tally")
+    forests, sizes = inputs.fit_forests(seed, max_training_rows), inputs.summary.class_sizes
+    scored = forests.transform(inputs.vectors())
+    attacked = counts = materialize(tally(scored, ["model", SPLIT]), "tally")
+    if max_training_rows and sum(sizes.values()) > max_training_rows:
+        drawn = draw_per_class(inputs.vectors(TRAIN), sizes, max_training_rows, seed)
+        members = forests.plain.transform(drawn).withColumn("model", F.lit(PLAIN))
+        others = counts.where((F.col("model") != PLAIN) | (F.col(SPLIT) != TRAIN))
+        attacked = others.unionByName(materialize(tally(members, ["model", SPLIT]), "members"))
 
     # Without the rounding, a score of 0.9 on label 0 would not tie with 0.1 on label 1.
     score = F.col("score")
     confidence = F.round(F.when(F.col(LABEL) == 1, score).otherwise(1 - score), 12)
-    attack = roc_area(counts, ["model"], confidence, F.col(SPLIT) == TRAIN)
+    attack = roc_area(attacked, ["model"], confidence, F.col(SPLIT) == TRAIN)
     sides = confusion(counts, ["model", SPLIT], F.col("row_count")).groupBy("model").agg(
         *(_of(SPLIT, side, "all_rows").alias(f"{side}_rows") for side in (TRAIN, TEST)),
         *(_of(SPLIT, side, "accuracy").alias(f"{side}_accuracy") for side in (TRAIN, TEST)),

@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from loanrisk.models import plain_forest
+from loanrisk.operators.splitting import draw_per_class
 from loanrisk.plans import studies, training
 from tests.helpers import pairwise_area
 
@@ -81,6 +83,25 @@ def test_only_the_plain_forest_gives_its_training_rows_away(spark, learnable_dir
     assert audit["private"].attack_area == pytest.approx(0.5, abs=0.06)
 
 
+def test_only_the_rows_that_a_bounded_forest_drew_count_as_members(spark, small_dir, monkeypatch):
+    drawn = set()
+
+    def recorded_draw(*arguments):
+        rows = draw_per_class(*arguments)
+        drawn.update(row.row_id for row in rows.select("row_id").collect())
+        return rows
+
+    monkeypatch.setattr(plain_forest, "draw_per_class", recorded_draw)
+    report = studies.membership_leak_audit(spark, small_dir, max_training_rows=100)
+    audit = report.where("model = 'plain'").first()
+    rows = training.forest_predictions(spark, small_dir, max_training_rows=100).toPandas()
+    assert len(drawn) <= 100 < audit.train_rows == (rows.split == "train").sum()
+    rows = rows[rows.row_id.isin(drawn) | (rows.split == "test")]
+    confidence = np.where(rows.target_variable == 1, rows.probability, 1 - rows.probability)
+    expected = pairwise_area(confidence.round(12), rows.split == "train")
+    assert audit.attack_area == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "study, rows",
     [
