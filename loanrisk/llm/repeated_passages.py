@@ -104,7 +104,7 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     long_runs = runs.where(F.expr("stop - first") >= passage_words).select(DOC_ID, "first", "stop")
     stretches, mark = long_runs.union(windows.select(long_runs.columns)), unused_name()
     bounds = F.flatten(F.sort_array(F.collect_set(F.array("first", "stop"))))
-    by_doc = compacted(stretches.groupBy(DOC_ID).agg(bounds.alias(mark)), files)
+    by_doc = compacted(_merged(stretches).groupBy(DOC_ID).agg(bounds.alias(mark)), files)
     return attach(docs, broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)), mark
 
 
@@ -233,6 +233,19 @@ def _runs(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _merged(stretches: DataFrame) -> DataFrame:
+    """Unite stretches that overlap or adjoin, so that a cut is one row however many found it."""
+    in_order = Window.partitionBy(DOC_ID).orderBy("first")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.coalesce(reached, F.lit(-1)) < F.col("first"), F.col("first"))
+    return (
+        stretches.withColumn("opening", opening)
+        .select(DOC_ID, F.max("opening").over(in_order).alias("first"), "stop")
+        .groupBy(DOC_ID, "first")
+        .agg(F.max("stop").alias("stop"))
+    )
+
+
 def _edge_zones(runs: DataFrame, passage_words: int, reach: int) -> DataFrame:
     """Per document, where windows start that overhang a run of its own or a run copied from it."""
     head, tail, shift = F.col("first") - reach, F.col("stop") - passage_words, F.col("shift")
