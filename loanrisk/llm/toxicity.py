@@ -22,6 +22,7 @@ from loanrisk.functions.draws import DEFAULT_SEED, random_choice
 from loanrisk.llm.corpus import (
     DOC_ID,
     TEXT,
+    bound_batches,
     bounded_sample,
     ids_and_texts,
     one_row_per_id,
@@ -161,6 +162,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = CUT
     alone, where it lies, so ids may be null or repeated and equal texts tie. A null text is scored
     as an empty one. Columns named like the results are replaced. No documents give no rows.
     """
+    bound_batches(docs.sparkSession)
     scores = _probabilities(chain)
     result = F.struct(
         F.map_from_arrays(F.lit(list(chain.categories)), scores).alias("category_scores"),
@@ -172,6 +174,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = CUT
 
 def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = CUTOFF) -> DataFrame:
     """The rows that ``score_toxicity`` does not call toxic, unchanged."""
+    bound_batches(docs.sparkSession)
     return docs.where(F.element_at(_probabilities(chain), -1) < threshold)
 
 

@@ -3,12 +3,19 @@
 import string
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanrisk import cli
 from loanrisk.llm import jobs
-from loanrisk.llm.corpus import bounded_sample, broadcast_if_small, one_row_per_id, plain_text
+from loanrisk.llm.corpus import (
+    bounded_sample,
+    broadcast_if_small,
+    ids_and_texts,
+    one_row_per_id,
+    plain_text,
+)
 from loanrisk.llm.words import LOWER_CASED, Words, text_slabs
 from loanrisk.sources.stored import read_stored
 from tests.llm.texts import ODD_TEXTS, words_of
@@ -47,6 +54,21 @@ def test_broken_utf8_is_mended_before_it_reaches_a_task(spark):
     assert broken.select(plain_text()).first().text == "a\ufffdb"
 
 
+@pytest.mark.parametrize("own_bound", [None, 1_000_000])
+def test_long_texts_reach_a_task_in_batches_of_bounded_size(spark, own_bound):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"texts": [len(batch)], "size": [batch["text"].nbytes]})
+
+    session = spark.newSession()
+    if own_bound:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_bound)
+    docs = session.range(0, 3_000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    batches = ids_and_texts(docs).mapInArrow(sizes, "texts long, size long").collect()
+    assert sum(batch.texts for batch in batches) == 3_000
+    assert max(batch.size for batch in batches) < (own_bound or 4_000_000) + 20_000
+
+
 def test_a_sample_keeps_to_its_bound_however_the_rows_are_partitioned(spark):
     def drawn(partitions, most):
         rows = spark.range(0, 5_000, numPartitions=partitions)
