@@ -36,6 +36,7 @@ from loanrisk.llm.corpus import (
     ids_and_texts,
     one_row_per_id,
     plain_text,
+    sift,
     unused_name,
 )
 from loanrisk.llm.words import SPACE, Words, mix, offsets_of, sequence_hashes, slabs, spread
@@ -73,7 +74,7 @@ def remove_repeated_passages(
     without an id are left out and a repeated id counts once. Columns named like the results are
     replaced. No documents give no rows.
     """
-    cut, mark = _cut(*_with_runs(docs, passage_words, max_chunk_words))
+    cut, mark = _without_repeats(docs, passage_words, max_chunk_words)
     added = {name: F.col(mark)[name] for name in ("removed_words", "removed_spans")}
     return cut.withColumns(added).drop(mark)
 
@@ -82,12 +83,17 @@ def drop_repeated_passages(
     docs: DataFrame, passage_words: int = PASSAGE_WORDS, max_chunk_words: int = MAX_CHUNK_WORDS
 ) -> DataFrame:
     """Like ``remove_repeated_passages``, but adds no columns and drops the documents it empties."""
-    cut, mark = _cut(*_with_runs(docs, passage_words, max_chunk_words))
+    cut, mark = _without_repeats(docs, passage_words, max_chunk_words)
     return cut.where((F.col(mark)["removed_words"] == 0) | F.col(TEXT).rlike(r"\S")).drop(mark)
 
 
-def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tuple[DataFrame, str]:
-    """Add a column with the bounds in words of each repeated stretch, and give its name."""
+def _without_repeats(
+    docs: DataFrame, passage_words: int, max_chunk_words: int
+) -> tuple[DataFrame, str]:
+    """Cut the repeated stretches out, add a column that says what was removed, and give its name.
+
+    Texts that have no part in a repeat are sifted out before both joins, and so are not shuffled.
+    """
     least, reach = shortest_run(passage_words, max_chunk_words), _GEAR_WORDS + max_chunk_words
     docs = one_row_per_id(docs)
     texts, files = ids_and_texts(docs), file_count(docs)
@@ -95,9 +101,10 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     runs = _runs(chunks).where(F.expr("stop - first") >= least)
     runs = materialize(compacted(runs, files), "repeated-runs")
 
-    zones = compacted(_edge_zones(runs, passage_words, reach), files)
+    zones = materialize(compacted(_edge_zones(runs, passage_words, reach), files), "zones")
+    involved, _ = sift(texts, zones)
     windows = _repeated(
-        texts.join(broadcast_if_small(zones, "zones", F.size("zones")), DOC_ID),
+        involved.join(zones, DOC_ID),
         lambda words, slab: _windows_of(words, slab["zones"], passage_words, reach),
         passage_words,
     )
@@ -105,10 +112,13 @@ def _with_runs(docs: DataFrame, passage_words: int, max_chunk_words: int) -> tup
     stretches, mark = long_runs.union(windows.select(long_runs.columns)), unused_name()
     bounds = F.flatten(F.sort_array(F.collect_set(F.array("first", "stop"))))
     by_doc = compacted(_merged(stretches).groupBy(DOC_ID).agg(bounds.alias(mark)), files)
-    return attach(docs, broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)), mark
+    by_doc = broadcast_if_small(by_doc, "stretches", F.size(mark) / 2)
+    changing, others = sift(docs, by_doc)
+    nothing = F.struct(F.lit(None), F.lit(0), F.array()).cast(from_arrow_type(_CUT_TEXT))
+    return _cut(attach(changing, by_doc), mark).unionByName(others.withColumn(mark, nothing)), mark
 
 
-def _cut(docs: DataFrame, mark: str) -> tuple[DataFrame, str]:
+def _cut(docs: DataFrame, mark: str) -> DataFrame:
     """Cut the marked stretches out of the texts. The mark then says what was removed."""
 
     @F.arrow_udf(from_arrow_type(_CUT_TEXT))
@@ -119,7 +129,7 @@ def _cut(docs: DataFrame, mark: str) -> tuple[DataFrame, str]:
     # Only the texts that change are sent to Python, and a later filter must not send them again.
     result = cut.asNondeterministic()(F.when(F.isnotnull(mark), plain_text()), mark)
     new_text = F.coalesce(F.col(mark)[TEXT], F.col(TEXT))
-    return docs.withColumn(mark, result).withColumn(TEXT, new_text), mark
+    return docs.withColumn(mark, result).withColumn(TEXT, new_text)
 
 
 def shortest_run(passage_words: int, max_chunk_words: int) -> int:

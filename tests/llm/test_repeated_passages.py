@@ -83,6 +83,23 @@ def test_a_passage_repeated_inside_one_text_stays_only_at_its_first_place(spark)
     assert [words_of(row.text) for row in rows] == list(expected.values())
 
 
+def test_texts_without_repeats_stay_out_of_the_joins_that_shuffle(spark, monkeypatch):
+    unique = [text_of(seed, 60) for seed in range(100, 400)]
+    docs, shuffled = documents(spark, [*unique, *[text_of(6, 60)] * 20]), []
+    join = type(docs).join
+
+    def recorded_join(rows, other, on, *how):
+        if "text" in rows.columns and "doc_id" in other.columns:
+            shuffled.append(rows.count())
+        return join(rows, other, on, *how)
+
+    monkeypatch.setattr("loanrisk.llm.corpus.BROADCAST_ROWS", 10)
+    monkeypatch.setattr(type(docs), "join", recorded_join)
+    rows = sorted(remove_repeated_passages(docs).collect())
+    assert [row.text for row in rows] == [*unique, text_of(6, 60), *[""] * 19]
+    assert len(shuffled) == 2 and max(shuffled) < 50
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = remove_repeated_passages(odd_docs).collect()
     assert sorted((row.doc_id, row.text) for row in rows) == sorted((ODD_TEXTS | {7: ""}).items())
