@@ -1,9 +1,12 @@
 """The experiments, checked against the jobs whose fits they repeat."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from loanrisk.models import plain_forest
+from loanrisk.operators.features import OneHotEncoder
 from loanrisk.operators.splitting import draw_per_class
 from loanrisk.plans import studies, training
 from tests.helpers import pairwise_area
@@ -55,6 +58,18 @@ def test_holdouts_are_equal_in_size_and_differ_in_outcome(spark, learnable_dir):
     assert (results.accuracy_gap == results.plain_accuracy - results.private_accuracy).all()
 
 
+def test_bounded_holdouts_overlap_and_share_their_levels_however_many_rows_there_are(
+    spark, awkward_dir, monkeypatch
+):
+    started, levels = Mock(wraps=studies.in_parallel), Mock(wraps=OneHotEncoder.fit)
+    monkeypatch.setattr(studies, "_ROWS_IN_FLIGHT", 20)
+    monkeypatch.setattr(studies, "in_parallel", started)
+    monkeypatch.setattr(OneHotEncoder, "fit", levels)
+    results = studies.repeated_holdout(spark, awkward_dir, holdouts=2, max_training_rows=10)
+    assert [row.test_rows > 10 for row in results.collect()] == [True, True]
+    assert started.call_args.kwargs == {"at_once": 2} and levels.call_count == 1
+
+
 def test_splitting_by_row_flatters_the_plain_forest(spark, learnable_dir, plain, private):
     comparison = studies.account_split_comparison(spark, learnable_dir)
     results = {row[:2]: row for row in comparison.collect()}

@@ -89,6 +89,19 @@ def test_a_saved_plain_forest_and_its_nodes_score_like_the_fitted_one(spark, noi
     assert walked == pytest.approx([row.score for row in rows])
 
 
+def test_scoring_whole_batches_gives_exactly_what_mllib_gives_row_by_row(
+    noisy_rows, monkeypatch, capsys
+):
+    model = PlainForest().fit(noisy_rows)
+    in_batches = model.transform(noisy_rows)
+    monkeypatch.setattr("loanrisk.models.plain_forest.MAX_NODES", 0)
+    row_by_row = model.transform(noisy_rows)
+    for scored in (in_batches, row_by_row):
+        scored.explain()
+        assert ("ArrowEvalPython" in capsys.readouterr().out) == (scored is in_batches)
+    assert sorted(in_batches.collect()) == sorted(row_by_row.collect())
+
+
 def test_without_a_bound_four_separable_positives_among_two_million_rows_are_found(spark):
     rows = spark.range(2_000_000).selectExpr(
         "string(id) AS row_id",
